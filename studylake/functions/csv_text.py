@@ -1,0 +1,42 @@
+"""Finding records and fields in CSV text.
+
+Quoted fields may hold commas, doubled quotes and line breaks, and backslashes are ordinary. A quote
+opens a field only as its first character, so the one in `5" needle` is ordinary too. Empty lines
+between records, and a carriage return that ends a record, are ignored.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_QUOTED = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED}"?+)?+[^,\n]*+'
+_CLOSED_FIELD = rf'(?:"{_QUOTED}"|(?!"))[^,\n]*+'
+_PLAIN_LINE = r'[^"\n]*+(?!")'
+_RECORD = rf"\G(?:\r?\n)*+(?!\r?\z)({_PLAIN_LINE}|{_FIELD}(?:,{_FIELD})*+)\n?"
+
+
+def split_records(text: Column) -> Column:
+    """The text of each record. If `text` ends within quotes, its last record takes all the rest."""
+    return F.regexp_extract_all(text, F.lit(_RECORD))
+
+
+def first_record(text: Column) -> Column:
+    """The text of the first record; empty if there is none."""
+    return F.regexp_extract(text, _RECORD, 1)
+
+
+def ends_within_quotes(text: Column) -> Column:
+    """Whether the final line feed of `text` lies inside a quoted field."""
+    return text.contains('"') & ~text.rlike(rf"\A(?:{_PLAIN_LINE}\n|{_CLOSED_FIELD}[,\n])*+\z")
+
+
+def split_fields(record: Column) -> Column:
+    """The values of one record's fields, unquoted and untrimmed."""
+    text = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+
+    def unquote(field: Column) -> Column:
+        bare = F.regexp_replace(field, rf'\A"({_QUOTED})"?', "$1")
+        return F.when(field.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"))
+    return F.when(record.contains('"'), F.transform(fields, unquote)).otherwise(F.split(text, ","))

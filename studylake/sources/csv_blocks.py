@@ -1,0 +1,141 @@
+"""CSV files as blocks of whole records, each of which knows its place in its file.
+
+Spark's CSV reader applies one header to every file, does not number records, and reads a file of
+any size in one task as soon as a quoted field may hold a line break. Blocks have none of these
+limits. A block has its file's `dataset`, `source_file` and header `columns`, its `text`, and
+`first_row`: the number of its first record in the file, where the header is number 0.
+
+A small file is one block. A large file is cut at arbitrary line ends, so a piece cannot know
+whether it begins inside a quoted field. Each piece is summarised both ways, and a pass over the
+summaries settles which way holds. This is the two-pass scheme described in Ge et al., "Speculative
+Distributed CSV Data Parsing for Big Data Analytics" (SIGMOD 2019).
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from studylake.functions.csv_text import ends_within_quotes, first_record, split_fields, split_records
+from studylake.operators.joins import lookup
+from studylake.sources.scratch import Keep, pin
+
+LINES_PER_PIECE = 20_000
+
+# A record longer than this points to a quote that is never closed, and fails the job.
+MAX_RECORD_BYTES = 256 * 1024 * 1024
+
+_FILE = ("dataset", "source_file")
+_PIECE = (*_FILE, "chunk", "piece")
+
+
+def file_headers(blocks: DataFrame) -> DataFrame:
+    """One row per file that has a header, with the array `columns` of its names."""
+    return blocks.where(F.col("columns").isNotNull()).select(*_FILE, "columns").distinct()
+
+
+def block_records(blocks: DataFrame) -> DataFrame:
+    """One row per record, with `source_row` from 1, the array `fields` and its block's other columns."""
+    records = _record_texts(blocks).where(F.col("source_row") > 0)
+    return records.withColumn("fields", split_fields(F.col("record"))).drop("record")
+
+
+def blocks_from_files(files: DataFrame) -> DataFrame:
+    """One block per file, from the file's whole `text`."""
+    return _with_header(files).select(*_FILE, "columns", F.lit(0).cast("long").alias("first_row"), "text")
+
+
+def blocks_from_lines(lines: DataFrame, keep: Keep, lines_per_piece: int = LINES_PER_PIECE) -> DataFrame:
+    """Gather lines into blocks. `chunk` and then the number `line` order them within their file.
+
+    The pieces are pinned, because a second scan need not cut the files in the same places.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
+    gathered = lines.groupBy(*_FILE, "chunk", F.expr(f"line div {lines_per_piece:d}").alias("piece"))
+    pieces = pin(gathered.agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text")))
+    settled = pieces.join(keep(_settle(pieces)), list(_PIECE))
+    cut = F.col("begins_open") | F.col("ends_open")
+
+    def aligned(some: DataFrame) -> DataFrame:
+        return some.where(~cut).select(*_FILE, "first_row", "text").unionByName(_mend(some.where(cut)))
+
+    at_start = F.col("first_row") == 0
+    headers = file_headers(_with_header(aligned(settled.where(at_start)).where(at_start)))
+    return lookup(aligned(settled), keep(headers), _FILE)
+
+
+def _with_header(first_blocks: DataFrame) -> DataFrame:
+    """Add `columns`. Exploding one element stops Spark from copying the search into every use of it."""
+    header = F.col("header")
+    found = first_blocks.withColumn("header", F.explode(F.array(first_record(F.col("text")))))
+    split = found.withColumn("header", F.explode(F.array(F.when(header != "", split_fields(header)))))
+    return split.withColumn("columns", _distinct_names(header)).drop("header")
+
+
+def _record_texts(blocks: DataFrame) -> DataFrame:
+    records = blocks.select("*", F.posexplode(split_records(F.col("text"))).alias("index", "record"))
+    return records.withColumn("source_row", F.col("first_row") + F.col("index")).drop("text", "first_row", "index")
+
+
+def _reopened(text: Column) -> Column:
+    """Text that reads as `text` does when it begins inside a quoted field."""
+    return F.concat(F.lit('"'), text)
+
+
+def _settle(pieces: DataFrame) -> DataFrame:
+    """Per piece: whether it begins and ends within quotes, and the number of the record it starts in.
+
+    A piece keeps the quote state, flips it, or fixes it however it began. The state at a piece is
+    therefore the last fixed one, flipped once for every flip since.
+    """
+    text = F.col("text")
+    summaries = pieces.select(
+        *_PIECE,
+        F.octet_length(text).alias("bytes"),
+        ends_within_quotes(text).alias("opens"),
+        ends_within_quotes(_reopened(text)).alias("stays_open"),
+        F.size(split_records(text)).alias("begun_if_closed"),
+        (F.size(split_records(_reopened(text))) - 1).alias("begun_if_open"),
+    )
+    opens, stays_open, flipped, begins_open = map(F.col, ("opens", "stays_open", "flipped", "begins_open"))
+    earlier = Window.partitionBy(*_FILE).orderBy("chunk", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    last_fixed = F.last(F.when(opens == stays_open, opens != flipped), ignorenulls=True).over(earlier)
+    traced = (
+        summaries.withColumn("flipped", F.count(F.when(opens & ~stays_open, 1)).over(earlier) % 2 == 1)
+        .withColumn("begins_open", F.coalesce(last_fixed, F.lit(False)) != flipped)
+        .withColumn("begun", F.when(begins_open, F.col("begun_if_open")).otherwise(F.col("begun_if_closed")))
+        .withColumn("first_row", F.zeroifnull(F.sum("begun").over(earlier)) - begins_open.cast("int"))
+    )
+    swallowed = F.when(begins_open & (F.col("begun") == 0), F.col("bytes"))
+    runaway = F.sum(swallowed).over(Window.partitionBy(*_FILE, "first_row")) > MAX_RECORD_BYTES
+    refuse = F.raise_error(F.concat(F.lit("A quoted field is never closed in "), "source_file"))
+    return traced.select(
+        *_PIECE,
+        begins_open,
+        F.when(begins_open, stays_open).otherwise(opens).alias("ends_open"),
+        F.when(runaway, refuse).otherwise(F.col("first_row")).alias("first_row"),
+    )
+
+
+def _mend(cut_pieces: DataFrame) -> DataFrame:
+    """Turn the pieces that begin or end within a record into blocks of one whole record each."""
+    begins_open = F.col("begins_open")
+    readable = cut_pieces.withColumns(
+        {
+            "text": F.when(begins_open, _reopened(F.col("text"))).otherwise(F.col("text")),
+            "continued_row": F.when(begins_open, F.col("first_row")),
+        }
+    )
+    record = F.col("record")
+    part = F.when(F.col("source_row") == F.col("continued_row"), F.substr(record, F.lit(2))).otherwise(record)
+    parts = F.sort_array(F.collect_list(F.struct("chunk", "piece", part.alias("part"))))["part"]
+    by_record = _record_texts(readable).groupBy(*_FILE, F.col("source_row").alias("first_row"))
+    return by_record.agg(F.array_join(parts, "").alias("text"))
+
+
+def _distinct_names(header: Column) -> Column:
+    """Give a column with no name, or with the name of an earlier one, a name from its position."""
+
+    def name_at(name: Column, index: Column) -> Column:
+        usable = (name != "") & (F.array_position(header, name) == index + 1)
+        return F.when(usable, name).otherwise(F.concat(name, F.lit("_column_"), (index + 1).cast("string")))
+
+    return F.transform(header, name_at)
