@@ -7,8 +7,9 @@ written and is not read. A sender can use that to make a file appear whole.
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from studylake.datasets import DATASETS
 from studylake.sources.csv_blocks import blocks_from_files, blocks_from_lines
@@ -65,11 +66,13 @@ class RawFolder:
         )
         return blocks.unionByName(blocks_from_lines(lines, keep))
 
-    def watch(self, files_per_batch: int) -> DataFrame:
-        """A stream with the `dataset` and `source_file` of each CSV file that appears. Reads no content."""
-        listing = file_stream(self.spark, files_per_batch).options(**_CSV_FILES).format("binaryFile")
-        schema = "path string, modificationTime timestamp, length long, content binary"
-        return self.stamp_source_file(listing.schema(schema).load(str(self.path))).select("dataset", "source_file")
+    def list_files(self) -> DataFrame:
+        """The `dataset`, `source_file` and size in `bytes` of every CSV file. No content is read."""
+        return self._listing(self.spark.read)
+
+    def watch_files(self, files_per_batch: int) -> DataFrame:
+        """`list_files` as a stream, with each file once, when it appears."""
+        return self._listing(file_stream(self.spark, files_per_batch))
 
     def stamp_source_file(self, scanned: DataFrame) -> DataFrame:
         """Add `source_file` and `dataset` to a scan of files in this folder."""
@@ -82,3 +85,8 @@ class RawFolder:
                 "source_file": F.when(uri.contains("%"), decoded).otherwise(encoded),
             }
         )
+
+    def _listing(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        schema = "path string, modificationTime timestamp, length long, content binary"
+        files = reader.options(**_CSV_FILES).load(str(self.path), "binaryFile", schema)
+        return self.stamp_source_file(files).select("dataset", "source_file", F.col("length").alias("bytes"))

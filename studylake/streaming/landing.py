@@ -24,7 +24,7 @@ def land_new_files(raw: RawFolder, lake: Lake, files_per_batch: int = 10_000) ->
     def land(listing: DataFrame, label: str, keep: Keep) -> None:
         run_time = utc_now()
         paths: dict[str, list[str]] = {}
-        for name, source_file in listing.where(F.col("dataset").isin(*DATASETS)).collect():
+        for name, source_file, _ in listing.where(F.col("dataset").isin(*DATASETS)).collect():
             paths.setdefault(name, []).append(source_file.partition("/")[2])
 
         def append(name: str) -> None:
@@ -34,4 +34,4 @@ def land_new_files(raw: RawFolder, lake: Lake, files_per_batch: int = 10_000) ->
 
         side_by_side(lake.spark, append, paths)
 
-    return each_batch(raw.watch(files_per_batch), lake, "landing", land)
+    return each_batch(raw.watch_files(files_per_batch), lake, "landing", land)
