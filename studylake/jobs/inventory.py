@@ -8,13 +8,15 @@ from studylake.sources.lake import Lake
 
 def table_inventory(lake: Lake) -> DataFrame:
     """One row per stored table with its layer, its rows, and the studies it covers, if it has any."""
-    names = lake.names()
+    names = {f"table{number}": name for number, name in enumerate(lake.names())}
     if not names:
         return lake.spark.createDataFrame([], "table_name string, layer string, row_count bigint, study_ids bigint")
 
-    def describe(name: str) -> str:
+    def describe(parameter: str, name: str) -> str:
         studies = "count(DISTINCT study_id)" if "study_id" in lake.scan_table(name).columns else "bigint(NULL)"
-        return f"SELECT ? AS table_name, count(*) AS row_count, {studies} AS study_ids FROM {quoted(name)}"
+        return f"""
+            SELECT :{parameter} AS table_name, split_part(:{parameter}, '_', 1) AS layer,
+                count(*) AS row_count, {studies} AS study_ids
+            FROM {quoted(name)}"""
 
-    sizes = " UNION ALL ".join(map(describe, names))
-    return lake.sql(f"SELECT table_name, split_part(table_name, '_', 1) AS layer, row_count, study_ids FROM ({sizes})", names)
+    return lake.sql(" UNION ALL ".join(describe(*named) for named in names.items()), names)

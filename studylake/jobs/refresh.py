@@ -56,7 +56,7 @@ def land(raw: RawFolder, lake: Lake, run_time: str | None = None) -> None:
 
 def store_bronze(bronze: Tables, lake: Lake) -> None:
     """Replace the six `bronze_<dataset>` tables with records that already carry their lineage."""
-    with _stage(lake, "land"):
+    with running_stage(lake, "land"):
         lake.refresh_layer({f"bronze_{name}": bronze[name] for name in DATASETS})
 
 
@@ -65,7 +65,7 @@ def validate(bronze: Tables, lake: Lake, settings: Settings = DEFAULTS) -> None:
 
     Each dataset is cleaned and joined to its parents once; both outputs read that staged result.
     """
-    with _stage(lake, "validate"), workspace(lake.spark, "validation") as staging:
+    with running_stage(lake, "validate"), workspace(lake.spark, "validation") as staging:
         silver = Silver(bronze, settings, staged_in(staging))
 
         def store(name: str) -> None:
@@ -76,7 +76,7 @@ def validate(bronze: Tables, lake: Lake, settings: Settings = DEFAULTS) -> None:
 
 def report(bronze: Tables, lake: Lake, settings: Settings = DEFAULTS) -> None:
     """Replace the four Gold tables and their sorted CSV exports, from the stored Silver layer."""
-    with _stage(lake, "report"):
+    with running_stage(lake, "report"):
         silver = lake.layer("silver")
         reports = gold.all_reports(bronze, silver, stored_outcomes(silver, lake.scan_table(QUARANTINE)), settings)
 
@@ -123,7 +123,8 @@ def outdated_stages(lake: Lake) -> list[str]:
 
 
 @contextmanager
-def _stage(lake: Lake, name: str) -> Iterator[None]:
+def running_stage(lake: Lake, name: str) -> Iterator[None]:
+    """Mark a stage out of date while it runs, and the stages after it until they have run too."""
     position = STAGES.index(name)
     blocking = [stage for stage in outdated_stages(lake) if stage in STAGES[:position]]
     if blocking:

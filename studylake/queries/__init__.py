@@ -1,6 +1,27 @@
 """Ready-made questions: functions of `(spark, data_dir)` that return a DataFrame.
 
-`data_dir` holds the six landed datasets as `<dataset>.parquet`, and optionally an archived drop
-folder as `landing_lines.parquet`. A query that runs a job does so in a new scratch lake in the
-session's shared folder, so it never touches stored data.
+`data_dir` is a lake, or a folder with the six landed datasets as `<dataset>.parquet`. Queries that
+start from raw files read an archived drop folder from `<data_dir>/landing_lines.parquet`. A query
+that runs a job does so in a new scratch lake in the session's shared folder, and never changes the
+data it was given.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def all_queries() -> dict[str, Query]:
+    """The queries of this package by name."""
+    topics = [found.name for found in pkgutil.iter_modules(__path__) if found.name not in ("inputs", "sql")]
+    return {
+        name: member
+        for module in (importlib.import_module(f"{__name__}.{topic}") for topic in topics)
+        for name, member in inspect.getmembers(module, inspect.isfunction)
+        if member.__module__ == module.__name__ and not name.startswith("_")
+    }

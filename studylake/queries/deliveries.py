@@ -12,34 +12,34 @@ from studylake.jobs import exports
 from studylake.operators.reshape import union_labelled
 from studylake.plans import deliveries
 from studylake.plans.bronze import text_length
+from studylake.queries.inputs import bronze_of
 from studylake.sources import csv_exports
 from studylake.sources.scratch import new_folder
-from studylake.sources.tables import bronze_folder
 
 
 def count_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every delivered file, the rows that repeat an id within that file."""
-    return deliveries.duplicates_per_file(bronze_folder(spark, data_dir))
+    return deliveries.duplicates_per_file(bronze_of(spark, data_dir))
 
 
 def silent_parse_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw dates, targets and flags that cleaning discards without any quarantine entry."""
-    return deliveries.silent_parse_losses(bronze_folder(spark, data_dir))
+    return deliveries.silent_parse_losses(bronze_of(spark, data_dir))
 
 
 def data_freshness_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each site last delivered each dataset, and its longest silence."""
-    return deliveries.data_freshness(bronze_folder(spark, data_dir))
+    return deliveries.data_freshness(bronze_of(spark, data_dir))
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, longest value and estimated distinct values of every raw column."""
-    return deliveries.column_profile(bronze_folder(spark, data_dir))
+    return deliveries.column_profile(bronze_of(spark, data_dir))
 
 
 def first_rows_per_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the first ten records of each dataset as a CSV sample, and list the records chosen."""
-    samples = exports.export_samples(spark, bronze_folder(spark, data_dir), new_folder(spark, "samples"))
+    samples = exports.export_samples(spark, bronze_of(spark, data_dir), new_folder(spark, "samples"))
     chosen = {
         name: sample.select("arrival_position", F.col(DATASETS[name].key).alias("record_id"), "study_id", *ARRIVAL)
         for name, sample in samples.items()
@@ -49,12 +49,12 @@ def first_rows_per_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def derive_correction_batch(spark: SparkSession, data_dir: str, day: date = date(2026, 7, 14)) -> DataFrame:
     """Deliver the first completed visits again, as a batch of late corrections dated `day`."""
-    return exports.deliver_corrections(bronze_folder(spark, data_dir)["visits"], new_folder(spark, "raw"), day)
+    return exports.deliver_corrections(bronze_of(spark, data_dir)["visits"], new_folder(spark, "raw"), day)
 
 
 def sink_dated_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export visits to dated CSV folders, redeliver the newest without repeats, and total each folder."""
-    visits, folder = bronze_folder(spark, data_dir)["visits"], new_folder(spark, "visits")
+    visits, folder = bronze_of(spark, data_dir)["visits"], new_folder(spark, "visits")
     csv_exports.sink_dated_batch(VISITS.complete(visits).select(*VISITS.columns, "ingestion_date"), folder)
     batch_dates = visits.select("ingestion_date").distinct()
     newest = batch_dates.agg(F.max(parse_date(F.col("ingestion_date")))).first()[0]

@@ -8,9 +8,8 @@ from studylake.jobs import incremental
 from studylake.plans import gold, history
 from studylake.plans.history import RUN, History, newest_run
 from studylake.plans.silver import Silver, check_visits, resolve_late_visits
-from studylake.queries.inputs import silver_of, staging
+from studylake.queries.inputs import bronze_of, silver_of, staging
 from studylake.sources.lake import Lake
-from studylake.sources.tables import bronze_folder
 
 
 def silver_visits_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +25,7 @@ def silver_visits_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_compliance_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the compliance report of the earlier runs, apply the newest, and say what it did to each group."""
-    bronze, lake = bronze_folder(spark, data_dir), Lake.scratch(spark)
+    bronze, lake = bronze_of(spark, data_dir), Lake.scratch(spark)
     inputs = {name: bronze[name] for name in ("sites", "subjects", "visits")}
     run = newest_run(*inputs.values())
 
@@ -37,7 +36,7 @@ def gold_compliance_incremental(spark: SparkSession, data_dir: str) -> DataFrame
 
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the newest run added to Silver, released into it or retracted from it."""
-    bronze = bronze_folder(spark, data_dir)
+    bronze = bronze_of(spark, data_dir)
     return History(bronze).change_feed(newest_run(*bronze.values()))
 
 
@@ -48,4 +47,4 @@ def visit_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the data quality audit as it stood after every landing run, and return the stored table."""
-    return incremental.store_audit_history(Lake.scratch(spark), bronze_folder(spark, data_dir))
+    return incremental.store_audit_history(Lake.scratch(spark), bronze_of(spark, data_dir))

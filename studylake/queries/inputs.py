@@ -4,7 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studylake.datasets import Tables
 from studylake.plans.silver import Silver
+from studylake.sources.lake import Lake
 from studylake.sources.line_archive import restore_files
 from studylake.sources.raw_folder import RawFolder
 from studylake.sources.scratch import Keep, new_folder, staged_in
@@ -14,9 +16,14 @@ from studylake.sources.tables import bronze_folder, scan_parquet
 REPORTING_DAY = date(2025, 5, 5)
 
 
+def bronze_of(spark: SparkSession, data_dir: str) -> Tables:
+    """The six landed tables of a lake, or of a folder that holds each as `<dataset>.parquet`."""
+    return Lake(spark, data_dir).layer("bronze") if Lake.exists(spark, data_dir) else bronze_folder(spark, data_dir)
+
+
 def silver_of(spark: SparkSession, data_dir: str) -> Silver:
     """The validated layer of the folder's landed tables, as lazy plans."""
-    return Silver(bronze_folder(spark, data_dir))
+    return Silver(bronze_of(spark, data_dir))
 
 
 def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:

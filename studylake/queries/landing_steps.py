@@ -8,13 +8,12 @@ from studylake.functions.aggregates import count_rows
 from studylake.jobs import inventory, refresh
 from studylake.operators import ordered, reshape
 from studylake.plans import bronze, gold
-from studylake.queries.inputs import restored_raw_folder, silver_of
+from studylake.queries.inputs import bronze_of, restored_raw_folder, silver_of
 from studylake.queries.reports import gold_trial_enrolment, gold_visit_compliance
 from studylake.sources import csv_exports, tables
 from studylake.sources.csv_blocks import block_records
 from studylake.sources.lake import Lake
 from studylake.sources.scratch import new_folder
-from studylake.sources.tables import bronze_folder
 
 
 def scan_csv_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,24 +30,24 @@ def stamp_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_ingestion_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch date that the path of each landed file implies."""
-    paths = {name: table.select("source_file") for name, table in bronze_folder(spark, data_dir).items()}
+    paths = {name: table.select("source_file") for name, table in bronze_of(spark, data_dir).items()}
     files = reshape.union_labelled(paths, "dataset").groupBy("dataset", "source_file").agg(count_rows("records"))
     return files.withColumn("ingestion_date", bronze.extract_ingestion_date(F.col("source_file")))
 
 
 def stamp_ingest_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits as a full refresh would land them now: every row under the one time of that run."""
-    return bronze.stamp_ingest_time(bronze_folder(spark, data_dir)["visits"], refresh.utc_now())
+    return bronze.stamp_ingest_time(bronze_of(spark, data_dir)["visits"], refresh.utc_now())
 
 
 def union_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """All landed records in one table, aligned by column name, for tracing an id across datasets."""
-    return reshape.union_labelled(bronze_folder(spark, data_dir), "dataset")
+    return reshape.union_labelled(bronze_of(spark, data_dir), "dataset")
 
 
 def first_n_rows(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
     """The first `n` completed visits in order of delivery, which a correction batch would reissue."""
-    completed = bronze_folder(spark, data_dir)["visits"].where(F.col("completion_status") == "completed")
+    completed = bronze_of(spark, data_dir)["visits"].where(F.col("completion_status") == "completed")
     return ordered.first_n_rows(completed, n, ARRIVAL, "arrival_position")
 
 
@@ -65,14 +64,14 @@ def sink_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed deviations, and read them by name through a catalog that has not seen the lake."""
     lake = Lake.scratch(spark)
-    lake.sink_table("bronze_protocol_deviations", bronze_folder(spark, data_dir)["protocol_deviations"])
+    lake.sink_table("bronze_protocol_deviations", bronze_of(spark, data_dir)["protocol_deviations"])
     return Lake(spark, lake.root, f"{lake.database}_reopened").scan_table("bronze_protocol_deviations")
 
 
 def refresh_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a lake's Bronze layer with the landed tables, and list what the lake then holds."""
     lake = Lake.scratch(spark)
-    refresh.store_bronze(bronze_folder(spark, data_dir), lake)
+    refresh.store_bronze(bronze_of(spark, data_dir), lake)
     return inventory.table_inventory(lake)
 
 

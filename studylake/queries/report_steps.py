@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from studylake.functions import labels, rates
 from studylake.operators import reshape
 from studylake.plans import dashboard, gold
-from studylake.queries.inputs import silver_of
+from studylake.queries.inputs import bronze_of, silver_of
 from studylake.queries.reports import (
     gold_data_quality_audit,
     gold_site_operational_risk,
     gold_trial_enrolment,
     gold_visit_compliance,
 )
-from studylake.sources.tables import bronze_folder
 
 
 def study_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +89,7 @@ def rank_sites_by_risk(spark: SparkSession, data_dir: str, ascending: bool = Fal
 
 def layer_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of landed records of each dataset."""
-    return gold.layer_record_counts(bronze_folder(spark, data_dir), "bronze_records")
+    return gold.layer_record_counts(bronze_of(spark, data_dir), "bronze_records")
 
 
 def union_audit_rows(spark: SparkSession, data_dir: str) -> DataFrame:

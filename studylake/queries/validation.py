@@ -6,17 +6,16 @@ from pyspark.sql import functions as F
 from studylake.jobs import refresh
 from studylake.plans import audits, outcomes
 from studylake.plans.silver import QUARANTINE, QUARANTINE_COLUMNS
-from studylake.queries.inputs import silver_of
+from studylake.queries.inputs import bronze_of, silver_of
 from studylake.settings import packaged_profiles, parse_profiles
 from studylake.sources.files import Location
 from studylake.sources.lake import Lake
-from studylake.sources.tables import bronze_folder
 
 
 def silver_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the validation job, and show from the seven stored tables where each record went."""
     lake = Lake.scratch(spark)
-    refresh.validate(bronze_folder(spark, data_dir), lake)
+    refresh.validate(bronze_of(spark, data_dir), lake)
     return audits.record_outcomes(lake.layer("silver"), lake.scan_table(QUARANTINE))
 
 
@@ -64,4 +63,4 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def configured_validation(spark: SparkSession, data_dir: str, config: str | None = None) -> DataFrame:
     """What each profile of a JSON file, by default the packaged one, would keep and reject."""
     profiles = parse_profiles(Location(spark, config).read_text()) if config else packaged_profiles()
-    return outcomes.compare_profiles(bronze_folder(spark, data_dir), profiles)
+    return outcomes.compare_profiles(bronze_of(spark, data_dir), profiles)

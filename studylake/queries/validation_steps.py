@@ -9,9 +9,8 @@ from studylake.functions.aggregates import count_rows
 from studylake.operators import duplicates, joins, rules
 from studylake.operators.reshape import union_labelled
 from studylake.plans import silver
-from studylake.queries.inputs import silver_of
+from studylake.queries.inputs import bronze_of, silver_of
 from studylake.settings import DEFAULTS, Settings
-from studylake.sources.tables import bronze_folder
 
 
 def normalize_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +33,7 @@ def try_cast_int(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed visits with their dates typed and nothing else changed."""
-    return silver.parse_dates(bronze_folder(spark, data_dir)["visits"], VISITS.dates)
+    return silver.parse_dates(bronze_of(spark, data_dir)["visits"], VISITS.dates)
 
 
 def shift_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,12 +54,12 @@ def format_iso_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site ids that other records may name."""
-    return joins.distinct_keys(bronze_folder(spark, data_dir)["sites"], "site_id")
+    return joins.distinct_keys(bronze_of(spark, data_dir)["sites"], "site_id")
 
 
 def dedupe_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first delivered record of each site, as delivered."""
-    return duplicates.dedupe_keep_first(bronze_folder(spark, data_dir)["sites"], ["site_id"], ARRIVAL)
+    return duplicates.dedupe_keep_first(bronze_of(spark, data_dir)["sites"], ["site_id"], ARRIVAL)
 
 
 def rule_missing_site(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +138,7 @@ def union_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _spellings(spark: SparkSession, data_dir: str, column_of: dict[str, str]) -> DataFrame:
-    bronze = bronze_folder(spark, data_dir)
+    bronze = bronze_of(spark, data_dir)
     values = {
         dataset: DATASETS[dataset].complete(bronze[dataset]).select(F.col(name).alias("raw_value"))
         for dataset, name in column_of.items()

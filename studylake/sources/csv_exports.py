@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -25,9 +25,18 @@ _DIALECT = {
 _RECORDS_PER_FILE = 1_000_000
 
 
+def _writer(table: DataFrame) -> DataFrameWriter:
+    return table.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE)
+
+
+def sink_new_csv(table: DataFrame, path: str | Location) -> None:
+    """Write CSV to a path that does not exist yet."""
+    _writer(table).csv(str(path))
+
+
 def sink_report_csv(table: DataFrame, path: str | Location) -> None:
-    """Replace the export at `path`. Nulls are empty, and a sorted table's files are in name order."""
-    table.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(str(path), mode="overwrite")
+    """Write or replace an export. Nulls are empty, and a sorted table's files are in name order."""
+    _writer(table).csv(str(path), mode="overwrite")
 
 
 def scan_report_csv(spark: SparkSession, path: str | Location, schema: str | StructType) -> DataFrame:
@@ -47,7 +56,7 @@ def sink_dated_batch(records: DataFrame, root: str | Location, day: date | None
         return
     stated = F.col("ingestion_date")
     dated = records.withColumn("ingestion_date", F.when(parse_date(stated).isNotNull(), stated).otherwise(UNDATED))
-    writer = dated.write.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE, partitionOverwriteMode="dynamic")
+    writer = _writer(dated).option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("ingestion_date").csv(str(root), mode="overwrite")
 
 

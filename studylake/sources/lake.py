@@ -1,6 +1,7 @@
 """A lake: one folder of Parquet tables, registered by name in one catalog database."""
 
 import hashlib
+import threading
 from collections.abc import Sequence
 from contextlib import ExitStack
 
@@ -14,6 +15,9 @@ from studylake.sources.files import Location, file_safe
 from studylake.sources.keyed_table import KeyedTable
 from studylake.sources.scratch import new_folder
 
+# The current database belongs to the whole session, so only one thread may switch it at a time.
+_switching_database = threading.Lock()
+
 
 class Lake:
     """Tables live in `<root>/tables/<name>` and CSV exports in `<root>/exports/<name>`.
@@ -28,6 +32,11 @@ class Lake:
         self.database = database or "studylake_" + hashlib.sha256(str(self.root).encode()).hexdigest()[:12]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {_sql_text(self.root / 'tables')}")
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str | Location) -> bool:
+        """Whether `root` is the folder of a lake."""
+        return (Location(spark, root) / "tables").exists()
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
         """A new, empty lake in the session's shared folder, for a trial run."""
@@ -49,6 +58,10 @@ class Lake:
         """The names of the stored tables."""
         return [folder.name for folder in self.root.glob("tables/*")]
 
+    def was_written_whole(self, name: str) -> bool:
+        """Whether the table comes from `sink_table`, rather than from appends or upserts alone."""
+        return (self.path(name) / "_SUCCESS").exists()
+
     def scan_table(self, name: str) -> DataFrame:
         """A stored table, with any upserts applied."""
         keyed = KeyedTable.find(self.spark, self.path(name))
@@ -84,11 +97,11 @@ class Lake:
         self._unregister(name)
         return KeyedTable(self.spark, self.path(name), keys)
 
-    def sql(self, query: str, args: list | dict | None = None) -> DataFrame:
-        """Run SQL text, with optional parameters, in which the lake's tables go by their plain names."""
+    def sql(self, query: str, parameters: dict[str, object] | None = None) -> DataFrame:
+        """Run SQL text, with optional `:named` parameters, in which the lake's tables go by their plain names."""
         catalog = self.spark.catalog
         upserted = {name: KeyedTable.find(self.spark, self.path(name)) for name in self.names()}
-        with ExitStack() as undo:
+        with _switching_database, ExitStack() as undo:
             for name, keyed in upserted.items():
                 if keyed:
                     keyed.read().createTempView(quoted(name))
@@ -97,7 +110,7 @@ class Lake:
                     self._register(name)
             undo.callback(catalog.setCurrentDatabase, catalog.currentDatabase())
             catalog.setCurrentDatabase(self.database)
-            return self.spark.sql(query, args)
+            return self.spark.sql(query, parameters)
 
     def _qualified(self, name: str) -> str:
         return f"{quoted(self.database)}.{quoted(name)}"

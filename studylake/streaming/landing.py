@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from studylake.datasets import DATASETS
-from studylake.jobs.refresh import utc_now
+from studylake.jobs.refresh import running_stage, utc_now
 from studylake.plans.bronze import delivered_columns, landed_records
 from studylake.session import side_by_side
 from studylake.sources.lake import Lake
@@ -20,6 +20,8 @@ def land_new_files(raw: RawFolder, lake: Lake, files_per_batch: int = 10_000) ->
     A stream's columns are fixed when it starts, while a later file may bring new ones. So the stream
     carries only file names, at most `files_per_batch` at a time, and each batch reads its own headers.
     """
+    if any(lake.was_written_whole(f"bronze_{name}") for name in DATASETS):
+        raise ValueError(f"{lake.root} was landed by a full refresh, whose files a stream would land again")
 
     def land(listing: DataFrame, label: str, keep: Keep) -> None:
         run_time = utc_now()
@@ -32,6 +34,7 @@ def land_new_files(raw: RawFolder, lake: Lake, files_per_batch: int = 10_000) ->
             records = landed_records(blocks, DATASETS[name], delivered_columns(blocks), run_time)
             lake.append_batch(f"bronze_{name}", label, records)
 
-        side_by_side(lake.spark, append, paths)
+        with running_stage(lake, "land"):
+            side_by_side(lake.spark, append, paths)
 
     return each_batch(raw.watch_files(files_per_batch), lake, "landing", land)

@@ -7,10 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from studylake.datasets import LINEAGE, PROTOCOL_DEVIATIONS, VISITS
 from studylake.operators.deltas import SIGN, apply_change, net_change, signed
 from studylake.operators.duplicates import dedupe_keep_first
+from studylake.operators.joins import distinct_keys, lookup
 from studylake.operators.reshape import union_batches, union_labelled
 from studylake.operators.rules import breaks_any
 from studylake.plans import gold
-from studylake.plans.silver import check_protocol_deviations, check_subjects, check_visits, resolve_late_visits
+from studylake.plans.silver import check_protocol_deviations, check_subjects, check_visits, clean, resolve_late_visits
 from studylake.plans.sites import weekly_deviations
 from studylake.session import together
 from studylake.settings import DEFAULTS, Settings
@@ -101,15 +102,20 @@ def track_site_risk(
 def count_weekly_deviations(
     deviations: DataFrame, sites: DataFrame, lake: Lake, settings: Settings = DEFAULTS
 ) -> DataStreamWriter:
-    """Keep `LIVE_WEEKLY_DEVIATIONS` current. Spark's state store holds one row per site and week."""
+    """Keep `LIVE_WEEKLY_DEVIATIONS` current. Spark's state store holds one row per site and week.
+
+    Unknown sites are dropped after counting, when a site that floods the stream is only a few rows.
+    """
     weeks = lake.keyed(LIVE_WEEKLY_DEVIATIONS, ["site_id", "week_start"])
 
     def counts(records: DataFrame) -> DataFrame:
-        return weekly_deviations(check_protocol_deviations(records, sites, settings).valid)
+        return weekly_deviations(clean(records, PROTOCOL_DEVIATIONS, settings))
+
+    def store(changed: DataFrame, label: str, keep: Keep) -> None:
+        weeks.upsert(label, lookup(keep(changed), distinct_keys(sites, "site_id"), "site_id", "left_semi"))
 
     weeks.upsert(_INITIAL, counts(_nothing_yet(deviations)))
-    writer = each_batch(counts(deviations), lake, "deviations", lambda batch, label, _: weeks.upsert(label, batch))
-    return writer.outputMode("update")
+    return each_batch(counts(deviations), lake, "deviations", store).outputMode("update")
 
 
 def _nothing_yet(stream: DataFrame) -> DataFrame:
