@@ -39,15 +39,15 @@ def delivered_columns(blocks: DataFrame) -> list[str]:
 def stored_names(dataset: Dataset, delivered: Sequence[str]) -> dict[str, str]:
     """Map header names to Bronze column names: the declared columns first, then the others.
 
-    Spark ignores case in names, so an undeclared column that would clash with another, or with the
-    lineage, gets a prefix instead of being lost.
+    Spark ignores case in names, and a leading underscore marks this library's working columns. An
+    undeclared column that could clash with another therefore gets a prefix instead of being lost.
     """
     stored = {name: name for name in dataset.columns if name in delivered or name not in dataset.optional}
     taken = {*dataset.columns, *LINEAGE}
     for name in delivered:
         if name not in stored:
             free = name
-            while free.lower() in taken:
+            while free.lower() in taken or free.startswith("_"):
                 free = f"delivered_{free}"
             taken.add(free.lower())
             stored[name] = free

@@ -136,6 +136,7 @@ def _distinct_names(header: Column) -> Column:
 
     def name_at(name: Column, index: Column) -> Column:
         usable = (name != "") & (F.array_position(header, name) == index + 1)
-        return F.when(usable, name).otherwise(F.concat(name, F.lit("_column_"), (index + 1).cast("string")))
+        numbered = F.concat_ws("_", F.when(name != "", name), F.lit("column"), (index + 1).cast("string"))
+        return F.when(usable, name).otherwise(numbered)
 
     return F.transform(header, name_at)

@@ -89,7 +89,7 @@ class Lake:
 
     def append_batch(self, name: str, label: str, rows: DataFrame) -> None:
         """Add rows to a table. They may bring new columns, and a repeated label replaces its rows."""
-        rows.write.parquet(str(self.path(name) / file_safe(label)), mode="overwrite", compression="snappy")
+        rows.write.parquet(str(self.path(name) / f"batch-{file_safe(label)}"), mode="overwrite", compression="snappy")
         self._unregister(name)
 
     def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:

@@ -17,15 +17,12 @@ from studylake.session import together
 from studylake.settings import DEFAULTS, Settings
 from studylake.sources.lake import Lake
 from studylake.sources.scratch import Keep
-from studylake.streaming.runner import each_batch
+from studylake.streaming.runner import INITIAL, each_batch, nothing_yet
 
 LIVE_ENROLMENT = "gold_trial_enrolment_live"
 LIVE_SITE_RISK = "gold_site_operational_risk_live"
 LIVE_WEEKLY_DEVIATIONS = "gold_weekly_deviations_live"
 
-# Labels the upsert that puts a report's rows in place before anything has streamed in.
-_INITIAL = "initial"
-
 _STREAMED_SITE_COUNTS = ("total_visits", "overdue_visits", "missed_visits", "protocol_deviations")
 
 
@@ -38,7 +35,7 @@ def track_enrolment(
     """
     seen = lake.keyed("state_subjects_seen", ["subject_id"])
     report = lake.keyed(LIVE_ENROLMENT, ["study_id"])
-    report.upsert(_INITIAL, gold.trial_enrolment(studies, _nothing_yet(subjects)))
+    report.upsert(INITIAL, gold.trial_enrolment(studies, nothing_yet(subjects)))
 
     def update(batch: DataFrame, label: str, keep: Keep) -> None:
         checked = check_subjects(batch, sites, settings)
@@ -79,7 +76,7 @@ def track_site_risk(
         return gold.score_sites(activity, settings.risk_weights, also=["screen_failed_subjects"])
 
     enrolled = gold.join_site_rollups(sites, gold.site_subject_rollup(valid_subjects))
-    report.upsert(_INITIAL, scored(enrolled.withColumns(dict.fromkeys(_STREAMED_SITE_COUNTS, F.lit(0).cast("long")))))
+    report.upsert(INITIAL, scored(enrolled.withColumns(dict.fromkeys(_STREAMED_SITE_COUNTS, F.lit(0).cast("long")))))
 
     def update(batch: DataFrame, label: str, keep: Keep) -> None:
         arrivals = check_visits(batch.where(F.col("feed") == VISITS.name), valid_subjects, sites, settings).valid
@@ -114,9 +111,5 @@ def count_weekly_deviations(
     def store(changed: DataFrame, label: str, keep: Keep) -> None:
         weeks.upsert(label, lookup(keep(changed), distinct_keys(sites, "site_id"), "site_id", "left_semi"))
 
-    weeks.upsert(_INITIAL, counts(_nothing_yet(deviations)))
+    weeks.upsert(INITIAL, counts(nothing_yet(deviations)))
     return each_batch(counts(deviations), lake, "deviations", store).outputMode("update")
-
-
-def _nothing_yet(stream: DataFrame) -> DataFrame:
-    return stream.sparkSession.createDataFrame([], stream.schema).limit(0)

@@ -14,6 +14,14 @@ from studylake.sources.lake import Lake
 from studylake.sources.scratch import Keep, staged_in, workspace
 from studylake.sources.tables import file_stream
 
+# Labels the write that puts a table in place before anything has streamed in.
+INITIAL = "initial"
+
+
+def nothing_yet(stream: DataFrame) -> DataFrame:
+    """An empty batch with the columns of `stream`."""
+    return stream.sparkSession.createDataFrame([], stream.schema).limit(0)
+
 
 def watch_parquet(spark: SparkSession, folder: str | Location, schema: StructType) -> DataFrame:
     """A stream of the Parquet files that appear at any depth in `folder`, such as a Bronze table's."""

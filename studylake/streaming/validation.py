@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from studylake.functions.aggregates import sums
-from studylake.jobs.incremental import quarantine_arrivals
+from studylake.jobs.incremental import ARRIVAL_QUARANTINE, quarantine_arrivals
 from studylake.operators.joins import lookup
 from studylake.operators.reshape import union_batches
 from studylake.plans.silver import check_lab_results, check_visits, resolve_late_visits
 from studylake.session import together
 from studylake.settings import DEFAULTS, Settings
 from studylake.sources.lake import Lake
-from studylake.sources.scratch import Keep
-from studylake.streaming.runner import each_batch
+from studylake.sources.scratch import Keep, stay_lazy
+from studylake.streaming.runner import INITIAL, each_batch, nothing_yet
 
 LIVE_LAB_RESULTS = "silver_lab_results_live"
 LIVE_VISITS = "silver_visits_live"
@@ -32,6 +32,8 @@ def validate_lab_results(
             lambda: quarantine_arrivals(lake, checked, label),
         )
 
+    if not {LIVE_LAB_RESULTS, ARRIVAL_QUARANTINE} <= set(lake.names()):
+        route(nothing_yet(lab_results), INITIAL, stay_lazy)
     return each_batch(lab_results, lake, "labs", route)
 
 
@@ -52,4 +54,6 @@ def track_current_visits(
         counted = lookup(winners, contenders.groupBy("visit_id").agg(*sums("valid_versions")), "visit_id", match_nulls=True)
         together(lake.spark, lambda: quarantine_arrivals(lake, checked, label), lambda: current.upsert(label, counted))
 
+    if not current.has(INITIAL):
+        merge(nothing_yet(visits), INITIAL, stay_lazy)
     return each_batch(visits, lake, "visits", merge)
