@@ -132,7 +132,7 @@ def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
 
 
 def _bronze(spark: SparkSession, args: argparse.Namespace) -> Tables:
-    return bronze_of(spark, args.bronze) if args.bronze else _lake(spark, args).layer("bronze")
+    return bronze_of(spark, args.bronze, undeclared=True) if args.bronze else _lake(spark, args).layer("bronze")
 
 
 def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:

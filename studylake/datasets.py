@@ -41,6 +41,11 @@ class Dataset:
         """The column that holds a record's own id."""
         return self.columns[0]
 
+    @property
+    def landed_schema(self) -> str:
+        """The declared columns and the lineage with their types, as a Bronze table has them."""
+        return ", ".join(f"{name} {'bigint' if name == 'source_row' else 'string'}" for name in self.columns + LINEAGE)
+
     def complete(self, records: DataFrame) -> DataFrame:
         """Add the declared columns that `records` lacks, as null text."""
         present = set(records.columns)

@@ -17,13 +17,14 @@ NULL_TOKENS = (
     "<NA>", "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+_NULL_TOKEN_ARRAY = "array(" + ", ".join(f"'{token}'" for token in NULL_TOKENS) + ")"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _DECIMAL_NUMBER = r"\A\s*[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*\z"
 
 
 def null_if_token(text: Column) -> Column:
     """Null for text that is exactly one of `NULL_TOKENS`."""
-    return F.when(~text.isin(*NULL_TOKENS), text)
+    return F.when(~F.array_contains(F.expr(_NULL_TOKEN_ARRAY), text), text)
 
 
 def normalize_status(text: Column, known: Sequence[str] = ()) -> Column:

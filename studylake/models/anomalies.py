@@ -44,7 +44,8 @@ INDICATORS = {
 def site_indicator_counts(silver: Tables, on_time_days: int = DEFAULTS.on_time_days) -> DataFrame:
     """Per site, the counts that the `INDICATORS` use. Lab results count for their subject's site."""
     delay = F.when(is_completed(), visit_delay())
-    labs = lookup(silver["lab_results"].select("subject_id", "lab_status"), silver["subjects"].select("subject_id", "site_id"), "subject_id")
+    site_of_subject = silver["subjects"].select("subject_id", "site_id")
+    labs = lookup(silver["lab_results"].select("subject_id", "lab_status"), site_of_subject, "subject_id")
     counts = union_batches(
         [
             silver["sites"].select("site_id"),
@@ -98,6 +99,7 @@ def detect_site_anomalies(counts: DataFrame, threshold: float = 3.0, min_chances
 
 def _stabilised(name: str, indicator: Indicator, min_chances: int) -> Column:
     """The rate on Anscombe's scale, where its sampling variance depends only on the site's size."""
-    events, chances = F.col(indicator.events) + 3 / 8, F.when(F.col(indicator.chances) >= min_chances, F.col(indicator.chances))
+    events = F.col(indicator.events) + 3 / 8
+    chances = F.when(F.col(indicator.chances) >= min_chances, F.col(indicator.chances))
     value = F.asin(F.sqrt(events / (chances + 3 / 4))) if indicator.is_share else F.sqrt(events / chances)
     return F.struct(F.lit(name).alias("indicator"), value.alias("value"), (1 / (4 * chances)).alias("variance"))

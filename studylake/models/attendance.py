@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from studylake.functions.dates import date_literal
 from studylake.operators.joins import lookup
+from studylake.plans.enrolment import dated_consents
 from studylake.plans.gold import is_completed, is_noncompliant, visit_delay
 from studylake.plans.visits import VISIT_PLAN
 from studylake.sources.scratch import pin
@@ -41,7 +42,8 @@ def predict_noncompliance(visits: DataFrame, subjects: DataFrame, cutoff: date)
     )
     categories = ["visit_name", "age_band", "sex"]
     groups = {"subject_id": _SUBJECT_PRIOR_VISITS, "site_id": _SITE_PRIOR_VISITS}
-    return _fit_and_score(described.select(*shown, *categories, "label"), categories, groups).select(*shown, "probability")
+    scored = _fit_and_score(described.select(*shown, *categories, "label"), categories, groups)
+    return scored.select(*shown, "probability")
 
 
 def predict_withdrawal(subjects: DataFrame, visits: DataFrame, cutoff: date) -> DataFrame:
@@ -60,13 +62,14 @@ def predict_withdrawal(subjects: DataFrame, visits: DataFrame, cutoff: date) ->
         F.avg(usual_delay).alias("mean_delay"),
     )
     status = F.col("subject_status")
-    followed = subjects.dropna(subset=["subject_id", "consent_date"]).where(status.isin("active", "completed", "withdrawn"))
+    followed = dated_consents(subjects).where(status.isin("active", "completed", "withdrawn"))
     withdrew = status == "withdrawn"
     described = followed.join(early, "subject_id", "left").fillna(0.0, subset=early.columns[1:])
     labelled = described.withColumns({"withdrew": withdrew, "label": _label(withdrew, "consent_date", cutoff)})
 
     shown, predictors = ["subject_id", "site_id", "withdrew"], ["age_band", "sex", *early.columns[1:]]
-    scored = _fit_and_score(labelled.select(*shown, *predictors, "label"), predictors, {"site_id": _SITE_PRIOR_SUBJECTS})
+    groups = {"site_id": _SITE_PRIOR_SUBJECTS}
+    scored = _fit_and_score(labelled.select(*shown, *predictors, "label"), predictors, groups)
     return scored.select(*shown, "probability")
 
 

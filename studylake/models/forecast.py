@@ -82,7 +82,9 @@ def _site_stages(known: DataFrame, sites: DataFrame, cutoff: date, origins: Sequ
     )
     target = try_cast_int(F.col("target_enrolment"))
     plans = sites.where(F.col("study_id").isNotNull()).select(
-        *SITE_KEY, F.when(target > 0, target).alias("target"), F.datediff("activation_date", date_literal(cutoff)).alias("opened")
+        *SITE_KEY,
+        F.when(target > 0, target).alias("target"),
+        F.datediff("activation_date", date_literal(cutoff)).alias("opened"),
     )
     typical_target = plans.agg(F.percentile_approx("target", 0.5)).scalar()
     both = records.join(plans.withColumn("origin", F.explode(F.lit(list(origins)))), [*SITE_KEY, "origin"], "full")
@@ -114,5 +116,6 @@ def _learned_ratios(stages: DataFrame) -> DataFrame:
     ratio = F.lit(1.0)
     for depth in range(1, len(_STAGE) + 1):
         alike = Window.partitionBy(*_STAGE[:depth])
-        ratio = (F.sum("followed").over(alike) + _PRIOR_CONSENTS * ratio) / (F.sum("carried").over(alike) + _PRIOR_CONSENTS)
+        followed, carried = F.sum("followed").over(alike), F.sum("carried").over(alike)
+        ratio = (followed + _PRIOR_CONSENTS * ratio) / (carried + _PRIOR_CONSENTS)
     return cells.select(*_STAGE, ratio.alias("ratio"))

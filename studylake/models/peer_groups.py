@@ -26,7 +26,9 @@ def cluster_sites(site_risk: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
     sites = pin(site_risk.select("site_id", *RATES).dropna(subset=list(RATES)))
     varying = [F.when(F.max(rate) > F.min(rate), F.stddev_pop(rate)) for rate in RATES]
     means, spreads = sites.agg(F.array(*map(F.avg, RATES)), F.array(*varying)).first()
-    scaled = [(F.col(rate) - mean) / spread if spread else F.lit(0.0) for rate, mean, spread in zip(RATES, means, spreads)]
+    scaled = [
+        (F.col(rate) - mean) / spread if spread else F.lit(0.0) for rate, mean, spread in zip(RATES, means, spreads)
+    ]
     points = pin(sites.groupBy(*RATES).agg(count_rows("sites")).withColumn("point", F.array(*scaled)))
 
     axes = [F.col("point")[axis] for axis in range(len(RATES))]

@@ -54,7 +54,8 @@ def fit_risk_weights(
 
     # The weights sum to 1, so the error of their blend is the same blend of each rate's own error.
     errors = [F.zeroifnull(rate) - target for rate in rates]
-    count, *moments = sites.agg(count_rows("sites"), *(F.avg(left * right) for left in errors for right in errors)).first()
+    products = [F.avg(left * right) for left in errors for right in errors]
+    count, *moments = sites.agg(count_rows("sites"), *products).first()
     fitted = least_squares_on_simplex(np.reshape(moments, (len(rates), -1))).tolist() if count else current
 
     def error_of(weights: Sequence[float]) -> Column:
@@ -62,7 +63,10 @@ def fit_risk_weights(
 
     return sites.agg(
         count_rows("site_count"),
-        *(F.lit(weight if count else None).cast("double").alias(f"{name}_weight") for name, weight in zip(RiskWeights._fields, fitted)),
+        *(
+            F.lit(weight if count else None).cast("double").alias(f"{name}_weight")
+            for name, weight in zip(RiskWeights._fields, fitted)
+        ),
         error_of(fitted).alias("fitted_rmse"),
         error_of(current).alias("default_rmse"),
     )

@@ -98,7 +98,8 @@ def shrink_overdue_rates(sites: DataFrame, visits: DataFrame) -> DataFrame:
     total, overdue = F.col("total_visits"), F.col("overdue_visits")
     counts = pin(counts.where(total > 0))
 
-    margins = counts.select(F.posexplode(F.array(overdue, total - overdue, total)), overdue.between(1, total - 1).alias("mixed"))
+    mixed = overdue.between(1, total - 1).alias("mixed")
+    margins = counts.select(F.posexplode(F.array(overdue, total - overdue, total)), mixed)
     cells = margins.groupBy("pos", "col").agg(count_rows("sites"), F.bool_or("mixed").alias("mixed")).toPandas()
     hits, misses, trials = (
         Histogram(*cells.loc[cells["pos"] == margin, ["col", "sites"]].sort_values("col").to_numpy("int64").T)

@@ -4,14 +4,14 @@ No side is ever forced into a broadcast: parent tables grow with the data, so Sp
 only when its size is under the session's threshold, and shuffles it otherwise.
 
 When it shuffles, adaptive execution splits an oversized partition of the many side over several
-tasks. It can only do that if both inputs come straight from a shuffle, which a parent side that
-was just grouped by the join key does not. Joining on null-safe equality gives both sides a shuffle
-of their own, because Spark partitions such a join by keys derived from the columns.
+tasks. It gives up on that if the join shares its partitioning with a neighbour: a parent side that
+was just grouped by the key, or a following join or aggregate on it. So each lookup also joins on a
+hash of the key with a seed of its own, which matches the same rows under a partitioning that
+nothing else has. As the leading sort key, the hash also speeds up sorting ids with a common prefix.
 """
 
+import zlib
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +30,12 @@ def lookup(
     `match_nulls` makes null a value like any other.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if not match_nulls:
-        parents = parents.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))
     renamed = {key: f"_parent_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return records.join(parents.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    seed = F.lit(zlib.crc32(",".join([how, *parents.columns]).encode()))
+    conditions = [F.xxhash64(seed, *keys) == F.xxhash64(seed, *renamed.values())]
+    for key, other in renamed.items():
+        conditions.append(F.equal_null(key, other) if match_nulls else F.col(key) == F.col(other))
+    return records.join(parents.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
 
 
 def distinct_keys(table: DataFrame, key: str) -> DataFrame:

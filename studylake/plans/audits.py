@@ -204,7 +204,11 @@ def late_correction_changes(silver: Silver) -> DataFrame:
     )
     pairs = dedupe_keep_first(candidates, ["visit_id"], ["original_file", "source_row"])
     compared = [
-        F.struct(F.lit(name).alias("field_name"), F.col("old")[name].alias("old_value"), F.col("new")[name].alias("new_value"))
+        F.struct(
+            F.lit(name).alias("field_name"),
+            F.col("old")[name].alias("old_value"),
+            F.col("new")[name].alias("new_value"),
+        )
         for name in _CORRECTABLE_FIELDS
     ]
     fields = pairs.select("visit_id", F.inline(F.array(*compared)), "original_file", "correction_file", "source_system")

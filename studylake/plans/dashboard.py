@@ -104,7 +104,8 @@ def kpi_enrolment() -> list[Column]:
 def kpi_visits() -> list[Column]:
     """Aggregates of compliance rows: visits by status, and the share completed, 0 without visits."""
     completion = F.zeroifnull(percent(F.sum("completed_visits"), F.sum("total_visits")))
-    return [*sums("total_visits", "completed_visits", "overdue_visits", "missed_visits"), completion.alias("completion_pct")]
+    totals = sums("total_visits", "completed_visits", "overdue_visits", "missed_visits")
+    return [*totals, completion.alias("completion_pct")]
 
 
 def kpi_top_risk() -> Column:

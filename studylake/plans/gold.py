@@ -161,7 +161,7 @@ def score_from_counts(weights: RiskWeights = DEFAULTS.risk_weights) -> Column:
     return risk_score(list(risk_rates().values()), weights)
 
 
-def score_sites(activity: DataFrame, weights: RiskWeights = DEFAULTS.risk_weights, also: Sequence[str] = ()) -> DataFrame:
+def score_sites(activity: DataFrame, weights: RiskWeights, also: Sequence[str] = ()) -> DataFrame:
     """Turn the output of `site_activity` into rows of the risk report, followed by columns `also`."""
     return activity.select(
         *SITE_KEY,

@@ -129,7 +129,8 @@ class History:
             passes = [site_known, _Period(F.col(RUN), F.col("resent_at"))]
         elif name == "visits":
             records = self._with_site(self._with_subject(records))
-            passes = [site_known, subject_known, _Period.unless_broken(rule_early_visit(self._settings.early_visit_days))]
+            not_early = _Period.unless_broken(rule_early_visit(self._settings.early_visit_days))
+            passes = [site_known, subject_known, not_early]
         elif name == "lab_results":
             records = self._with_subject(records)
             passes = [subject_known, _Period.unless_broken(rule_lab_status(self._settings.lab_statuses))]

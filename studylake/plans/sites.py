@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studylake.datasets import SUBJECTS
 from studylake.functions.aggregates import count_rows, count_statuses, sums
 from studylake.functions.dates import week_start
 from studylake.functions.rates import percent, safe_pct
@@ -33,7 +34,7 @@ def subject_drilldown(sites: DataFrame, subjects: DataFrame, visits: DataFrame,
     )
     totals = [*visit_totals.columns[1:], *lab_totals.columns[1:]]
     joined = (
-        lookup(subjects.select("study_id", "site_id", "subject_id", "subject_status"), sites.select("site_id", "country"), "site_id")
+        lookup(subjects.select(*SUBJECTS.columns), sites.select("site_id", "country"), "site_id")
         .join(visit_totals, "subject_id", "left")
         .join(lab_totals, "subject_id", "left")
         .select("study_id", "site_id", "country", "subject_id", "subject_status", *totals)

@@ -18,7 +18,8 @@ def silver_visits_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     visits, sites = silver.bronze["visits"], silver.bronze["sites"]
     subjects, run = staging(spark)(silver["subjects"].select("subject_id")), newest_run(visits)
 
-    lake.sink_table("silver_visits", resolve_late_visits(check_visits(visits.where(F.col(RUN) < run), subjects, sites).valid))
+    earlier = check_visits(visits.where(F.col(RUN) < run), subjects, sites)
+    lake.sink_table("silver_visits", resolve_late_visits(earlier.valid))
     stored = incremental.upsert_visits(lake, check_visits(visits.where(F.col(RUN) == run), subjects, sites), run)
     return stored.merge_report(run).select(*VISITS.columns, *LINEAGE, "merge_action")
 

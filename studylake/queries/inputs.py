@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studylake.datasets import Tables
+from studylake.datasets import DATASETS, Tables
+from studylake.lazy import OnDemand
 from studylake.plans.silver import Silver
 from studylake.sources.lake import Lake
-from studylake.sources.line_archive import restore_files
+from studylake.sources.line_archive import ARCHIVE_SCHEMA, restore_files
 from studylake.sources.raw_folder import RawFolder
 from studylake.sources.scratch import Keep, new_folder, staged_in
 from studylake.sources.tables import bronze_folder, scan_parquet
@@ -16,9 +17,15 @@ from studylake.sources.tables import bronze_folder, scan_parquet
 REPORTING_DAY = date(2025, 5, 5)
 
 
-def bronze_of(spark: SparkSession, data_dir: str) -> Tables:
-    """The six landed tables of a lake, or of a folder that holds each as `<dataset>.parquet`."""
-    return Lake(spark, data_dir).layer("bronze") if Lake.exists(spark, data_dir) else bronze_folder(spark, data_dir)
+def bronze_of(spark: SparkSession, data_dir: str, undeclared: bool = False) -> Tables:
+    """The six landed tables of a lake, or of a folder that holds each as `<dataset>.parquet`.
+
+    A query gets the declared columns, so its result has a fixed shape; a job also asks for the others.
+    """
+    if not Lake.exists(spark, data_dir):
+        return bronze_folder(spark, data_dir, undeclared)
+    stored = Lake(spark, data_dir).layer("bronze")
+    return stored if undeclared else OnDemand(DATASETS, lambda name: DATASETS[name].declared(stored[name]))
 
 
 def silver_of(spark: SparkSession, data_dir: str) -> Silver:
@@ -28,7 +35,7 @@ def silver_of(spark: SparkSession, data_dir: str) -> Silver:
 
 def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's archive of raw files."""
-    return scan_parquet(spark, data_dir, "landing_lines")
+    return scan_parquet(spark, data_dir, "landing_lines", ARCHIVE_SCHEMA)
 
 
 def restored_raw_folder(spark: SparkSession, data_dir: str) -> RawFolder:

@@ -71,7 +71,7 @@ def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a lake's Bronze layer with the landed tables, and list what the lake then holds."""
     lake = Lake.scratch(spark)
-    refresh.store_bronze(bronze_of(spark, data_dir), lake)
+    refresh.store_bronze(bronze_of(spark, data_dir, undeclared=True), lake)
     return inventory.table_inventory(lake)
 
 

@@ -10,7 +10,7 @@ from studylake.sources.lake import Lake
 
 def gold_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, store and export the four reports, and return control totals of the loaded exports."""
-    bronze, lake = bronze_of(spark, data_dir), Lake.scratch(spark)
+    bronze, lake = bronze_of(spark, data_dir, undeclared=True), Lake.scratch(spark)
     refresh.validate(bronze, lake)
     refresh.report(bronze, lake)
     return gold.control_totals(refresh.exported_reports(lake))
@@ -46,6 +46,6 @@ def top_risk_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def query_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all layers by name, and list every table with its size through ad-hoc SQL."""
     lake = Lake.scratch(spark)
-    refresh.store_bronze(bronze_of(spark, data_dir), lake)
+    refresh.store_bronze(bronze_of(spark, data_dir, undeclared=True), lake)
     refresh.refresh(None, lake, stages=["validate", "report"])
     return inventory.table_inventory(lake)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from studylake.jobs import refresh
 from studylake.plans import audits, outcomes
-from studylake.plans.silver import QUARANTINE, QUARANTINE_COLUMNS
+from studylake.plans.silver import QUARANTINE
 from studylake.queries.inputs import bronze_of, silver_of
 from studylake.settings import packaged_profiles, parse_profiles
 from studylake.sources.files import Location
@@ -15,7 +15,7 @@ from studylake.sources.lake import Lake
 def silver_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the validation job, and show from the seven stored tables where each record went."""
     lake = Lake.scratch(spark)
-    refresh.validate(bronze_of(spark, data_dir), lake)
+    refresh.validate(bronze_of(spark, data_dir, undeclared=True), lake)
     return audits.record_outcomes(lake.layer("silver"), lake.scan_table(QUARANTINE))
 
 
@@ -51,7 +51,7 @@ def silver_protocol_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every rule violation, with the record and the reason, and return the stored table."""
-    return Lake.scratch(spark).sink_table(QUARANTINE, silver_of(spark, data_dir).quarantine()).select(*QUARANTINE_COLUMNS)
+    return Lake.scratch(spark).sink_table(QUARANTINE, silver_of(spark, data_dir).quarantine())
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:

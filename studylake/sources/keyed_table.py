@@ -147,7 +147,8 @@ class KeyedTable:
         return None
 
     def _rows(self, state: _Manifest) -> DataFrame:
-        snapshot = self._spark.read.schema(StructType.fromJson(state.schema)).parquet(str(self._folder / state.snapshot))
+        reader = self._spark.read.schema(StructType.fromJson(state.schema))
+        snapshot = reader.parquet(str(self._folder / state.snapshot))
         if not state.changes:
             return snapshot
         changes = self._changes(state, state.changes)

@@ -1,4 +1,4 @@
-"""Drop folders that are kept as a table of lines: `source_file`, `line_no` and `line_text`."""
+"""Drop folders that are kept as a table with one row per line of a file."""
 
 from pathlib import PurePosixPath
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from studylake.sources.files import Location
 from studylake.sources.scratch import workspace
 
+ARCHIVE_SCHEMA = "source_file string, line_no bigint, line_text string"
+
 
 def restore_files(archive: DataFrame, target: Location) -> None:
     """Write each archived file to `<target>/<source_file>`, where none may exist yet.

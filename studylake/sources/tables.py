@@ -10,14 +10,18 @@ from studylake.lazy import OnDemand
 from studylake.sources.files import Location
 
 
-def scan_parquet(spark: SparkSession, folder: str | Location, name: str) -> DataFrame:
+def scan_parquet(spark: SparkSession, folder: str | Location, name: str, schema: str | None = None) -> DataFrame:
     """The table stored as `<folder>/<name>.parquet`, a file or a folder of files."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return spark.read.load(f"{folder}/{name}.parquet", "parquet", schema)
 
 
-def bronze_folder(spark: SparkSession, folder: str | Location) -> Tables:
-    """The six landed datasets of a folder that holds each as `<dataset>.parquet`."""
-    return OnDemand(DATASETS, lambda name: scan_parquet(spark, folder, name))
+def bronze_folder(spark: SparkSession, folder: str | Location, undeclared: bool = False) -> Tables:
+    """The six landed datasets of a folder that holds each as `<dataset>.parquet`.
+
+    They have their declared columns, which needs no look at the files, or with `undeclared` all.
+    """
+    schemas = {name: None if undeclared else dataset.landed_schema for name, dataset in DATASETS.items()}
+    return OnDemand(DATASETS, lambda name: scan_parquet(spark, folder, name, schemas[name]))
 
 
 def sink_parquet(table: DataFrame, path: str | Location, partition_by: Sequence[str] = ()) -> DataFrame:

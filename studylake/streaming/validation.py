@@ -51,7 +51,8 @@ def track_current_visits(
         arrivals = checked.valid.withColumn("valid_versions", F.lit(1).cast("long"))
         contenders = union_batches([arrivals, current.read_matching(arrivals, label)])
         winners = resolve_late_visits(contenders.drop("valid_versions"), settings)
-        counted = lookup(winners, contenders.groupBy("visit_id").agg(*sums("valid_versions")), "visit_id", match_nulls=True)
+        versions = contenders.groupBy("visit_id").agg(*sums("valid_versions"))
+        counted = lookup(winners, versions, "visit_id", match_nulls=True)
         together(lake.spark, lambda: quarantine_arrivals(lake, checked, label), lambda: current.upsert(label, counted))
 
     if not current.has(INITIAL):

@@ -38,7 +38,8 @@ def random_csv(seed: int, records: int) -> str:
 
 
 def expected_records(files: dict[str, str]) -> list[tuple]:
-    parsed = {name: [tuple(row) for row in csv.reader(io.StringIO(text, newline="")) if row] for name, text in files.items()}
+    readers = {name: csv.reader(io.StringIO(text, newline="")) for name, text in files.items()}
+    parsed = {name: [tuple(row) for row in reader if row] for name, reader in readers.items()}
     return [(name, rows[0], number, rows[number]) for name, rows in parsed.items() for number in range(1, len(rows))]
 
 

@@ -18,13 +18,16 @@ def exact(result: str, data_dir: str, query: str) -> list[tuple]:
 
 def test_column_profile(spark, data_dir):
     sizes = dict(exact("bronze_records", data_dir, "SELECT dataset, count(*) FROM result GROUP BY ALL"))
-    query = "SELECT dataset, column_name, count(*), max(length(raw_value)), count(DISTINCT raw_value) FROM result GROUP BY ALL"
+    query = """
+        SELECT dataset, column_name, count(*), max(length(raw_value)), count(DISTINCT raw_value)
+        FROM result GROUP BY ALL"""
     truth = {row[:2]: row[2:] for row in exact("bronze_values", data_dir, query)}
     rows = deliveries.approx_column_profile(spark, data_dir).collect()
     assert len(rows) == sum(len(dataset.columns) for dataset in DATASETS.values())
     for row in rows:
         filled, longest, distinct = truth.get((row.dataset, row.column_name), (0, None, 0))
-        assert (row.records, row.null_values, row.max_length) == (sizes[row.dataset], sizes[row.dataset] - filled, longest)
+        assert (row.records, row.null_values) == (sizes[row.dataset], sizes[row.dataset] - filled)
+        assert row.max_length == longest
         assert row.approx_distinct == pytest.approx(distinct, rel=0.05)
 
 
@@ -49,7 +52,8 @@ def test_subjects_seen(spark, data_dir):
         FROM (SELECT *, date_trunc('month', actual_date)::DATE AS month FROM result)
         WHERE completion_status = 'completed' AND actual_date IS NOT NULL GROUP BY CUBE (study_id, month)"""
     truth = {row[:3]: (row[3], pytest.approx(row[4], rel=0.05)) for row in exact("silver_visits", data_dir, query)}
-    assert {tuple(row[:3]): tuple(row[3:]) for row in operations.approx_subjects_seen(spark, data_dir).collect()} == truth
+    rows = operations.approx_subjects_seen(spark, data_dir).collect()
+    assert {tuple(row[:3]): tuple(row[3:]) for row in rows} == truth
 
 
 def test_frequent_rejected_keys(spark, data_dir):

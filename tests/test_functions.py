@@ -34,7 +34,8 @@ def test_statuses_lose_unicode_white_space_and_case(spark, known):
 
 
 def test_only_the_word_true_flags_a_late_record(spark):
-    check(spark, parsing.parse_late_flag, {"TRUE": True, "tRue": True, **dict.fromkeys([" true", "1", "yes", None], False)})
+    others = dict.fromkeys([" true", "1", "yes", None], False)
+    check(spark, parsing.parse_late_flag, {"TRUE": True, "tRue": True, **others})
 
 
 def test_targets_are_read_as_decimal_numbers(spark):
@@ -45,7 +46,8 @@ def test_targets_are_read_as_decimal_numbers(spark):
 
 
 def test_null_tokens_match_exactly(spark):
-    check(spark, parsing.null_if_token, {"NA": None, "": None, "#N/A N/A": None, " NA": " NA", "na": "na", "NONE": "NONE"})
+    tokens = dict.fromkeys(["NA", "", "#N/A N/A"])
+    check(spark, parsing.null_if_token, {**tokens, " NA": " NA", "na": "na", "NONE": "NONE"})
 
 
 def test_published_percentages_equal_exact_arithmetic(spark):
@@ -71,7 +73,8 @@ def test_the_score_uses_unrounded_rates_and_skips_undefined_ones(spark):
 
 def test_percent_labels_follow_the_exact_binary_value(spark):
     halves = {number / 20: f"{number / 20:.1f}%" for number in range(1, 400)}
-    check(spark, labels.format_percent, {**halves, 1250.0: "1250.0%", -0.04: "0.0%", -7.5: "-7.5%", None: "N/A"}, "double")
+    edges = {1250.0: "1250.0%", -0.04: "0.0%", -7.5: "-7.5%", None: "N/A"}
+    check(spark, labels.format_percent, {**halves, **edges}, "double")
     check(spark, labels.format_count, {0: "0", 12345: "12,345", 2**53 + 1: f"{2**53 + 1:,}"}, "long")
 
 
@@ -90,7 +93,8 @@ def test_profiles_can_set_weights():
 
 
 @pytest.mark.parametrize(
-    "profile", ['{"early_days": 1}', '{"early_visit_days": -1}', '{"tie_break": "last"}', '{"lab_statuses": "complete"}']
+    "profile",
+    ['{"early_days": 1}', '{"early_visit_days": -1}', '{"tie_break": "last"}', '{"lab_statuses": "complete"}'],
 )
 def test_faulty_profiles_are_refused(profile):
     with pytest.raises(ValueError):

@@ -61,7 +61,8 @@ def test_a_late_batch_brings_columns_and_the_rerun_replaces_every_layer(run, lak
     write_files(tmp_path / "raw", LATE_BATCH)
     run("refresh")
     assert values(lake.scan_table("bronze_visits"), "source_system") == ["desk", None]
-    assert values(lake.scan_table("quarantine_records"), "failure_rule") == [*["duplicate_visit_id_superseded"] * 2, "missing_site_id"]
+    logged = values(lake.scan_table("quarantine_records"), "failure_rule")
+    assert logged == ["duplicate_visit_id_superseded", "duplicate_visit_id_superseded", "missing_site_id"]
     assert [row["on_time_completed_visits"] for row in exported(tmp_path, gold.COMPLIANCE.name)] == ["1"]
 
     run("kpis", "--study", "Alder", "--cards")

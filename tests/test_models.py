@@ -64,7 +64,8 @@ def test_without_a_best_prior_every_site_gets_the_pooled_rate(spark, sites):
         for visit in range(total)
     ]
     known = Silver(bronze_with(spark, sites=[{"site_id": str(site), "study_id": "T"} for site in range(9)]))["sites"]
-    shrunk = shrinkage.shrink_overdue_rates(known, spark.createDataFrame(visits, ["study_id", "site_id", "completion_status"]))
+    recorded = spark.createDataFrame(visits, ["study_id", "site_id", "completion_status"])
+    shrunk = shrinkage.shrink_overdue_rates(known, recorded)
     pooled = 100 * sum(overdue for overdue, _ in sites) / len(visits)
     assert bag(shrunk.select("prior_rate_pct", "shrunk_rate_pct")) == bag([(pooled, pooled)] * len(sites))
 
@@ -81,7 +82,8 @@ def test_shrunk_rates_lie_between_own_rate_and_prior(spark, small_data):
 def test_clusters_have_converged(spark, request, data):
     data_dir = request.getfixturevalue(data)
     sites = risk.site_risk_clusters(spark, data_dir).toPandas()
-    assert len(sites) == len(stated_frame("gold_site_operational_risk", data_dir).dropna(subset=list(peer_groups.RATES)))
+    report = stated_frame("gold_site_operational_risk", data_dir)
+    assert len(sites) == len(report.dropna(subset=list(peer_groups.RATES)))
     rates = sites[list(peer_groups.RATES)]
     points = (rates - rates.mean()) / rates.std(ddof=0)
     centres = points.groupby(sites.cluster_no).mean()
@@ -93,7 +95,8 @@ def test_clusters_have_converged(spark, request, data):
 
 @pytest.mark.parametrize("distinct", [0, 1, 3, 5])
 def test_few_distinct_points_fill_as_many_clusters_as_they_can(spark, distinct):
-    rows = [(f"{point}-{copy}", 0.1, 0.7, float(point)) for point in range(distinct) for copy in range(1 + 40 * (point == 0))]
+    points = [point for point in range(distinct) for _ in range(41 if point == 0 else 1)]
+    rows = [(str(site), 0.1, 0.7, float(point)) for site, point in enumerate(points)]
     report = spark.createDataFrame(rows, "site_id string, " + ", ".join(f"{rate} double" for rate in peer_groups.RATES))
     clustered = set(values(peer_groups.cluster_sites(report), "deviation_rate_pct", "cluster_no"))
     assert len(clustered) == distinct
@@ -103,7 +106,8 @@ def test_few_distinct_points_fill_as_many_clusters_as_they_can(spark, distinct):
 def test_no_weights_on_a_fine_grid_beat_the_fitted_ones(spark, small_data):
     events = stated_frame("site_events", small_data).dropna(subset=["day"])
     before = events.day < "2024-07-01"
-    early, late = (events[side].groupby("site_id").sum(numeric_only=True).query("total_visits >= 5") for side in (before, ~before))
+    totals = [events[side].groupby("site_id").sum(numeric_only=True) for side in (before, ~before)]
+    early, late = (side.query("total_visits >= 5") for side in totals)
     early, late = early.align(late, join="inner")
     shares = [early.overdue_visits / early.total_visits, early.screen_failed_subjects / early.enrolled_subjects]
     rates = 100 * np.nan_to_num(np.column_stack([*shares, early.protocol_deviations / early.total_visits]))
@@ -154,14 +158,15 @@ def test_odd_rows_get_proper_probabilities(spark, dirty_data, query, cutoff):
 
 
 def assert_same_predictions(first, second, key: str, prediction: str) -> None:
-    assert dict(second.select(key, prediction).collect()) == pytest.approx(dict(first.select(key, prediction).collect()))
+    expected = pytest.approx(dict(first.select(key, prediction).collect()))
+    assert dict(second.select(key, prediction).collect()) == expected
 
 
 def test_outcomes_of_scored_visits_do_not_leak(silver):
     cutoff = date(2025, 1, 1)
     status = F.when((F.col("scheduled_date") >= cutoff) & (F.col("completion_status") == "completed"), "missed")
     altered = silver["visits"].withColumn("completion_status", status.otherwise(F.col("completion_status")))
-    runs = [attendance.predict_noncompliance(visits, silver["subjects"], cutoff) for visits in (silver["visits"], altered)]
+    runs = [attendance.predict_noncompliance(each, silver["subjects"], cutoff) for each in (silver["visits"], altered)]
     assert_same_predictions(*runs, "visit_id", "probability")
 
 
@@ -171,13 +176,15 @@ def test_statuses_and_later_visits_of_scored_subjects_do_not_leak(silver):
     subjects = silver["subjects"].withColumn("subject_status", status.otherwise(F.col("subject_status")))
     visits = silver["visits"].where(F.col("visit_name").isin("Screening", "Baseline"))
     original = attendance.predict_withdrawal(silver["subjects"], silver["visits"], cutoff)
-    assert_same_predictions(original, attendance.predict_withdrawal(subjects, visits, cutoff), "subject_id", "probability")
+    altered = attendance.predict_withdrawal(subjects, visits, cutoff)
+    assert_same_predictions(original, altered, "subject_id", "probability")
 
 
 def test_later_consents_do_not_leak_into_the_forecast(silver):
     cutoff = date(2025, 1, 1)
     known = silver["subjects"].where(F.col("consent_date") < cutoff)
-    runs = [forecast.forecast_enrolment(silver["studies"], silver["sites"], each, cutoff) for each in (silver["subjects"], known)]
+    studies, sites = silver["studies"], silver["sites"]
+    runs = [forecast.forecast_enrolment(studies, sites, each, cutoff) for each in (silver["subjects"], known)]
     assert_same_predictions(*runs, "study_id", "forecast_subjects")
 
 
@@ -188,13 +195,14 @@ def test_the_forecast_beats_carrying_recent_enrolment_forward(spark, medium_data
 
 
 def test_the_forecast_counts_exactly_and_stays_finite_on_odd_rows(spark, dirty_data):
-    known = [study for (study,) in stated("silver_studies", dirty_data).select("study_id").fetchall() if study is not None]
+    known = set(stated_frame("silver_studies", dirty_data).study_id.dropna())
     query = """
         SELECT study_id, count(*) FILTER (day < 0) AS earlier, count(*) FILTER (day BETWEEN -90 AND -1),
             count(*) FILTER (day BETWEEN 0 AND 89)
         FROM (SELECT study_id, consent_date - DATE '2025-01-01' AS day FROM result WHERE subject_id IS NOT NULL)
         GROUP BY ALL HAVING earlier > 0"""
-    expected = [row for row in stated("silver_subjects", dirty_data).query("result", query).fetchall() if row[0] in known]
+    counted = stated("silver_subjects", dirty_data).query("result", query).fetchall()
+    expected = [row for row in counted if row[0] in known]
     rows = risk.enrolment_forecast(spark, dirty_data).collect()
     assert bag(row[:4] for row in rows) == bag(expected)
     assert rows and all(0 <= row.forecast_subjects < np.inf for row in rows)
@@ -211,9 +219,11 @@ def test_planted_anomalies_are_found_and_small_or_large_ordinary_sites_are_not(s
 
     # Made-up sites: three with planted faults among ordinary ones of very different sizes.
     planted = [site("invented", 120, exact=0.95), site("silent", 900, deviating=0), site("failing", 200, failed=0.6)]
-    ordinary = [site("tiny", 3, failed=0.6), site("idle", 0), *(site(str(n), int(draw.integers(20, 400))) for n in range(300))]
-    columns = "site_id visits failed_visits timed_visits late_visits exact_visits labs outstanding_labs deviations".split()
-    judged = {row.site_id: row for row in anomalies.detect_site_anomalies(spark.createDataFrame(planted + ordinary, columns)).collect()}
+    ordinary = [site("tiny", 3, failed=0.6), site("idle", 0)]
+    ordinary += [site(str(number), int(draw.integers(20, 400))) for number in range(300)]
+    columns = ["site_id", "visits", "failed_visits", "timed_visits", "late_visits", "exact_visits"]
+    counts = spark.createDataFrame(planted + ordinary, [*columns, "labs", "outstanding_labs", "deviations"])
+    judged = {row.site_id: row for row in anomalies.detect_site_anomalies(counts).collect()}
 
     assert "visits_on_the_day high" in judged["invented"].findings and judged["invented"].too_good_to_be_true
     assert "deviations_reported low" in judged["silent"].findings and judged["silent"].too_good_to_be_true

@@ -19,7 +19,8 @@ def skewed(spark):
     """30,000 rows, of which a third share one key and a tenth have none."""
     number = F.col("id")
     key = F.when(number % 3 == 0, "hot").when(number % 10 != 1, (number % 5000).cast("string"))
-    return spark.range(30_000, numPartitions=6).select(key.alias("key"), number, F.sha2(number.cast("string"), 256).alias("load"))
+    load = F.sha2(number.cast("string"), 256)
+    return spark.range(30_000, numPartitions=6).select(key.alias("key"), number, load.alias("load"))
 
 
 @pytest.fixture
@@ -36,14 +37,19 @@ def shuffled_joins(set_conf):
     )
 
 
+def with_rows_of_key(table):
+    return joins.with_group_totals(table, ["key"], count_rows("rows"))
+
+
 @pytest.mark.parametrize(
     "operator",
     [
         lambda table: duplicates.flag_repeats(table, "key", "repeated"),
         lambda table: joins.flag_known(table, joins.distinct_keys(table, "key"), "key", "known").where("known"),
-        lambda table: joins.with_group_totals(table, ["key"], count_rows("rows")).groupBy("key").agg(F.max("load"), F.max("rows")),
+        lambda table: with_rows_of_key(table).groupBy("key").agg(F.max("load"), F.max("rows")),
+        lambda table: with_rows_of_key(duplicates.flag_repeats(table, "key", "repeated")),
     ],
-    ids=["flag_repeats", "flag_known", "with_group_totals"],
+    ids=["grouped parent", "filter on the flag", "aggregate on the key", "second lookup on the key"],
 )
 def test_a_hot_join_key_is_split_over_tasks(skewed, shuffled_joins, operator):
     assert "skew=true" in executed_plan(operator(skewed))
@@ -102,10 +108,11 @@ def test_next_date_equals_a_search_of_all_events(spark):
         return [(draw.choice(["a", "a", "b", "c", None]), draw.choice(days)) for _ in range(count)]
 
     def next_day(key, day):
-        return min((when for other, when in events if key and other == key and day and when and when >= day), default=None)
+        comparable = [when for other, when in events if key and other == key and day and when]
+        return min((when for when in comparable if when >= day), default=None)
 
     records, events = dated(300), dated(40)
-    tables = [spark.createDataFrame(rows, f"key string, {name} date") for rows, name in ((records, "day"), (events, "at"))]
+    tables = spark.createDataFrame(records, ["key", "day"]), spark.createDataFrame(events, ["key", "at"])
     matched = with_next_date(*tables, key="key", day="day", event_day="at", name="next")
     assert bag(matched) == bag((key, day, next_day(key, day)) for key, day in records)
 
@@ -122,7 +129,11 @@ def test_every_record_is_kept_or_quarantined_even_if_a_rule_is_null(spark):
     checks = [rules.Rule("negative", F.col("value") < 0), rules.Rule("even", F.col("value") % 2 == 0)]
     assert values(rules.keep_valid_rows(table, checks), "value") == [1, None]
     assert bag(rules.stringify_record(rules.tag_quarantine(table, "numbers", checks))) == bag(
-        [("numbers", "negative", "-2", "False"), ("numbers", "even", "-2", "False"), ("numbers", "negative", "-3", None)]
+        [
+            ("numbers", "negative", "-2", "False"),
+            ("numbers", "even", "-2", "False"),
+            ("numbers", "negative", "-3", None),
+        ]
     )
 
 

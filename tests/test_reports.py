@@ -15,7 +15,8 @@ def reports_of(bronze):
 
 def test_a_site_without_activity_has_null_rates_and_no_risk(spark):
     other_study = {"subject_id": "P", "site_id": "S", "study_id": "other"}
-    bronze = bronze_with(spark, sites=[{"site_id": "S", "study_id": "T", "target_enrolment": "10"}], subjects=[other_study])
+    site = {"site_id": "S", "study_id": "T", "target_enrolment": "10"}
+    bronze = bronze_with(spark, sites=[site], subjects=[other_study])
     (row,) = gold.site_operational_risk(Silver(bronze)).collect()
     assert tuple(row) == ("T", "S", None, None, 10, 0, 0.0, 0, 0, 0, 0, None, None, None, 0.0)
 
@@ -34,7 +35,8 @@ def test_declared_report_schemas_are_the_real_ones(spark, dirty_bronze):
 
 def test_one_selection_equals_its_row_among_all(lake, dirty_bronze):
     stored = lake.refresh_layer(reports_of(dirty_bronze))
-    busiest = max((row for row in dashboard.kpis(stored).collect() if row.selection != "All studies"), key=lambda row: row.total_visits)
+    named = [row for row in dashboard.kpis(stored).collect() if row.selection != "All studies"]
+    busiest = max(named, key=lambda row: row.total_visits)
     assert dashboard.kpis(stored, busiest.selection).collect() == [busiest]
 
     selected = dashboard.filter_by_study(stored[gold.COMPLIANCE.name], stored[gold.ENROLMENT.name], busiest.selection)
@@ -58,7 +60,8 @@ def test_a_tie_at_the_last_place_goes_to_the_smaller_site_id(spark):
 
 def test_site_risk_reads_only_the_columns_it_needs(spark, small_data, set_conf):
     set_conf({"spark.sql.maxMetadataStringLength": "1000"})
-    scans = re.findall(r"ReadSchema: struct<(.*)>", executed_plan(reports.gold_site_operational_risk(spark, small_data)))
+    plan = executed_plan(reports.gold_site_operational_risk(spark, small_data))
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan)
     read = {field.partition(":")[0] for scan in scans for field in scan.split(",")}
     assert "completion_status" in read
     assert not read & {"visit_name", "source_system", "ingestion_date", "age_band", "consent_date", "category"}

@@ -103,7 +103,8 @@ def test_redelivering_one_date_leaves_the_other_files_alone(spark, tmp_path, day
     def other_files():
         return {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.csv") if "2025-01-02" not in str(file)}
 
-    csv_exports.sink_dated_batch(batch(("a", "2025-01-01"), ("b", "2025-01-02"), ("c", None), ("d", "../x")), str(tmp_path))
+    first = batch(("a", "2025-01-01"), ("b", "2025-01-02"), ("c", None), ("d", "../x"))
+    csv_exports.sink_dated_batch(first, str(tmp_path))
     before = other_files()
     csv_exports.sink_dated_batch(batch(("e", "2025-01-02")), str(tmp_path), day)
     assert other_files() == before

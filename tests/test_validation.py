@@ -32,7 +32,10 @@ def test_clean_input_gives_an_empty_quarantine_with_all_its_columns(spark):
 
 
 def test_the_first_site_by_file_wins_whatever_its_run(spark):
-    sites = [{**SITE, "country": "later", "source_file": "a.csv"}, {**SITE, **NEXT_RUN, "country": "first", "source_file": "B.csv"}]
+    sites = [
+        {**SITE, "country": "later", "source_file": "a.csv"},
+        {**SITE, **NEXT_RUN, "country": "first", "source_file": "B.csv"},
+    ]
     silver = validated(spark, sites=sites)
     assert values(silver["sites"], "country") == ["first"]
     assert (silver["subjects"].count(), violations(silver)) == (1, [])
@@ -62,7 +65,8 @@ def test_a_visit_may_be_three_days_early_or_undated(spark):
 
 
 def test_lab_statuses_are_judged_after_cleaning(spark):
-    silver = validated(spark, lab_results=[{**LAB, "lab_status": each} for each in (" COMPLETE\n", "missing", None, "done")])
+    statuses = [" COMPLETE\n", "missing", None, "done"]
+    silver = validated(spark, lab_results=[{**LAB, "lab_status": status} for status in statuses])
     assert values(silver["lab_results"], "lab_status") == ["complete", "missing"]
     assert violations(silver) == [("lab_results", 3, "invalid_lab_status"), ("lab_results", 4, "invalid_lab_status")]
 
@@ -103,8 +107,9 @@ def test_predicted_outcomes_equal_the_counted_ones(dirty_bronze):
 
 def test_profiles_that_read_dates_differently_are_judged_separately(spark):
     bronze = validated(spark, visits=[{**VISIT, "actual_date": "01/01/2025"}]).bronze
-    compared = outcomes.compare_profiles(bronze, {"iso": Settings(), "local": Settings(extra_date_formats=("dd/MM/yyyy",))})
-    assert values(compared, "profile", "outcome") == [("iso", "kept"), ("local", "actual_date_outside_early_visit_window")]
+    profiles = {"iso": Settings(), "local": Settings(extra_date_formats=("dd/MM/yyyy",))}
+    compared = values(outcomes.compare_profiles(bronze, profiles), "profile", "outcome")
+    assert compared == [("iso", "kept"), ("local", "actual_date_outside_early_visit_window")]
 
 
 def test_the_stored_order_of_the_input_is_irrelevant(dirty_bronze):
