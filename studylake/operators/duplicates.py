@@ -29,9 +29,9 @@ def repeated_keys(table: DataFrame, key: str) -> DataFrame:
     return table.groupBy(key).agg(count_rows("_copies")).where(F.col("_copies") > 1).select(key)
 
 
-def flag_repeats(table: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add the boolean `flag`, true on every copy of a repeated key."""
-    repeated = repeated_keys(table, key).withColumn(flag, F.lit(True))
+def flag_repeats(table: DataFrame, key: str, flag: str, among: DataFrame | None = None) -> DataFrame:
+    """Add the boolean `flag`, true on every row whose key is repeated in the table, or in `among`."""
+    repeated = repeated_keys(table if among is None else among, key).withColumn(flag, F.lit(True))
     return lookup(table, repeated, key, match_nulls=True).withColumn(flag, F.col(flag).isNotNull())
 
 

@@ -1,16 +1,17 @@
 """Explaining validation: where each record went, why, and what the reports rest on."""
 
 import math
+from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studylake.datasets import ARRIVAL, DATASETS, LINEAGE, VISITS, Tables
+from studylake.datasets import ARRIVAL, DATASETS, LINEAGE, SUBJECTS, VISITS, Tables
 from studylake.functions.aggregates import count_rows, sums
-from studylake.operators.duplicates import dedupe_keep_first
+from studylake.operators.duplicates import dedupe_keep_first, flag_repeats
 from studylake.operators.joins import lookup
-from studylake.operators.reshape import union_batches, union_labelled
-from studylake.operators.rules import breaks_any
+from studylake.operators.reshape import union_batches, union_labelled, zero_fill_counts
 from studylake.plans.gold import SITE_KEY
 from studylake.plans.outcomes import KEPT
 from studylake.plans.silver import (
@@ -24,8 +25,9 @@ from studylake.plans.silver import (
     Silver,
     clean,
     resolve_late_visits,
-    superseded_visits,
 )
+from studylake.plans.visits import attended_on
+from studylake.sources.scratch import pin
 
 # Why a delivered subject is unknown to its children, by the rule it broke, most telling first.
 _SUBJECT_CAUSES = {
@@ -45,6 +47,30 @@ _CORRECTABLE_FIELDS = (
 )
 
 
+class _Comparison(NamedTuple):
+    """A record's own value, its parent's, and whether the two conflict."""
+
+    found: Column
+    expected: Column
+    conflict: Column
+
+
+def _against_parents(
+    silver: Tables, dataset: str, parent_fields: Mapping[str, str], checks: Mapping[str, _Comparison]
+) -> DataFrame:
+    """One row per record and failed check. A check sees a field of each parent as `<parent>_<field>`."""
+    records = silver[dataset]
+    for parent, field in parent_fields.items():
+        key = DATASETS[parent].key
+        records = lookup(records, silver[parent].select(key, F.col(field).alias(f"{parent}_{field}")), key)
+    failed = [
+        F.when(conflict, F.struct(F.lit(name).alias("check_name"), found.alias("found"), expected.alias("expected")))
+        for name, (found, expected, conflict) in checks.items()
+    ]
+    findings = records.select(F.col(DATASETS[dataset].key).alias("record_id"), *ARRIVAL, F.inline(F.array(*failed)))
+    return findings.where(F.col("check_name").isNotNull())
+
+
 def record_outcomes(silver: Tables, quarantine: DataFrame) -> DataFrame:
     """One row per stored row: the table it is in, the record it came from, and why it is there."""
 
@@ -60,22 +86,29 @@ def record_outcomes(silver: Tables, quarantine: DataFrame) -> DataFrame:
 def layer_reconciliation(silver: Silver) -> DataFrame:
     """Per delivered file: how many of its records were kept, rejected, or dropped as repeats."""
 
+    def per_file(records: DataFrame, count: str) -> DataFrame:
+        return records.groupBy("source_file").agg(count_rows(count))
+
     def file_counts(name: str) -> DataFrame:
-        parts = [silver[name].groupBy("source_file").agg(count_rows("kept_records"))]
-        if name in silver.checked:
-            checked = silver.checked[name]
-            judged = checked.records.groupBy("source_file").agg(
-                count_rows("bronze_records"),
-                F.count_if(breaks_any(checked.rules)).alias("rejected_records"),
-                sum(F.count_if(rule.broken) for rule in checked.rules).alias("rule_violations"),
-            )
-            parts.append(judged)
-        else:
-            parts.append(silver.bronze[name].groupBy("source_file").agg(count_rows("bronze_records")))
-        if name == VISITS.name:
-            superseded = superseded_visits(silver.checked[name].valid)
-            parts.append(superseded.groupBy("source_file").agg(count_rows("rule_violations")))
-        return union_batches(parts)
+        if name not in silver.checked:
+            parts = [per_file(silver.bronze[name], "bronze_records"), per_file(silver[name], "kept_records")]
+            return union_batches(parts)
+
+        checked, faults = silver.checked[name], F.col("faults")
+        judged = checked.records.withColumn("faults", sum(rule.broken.cast("int") for rule in checked.rules))
+        counts = [
+            count_rows("bronze_records"),
+            F.count_if(faults > 0).alias("rejected_records"),
+            F.sum(faults).alias("rule_violations"),
+        ]
+        if name != VISITS.name:
+            return judged.groupBy("source_file").agg(*counts, F.count_if(faults == 0).alias("kept_records"))
+
+        judged = pin(judged.select("visit_id", "is_late_arriving", "ingested_at_utc", *ARRIVAL, faults))
+        valid = judged.where(faults == 0)
+        winners = per_file(resolve_late_visits(valid, silver.settings), "kept_records")
+        superseded = per_file(flag_repeats(valid, "visit_id", "repeated").where("repeated"), "rule_violations")
+        return union_batches([judged.groupBy("source_file").agg(*counts), winners, superseded])
 
     counts = union_labelled({name: file_counts(name) for name in DATASETS}, "dataset")
     totals = counts.groupBy("dataset", "source_file").agg(
@@ -141,32 +174,73 @@ def hierarchy_conflicts(silver: Tables) -> DataFrame:
     site's counts in the compliance report and not in the site's risk.
     """
 
-    def finding(rows: DataFrame, dataset: str, check: str, found: str, expected: Column) -> DataFrame:
-        return rows.select(
-            F.lit(dataset).alias("dataset"),
-            F.col(DATASETS[dataset].key).alias("record_id"),
-            *ARRIVAL,
-            F.lit(check).alias("check_name"),
-            F.col(found).alias("found_id"),
-            expected.cast("string").alias("expected_id"),
-        )
+    def differs(field: str, expected: str) -> _Comparison:
+        return _Comparison(F.col(field), F.col(expected), ~F.equal_null(field, expected))
+
+    no_study = _Comparison(F.col("study_id"), F.col("studies_study_id"), F.col("studies_study_id").isNull())
+    site_study = {"study_differs_from_site": differs("study_id", "sites_study_id")}
+    checks = {
+        "sites": ({"studies": "study_id"}, {"unknown_study": no_study}),
+        "subjects": ({"sites": "study_id"}, site_study),
+        "visits": (
+            {"sites": "study_id", "subjects": "site_id"},
+            {**site_study, "site_differs_from_subject": differs("site_id", "subjects_site_id")},
+        ),
+        "lab_results": (
+            {"subjects": "study_id"},
+            {"study_differs_from_subject": differs("study_id", "subjects_study_id")},
+        ),
+        "protocol_deviations": ({"sites": "study_id"}, site_study),
+    }
+    findings = {name: _against_parents(silver, name, *check) for name, check in checks.items()}
+    return union_labelled(findings, "dataset").withColumnsRenamed({"found": "found_id", "expected": "expected_id"})
+
+
+def chronology_conflicts(silver: Tables) -> DataFrame:
+    """Validated records that are dated before something that has to come first.
+
+    A procedure before informed consent, or a consent at a site that was not yet open, is a serious
+    finding if the dates are right and an entry error if not. `earliest_date` is the day it broke.
+    """
 
-    def differs(dataset: str, check: str, field: str, parent: str) -> DataFrame:
-        key, expected = DATASETS[parent].key, F.col("_expected")
-        joined = lookup(silver[dataset], silver[parent].select(key, F.col(field).alias("_expected")), key)
-        return finding(joined.where(~F.col(field).eqNullSafe(expected)), dataset, check, field, expected)
-
-    orphans = lookup(silver["sites"], silver["studies"].select("study_id"), "study_id", "left_anti")
-    return union_batches(
-        [
-            finding(orphans, "sites", "unknown_study", "study_id", F.lit(None)),
-            differs("subjects", "study_differs_from_site", "study_id", "sites"),
-            differs("visits", "study_differs_from_site", "study_id", "sites"),
-            differs("protocol_deviations", "study_differs_from_site", "study_id", "sites"),
-            differs("visits", "site_differs_from_subject", "site_id", "subjects"),
-            differs("lab_results", "study_differs_from_subject", "study_id", "subjects"),
-        ]
+    def before(day: Column, earliest: str) -> _Comparison:
+        return _Comparison(day, F.col(earliest), day < F.col(earliest))
+
+    activation, consent = {"sites": "activation_date"}, {"subjects": "consent_date"}
+    checks = {
+        "sites": (
+            {"studies": "start_date"},
+            {"activated_before_study_start": before(F.col("activation_date"), "studies_start_date")},
+        ),
+        "subjects": (activation, {"consent_before_activation": before(F.col("consent_date"), "sites_activation_date")}),
+        "visits": (consent, {"visit_before_consent": before(attended_on(), "subjects_consent_date")}),
+        "lab_results": (consent, {"sample_before_consent": before(F.col("collection_date"), "subjects_consent_date")}),
+    }
+    findings = {name: _against_parents(silver, name, *check) for name, check in checks.items()}
+    return union_labelled(findings, "dataset").withColumnsRenamed({"found": "found_date", "expected": "earliest_date"})
+
+
+def repeated_subject_triage(silver: Silver) -> DataFrame:
+    """Each subject id that was rejected as repeated: where its copies disagree, and what it took along.
+
+    Copies without `conflicting_fields` are a mere resend, and withdrawing all but one of them would
+    bring the subject's visits and lab results back.
+    """
+    copies = silver.checked["subjects"].only(DUPLICATE_SUBJECT).violations.where(F.col("subject_id").isNotNull())
+
+    def conflicts(field: str) -> Column:
+        partly_missing = F.count(field).between(1, F.count("*") - 1)
+        return F.when(partly_missing | (F.min(field) < F.max(field)), field)
+
+    triaged = copies.groupBy("subject_id").agg(
+        count_rows("copies"),
+        F.concat_ws(", ", *map(conflicts, SUBJECTS.columns[1:])).alias("conflicting_fields"),
+        F.max("source_file").alias("last_source_file"),
     )
+    lost = {"visits": "visit_records_lost", "lab_results": "lab_records_lost"}
+    for child, count in lost.items():
+        triaged = triaged.join(silver.bronze[child].groupBy("subject_id").agg(count_rows(count)), "subject_id", "left")
+    return zero_fill_counts(triaged, lost.values())
 
 
 def site_risk_lineage(silver: Tables) -> DataFrame:

@@ -1,10 +1,12 @@
 """Who is enrolled, how fast, and which sites hold a study back."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studylake.functions.aggregates import count_rows, count_statuses, sums
-from studylake.functions.dates import month_start, previous_month
+from studylake.functions.dates import date_literal, month_start, previous_month
 from studylake.functions.parsing import try_cast_int
 from studylake.functions.rates import percent, safe_pct
 from studylake.operators.joins import lookup, with_group_totals
@@ -39,6 +41,32 @@ def dated_consents(subjects: DataFrame) -> DataFrame:
     return subjects.where(F.col("subject_id").isNotNull() & F.col("consent_date").isNotNull())
 
 
+def site_recruitment_status(sites: DataFrame, subjects: DataFrame, as_of: date, idle_days: int = 90) -> DataFrame:
+    """Per site: how long its first subject took, and whether it is still recruiting on `as_of`.
+
+    A site that has gone over `idle_days` without a consent is `stalled`, or `never_enrolled` if it has
+    had none since it opened. The others are `recruiting`, `starting_up` or `not_activated`.
+    """
+    today = date_literal(as_of)
+    consents = dated_consents(subjects).where(F.col("consent_date") <= today).groupBy(*SITE_KEY)
+    spans = consents.agg(F.min("consent_date").alias("first_consent"), F.max("consent_date").alias("last_consent"))
+    opened = F.when(F.col("activation_date") <= today, F.col("activation_date"))
+    idle = F.datediff(today, F.coalesce("last_consent", opened))
+    status = (
+        F.when(F.col("last_consent").isNotNull(), F.when(idle > idle_days, "stalled").otherwise("recruiting"))
+        .when(idle > idle_days, "never_enrolled")
+        .when(idle <= idle_days, "starting_up")
+    )
+    return sites.join(spans, list(SITE_KEY), "left").select(
+        *SITE_KEY,
+        "site_status",
+        "activation_date",
+        F.datediff("first_consent", "activation_date").alias("days_to_first_consent"),
+        idle.alias("days_idle"),
+        status.otherwise("not_activated").alias("recruitment_status"),
+    )
+
+
 def monthly_enrolment_trend(studies: DataFrame, subjects: DataFrame) -> DataFrame:
     """Per study and month with a consent: new and cumulative subjects, and progress against the plan.
 

@@ -28,7 +28,7 @@ from studylake.lazy import OnDemand
 from studylake.operators.duplicates import dedupe_keep_first, flag_repeats
 from studylake.operators.joins import distinct_keys, flag_known
 from studylake.operators.reshape import union_batches
-from studylake.operators.rules import Rule, keep_valid_rows, tag_quarantine, union_quarantine
+from studylake.operators.rules import Rule, breaks_any, keep_valid_rows, tag_quarantine, union_quarantine
 from studylake.settings import DEFAULTS, Settings
 from studylake.sources.scratch import Keep, stay_lazy
 
@@ -196,13 +196,14 @@ def displacing_versions(stored: DataFrame, arrivals: DataFrame, settings: Settin
     return winners.where("_new").drop("_new")
 
 
-def superseded_visits(valid_versions: DataFrame) -> DataFrame:
-    """Quarantine rows for every valid version of a visit that has several.
+def with_superseded_rule(visits: Checked) -> Checked:
+    """Add the rule that only logs: it marks every valid version of a visit that has several.
 
-    The winner is listed too, so that an auditor finds all competing versions side by side.
+    The winner is marked too, so that an auditor finds all competing versions side by side.
     """
-    records = flag_repeats(valid_versions, "visit_id", _ID_REPEATED)
-    return Checked(VISITS, records, [Rule(SUPERSEDED_VISIT, F.col(_ID_REPEATED))]).violations
+    records = flag_repeats(visits.records, "visit_id", _ID_REPEATED, among=visits.valid)
+    superseded = Rule(SUPERSEDED_VISIT, F.col(_ID_REPEATED) & ~breaks_any(visits.rules))
+    return Checked(VISITS, records, [*visits.rules, superseded])
 
 
 def as_quarantine(*violations: DataFrame) -> DataFrame:
@@ -232,8 +233,8 @@ class Silver(OnDemand[DataFrame]):
 
     def quarantine(self) -> DataFrame:
         """One row per record and broken rule, over all ten rules."""
-        rejected = [checked.violations for checked in self.checked.values()]
-        return as_quarantine(*rejected, superseded_visits(self.checked["visits"].valid))
+        checks = {**self.checked, "visits": with_superseded_rule(self.checked["visits"])}
+        return as_quarantine(*(checked.violations for checked in checks.values()))
 
     def _validated(self, name: str) -> DataFrame:
         if name not in self.checked:

@@ -1,14 +1,18 @@
 """Looking inside a site: its subjects, their lab results, and the deviations it reports."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studylake.datasets import SUBJECTS
+from studylake.datasets import ARRIVAL, LAB_RESULTS, PROTOCOL_DEVIATIONS, SUBJECTS, Dataset, Tables
 from studylake.functions.aggregates import count_rows, count_statuses, sums
-from studylake.functions.dates import week_start
+from studylake.functions.dates import date_literal, week_start
+from studylake.functions.parsing import parse_date
 from studylake.functions.rates import percent, safe_pct
+from studylake.operators.duplicates import dedupe_keep_first
 from studylake.operators.joins import lookup, with_group_totals
-from studylake.operators.reshape import zero_fill_counts
+from studylake.operators.reshape import union_labelled, zero_fill_counts
 from studylake.plans.visits import attended_on
 
 
@@ -63,6 +67,32 @@ def lab_completeness(subjects: DataFrame, lab_results: DataFrame) -> DataFrame:
     )
 
 
+def open_items(records: DataFrame, dataset: Dataset, still_open: Column, as_of: date) -> DataFrame:
+    """Per site: the items whose newest record is `still_open`, and how old they are on `as_of`.
+
+    Lab results and deviations are sent again when they are settled, and Silver keeps both records,
+    so counting open records overstates the backlog. A record without an id is an item of its own.
+    """
+    has_id, newest_first = F.col(dataset.key).isNotNull(), [F.desc(name) for name in ("ingested_at_utc", *ARRIVAL)]
+    items = records.withColumn("_unnamed", F.when(~has_id, F.struct(*ARRIVAL)))
+    latest = dedupe_keep_first(items, [dataset.key, "_unnamed"], newest_first)
+    age = F.datediff(date_literal(as_of), dataset.dates[0])
+    return latest.where(still_open).groupBy("site_id").agg(
+        count_rows("open_items"), F.count_if(age > 30).alias("open_over_30_days"), F.max(age).alias("oldest_days")
+    )
+
+
+def open_item_backlog(silver: Tables, as_of: date) -> DataFrame:
+    """The `open_items` of each site among its lab results and among its protocol deviations."""
+    site_of_subject = silver["subjects"].select("subject_id", "site_id")
+    labs = lookup(LAB_RESULTS.declared(silver["lab_results"]), site_of_subject, "subject_id")
+    backlogs = {
+        "lab_results": open_items(labs, LAB_RESULTS, is_outstanding(), as_of),
+        "protocol_deviations": open_items(silver["protocol_deviations"], PROTOCOL_DEVIATIONS, is_unresolved(), as_of),
+    }
+    return union_labelled(backlogs, "dataset")
+
+
 def deviation_categories(deviations: DataFrame) -> DataFrame:
     """Per study and category: deviations by status, how many sites report them, and the oldest open one."""
     categories = deviations.groupBy("study_id", "category").agg(
@@ -82,3 +112,29 @@ def weekly_deviations(deviations: DataFrame) -> DataFrame:
     return dated.groupBy("site_id", week_start(F.col("reported_date")).alias("week_start")).agg(
         count_rows("deviations"), F.count_if(is_unresolved()).alias("unresolved_deviations")
     )
+
+
+def data_entry_lag(valid_versions: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Per site: the days from a completed visit to the first dated batch that reported it.
+
+    Slow entry hides problems from every other report. Visits that came with a site's first batch are
+    left out, because an initial load says nothing about how promptly they were entered.
+    """
+    batch = F.col("batch_date")
+    reports = valid_versions.select(
+        "visit_id", "site_id", attended_on().alias("day"), parse_date(F.col("ingestion_date")).alias("batch_date")
+    )
+    first_reports = dedupe_keep_first(reports.dropna(), ["visit_id"], [batch, "day", "site_id"])
+    lag = F.greatest(F.datediff(batch, "day"), F.lit(0))
+    per_batch = first_reports.groupBy("site_id", batch).agg(
+        count_rows("measured_visits"),
+        F.count_if(lag > late_after_days).alias("late_entries"),
+        F.max(lag).alias("longest_lag_days"),
+    )
+    return (
+        per_batch.withColumn("first_batch", F.min(batch).over(Window.partitionBy("site_id")))
+        .where(batch > F.col("first_batch"))
+        .groupBy("site_id")
+        .agg(*sums("measured_visits", "late_entries"), F.max("longest_lag_days").alias("longest_lag_days"))
+        .withColumn("late_entry_pct", safe_pct("late_entries", "measured_visits"))
+    )

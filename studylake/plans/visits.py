@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from studylake.functions.aggregates import count_rows, sums
 from studylake.functions.dates import date_literal, month_start, shift_date
+from studylake.functions.rates import safe_pct
 from studylake.functions.sketches import distinct_estimate, distinct_sketch, merged_sketch
 from studylake.operators.asof import with_next_date
 from studylake.operators.joins import lookup
 from studylake.operators.ordered import accumulate, running_count, running_max
 from studylake.operators.reshape import union_batches, union_labelled
 from studylake.plans.gold import is_completed, is_noncompliant, visit_delay
+from studylake.sources.scratch import pin
 
 # The protocol's visits in order, the days between them, and how far subjects get who leave early.
 VISIT_PLAN = ("Screening", "Baseline", "Week 4", "Week 8", "Week 12")
@@ -70,6 +72,23 @@ def visit_schedule_gaps(schedule: DataFrame, visits: DataFrame, as_of: date) ->
     return pairs.withColumn("finding", finding).where(F.col("finding").isNotNull()).drop("planned")
 
 
+def attendance_funnel(subjects: DataFrame, visits: DataFrame, as_of: date) -> DataFrame:
+    """Per study and step of the plan: the subjects due before `as_of`, and how many of them attended.
+
+    The compliance report only sees visits that were entered. Here a withdrawn subject stays due for
+    every step, so the rate shows how much of the data that the protocol calls for is being collected.
+    """
+    schedule = expand_visit_schedule(subjects, visits_before_exit={"screen_failed": 1})
+    due = schedule.where(F.col("expected_date") < date_literal(as_of))
+    attended = visits.where(is_completed()).groupBy("subject_id", "visit_name").agg(count_rows("times"))
+    return (
+        due.join(attended, ["subject_id", "visit_name"], "left")
+        .groupBy("study_id", "plan_step", "visit_name")
+        .agg(count_rows("subjects_due"), F.count("times").alias("subjects_attended"))
+        .withColumn("attendance_pct", safe_pct("subjects_attended", "subjects_due"))
+    )
+
+
 def follow_up_worklist(visits: DataFrame, subjects: DataFrame, as_of: date) -> DataFrame:
     """Every missed or overdue visit, with its age and how long the subject has been failing to come.
 
@@ -99,7 +118,7 @@ def unreported_missed_visits(visits: DataFrame, deviations: DataFrame, within_da
     missed = visits.where((F.col("completion_status") == "missed") & F.col("scheduled_date").isNotNull())
     reports = deviations.where(F.col("category") == "missed_visit")
     matched = with_next_date(
-        missed.select("visit_id", "subject_id", "site_id", "scheduled_date"),
+        pin(missed.select("visit_id", "subject_id", "site_id", "scheduled_date")),
         reports,
         key="site_id",
         day="scheduled_date",

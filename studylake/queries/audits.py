@@ -34,3 +34,13 @@ def hierarchy_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame
 def late_correction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field by field, what each winning late correction changed in the original visit."""
     return audits.late_correction_changes(silver_of(spark, data_dir))
+
+
+def chronology_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits and samples dated before consent, and consents and activations before their site or study began."""
+    return audits.chronology_conflicts(silver_of(spark, data_dir))
+
+
+def repeated_subject_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which repeated subjects are mere resends and which conflict, and how many records each takes along."""
+    return audits.repeated_subject_triage(silver_of(spark, data_dir))

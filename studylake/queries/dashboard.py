@@ -2,17 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studylake.datasets import VISITS
 from studylake.plans import dashboard, gold, outcomes
 from studylake.plans.silver import Silver
 from studylake.queries.inputs import silver_of
 from studylake.queries.reports import gold_data_quality_audit, gold_trial_enrolment
 from studylake.sources.lake import Lake
+from studylake.sources.scratch import pin
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str, study_name: str | None = None) -> DataFrame:
     """Store the four reports, and read from them the headline figures of every selection, or of one."""
     silver = silver_of(spark, data_dir)
-    reports = gold.all_reports(silver.bronze, silver, outcomes.predicted_outcomes(silver))
+    visits = pin(silver["visits"].select(*gold.COMPLIANCE_KEY, *VISITS.dates, VISITS.status))
+    reports = gold.all_reports(silver.bronze, {**silver, "visits": visits}, outcomes.predicted_outcomes(silver))
     return dashboard.kpis(Lake.scratch(spark).refresh_layer(reports), study_name)
 
 

@@ -75,3 +75,25 @@ def lab_completeness_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
 def deviation_category_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kinds of protocol deviation in each study, how widespread they are, and what stays open."""
     return sites.deviation_categories(silver_of(spark, data_dir)["protocol_deviations"])
+
+
+def site_recruitment_status(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    """How long each site took to enrol its first subject, and which sites have stalled or never started."""
+    silver = silver_of(spark, data_dir)
+    return enrolment.site_recruitment_status(silver["sites"], silver["subjects"], as_of)
+
+
+def study_attendance_funnel(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    """The share of due subjects who attended each step of the visit plan, per study."""
+    silver = silver_of(spark, data_dir)
+    return visits.attendance_funnel(silver["subjects"], silver["visits"], as_of)
+
+
+def site_open_item_backlog(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    """Each site's lab results and deviations that are still open by their newest record, and their age."""
+    return sites.open_item_backlog(silver_of(spark, data_dir), as_of)
+
+
+def site_data_entry_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each site takes over 30 days to report a completed visit."""
+    return sites.data_entry_lag(silver_of(spark, data_dir).checked["visits"].valid)

@@ -94,7 +94,8 @@ def rule_early_visit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_superseded_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid version of a visit that has several."""
-    return silver.superseded_visits(keep_valid_rows(spark, data_dir))
+    visits = silver.with_superseded_rule(silver_of(spark, data_dir).checked["visits"])
+    return visits.only(silver.SUPERSEDED_VISIT).violations
 
 
 def fk_lab_subject(spark: SparkSession, data_dir: str) -> DataFrame:
