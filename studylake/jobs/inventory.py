@@ -8,7 +8,7 @@ from studylake.sources.lake import Lake
 
 def table_inventory(lake: Lake) -> DataFrame:
     """One row per stored table with its layer, its rows, and the studies it covers, if it has any."""
-    names = {f"table{number}": name for number, name in enumerate(lake.names())}
+    names = {f"table{number}": name for number, name in enumerate(lake.registered_tables())}
     if not names:
         return lake.spark.createDataFrame([], "table_name string, layer string, row_count bigint, study_ids bigint")
 

@@ -8,7 +8,8 @@ from studylake.jobs.incremental import ARRIVAL_QUARANTINE
 from studylake.plans.bronze import landed_files
 from studylake.plans.outcomes import KEPT
 from studylake.plans.silver import Silver
-from studylake.queries.inputs import archived_lines, restored_raw_folder, silver_of, staging
+from studylake.queries.inputs import archived_lines, bronze_of, restored_raw_folder, silver_of, staging
+from studylake.session import overriding
 from studylake.sources.lake import Lake
 from studylake.sources.line_archive import move_files
 from studylake.sources.raw_folder import RawFolder
@@ -17,7 +18,7 @@ from studylake.streaming import landing, reports, validation
 from studylake.streaming.runner import drain, replay
 
 
-def stream_bronze_landing(spark: SparkSession, data_dir: str, waves: int = 2) -> DataFrame:
+def stream_bronze_landing(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """Land raw files as they appear in a watched folder, and total what was stored of each file."""
     held, lake = restored_raw_folder(spark, data_dir), Lake.scratch(spark)
     watched = RawFolder(spark, (new_folder(spark, "drop") / held.path.name).make_folder())
@@ -72,9 +73,12 @@ def stream_site_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weekly_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each site's protocol deviations per week as they stream in, late reports included."""
-    bronze, lake = silver_of(spark, data_dir).bronze, Lake.scratch(spark)
-    sites = bronze["sites"]
-    replay([bronze["protocol_deviations"]], lambda deviations: reports.count_weekly_deviations(deviations, sites, lake))
+    bronze, lake = bronze_of(spark, data_dir), Lake.scratch(spark)
+    deviations, sites = bronze["protocol_deviations"], bronze["sites"]
+
+    # Every state partition costs files in every batch, and this state is small, so one per core will do.
+    with overriding(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+        replay([deviations], lambda stream: reports.count_weekly_deviations(stream, sites, lake))
     return lake.scan_table(reports.LIVE_WEEKLY_DEVIATIONS)
 
 

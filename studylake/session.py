@@ -1,7 +1,8 @@
 """Creating a Spark session, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,23 +12,40 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # Results do not depend on any of these, so the library also works in a session made elsewhere.
-RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+STARTUP_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+TUNING_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session with the recommended settings; `conf` overrides them."""
-    builder = SparkSession.builder.appName("studylake").config(map={**RECOMMENDED_CONF, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Get or create a session. The tuning applies where neither `conf` nor the cluster has a value."""
+    builder = SparkSession.builder.appName("studylake").config(map={**STARTUP_CONF, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in TUNING_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+@contextmanager
+def overriding(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    original = {key: spark.conf.get(key) for key in conf}
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in original.items():
+            spark.conf.set(key, value)
 
 
 def side_by_side(

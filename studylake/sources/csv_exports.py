@@ -36,6 +36,7 @@ def sink_new_csv(table: DataFrame, path: str | Location) -> None:
 
 def sink_report_csv(table: DataFrame, path: str | Location) -> None:
     """Write or replace an export. Nulls are empty, and a sorted table's files are in name order."""
+    Location(table.sparkSession, path).check_replaceable()
     _writer(table).csv(str(path), mode="overwrite")
 
 
@@ -49,13 +50,17 @@ def sink_dated_batch(records: DataFrame, root: str | Location, day: date | None
     """Write records to `<root>/ingestion_date=<date>/`, replacing only the dates they hold.
 
     Without `day`, each record goes by its own `ingestion_date`, or under `undated` if that is no
-    real date. Nothing is shuffled, so a dominant date is written by every task that holds some.
+    real date. Records are not shuffled, so a dominant date is written by every task that holds some.
     """
+    root = Location(records.sparkSession, root)
     if day is not None:
-        sink_report_csv(records.drop("ingestion_date"), f"{root}/ingestion_date={day.isoformat()}")
+        sink_report_csv(records.drop("ingestion_date"), root / f"ingestion_date={day.isoformat()}")
         return
     stated = F.col("ingestion_date")
     dated = records.withColumn("ingestion_date", F.when(parse_date(stated).isNotNull(), stated).otherwise(UNDATED))
+    if root.exists():
+        for (value,) in dated.select("ingestion_date").distinct().toLocalIterator():
+            (root / f"ingestion_date={value}").check_replaceable()
     writer = _writer(dated).option("partitionOverwriteMode", "dynamic")
     writer.partitionBy("ingestion_date").csv(str(root), mode="overwrite")
 

@@ -1,6 +1,7 @@
 """Small file operations through Hadoop's file API, so any path that Spark can read works."""
 
 import re
+from collections.abc import Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -34,6 +35,11 @@ class Location:
         """The folder that holds this location."""
         return Location(self._spark, self._path.rpartition("/")[0])
 
+    @property
+    def literal(self) -> str:
+        """The path with wildcards escaped, for readers that would expand them."""
+        return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", self._path)
+
     def hadoop(self) -> tuple[JavaObject, JavaObject]:
         """The Hadoop file system and path behind this location."""
         path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._path)
@@ -51,9 +57,18 @@ class Location:
 
     def glob(self, pattern: str) -> list["Location"]:
         """The locations below this one that match `pattern`, sorted by path."""
-        system, path = (self / pattern).hadoop()
-        found = sorted(status.getPath().toString() for status in system.globStatus(path) or ())
-        return [Location(self._spark, match) for match in found]
+        return [Location(self._spark, status.getPath().toString()) for status in self._matches(pattern)]
+
+    def last_match(self, pattern: str) -> "Location | None":
+        """The last result of `glob`, without fetching the others."""
+        matches = self._matches(pattern)
+        return Location(self._spark, matches[-1].getPath().toString()) if matches else None
+
+    def check_replaceable(self) -> None:
+        """Raise if this folder holds anything but the output of an earlier Spark write."""
+        system, path = self.hadoop()
+        if system.isFile(path) or len(self._matches("*")) > len(self._matches("{part-,batch-,_,.}*")):
+            raise FileExistsError(f"{self} holds files from elsewhere, and will not be replaced")
 
     def make_folder(self) -> "Location":
         """Create this folder and its parents, if they do not exist."""
@@ -87,3 +102,7 @@ class Location:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
+
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
+        system, path = Location(self._spark, f"{self.literal}/{pattern}").hadoop()
+        return system.globStatus(path) or ()

@@ -32,8 +32,9 @@ _VERSION = "_version"
 
 
 class _Manifest(NamedTuple):
-    """One state of the table. Folders are relative to the table's own."""
+    """One state of the table: a snapshot, the changes on top of it, and the folder last `written`."""
 
+    version: int
     keys: list[str]
     schema: dict
     snapshot: str
@@ -61,12 +62,12 @@ class KeyedTable:
     @classmethod
     def find(cls, spark: SparkSession, folder: Location) -> "KeyedTable | None":
         """The table in `folder`, if anything has been upserted there."""
-        first = folder.glob(f"{_LOG}/{1:010d}-*.json")
-        return cls(spark, folder, _Manifest.load(first[0]).keys) if first else None
+        latest = folder.last_match(f"{_LOG}/*.json")
+        return cls(spark, folder, _Manifest.load(latest).keys) if latest else None
 
     def has(self, label: str) -> bool:
         """Whether the upsert with this label has taken effect."""
-        return bool(self._manifests(label))
+        return self._manifest(label=label) is not None
 
     def read(self, before: str | None = None, like: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as the upsert labelled `before` found them.
@@ -90,24 +91,17 @@ class KeyedTable:
         """Insert, replace or delete the keys in `changes`, which has one row per key."""
         if self.has(label):
             return
-        version = len(self._manifests()) + 1
-        if DELETED in changes.columns:
-            values = [name for name in changes.columns if name not in (*self._keys, DELETED)]
-            changes = changes.withColumns({name: F.when(~F.col(DELETED), column(name)) for name in values})
-        else:
-            changes = changes.withColumn(DELETED, F.lit(False))
         previous = self._state()
-        fields = {field["name"]: field for field in (previous.schema["fields"] if previous else ())}
-        for field in changes.drop(DELETED).schema.toNullable():
-            fields.setdefault(field.name, field.jsonValue())
-        schema = {"type": "struct", "fields": list(fields.values())}
+        version = previous.version + 1 if previous else 1
+        changes = self._marked(changes)
+        schema = _widened(previous.schema if previous else None, changes.drop(DELETED).schema)
 
         if previous:
             written = self._write(changes.withColumn(_VERSION, F.lit(version)))
-            state = _Manifest(self._keys, schema, previous.snapshot, [*previous.changes, written], written)
+            state = _Manifest(version, self._keys, schema, previous.snapshot, [*previous.changes, written], written)
         else:
             written = self._write(changes.where(~F.col(DELETED)))
-            state = _Manifest(self._keys, schema, written, [], written)
+            state = _Manifest(version, self._keys, schema, written, [], written)
         if len(state.changes) > self._changes_per_snapshot:
             state = state._replace(snapshot=self._write(self._rows(state)), changes=[])
 
@@ -132,18 +126,27 @@ class KeyedTable:
         untouched = self._without(earlier, changes).withColumn("merge_action", F.lit("unchanged"))
         return union_batches([touched.drop(DELETED), untouched])
 
-    def _manifests(self, label: str | None = None) -> list[Location]:
-        return self._folder.glob(f"{_LOG}/{'?' * 10}-{'*' if label is None else file_safe(label)}.json")
+    def _manifest(self, version: int | None = None, label: str | None = None) -> _Manifest | None:
+        """The latest manifest, or the one with this version or label."""
+        number = "?" * 10 if version is None else f"{version:010d}"
+        file = self._folder.last_match(f"{_LOG}/{number}-{'*' if label is None else file_safe(label)}.json")
+        return _Manifest.load(file) if file else None
+
+    def _marked(self, changes: DataFrame) -> DataFrame:
+        """The changes with a `DELETED` column, and nothing but the key in a deleted row."""
+        if DELETED not in changes.columns:
+            return changes.withColumn(DELETED, F.lit(False))
+        values = [name for name in changes.columns if name not in (*self._keys, DELETED)]
+        return changes.withColumns({name: F.when(~F.col(DELETED), column(name)) for name in values})
 
     def _state(self, before: str | None = None) -> _Manifest | None:
-        manifests = self._manifests()
-        for boundary in self._manifests(before) if before is not None else ():
-            manifests = [manifest for manifest in manifests if manifest.name < boundary.name]
-        if manifests:
-            return _Manifest.load(manifests[-1])
+        applied = self._manifest(label=before) if before is not None else None
+        state = self._manifest(version=applied.version - 1) if applied else self._manifest()
+        if state:
+            return state
         if (self._folder / "_SUCCESS").exists():
             schema = self._spark.read.parquet(str(self._folder)).schema
-            return _Manifest(self._keys, schema.jsonValue(), "", [], "")
+            return _Manifest(0, self._keys, schema.jsonValue(), "", [], "")
         return None
 
     def _rows(self, state: _Manifest) -> DataFrame:
@@ -160,8 +163,9 @@ class KeyedTable:
         return self._spark.read.schema(schema).parquet(*(str(self._folder / folder) for folder in folders))
 
     def _changes_of(self, label: str) -> DataFrame:
-        (manifest,) = self._manifests(label)
-        state = _Manifest.load(manifest)
+        state = self._manifest(label=label)
+        if state is None:
+            raise KeyError(f"No upsert labelled {label!r} in {self._folder}")
         return self._changes(state, [state.written]).drop(_VERSION)
 
     def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
@@ -171,3 +175,11 @@ class KeyedTable:
         folder = f"{_LOG}/{uuid.uuid4().hex}"
         sink_parquet(rows, self._folder / folder)
         return folder
+
+
+def _widened(stored: dict | None, arriving: StructType) -> dict:
+    """The stored schema followed by the arriving columns that it lacks, as JSON."""
+    fields = {field["name"]: field for field in (stored["fields"] if stored else ())}
+    for field in arriving.toNullable():
+        fields.setdefault(field.name, field.jsonValue())
+    return {"type": "struct", "fields": list(fields.values())}

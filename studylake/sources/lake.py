@@ -2,6 +2,7 @@
 
 import hashlib
 import threading
+import uuid
 from collections.abc import Sequence
 from contextlib import ExitStack
 
@@ -58,6 +59,10 @@ class Lake:
         """The names of the stored tables."""
         return [folder.name for folder in self.root.glob("tables/*")]
 
+    def registered_tables(self) -> list[str]:
+        """The lake's tables as SQL lists them, without the session's unrelated views."""
+        return sorted({row.tableName for row in self.sql("SHOW TABLES").collect()} & set(self.names()))
+
     def was_written_whole(self, name: str) -> bool:
         """Whether the table comes from `sink_table`, rather than from appends or upserts alone."""
         return (self.path(name) / "_SUCCESS").exists()
@@ -78,6 +83,7 @@ class Lake:
 
     def sink_table(self, name: str, table: DataFrame) -> DataFrame:
         """Create or replace a table as Snappy Parquet, and return the stored copy."""
+        self.path(name).check_replaceable()
         table.write.saveAsTable(
             self._qualified(name), format="parquet", mode="overwrite", path=str(self.path(name)), compression="snappy"
         )
@@ -88,8 +94,12 @@ class Lake:
         return side_by_side(self.spark, lambda name: self.sink_table(name, tables[name]), tables)
 
     def append_batch(self, name: str, label: str, rows: DataFrame) -> None:
-        """Add rows to a table. They may bring new columns, and a repeated label replaces its rows."""
-        rows.write.parquet(str(self.path(name) / f"batch-{file_safe(label)}"), mode="overwrite", compression="snappy")
+        """Add rows, which may bring new columns, to a table. They appear at once, and once per label."""
+        batch = self.path(name) / f"batch-{file_safe(label)}"
+        if not batch.exists():
+            draft = self.path(name) / f"_draft-{uuid.uuid4().hex}"
+            rows.write.parquet(str(draft), compression="snappy")
+            draft.move_to(batch)
         self._unregister(name)
 
     def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:

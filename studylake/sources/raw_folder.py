@@ -4,7 +4,6 @@ As everywhere in Spark, a file or folder whose name starts with `_` or `.` count
 written and is not read. A sender can use that to make a file appear whole.
 """
 
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -46,7 +45,7 @@ class RawFolder:
 
     def scan_csv_batches(self, paths: Iterable[str], keep: Keep = stay_lazy) -> DataFrame:
         """The blocks of all CSV files at or below `paths`, which are relative to this folder."""
-        literal = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", str(self.path / path)) for path in paths]
+        literal = [(self.path / path).literal for path in paths]
         is_small = F.col("_metadata.file_size") <= self._whole_file_bytes
         text = F.col("value")
 

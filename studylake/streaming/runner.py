@@ -24,7 +24,7 @@ def nothing_yet(stream: DataFrame) -> DataFrame:
 
 
 def watch_parquet(spark: SparkSession, folder: str | Location, schema: StructType) -> DataFrame:
-    """A stream of the Parquet files that appear at any depth in `folder`, such as a Bronze table's."""
+    """A stream of the Parquet files that appear at any depth in `folder`, such as an appended table's."""
     return file_stream(spark).schema(schema).parquet(str(folder))
 
 

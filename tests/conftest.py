@@ -1,11 +1,12 @@
 """One Spark session for all tests, and the data folders they read."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from studylake.session import build_session
+from studylake.session import build_session, overriding
 from studylake.sources.lake import Lake
 from studylake.sources.tables import bronze_folder
 from tests.dirty_trial import write_dirty_trial
@@ -55,13 +56,5 @@ def lake(spark, tmp_path) -> Lake:
 @pytest.fixture
 def set_conf(spark):
     """Changes session settings for the length of one test."""
-    original = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            original.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in original.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda conf: changes.enter_context(overriding(spark, conf))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from studylake.sources import csv_exports, scratch
 from studylake.sources.keyed_table import DELETED, KeyedTable
 from studylake.sources.lake import Lake
-from tests.support import bag, values
+from tests.support import bag, values, write_files
 
 
 def local(location) -> Path:
@@ -44,6 +44,20 @@ def test_appends_bring_new_columns_and_count_once_per_label(spark, lake):
     assert values(lake.scan_table("log"), "id", "note") == [(0, None), (1, "new")]
 
 
+def test_a_folder_with_other_peoples_files_is_never_replaced(spark, lake):
+    rows = spark.createDataFrame([("a", "2025-01-01")], ["id", "ingestion_date"])
+    theirs = local(lake.path("ingestion_date=2025-01-01")) / "theirs.csv"
+    write_files(theirs.parent, {theirs.name: "id\n"})
+    for write in (
+        lambda: lake.sink_table(theirs.parent.name, rows),
+        lambda: csv_exports.sink_report_csv(rows, str(theirs)),
+        lambda: csv_exports.sink_dated_batch(rows, str(theirs.parent.parent)),
+    ):
+        with pytest.raises(FileExistsError):
+            write()
+    assert theirs.exists()
+
+
 def test_a_missing_table_is_named(lake):
     with pytest.raises(FileNotFoundError, match="silver_visits"):
         lake.scan_table("silver_visits")
