@@ -42,7 +42,7 @@ def restored_raw_folder(spark: SparkSession, data_dir: str) -> RawFolder:
     """The archived raw files, laid out again as a drop folder in scratch space."""
     folder = new_folder(spark, "drop")
     restore_files(archived_lines(spark, data_dir), folder)
-    return RawFolder(spark, folder / "raw")
+    return RawFolder(spark, folder / "raw", encoded_names=True)
 
 
 def staging(spark: SparkSession) -> Keep:

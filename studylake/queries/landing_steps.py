@@ -25,7 +25,7 @@ def scan_csv_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV file in the drop folder, with the `source_file` its records would get and its size."""
-    return restored_raw_folder(spark, data_dir).list_files()
+    return restored_raw_folder(spark, data_dir).list_files().drop("path")
 
 
 def extract_ingestion_date(spark: SparkSession, data_dir: str) -> DataFrame:

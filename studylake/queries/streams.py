@@ -21,7 +21,7 @@ from studylake.streaming.runner import drain, replay
 def stream_bronze_landing(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """Land raw files as they appear in a watched folder, and total what was stored of each file."""
     held, lake = restored_raw_folder(spark, data_dir), Lake.scratch(spark)
-    watched = RawFolder(spark, (new_folder(spark, "drop") / held.path.name).make_folder())
+    watched = RawFolder(spark, (new_folder(spark, "drop") / held.path.name).make_folder(), encoded_names=True)
     files = archived_lines(spark, data_dir).select("source_file").distinct()
     for wave in range(waves):
         move_files(files.where(F.pmod(F.xxhash64("source_file"), waves) == wave), held.path.parent, watched.path.parent)

@@ -1,5 +1,11 @@
-"""Drop folders that are kept as a table with one row per line of a file."""
+"""Drop folders that are kept as a table with one row per line of a file.
 
+Hadoop cannot store a colon in a name, and Spark does not read a name that starts with `_` or `.`.
+Restored names therefore have those characters, and `%`, percent-encoded; a `RawFolder` opened with
+`encoded_names` reports the originals.
+"""
+
+import re
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame
@@ -26,17 +32,18 @@ def restore_files(archive: DataFrame, target: Location) -> None:
         names = archive.select("source_file").distinct().withColumn("file_key", F.sha2("source_file", 256))
         for source_file, file_key in names.toLocalIterator(prefetchPartitions=True):
             (written,) = staging.glob(f"files/file_key={file_key}/part-*")
-            written.move_to(target / _inside_target(source_file))
+            written.move_to(target / _stored_name(source_file))
 
 
 def move_files(files: DataFrame, source: Location, target: Location) -> None:
-    """Rename each `source_file` in `files` from under one folder to under another."""
+    """Rename each restored `source_file` in `files` from under one folder to under another."""
     for (source_file,) in files.select("source_file").toLocalIterator(prefetchPartitions=True):
-        (source / _inside_target(source_file)).move_to(target / source_file)
+        name = _stored_name(source_file)
+        (source / name).move_to(target / name)
 
 
-def _inside_target(source_file: str) -> str:
+def _stored_name(source_file: str) -> str:
     path = PurePosixPath(source_file)
     if path.is_absolute() or ".." in path.parts:
         raise ValueError(f"Archived path {source_file!r} would leave the target folder")
-    return str(path)
+    return re.sub(r"[%:]|(?<![^/])[_.]", lambda match: f"%{ord(match[0]):02X}", str(path))

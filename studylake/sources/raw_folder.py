@@ -6,7 +6,7 @@ written and is not read. A sender can use that to make a file appear whole.
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -26,26 +26,33 @@ _CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
 class RawFolder:
     """A drop folder. The `source_file` of a file is its path from the folder's own name on."""
 
-    def __init__(self, spark: SparkSession, path: str | Location, whole_file_bytes: int = WHOLE_FILE_BYTES):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str | Location,
+        whole_file_bytes: int = WHOLE_FILE_BYTES,
+        encoded_names: bool = False,
+    ):
         self.spark = spark
         self.path = Location(spark, path).absolute()
         self._whole_file_bytes = whole_file_bytes
+        self._encoded_names = encoded_names
 
     def scan_datasets(self, names: Iterable[str] = tuple(DATASETS), keep: Keep = stay_lazy) -> DataFrame:
         """The blocks of all CSV files of the named datasets, each of which must have a folder."""
-        names = list(names)
-        for name in names:
-            if not (self.path / name).exists():
-                raise self.missing(name)
-        return self.scan_csv_batches(names, keep)
+        folders = [self.path / name for name in names]
+        for folder in folders:
+            if not folder.exists():
+                raise self.missing(folder.name)
+        return self.scan_csv_batches(folders, keep)
 
     def missing(self, dataset: str) -> FileNotFoundError:
         """The error for a dataset that has nothing to land."""
         return FileNotFoundError(f"Dataset {dataset} has no CSV file under {self.path}")
 
-    def scan_csv_batches(self, paths: Iterable[str], keep: Keep = stay_lazy) -> DataFrame:
-        """The blocks of all CSV files at or below `paths`, which are relative to this folder."""
-        literal = [(self.path / path).literal for path in paths]
+    def scan_csv_batches(self, paths: Iterable[Location], keep: Keep = stay_lazy) -> DataFrame:
+        """The blocks of all CSV files at or below `paths`, which lie in this folder."""
+        literal = [path.literal for path in paths]
         is_small = F.col("_metadata.file_size") <= self._whole_file_bytes
         text = F.col("value")
 
@@ -66,7 +73,7 @@ class RawFolder:
         return blocks.unionByName(blocks_from_lines(lines, keep))
 
     def list_files(self) -> DataFrame:
-        """The `dataset`, `source_file` and size in `bytes` of every CSV file. No content is read."""
+        """The `dataset`, `source_file`, full `path` and size in `bytes` of every CSV file. No content is read."""
         return self._listing(self.spark.read)
 
     def watch_files(self, files_per_batch: int) -> DataFrame:
@@ -77,7 +84,7 @@ class RawFolder:
         """Add `source_file` and `dataset` to a scan of files in this folder."""
         uri = F.col("_metadata.file_path")
         encoded = F.substr(uri, F.length(F.substring_index(uri, "/", str(self.path).count("/"))) + 2)
-        decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+        decoded = _percent_decoded(_percent_decoded(encoded) if self._encoded_names else encoded)
         return scanned.withColumns(
             {
                 "dataset": F.substring_index(F.substring_index(encoded, "/", 2), "/", -1),
@@ -88,4 +95,9 @@ class RawFolder:
     def _listing(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         schema = "path string, modificationTime timestamp, length long, content binary"
         files = reader.options(**_CSV_FILES).load(str(self.path), "binaryFile", schema)
-        return self.stamp_source_file(files).select("dataset", "source_file", F.col("length").alias("bytes"))
+        return self.stamp_source_file(files).select("dataset", "source_file", "path", F.col("length").alias("bytes"))
+
+
+def _percent_decoded(path: Column) -> Column:
+    """Unlike in a URL's query, a plus sign in a path is a plus sign."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -8,6 +8,7 @@ from studylake.datasets import DATASETS
 from studylake.jobs.refresh import running_stage, utc_now
 from studylake.plans.bronze import delivered_columns, landed_records
 from studylake.session import side_by_side
+from studylake.sources.files import Location
 from studylake.sources.lake import Lake
 from studylake.sources.raw_folder import RawFolder
 from studylake.sources.scratch import Keep
@@ -25,9 +26,9 @@ def land_new_files(raw: RawFolder, lake: Lake, files_per_batch: int = 10_000) ->
 
     def land(listing: DataFrame, label: str, keep: Keep) -> None:
         run_time = utc_now()
-        paths: dict[str, list[str]] = {}
-        for name, source_file, _ in listing.where(F.col("dataset").isin(*DATASETS)).collect():
-            paths.setdefault(name, []).append(source_file.partition("/")[2])
+        paths: dict[str, list[Location]] = {}
+        for file in listing.where(F.col("dataset").isin(*DATASETS)).collect():
+            paths.setdefault(file.dataset, []).append(Location(raw.spark, file.path))
 
         def append(name: str) -> None:
             blocks = raw.scan_csv_batches(paths[name], keep)

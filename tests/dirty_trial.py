@@ -88,7 +88,7 @@ class DirtyTrial:
 
     def raw_lines(self, name: str) -> list[dict]:
         records, lines = self.records(name), []
-        files = ["ingestion_date=2024-03-04/a.csv", "old [1]/50% a+b.csv", "ingestion_date=1/ingestion_date=2/é.csv"]
+        files = ["ingestion_date=2024-03-04/_a.csv", ".old [1]/50% a+b.csv", "ingestion_date=1/ingestion_date=2/é:.csv"]
         for number, file in enumerate(files):
             header = [column for column in DATASETS[name].columns if number or column not in DATASETS[name].optional]
             header += ["site remark"] * (number == 1)

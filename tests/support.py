@@ -50,7 +50,7 @@ def _database(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def stated(name: str, data_dir: str) -> duckdb.DuckDBPyRelation:
     """The result of the plain SQL with this name on a data folder."""
-    return _database(data_dir).sql(plain_sql(name))
+    return _database(data_dir).cursor().sql(plain_sql(name))
 
 
 def stated_frame(name: str, data_dir: str) -> pd.DataFrame:

@@ -139,7 +139,7 @@ def test_a_dataset_without_files_fails_before_anything_is_written(spark, tmp_pat
 def test_an_archive_is_restored_byte_for_byte(spark, tmp_path):
     lines = [("a b/1%.csv", 7, ""), ("a b/1%.csv", 2, f"{MARK}é\r"), ("c.txt", 1, '"'), ("a b/1%.csv", 10, " z ")]
     restore_files(spark.createDataFrame(lines, ["source_file", "line_no", "line_text"]), Location(spark, str(tmp_path)))
-    assert (tmp_path / "a b/1%.csv").read_bytes() == f"{MARK}é\r\n\n z \n".encode()
+    assert (tmp_path / "a b/1%25.csv").read_bytes() == f"{MARK}é\r\n\n z \n".encode()
     assert (tmp_path / "c.txt").read_bytes() == b'"\n'
 
 

@@ -1,9 +1,16 @@
-"""Every query whose result plain SQL can state gives exactly that result."""
+"""Every query whose result plain SQL can state gives exactly that result.
+
+On data this small a query spends its time planning, so several are run at once.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 
 from studylake.queries import all_queries
 from studylake.queries.sql import stated_results
+from studylake.session import overriding
 from tests.support import assert_same, stated
 
 QUERIES = {name: query for name, query in all_queries().items() if name in stated_results()}
@@ -13,22 +20,49 @@ WHOLE_JOBS = [name for name, query in QUERIES.items() if not query.__module__.en
 UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_realistic_data(spark, small_data, name):
-    result = QUERIES[name](spark, small_data)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE if operator in plan]
-    assert_same(result, stated(name, small_data))
+@contextmanager
+def comparisons(request, spark, data_dir):
+    """Starts the comparison of every selected test of a class, and gives their futures by query name."""
+
+    def compare(name: str) -> None:
+        result = QUERIES[name](spark, data_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [operator for operator in UNSCALABLE if operator in plan]
+        assert_same(result, stated(name, data_dir))
+
+    names = [test.callspec.params["name"] for test in request.session.items if test.cls is request.cls]
+    pool = ThreadPoolExecutor(max_workers=4)
+    try:
+        yield {name: pool.submit(compare, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", WHOLE_JOBS)
-def test_on_dirty_data_with_nothing_broadcast_or_coalesced(spark, dirty_data, set_conf, name):
-    set_conf(
-        {
+class TestOnRealisticData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def running(cls, request, spark, small_data):
+        with comparisons(request, spark, small_data) as futures:
+            yield futures
+
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query(self, running, name):
+        running[name].result()
+
+
+class TestOnDirtyDataWithNothingBroadcastOrCoalesced:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def running(cls, request, spark, dirty_data):
+        conf = {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
         }
-    )
-    assert_same(QUERIES[name](spark, dirty_data), stated(name, dirty_data))
+        with overriding(spark, conf), comparisons(request, spark, dirty_data) as futures:
+            yield futures
+
+    @pytest.mark.parametrize("name", WHOLE_JOBS)
+    def test_query(self, running, name):
+        running[name].result()
