@@ -128,6 +128,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+    has_input = getattr(args, "raw", None) or getattr(args, "bronze", None)
+    if not has_input and not Lake.exists(spark, args.lake):
+        raise SystemExit(f"There is no lake at {args.lake}")
     return Lake(spark, args.lake, args.database)
 
 

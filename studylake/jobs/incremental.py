@@ -1,4 +1,6 @@
-"""Applying one landing run to stored tables, instead of rebuilding them."""
+"""Applying new landing runs to stored tables, instead of rebuilding them."""
+
+import json
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +8,8 @@ from pyspark.sql import functions as F
 from studylake.datasets import Tables
 from studylake.operators.deltas import SIGN, apply_change, net_change
 from studylake.plans import gold
-from studylake.plans.history import RETRACTED, History
-from studylake.plans.silver import Checked, as_quarantine, displacing_versions
+from studylake.plans.history import RETRACTED, RUN, History, last_two_runs
+from studylake.plans.silver import Checked, Silver, as_quarantine, displacing_versions
 from studylake.session import together
 from studylake.settings import DEFAULTS, Settings
 from studylake.sources.keyed_table import DELETED, KeyedTable
@@ -17,6 +19,8 @@ from studylake.sources.scratch import staged_in, workspace
 # Violations found between full refreshes. A refresh finds them again for `quarantine_records`.
 ARRIVAL_QUARANTINE = "quarantine_arrivals"
 
+COMPLIANCE_INPUTS = ("sites", "subjects", "visits")
+
 
 def quarantine_arrivals(lake: Lake, arrivals: Checked, label: str) -> None:
     """Log the violations of one labelled batch. Logging the same batch again adds nothing."""
@@ -27,7 +31,7 @@ def upsert_visits(lake: Lake, arrivals: Checked, label: str, settings: Settings
     """Merge newly landed, checked visits into `silver_visits`, and quarantine the invalid ones.
 
     Only the stored rows of the arriving ids compete, and only new winners are written. Stored
-    visits are not judged again, so a run that also retracts subjects calls for a full validation.
+    visits are not assessed again, so a run that also retracts subjects calls for a full validation.
     """
     visits = lake.keyed("silver_visits", ["visit_id"])
     with workspace(lake.spark, "upsert") as staging:
@@ -37,23 +41,27 @@ def upsert_visits(lake: Lake, arrivals: Checked, label: str, settings: Settings
     return visits
 
 
-def update_compliance(lake: Lake, bronze: Tables, run: str, settings: Settings = DEFAULTS) -> KeyedTable:
-    """Bring `gold_visit_compliance` from the run before `run` up to `run`.
+def update_compliance(lake: Lake, bronze: Tables, settings: Settings = DEFAULTS) -> KeyedTable:
+    """Bring `gold_visit_compliance` up to the newest run in `bronze`.
 
-    The visits that the run moved into and out of Silver are netted per group, and only those groups
-    are written; a group that loses its last visit is deleted. The run is the upsert's label, so
-    applying it again does nothing.
+    The table's label says which run it has reached. The visits that later runs moved into and out of
+    Silver are netted per group, and only those groups are written; a group that loses its last visit
+    is deleted. Without a label, or if a full landing has replaced that run, the table is built anew.
     """
     report = lake.keyed(gold.COMPLIANCE.name, gold.COMPLIANCE_KEY)
-    if report.has(run):
+    inputs = [bronze[name] for name in COMPLIANCE_INPUTS]
+    label, reached = json.dumps(last_two_runs(*inputs)[1]), json.loads(report.last_label() or "null")
+    if reached is None or all(table.where(F.col(RUN) == reached).isEmpty() for table in inputs):
+        report.replace(label, gold.visit_compliance(Silver(bronze, settings)["visits"], settings.on_time_days))
+    if report.has(label):
         return report
     with workspace(lake.spark, "compliance") as staging:
-        moved = History(bronze, settings).changes("visits", run, staged_in(staging))
+        moved = History(bronze, settings).changes("visits", reached, staged_in(staging))
         sign = F.when(F.col("change_type") == RETRACTED, -1).otherwise(1).alias(SIGN)
         counts = gold.visit_status_counts(moved, sign, on_time_days=settings.on_time_days)
         change = net_change(counts, gold.COMPLIANCE_KEY, gold.COMPLIANCE_COUNTS)
-        updated = apply_change(report.read(like=change), change, gold.COMPLIANCE_KEY, new_keys=True)
-        report.upsert(run, gold.with_compliance_rates(updated).withColumn(DELETED, F.col("total_visits") == 0))
+        updated = apply_change(report.read(), change, gold.COMPLIANCE_KEY, new_keys=True)
+        report.upsert(label, gold.with_compliance_rates(updated).withColumn(DELETED, F.col("total_visits") == 0))
     return report
 
 

@@ -1,6 +1,6 @@
 """Central statistical monitoring: sites whose data look unlike those of all other sites.
 
-A rate is judged as on a funnel plot. A small site may stray far by chance and all sites differ
+A rate is assessed as on a funnel plot. A small site may stray far by chance and all sites differ
 somewhat for ordinary reasons, so the yardstick adds the site's sampling variance to the variance
 between sites. Centre and spread come from quartiles, which the anomalies themselves cannot move.
 """
@@ -66,7 +66,7 @@ def site_indicator_counts(silver: Tables, on_time_days: int = DEFAULTS.on_time_d
 def detect_site_anomalies(counts: DataFrame, threshold: float = 3.0, min_chances: int = 10) -> DataFrame:
     """One row per site of `site_indicator_counts`, with a z-score per indicator.
 
-    An indicator with fewer than `min_chances` is not judged. `anomaly_score` is the greatest absolute
+    An indicator with fewer than `min_chances` is not assessed. `anomaly_score` is the greatest absolute
     z-score, `findings` names the indicators beyond `threshold`, and `too_good_to_be_true` says that
     one of those departs in the flattering direction, as invented or unreported data would.
     """

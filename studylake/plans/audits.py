@@ -95,20 +95,20 @@ def layer_reconciliation(silver: Silver) -> DataFrame:
             return union_batches(parts)
 
         checked, faults = silver.checked[name], F.col("faults")
-        judged = checked.records.withColumn("faults", sum(rule.broken.cast("int") for rule in checked.rules))
+        assessed = checked.records.withColumn("faults", sum(rule.broken.cast("int") for rule in checked.rules))
         counts = [
             count_rows("bronze_records"),
             F.count_if(faults > 0).alias("rejected_records"),
             F.sum(faults).alias("rule_violations"),
         ]
         if name != VISITS.name:
-            return judged.groupBy("source_file").agg(*counts, F.count_if(faults == 0).alias("kept_records"))
+            return assessed.groupBy("source_file").agg(*counts, F.count_if(faults == 0).alias("kept_records"))
 
-        judged = pin(judged.select("visit_id", "is_late_arriving", "ingested_at_utc", *ARRIVAL, faults))
-        valid = judged.where(faults == 0)
+        assessed = pin(assessed.select("visit_id", "is_late_arriving", "ingested_at_utc", *ARRIVAL, faults))
+        valid = assessed.where(faults == 0)
         winners = per_file(resolve_late_visits(valid, silver.settings), "kept_records")
         superseded = per_file(flag_repeats(valid, "visit_id", "repeated").where("repeated"), "rule_violations")
-        return union_batches([judged.groupBy("source_file").agg(*counts), winners, superseded])
+        return union_batches([assessed.groupBy("source_file").agg(*counts), winners, superseded])
 
     counts = union_labelled({name: file_counts(name) for name in DATASETS}, "dataset")
     totals = counts.groupBy("dataset", "source_file").agg(

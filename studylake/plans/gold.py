@@ -221,12 +221,12 @@ def data_quality_audit(bronze: Tables, outcomes: DataFrame) -> DataFrame:
     both kept and logged, and repeated studies and sites are dropped without a log.
     """
     kept = F.col("outcome") == KEPT
-    judged = outcomes.select(
+    assessed = outcomes.select(
         "dataset",
         F.when(kept, F.col("records")).alias("silver_records"),
         F.when(~kept, F.col("records")).alias("quarantine_rule_violations"),
     )
-    counts = union_batches([layer_record_counts(bronze, "bronze_records"), judged])
+    counts = union_batches([layer_record_counts(bronze, "bronze_records"), assessed])
     return counts.groupBy("dataset").agg(*sums("bronze_records", "silver_records", "quarantine_rule_violations"))
 
 

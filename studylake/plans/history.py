@@ -65,9 +65,16 @@ class _Timeline(NamedTuple):
     passes: list[_Period]
 
 
-def newest_run(*tables: DataFrame) -> str:
-    """The latest run in any of the tables; empty text if they have no rows. This runs a job."""
-    return union_batches(table.select(RUN) for table in tables).agg(F.max(RUN)).first()[0] or ""
+def last_two_runs(*tables: DataFrame) -> tuple[str | None, str | None]:
+    """The run before the newest and the newest, over all the tables; None if absent. This runs a job."""
+    runs = union_batches(table.select(RUN) for table in tables).distinct().orderBy(F.desc(RUN)).take(2)
+    newest, previous, *_ = [*(run for (run,) in runs), None, None]
+    return previous, newest
+
+
+def landed_by(run: str | None, time: str = RUN) -> Column:
+    """Whether column `time` is `run` or earlier. Nothing has landed by None, and a null time is never."""
+    return (F.col(time) <= F.lit(run).cast("string")).eqNullSafe(True)
 
 
 class History:
@@ -79,16 +86,18 @@ class History:
         self._timelines = OnDemand(DATASETS, lambda name: self._timeline(name, bronze[name]))
         self._preference = {"studies": ARRIVAL, "sites": ARRIVAL, "visits": visit_preference(settings)}
 
-    def changes(self, name: str, run: str, keep: Keep = stay_lazy) -> DataFrame:
-        """The cleaned records of one dataset that `run` moved into or out of Silver.
+    def changes(self, name: str, since: str | None, keep: Keep = stay_lazy) -> DataFrame:
+        """The cleaned records of one dataset that the runs after `since` moved into or out of Silver.
 
-        `change_type` is `added` for a record of the run itself, `released` for an older one that
-        the run made valid or let win, and `retracted` for one that it took out.
+        `change_type` is `added` for a record of those runs, `released` for an older one that they
+        made valid or let win, and `retracted` for one that they took out.
         """
-        at, start, end = F.lit(run), F.col("valid_from"), F.col("valid_to")
-        before = (start < at) & (end.isNull() | (end >= at))
-        after = (start <= at) & (end.isNull() | (end > at))
-        timeline = self._timeline(name, self._affected_visits(run, keep)) if name == "visits" else self._timelines[name]
+        before = landed_by(since, "valid_from") & ~landed_by(since, "valid_to")
+        after = F.col("valid_from").isNotNull() & F.col("valid_to").isNull()
+        if name == "visits":
+            timeline = self._timeline(name, self._affected_visits(since, keep))
+        else:
+            timeline = self._timelines[name]
 
         if name in self._preference:
             states = F.explode(F.array(F.when(before, False), F.when(after, True)))
@@ -98,13 +107,13 @@ class History:
             moved = winners.withColumn("_won", states_won).where(F.col("_won") == 1)
         else:
             moved = timeline.records.where(before != after).withColumn("_after", after)
-        change_type = F.when(~F.col("_after"), RETRACTED).when(F.col(RUN) == at, "added").otherwise("released")
+        change_type = F.when(~F.col("_after"), RETRACTED).when(landed_by(since), "released").otherwise("added")
         return moved.select(*DATASETS[name].columns, *ARRIVAL, change_type.alias("change_type"))
 
-    def change_feed(self, run: str) -> DataFrame:
+    def change_feed(self, since: str | None) -> DataFrame:
         """The `changes` of all six datasets, each record identified by its file and row."""
         feeds = {
-            name: self.changes(name, run).select(F.col(dataset.key).alias("record_id"), *ARRIVAL, "change_type")
+            name: self.changes(name, since).select(F.col(dataset.key).alias("record_id"), *ARRIVAL, "change_type")
             for name, dataset in DATASETS.items()
         }
         return union_labelled(feeds, "dataset")
@@ -156,13 +165,13 @@ class History:
         period = [F.col("valid_from").alias("subject_from"), F.col("valid_to").alias("subject_to")]
         return lookup(records, ever_valid.select("subject_id", *period), "subject_id")
 
-    def _affected_visits(self, run: str, keep: Keep) -> DataFrame:
-        """All versions of the visits for which the run brought a version, or changed a parent."""
-        visits, at = self._bronze["visits"], F.lit(run)
-        subjects = keep(self.changes("subjects", run).select("subject_id"))
-        sites = keep(self._first_site_deliveries().where(F.col("site_from") == at))
+    def _affected_visits(self, since: str | None, keep: Keep) -> DataFrame:
+        """All versions of the visits for which a later run brought a version, or changed a parent."""
+        visits = self._bronze["visits"]
+        subjects = keep(self.changes("subjects", since).select("subject_id"))
+        sites = keep(self._first_site_deliveries().where(~landed_by(since, "site_from")))
         flagged = flag_known(flag_known(visits, subjects, "subject_id", "_by_subject"), sites, "site_id", "_by_site")
-        touched = flagged.where((F.col(RUN) == at) | F.col("_by_subject") | F.col("_by_site"))
+        touched = flagged.where(~landed_by(since) | F.col("_by_subject") | F.col("_by_site"))
         return lookup(visits, keep(touched.select("visit_id").distinct()), "visit_id", "left_semi", match_nulls=True)
 
     def _audit_steps(self, name: str) -> DataFrame:
@@ -179,12 +188,12 @@ class History:
             return events.groupBy(*keys, "run_at").agg(*sums(*_AUDIT_COUNTS))
 
         # A record breaks every rule from its landing on, except during the period in which it passes.
-        judging = [step(F.col(RUN), landed=1, broken=len(passes))]
+        breaking = [step(F.col(RUN), landed=1, broken=len(passes))]
         for period in map(_Period.common, passes):
-            judging += [step(period.start, broken=-1), step(period.end, broken=1)]
+            breaking += [step(period.start, broken=-1), step(period.end, broken=1)]
         keeping = [step(valid.start, kept=1), step(valid.end, kept=-1)]
         if name not in self._preference:
-            return happening(judging + keeping)
+            return happening(breaking + keeping)
 
         # An id is kept once while it has any valid version, and a visit is logged while it has several.
         key = DATASETS[name].key
@@ -200,7 +209,7 @@ class History:
             (F.least(now, F.lit(1)) - F.least(earlier, F.lit(1))).alias("silver_records"),
             (logged(now) - logged(earlier)).alias("quarantine_rule_violations"),
         )
-        return union_batches([happening(judging), per_id])
+        return union_batches([happening(breaking), per_id])
 
 
 def visit_version_history(valid_versions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -56,7 +56,7 @@ _DISPLACED = {"dataset": "delivered_dataset", "failure_rule": "delivered_failure
 
 @dataclass(frozen=True, eq=False)
 class Checked:
-    """Cleaned records that carry the evidence for their rules, so one pass can judge them all."""
+    """Cleaned records that carry the evidence for their rules, so one pass can apply them all."""
 
     dataset: Dataset
     records: DataFrame
@@ -142,7 +142,7 @@ def _flag_subject(records: DataFrame, valid_subjects: DataFrame) -> DataFrame:
 
 
 def check_subjects(subjects: DataFrame, sites: DataFrame, settings: Settings = DEFAULTS) -> Checked:
-    """Judge landed subjects. `sites` may be landed or validated; both hold the same ids."""
+    """Check landed subjects. `sites` may be landed or validated; both hold the same ids."""
     records = flag_repeats(clean(subjects, SUBJECTS, settings), "subject_id", _ID_REPEATED)
     return Checked(SUBJECTS, _flag_site(records, sites), subject_rules())
 
@@ -150,19 +150,19 @@ def check_subjects(subjects: DataFrame, sites: DataFrame, settings: Settings = D
 def check_visits(
     visits: DataFrame, valid_subjects: DataFrame, sites: DataFrame, settings: Settings = DEFAULTS
 ) -> Checked:
-    """Judge each landed version of a visit on its own."""
+    """Check each landed version of a visit on its own."""
     records = _flag_site(_flag_subject(clean(visits, VISITS, settings), valid_subjects), sites)
     return Checked(VISITS, records, visit_rules(settings))
 
 
 def check_lab_results(lab_results: DataFrame, valid_subjects: DataFrame, settings: Settings = DEFAULTS) -> Checked:
-    """Judge landed lab results. Repeated result ids are no fault."""
+    """Check landed lab results. Repeated result ids are no fault."""
     records = _flag_subject(clean(lab_results, LAB_RESULTS, settings), valid_subjects)
     return Checked(LAB_RESULTS, records, lab_rules(settings))
 
 
 def check_protocol_deviations(deviations: DataFrame, sites: DataFrame, settings: Settings = DEFAULTS) -> Checked:
-    """Judge landed protocol deviations, which only need a known site."""
+    """Check landed protocol deviations, which only need a known site."""
     records = _flag_site(clean(deviations, PROTOCOL_DEVIATIONS, settings), sites)
     return Checked(PROTOCOL_DEVIATIONS, records, [Rule(UNKNOWN_SITE, ~F.col(_SITE_KNOWN))])
 

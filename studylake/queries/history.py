@@ -1,13 +1,11 @@
 """Queries on what landing runs changed, and on applying a run incrementally."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from studylake.datasets import LINEAGE, VISITS
 from studylake.jobs import incremental
-from studylake.plans import gold, history
-from studylake.plans.history import RUN, History, newest_run
-from studylake.plans.silver import Silver, check_visits, resolve_late_visits
+from studylake.plans import history
+from studylake.plans.history import History, landed_by, last_two_runs
+from studylake.plans.silver import check_visits, resolve_late_visits
 from studylake.queries.inputs import bronze_of, silver_of, staging
 from studylake.sources.lake import Lake
 
@@ -16,29 +14,31 @@ def silver_visits_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the Silver visits of the earlier runs, merge the newest run in, and say what it did to each."""
     silver, lake = silver_of(spark, data_dir), Lake.scratch(spark)
     visits, sites = silver.bronze["visits"], silver.bronze["sites"]
-    subjects, run = staging(spark)(silver["subjects"].select("subject_id")), newest_run(visits)
+    subjects = staging(spark)(silver["subjects"].select("subject_id"))
+    previous, newest = last_two_runs(visits)
+    earlier, label = landed_by(previous), f"run-{newest}"
 
-    earlier = check_visits(visits.where(F.col(RUN) < run), subjects, sites)
-    lake.sink_table("silver_visits", resolve_late_visits(earlier.valid))
-    stored = incremental.upsert_visits(lake, check_visits(visits.where(F.col(RUN) == run), subjects, sites), run)
-    return stored.merge_report(run).select(*VISITS.columns, *LINEAGE, "merge_action")
+    lake.sink_table("silver_visits", resolve_late_visits(check_visits(visits.where(earlier), subjects, sites).valid))
+    stored = incremental.upsert_visits(lake, check_visits(visits.where(~earlier), subjects, sites), label)
+    return stored.merge_report(label)
 
 
 def gold_compliance_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the compliance report of the earlier runs, apply the newest, and say what it did to each group."""
     bronze, lake = bronze_of(spark, data_dir), Lake.scratch(spark)
-    inputs = {name: bronze[name] for name in ("sites", "subjects", "visits")}
-    run = newest_run(*inputs.values())
+    inputs = {name: bronze[name] for name in incremental.COMPLIANCE_INPUTS}
+    previous, _ = last_two_runs(*inputs.values())
 
-    earlier = Silver({name: table.where(F.col(RUN) < run) for name, table in inputs.items()})
-    lake.sink_table(gold.COMPLIANCE.name, gold.visit_compliance(earlier["visits"]))
-    return incremental.update_compliance(lake, bronze, run).merge_report(run)
+    incremental.update_compliance(lake, {name: table.where(landed_by(previous)) for name, table in inputs.items()})
+    report = incremental.update_compliance(lake, bronze)
+    return report.merge_report(report.last_label())
 
 
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the newest run added to Silver, released into it or retracted from it."""
     bronze = bronze_of(spark, data_dir)
-    return History(bronze).change_feed(newest_run(*bronze.values()))
+    previous, _ = last_two_runs(*bronze.values())
+    return History(bronze).change_feed(since=previous)
 
 
 def visit_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from studylake.sources.raw_folder import RawFolder
 from studylake.sources.scratch import Keep, new_folder, staged_in
 from studylake.sources.tables import bronze_folder, scan_parquet
 
-# The day on which worklists judge what is due, unless the caller names another.
+# The day on which worklists decide what is due, unless the caller names another.
 REPORTING_DAY = date(2025, 5, 5)
 
 

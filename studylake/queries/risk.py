@@ -52,7 +52,7 @@ def visit_noncompliance_model(spark: SparkSession, data_dir: str, cutoff: date =
 
 
 def subject_withdrawal_model(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 10, 1)) -> DataFrame:
-    """The chance that each subject from the cut-off on withdraws, judged by the first two visits."""
+    """The chance that each subject from the cut-off on withdraws, going by the first two visits."""
     silver = silver_of(spark, data_dir)
     return attendance.predict_withdrawal(silver["subjects"], silver["visits"], cutoff)
 

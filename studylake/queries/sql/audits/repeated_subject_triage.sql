@@ -10,7 +10,7 @@ SELECT subject_id, count(*) AS copies,
     max(source_file) AS last_source_file,
     (SELECT count(*) FROM visits c WHERE c.subject_id = s.subject_id) AS visit_records_lost,
     (SELECT count(*) FROM lab_results c WHERE c.subject_id = s.subject_id) AS lab_records_lost
-FROM {judged_subjects} s
+FROM {checked_subjects} s
 WHERE subject_id IS NOT NULL
 GROUP BY subject_id
 HAVING copies > 1

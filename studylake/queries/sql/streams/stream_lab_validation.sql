@@ -1,2 +1,2 @@
 SELECT unnest(if(len(broken) = 0, ['kept'], broken)) AS outcome, * EXCLUDE (broken, ingested_at_utc, ingestion_date)
-FROM {judged_lab_results}
+FROM {checked_lab_results}

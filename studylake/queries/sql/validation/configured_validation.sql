@@ -6,12 +6,12 @@ WITH profiles (profile, early_days, lab_statuses) AS (
     SELECT profile, visit_id,
         list_intersect(broken, ['unknown_subject_id', 'unknown_site_id'])
             || if(scheduled_date - actual_date > early_days, ['actual_date_outside_early_visit_window'], []) AS failed
-    FROM {judged_visits}, profiles
+    FROM {checked_visits}, profiles
 ), labs AS (
     SELECT profile,
         list_intersect(broken, ['unknown_subject_id'])
             || if(list_contains(lab_statuses, lab_status), [], ['invalid_lab_status']) AS failed
-    FROM {judged_lab_results}, profiles
+    FROM {checked_lab_results}, profiles
 ), outcomes (profile, dataset, outcome) AS (
     SELECT profile, 'visits', unnest(failed) FROM versions
     UNION ALL SELECT profile, 'visits', 'kept' FROM versions WHERE len(failed) = 0 GROUP BY profile, visit_id

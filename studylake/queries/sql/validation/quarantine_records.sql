@@ -7,10 +7,10 @@ SELECT dataset, unnest(broken) AS failure_rule,
     deviation_id, category, reported_date::VARCHAR AS reported_date, deviation_status,
     ingested_at_utc, source_file, ingestion_date, source_row
 FROM (
-    SELECT 'subjects' AS dataset, * FROM {judged_subjects}
-    UNION ALL BY NAME SELECT 'visits' AS dataset, * FROM {judged_visits}
-    UNION ALL BY NAME SELECT 'lab_results' AS dataset, * FROM {judged_lab_results}
-    UNION ALL BY NAME SELECT 'protocol_deviations' AS dataset, * FROM {judged_protocol_deviations}
+    SELECT 'subjects' AS dataset, * FROM {checked_subjects}
+    UNION ALL BY NAME SELECT 'visits' AS dataset, * FROM {checked_visits}
+    UNION ALL BY NAME SELECT 'lab_results' AS dataset, * FROM {checked_lab_results}
+    UNION ALL BY NAME SELECT 'protocol_deviations' AS dataset, * FROM {checked_protocol_deviations}
     UNION ALL BY NAME SELECT 'visits' AS dataset, ['duplicate_visit_id_superseded'] AS broken, *
         FROM {valid_visit_versions} WHERE valid_versions > 1
 )

@@ -1 +1 @@
-SELECT * EXCLUDE (broken) FROM {judged_lab_results} WHERE len(broken) = 0
+SELECT * EXCLUDE (broken) FROM {checked_lab_results} WHERE len(broken) = 0

@@ -1 +1 @@
-SELECT * EXCLUDE (broken) FROM {judged_protocol_deviations} WHERE len(broken) = 0
+SELECT * EXCLUDE (broken) FROM {checked_protocol_deviations} WHERE len(broken) = 0

@@ -1 +1 @@
-SELECT * EXCLUDE (broken) FROM {judged_subjects} WHERE len(broken) = 0
+SELECT * EXCLUDE (broken) FROM {checked_subjects} WHERE len(broken) = 0

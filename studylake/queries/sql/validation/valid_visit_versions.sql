@@ -4,5 +4,5 @@ SELECT * EXCLUDE (broken),
         PARTITION BY visit_id ORDER BY is_late_arriving DESC, ingested_at_utc DESC, source_file, source_row
     ) AS preference,
     count(*) OVER (PARTITION BY visit_id) AS valid_versions
-FROM {judged_visits}
+FROM {checked_visits}
 WHERE len(broken) = 0

@@ -1,3 +1,3 @@
 SELECT 'protocol_deviations' AS dataset, 'unknown_site_id' AS failure_rule, * EXCLUDE (broken)
-FROM {judged_protocol_deviations}
+FROM {checked_protocol_deviations}
 WHERE list_contains(broken, failure_rule)

@@ -1,3 +1,3 @@
 SELECT 'lab_results' AS dataset, 'unknown_subject_id' AS failure_rule, * EXCLUDE (broken)
-FROM {judged_lab_results}
+FROM {checked_lab_results}
 WHERE list_contains(broken, failure_rule)

@@ -1,3 +1,3 @@
 SELECT 'subjects' AS dataset, 'unknown_site_id' AS failure_rule, * EXCLUDE (broken)
-FROM {judged_subjects}
+FROM {checked_subjects}
 WHERE list_contains(broken, failure_rule)

@@ -1,3 +1,3 @@
 SELECT 'visits' AS dataset, 'unknown_site_id' AS failure_rule, * EXCLUDE (broken)
-FROM {judged_visits}
+FROM {checked_visits}
 WHERE list_contains(broken, failure_rule)

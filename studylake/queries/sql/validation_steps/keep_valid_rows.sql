@@ -1 +1 @@
-SELECT * EXCLUDE (broken) FROM {judged_visits} WHERE len(broken) = 0
+SELECT * EXCLUDE (broken) FROM {checked_visits} WHERE len(broken) = 0

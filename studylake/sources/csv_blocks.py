@@ -51,7 +51,7 @@ def blocks_from_lines(lines: DataFrame, keep: Keep, lines_per_piece: int = LINES
     in_order = F.sort_array(F.collect_list(F.struct("line", "text")))["text"]
     gathered = lines.groupBy(*_FILE, "chunk", F.expr(f"line div {lines_per_piece:d}").alias("piece"))
     pieces = pin(gathered.agg(F.concat(F.array_join(in_order, "\n"), F.lit("\n")).alias("text")))
-    settled = pieces.join(keep(_settle(pieces)), list(_PIECE))
+    settled = lookup(pieces, keep(_settle(pieces)), _PIECE)
     cut = F.col("begins_open") | F.col("ends_open")
 
     def aligned(some: DataFrame) -> DataFrame:

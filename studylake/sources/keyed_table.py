@@ -35,6 +35,7 @@ class _Manifest(NamedTuple):
     """One state of the table: a snapshot, the changes on top of it, and the folder last `written`."""
 
     version: int
+    label: str | None
     keys: list[str]
     schema: dict
     snapshot: str
@@ -69,6 +70,11 @@ class KeyedTable:
         """Whether the upsert with this label has taken effect."""
         return self._manifest(label=label) is not None
 
+    def last_label(self) -> str | None:
+        """The label of the latest write; None if there has been none since the last full refresh."""
+        latest = self._manifest()
+        return latest.label if latest else None
+
     def read(self, before: str | None = None, like: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as the upsert labelled `before` found them.
 
@@ -84,30 +90,29 @@ class KeyedTable:
 
     def read_matching(self, arrivals: DataFrame, before: str) -> DataFrame:
         """The rows, as the upsert labelled `before` finds them, whose key occurs in `arrivals`."""
-        keys = arrivals.select(*self._keys).distinct()
-        return lookup(self.read(before, like=arrivals), keys, self._keys, "left_semi", match_nulls=True)
+        state = self._state(before)
+        return self._rows(state, arrivals.select(*self._keys).distinct()) if state else arrivals.limit(0)
 
     def upsert(self, label: str, changes: DataFrame) -> None:
         """Insert, replace or delete the keys in `changes`, which has one row per key."""
         if self.has(label):
             return
-        previous = self._state()
-        version = previous.version + 1 if previous else 1
-        changes = self._marked(changes)
-        schema = _widened(previous.schema if previous else None, changes.drop(DELETED).schema)
-
-        if previous:
-            written = self._write(changes.withColumn(_VERSION, F.lit(version)))
-            state = _Manifest(version, self._keys, schema, previous.snapshot, [*previous.changes, written], written)
-        else:
-            written = self._write(changes.where(~F.col(DELETED)))
-            state = _Manifest(version, self._keys, schema, written, [], written)
+        previous, changes = self._state(), self._marked(changes)
+        if previous is None:
+            self.replace(label, changes.where(~F.col(DELETED)).drop(DELETED))
+            return
+        version, schema = previous.version + 1, _widened(previous.schema, changes.drop(DELETED).schema)
+        written = self._write(changes.withColumn(_VERSION, F.lit(version)))
+        state = _Manifest(version, label, self._keys, schema, previous.snapshot, [*previous.changes, written], written)
         if len(state.changes) > self._changes_per_snapshot:
             state = state._replace(snapshot=self._write(self._rows(state)), changes=[])
+        self._publish(state)
 
-        draft = self._folder / f"{written}.draft"
-        draft.write_text(json.dumps(state._asdict()))
-        draft.move_to(self._folder / f"{_LOG}/{version:010d}-{file_safe(label)}.json")
+    def replace(self, label: str, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        latest, written = self._manifest(), self._write(self._marked(rows))
+        version, schema = latest.version + 1 if latest else 1, rows.schema.toNullable().jsonValue()
+        self._publish(_Manifest(version, label, self._keys, schema, written, [], written))
 
     def written(self, label: str) -> DataFrame:
         """The rows that the labelled upsert inserted or replaced."""
@@ -146,15 +151,18 @@ class KeyedTable:
             return state
         if (self._folder / "_SUCCESS").exists():
             schema = self._spark.read.parquet(str(self._folder)).schema
-            return _Manifest(0, self._keys, schema.jsonValue(), "", [], "")
+            return _Manifest(0, None, self._keys, schema.jsonValue(), "", [], "")
         return None
 
-    def _rows(self, state: _Manifest) -> DataFrame:
+    def _rows(self, state: _Manifest, wanted_keys: DataFrame | None = None) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if wanted_keys is None else lookup(rows, wanted_keys, self._keys, "left_semi", match_nulls=True)
+
         reader = self._spark.read.schema(StructType.fromJson(state.schema))
-        snapshot = reader.parquet(str(self._folder / state.snapshot))
+        snapshot = wanted(reader.parquet(str(self._folder / state.snapshot)))
         if not state.changes:
             return snapshot
-        changes = self._changes(state, state.changes)
+        changes = wanted(self._changes(state, state.changes))
         latest = dedupe_keep_first(changes, self._keys, [F.desc(_VERSION)]) if len(state.changes) > 1 else changes
         return self._without(snapshot, changes).unionByName(latest.where(~F.col(DELETED)).drop(DELETED, _VERSION))
 
@@ -176,10 +184,15 @@ class KeyedTable:
         sink_parquet(rows, self._folder / folder)
         return folder
 
+    def _publish(self, state: _Manifest) -> None:
+        draft = self._folder / f"{state.written}.draft"
+        draft.write_text(json.dumps(state._asdict()))
+        draft.move_to(self._folder / f"{_LOG}/{state.version:010d}-{file_safe(state.label)}.json")
+
 
-def _widened(stored: dict | None, arriving: StructType) -> dict:
+def _widened(stored: dict, arriving: StructType) -> dict:
     """The stored schema followed by the arriving columns that it lacks, as JSON."""
-    fields = {field["name"]: field for field in (stored["fields"] if stored else ())}
+    fields = {field["name"]: field for field in stored["fields"]}
     for field in arriving.toNullable():
         fields.setdefault(field.name, field.jsonValue())
     return {"type": "struct", "fields": list(fields.values())}

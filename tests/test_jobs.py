@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from studylake import cli
 from studylake.jobs import incremental, refresh
 from studylake.plans import gold
-from studylake.plans.history import RUN
+from studylake.plans.history import RUN, landed_by
 from studylake.plans.silver import Silver, check_visits
 from studylake.sources.lake import Lake
 from studylake.sources.raw_folder import RawFolder
@@ -93,6 +93,12 @@ def test_no_stage_runs_on_top_of_one_that_stopped_midway(spark, run, lake, tmp_p
     assert bag(audit) == bag([("subjects", 2, 1, 1)])
 
 
+def test_a_mistyped_lake_is_not_created(run, tmp_path):
+    with pytest.raises(SystemExit, match="no lake"):
+        run("tables")
+    assert not (tmp_path / "lake").exists()
+
+
 def test_validation_takes_a_profile_from_a_file(run, lake, tmp_path):
     (tmp_path / "profiles.json").write_text(json.dumps({"final": {"lab_statuses": ["complete"]}}))
     run("watch")
@@ -111,12 +117,13 @@ def test_a_query_runs_on_a_lake_and_never_overwrites_its_output(spark, run, tmp_
         run("watch")
 
 
-def test_compliance_kept_run_by_run_equals_a_rebuild_after_each(lake, dirty_bronze):
-    for landing_run in RUNS:
-        incremental.update_compliance(lake, dirty_bronze, landing_run)
-        stored = incremental.update_compliance(lake, dirty_bronze, landing_run).read()
-        so_far = {name: table.where(F.col(RUN) <= landing_run) for name, table in dirty_bronze.items()}
-        assert bag(stored) == bag(gold.visit_compliance(Silver(so_far)["visits"]))
+def test_compliance_kept_current_equals_a_rebuild_also_after_skipped_runs_and_a_full_landing(lake, dirty_bronze):
+    states = [{name: table.where(landed_by(run)) for name, table in dirty_bronze.items()} for run in RUNS]
+    landed_anew = {name: table.withColumn(RUN, F.lit("2026")) for name, table in dirty_bronze.items()}
+    lake.sink_table(gold.COMPLIANCE.name, gold.visit_compliance(Silver(states[0])["visits"]))
+    for bronze in (states[0], states[1], states[1], states[3], landed_anew):
+        stored = incremental.update_compliance(lake, bronze).read()
+        assert bag(stored) == bag(gold.visit_compliance(Silver(bronze)["visits"]))
 
 
 def test_visits_merged_in_any_order_and_twice_equal_a_rebuild(lake, dirty_bronze):

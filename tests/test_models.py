@@ -223,15 +223,15 @@ def test_planted_anomalies_are_found_and_small_or_large_ordinary_sites_are_not(s
     ordinary += [site(str(number), int(draw.integers(20, 400))) for number in range(300)]
     columns = ["site_id", "visits", "failed_visits", "timed_visits", "late_visits", "exact_visits"]
     counts = spark.createDataFrame(planted + ordinary, [*columns, "labs", "outstanding_labs", "deviations"])
-    judged = {row.site_id: row for row in anomalies.detect_site_anomalies(counts).collect()}
+    assessed = {row.site_id: row for row in anomalies.detect_site_anomalies(counts).collect()}
 
-    assert "visits_on_the_day high" in judged["invented"].findings and judged["invented"].too_good_to_be_true
-    assert "deviations_reported low" in judged["silent"].findings and judged["silent"].too_good_to_be_true
-    assert "visits_failed high" in judged["failing"].findings and not judged["failing"].too_good_to_be_true
-    assert judged["tiny"].anomaly_score is None and not judged["idle"].is_anomalous
-    assert sum(judged[name].is_anomalous for name, *_ in ordinary) <= 0.03 * len(ordinary)
+    assert "visits_on_the_day high" in assessed["invented"].findings and assessed["invented"].too_good_to_be_true
+    assert "deviations_reported low" in assessed["silent"].findings and assessed["silent"].too_good_to_be_true
+    assert "visits_failed high" in assessed["failing"].findings and not assessed["failing"].too_good_to_be_true
+    assert assessed["tiny"].anomaly_score is None and not assessed["idle"].is_anomalous
+    assert sum(assessed[name].is_anomalous for name, *_ in ordinary) <= 0.03 * len(ordinary)
 
 
-def test_every_site_is_judged_once(spark, dirty_data):
-    judged = risk.site_anomaly_detection(spark, dirty_data)
-    assert bag(judged.select("site_id")) == bag(stated("silver_sites", dirty_data).select("site_id").fetchall())
+def test_every_site_is_assessed_once(spark, dirty_data):
+    assessed = risk.site_anomaly_detection(spark, dirty_data)
+    assert bag(assessed.select("site_id")) == bag(stated("silver_sites", dirty_data).select("site_id").fetchall())

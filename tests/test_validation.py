@@ -64,7 +64,7 @@ def test_a_visit_may_be_three_days_early_or_undated(spark):
     assert violations(silver) == [("visits", 1, "actual_date_outside_early_visit_window")]
 
 
-def test_lab_statuses_are_judged_after_cleaning(spark):
+def test_lab_statuses_are_assessed_after_cleaning(spark):
     statuses = [" COMPLETE\n", "missing", None, "done"]
     silver = validated(spark, lab_results=[{**LAB, "lab_status": status} for status in statuses])
     assert values(silver["lab_results"], "lab_status") == ["complete", "missing"]
@@ -105,7 +105,7 @@ def test_predicted_outcomes_equal_the_counted_ones(dirty_bronze):
     assert bag(outcomes.predicted_outcomes(silver)) == bag(counted)
 
 
-def test_profiles_that_read_dates_differently_are_judged_separately(spark):
+def test_profiles_that_read_dates_differently_are_assessed_separately(spark):
     bronze = validated(spark, visits=[{**VISIT, "actual_date": "01/01/2025"}]).bronze
     profiles = {"iso": Settings(), "local": Settings(extra_date_formats=("dd/MM/yyyy",))}
     compared = values(outcomes.compare_profiles(bronze, profiles), "profile", "outcome")
