@@ -49,25 +49,33 @@ def accumulate(
     The slices are computed at once and pinned: their boundaries come from a sample, and every
     reader has to see the same ones.
     """
-    rows = pin(table.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()))
     piece = [_SLICE, *group]
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    for step in steps:
-        local = rows.withColumns({name: run.aggregate(run.value).over(so_far) for name, run in step.items()})
-        rows = (
-            lookup(local, F.broadcast(_carried_over(rows, group, step)), piece, match_nulls=True)
+    sliced = pin(table.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()))
+    rows = sliced.withColumn("_sort_prefix", F.xxhash64(*piece))
+    so_far = Window.partitionBy("_sort_prefix", *piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+    def advance(some_rows: DataFrame, step: Mapping[str, Running], carried: DataFrame) -> DataFrame:
+        local = some_rows.withColumns({name: run.aggregate(run.value).over(so_far) for name, run in step.items()})
+        return (
+            lookup(local, F.broadcast(carried), piece, match_nulls=True)
             .withColumns({name: run.merge(F.col(f"_carried_{name}"), F.col(name)) for name, run in step.items()})
             .drop(*(f"_carried_{name}" for name in step))
         )
-    return rows.drop(_SLICE)
 
+    # Only the first group of a slice can have begun earlier. So both tables that are broadcast here
+    # have at most one row per shuffle partition, however large the table is.
+    crossing = rows
+    if group:
+        first_groups = sliced.groupBy(_SLICE).agg(F.min(F.struct(*group)).alias("first")).select("first.*")
+        crossing = lookup(rows, F.broadcast(first_groups), group, "left_semi", match_nulls=True)
+    for step in steps:
+        carried = _carried_over(crossing, group, step)
+        rows, crossing = advance(rows, step, carried), advance(crossing, step, carried)
+    return rows.drop(_SLICE, "_sort_prefix")
 
-def _carried_over(rows: DataFrame, group: Sequence[str], step: Mapping[str, Running]) -> DataFrame:
-    """What a group brings into a slice from earlier slices.
 
-    Only the first group of a slice can have begun earlier, so the result has at most one row per
-    shuffle partition however large the table is, and is safe to broadcast.
-    """
+def _carried_over(rows: DataFrame, group: Sequence[str], step: Mapping[str, Running]) -> DataFrame:
+    """For each slice that continues a group, what the group accumulated in earlier slices."""
     totals = rows.groupBy(_SLICE, *group).agg(*(run.aggregate(run.value).alias(name) for name, run in step.items()))
     earlier = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = [run.aggregate(name).over(earlier).alias(f"_carried_{name}") for name, run in step.items()]
