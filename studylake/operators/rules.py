@@ -2,8 +2,6 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +24,13 @@ class Rule:
 
 
 def breaks_any(rules: Sequence[Rule]) -> Column:
-    """Whether the record breaks at least one of `rules`."""
-    return reduce(or_, (rule.broken for rule in rules), F.lit(False))
+    """Whether the record breaks at least one of `rules`.
+
+    This is one expression rather than a chain of ors. Spark would split a chain and push its parts
+    below the cleaning, which parses every date twice in order to drop a few rows early.
+    """
+    broken = [rule.broken for rule in rules]
+    return F.greatest(*broken, F.lit(False)) if broken else F.lit(False)
 
 
 def keep_valid_rows(records: DataFrame, rules: Sequence[Rule]) -> DataFrame:

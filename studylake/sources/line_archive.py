@@ -6,9 +6,11 @@ Restored names therefore have those characters, and `%`, percent-encoded; a `Raw
 """
 
 import re
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import PurePosixPath
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from studylake.sources.files import Location
@@ -24,23 +26,35 @@ def restore_files(archive: DataFrame, target: Location) -> None:
     it appears whole. A file can have only one writer, which makes the largest file the longest
     task. `target` must be on the same file system as the shared folder.
     """
-    lines = archive.withColumn("file_key", F.sha2("source_file", 256))
+    file_key = F.sha2("source_file", 256)
+    lines = archive.withColumn("file_key", file_key)
     with workspace(archive.sparkSession, "restore") as staging:
         ordered = lines.repartition("file_key").sortWithinPartitions("file_key", "line_no")
         writer = ordered.select("file_key", "line_text").write.partitionBy("file_key").option("maxRecordsPerFile", 0)
         writer.text(str(staging / "files"), compression="none", lineSep="\n")
-        names = archive.select("source_file").distinct().withColumn("file_key", F.sha2("source_file", 256))
-        for source_file, file_key in names.toLocalIterator(prefetchPartitions=True):
-            (written,) = staging.glob(f"files/file_key={file_key}/part-*")
-            written.move_to(target / _stored_name(source_file))
+
+        def put_in_place(file: Row) -> None:
+            (written,) = (staging / f"files/file_key={file.file_key}").glob("part-*")
+            written.move_to(target / _stored_name(file.source_file))
+
+        _for_each_file(archive.select("source_file").distinct().withColumn("file_key", file_key), put_in_place)
 
 
 def move_files(files: DataFrame, source: Location, target: Location) -> None:
     """Rename each restored `source_file` in `files` from under one folder to under another."""
-    for (source_file,) in files.select("source_file").toLocalIterator(prefetchPartitions=True):
-        name = _stored_name(source_file)
+
+    def move(file: Row) -> None:
+        name = _stored_name(file.source_file)
         (source / name).move_to(target / name)
 
+    _for_each_file(files, move)
+
+
+def _for_each_file(files: DataFrame, rename: Callable[[Row], None]) -> None:
+    """Renaming waits on the file system, so several run at once. Only names leave the cluster."""
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(rename, files.toLocalIterator(prefetchPartitions=True)))
+
 
 def _stored_name(source_file: str) -> str:
     path = PurePosixPath(source_file)
