@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from studylake.datasets import DATASETS, LINEAGE
@@ -19,8 +20,8 @@ def landed(spark: SparkSession, dataset: str, *records: dict) -> DataFrame:
     columns = list(dict.fromkeys([*DATASETS[dataset].columns, *(name for each in records for name in each), *LINEAGE]))
     lineage = {"ingested_at_utc": "2025-01-01T00:00:00+00:00", "source_file": f"raw/{dataset}/a.csv"}
     rows = [{**lineage, "source_row": number, **record} for number, record in enumerate(records, start=1)]
-    schema = ", ".join(f"`{name}` {'bigint' if name == 'source_row' else 'string'}" for name in columns)
-    return spark.createDataFrame([[row.get(name) for name in columns] for row in rows], schema)
+    schema = pa.schema((name, pa.int64() if name == "source_row" else pa.string()) for name in columns)
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
 def bronze_with(spark: SparkSession, **records: list[dict]) -> dict[str, DataFrame]:
