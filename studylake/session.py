@@ -25,6 +25,15 @@ TUNING_CONF = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
+# Keeps the state of a stream in RocksDB on disk, within a fixed amount of memory per executor.
+DISK_STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The tuning applies where neither `conf` nor the cluster has a value."""
@@ -36,6 +45,17 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return spark
 
 
+def session_with(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
+    """A new session on the same cluster, with the settings of `spark` and then `conf`. `spark` stays as it is."""
+    session = spark.newSession()
+    initial = session.conf.getAll
+    inherited = {key: value for key, value in spark.conf.getAll.items() if initial.get(key) != value}
+    for key, value in {**inherited, **conf}.items():
+        if key in conf or key.startswith("spark.sql.streaming.") or spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def overriding(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

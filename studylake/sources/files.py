@@ -96,10 +96,14 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Set the content of a small UTF-8 file."""
+        self.write_bytes(text.encode("utf-8"))
+
+    def write_bytes(self, content: bytes) -> None:
+        """Set the content of a small file."""
         system, path = self.hadoop()
         stream = system.create(path, True)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
 
