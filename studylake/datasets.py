@@ -7,7 +7,7 @@ results. Children repeat the ids of their ancestors. Everything is delivered as
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Tables = Mapping[str, DataFrame]
@@ -46,6 +46,10 @@ class Dataset:
         """The declared columns and the lineage with their types, as a Bronze table has them."""
         return ", ".join(f"{name} {'bigint' if name == 'source_row' else 'string'}" for name in self.columns + LINEAGE)
 
+    def nothing_landed(self, spark: SparkSession) -> DataFrame:
+        """A Bronze table without records."""
+        return spark.createDataFrame([], self.landed_schema).limit(0)
+
     def complete(self, records: DataFrame) -> DataFrame:
         """Add the declared columns that `records` lacks, as null text."""
         present = set(records.columns)
@@ -118,6 +122,15 @@ PROTOCOL_DEVIATIONS = Dataset(
     known_statuses=("open", "under_review", "closed"),
 )
 
+# Forms that say when a subject left. They come as a landed table of their own, beside the six datasets.
+SUBJECT_EXITS = Dataset(
+    "subject_exits",
+    ("subject_id", "exit_date", "exit_status"),
+    dates=("exit_date",),
+    status="exit_status",
+    known_statuses=("withdrawn", "screen_failed", "completed"),
+)
+
 DATASETS = {
     dataset.name: dataset for dataset in (STUDIES, SITES, SUBJECTS, VISITS, LAB_RESULTS, PROTOCOL_DEVIATIONS)
 }

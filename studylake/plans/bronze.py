@@ -11,7 +11,8 @@ from studylake.functions.columns import column
 from studylake.functions.parsing import null_if_token
 from studylake.operators.joins import lookup, with_group_totals
 from studylake.operators.reshape import union_labelled, zero_fill_counts
-from studylake.sources.csv_blocks import block_records, file_headers
+from studylake.sources.csv_splits import CsvFiles
+from studylake.sources.raw_folder import dataset_of
 
 # More names than this over all headers means that files without a header were delivered.
 MAX_COLUMNS = 10_000
@@ -28,14 +29,6 @@ def stamp_ingest_time(records: DataFrame, run_time: str) -> DataFrame:
     return records.withColumn("ingested_at_utc", F.lit(run_time))
 
 
-def delivered_columns(blocks: DataFrame) -> list[str]:
-    """Every column name that the headers use. This runs a job, because the names are the schema."""
-    names = blocks.select(F.explode("columns")).distinct().take(MAX_COLUMNS + 1)
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"The headers name over {MAX_COLUMNS} columns; do some files lack a header?")
-    return sorted(name for (name,) in names)
-
-
 def stored_names(dataset: Dataset, delivered: Sequence[str]) -> dict[str, str]:
     """Map header names to Bronze column names: the declared columns first, then the others.
 
@@ -54,27 +47,28 @@ def stored_names(dataset: Dataset, delivered: Sequence[str]) -> dict[str, str]:
     return stored
 
 
-def landed_records(blocks: DataFrame, dataset: Dataset, delivered: Sequence[str], run_time: str) -> DataFrame:
-    """A dataset's records, with a text column for each of the `delivered` names, and their lineage."""
-    names = stored_names(dataset, delivered)
-    located = blocks.withColumns(
-        {
-            "ingestion_date": extract_ingestion_date(F.col("source_file")),
-            "indexes": F.array(*(F.array_position("columns", name).cast("int") - 1 for name in names)),
-        }
+def landed_records(files: CsvFiles, dataset: Dataset, run_time: str) -> DataFrame:
+    """A dataset's records, with a text column for each name in their headers, and their lineage."""
+    if len(files.names) > MAX_COLUMNS:
+        raise ValueError(f"The headers name over {MAX_COLUMNS} columns; do some files lack a header?")
+    names = stored_names(dataset, files.names)
+    records = files.records(
+        ingestion_date=extract_ingestion_date(F.col("source_file")),
+        indexes=F.array(*(F.array_position("columns", name).cast("int") - 1 for name in names)),
     )
     values = [
         null_if_token(F.get("fields", F.col("indexes")[place])).alias(name) for place, name in enumerate(names.values())
     ]
-    return stamp_ingest_time(block_records(located), run_time).select(*values, *LINEAGE)
+    return stamp_ingest_time(records, run_time).select(*values, *LINEAGE)
 
 
-def schema_drift(blocks: DataFrame) -> DataFrame:
+def schema_drift(files: CsvFiles) -> DataFrame:
     """Compare each file's header with that of its dataset's first file, and count filled values.
 
     A column is `missing` from the file, `added` by it, `moved` to another place, or the `same`.
     """
-    headers = with_group_totals(file_headers(blocks), ["dataset"], F.min_by("columns", "source_file").alias("baseline"))
+    headers = files.headers.withColumn("dataset", dataset_of(F.col("source_file")))
+    headers = with_group_totals(headers, ["dataset"], F.min_by("columns", "source_file").alias("baseline"))
     name = F.col("column_name")
     place, usual_place = F.array_position("columns", name), F.array_position("baseline", name)
     drift = F.when(place == 0, "missing").when(usual_place == 0, "added").when(place != usual_place, "moved")
@@ -86,7 +80,7 @@ def schema_drift(blocks: DataFrame) -> DataFrame:
         drift.otherwise("same").alias("drift"),
     )
     filled = (
-        block_records(blocks)
+        files.records()
         .select("source_file", F.posexplode("fields").alias("index", "value"))
         .groupBy("source_file", (F.col("index") + 1).alias("header_position"))
         .agg(F.count(null_if_token(F.col("value"))).alias("filled_values"))

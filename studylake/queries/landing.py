@@ -9,7 +9,6 @@ from studylake.jobs import refresh
 from studylake.operators.reshape import union_batches, union_labelled
 from studylake.plans import bronze, gold
 from studylake.queries.inputs import restored_raw_folder
-from studylake.sources.csv_blocks import file_headers
 from studylake.sources.lake import Lake
 from studylake.sources.line_archive import move_files
 from studylake.sources.scratch import new_folder, pin
@@ -39,7 +38,7 @@ def raw_to_gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_batch_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh without the files of late visit corrections and again with them, and compare compliance."""
     raw, lake, held = restored_raw_folder(spark, data_dir), Lake.scratch(spark), new_folder(spark, "late")
-    headers = file_headers(raw.scan_datasets(["visits"]))
+    headers = raw.scan_datasets(["visits"]).headers
     late_files = pin(headers.where(F.array_contains("columns", "is_late_arriving")).select("source_file"))
 
     def refreshed_counts(suffix: str) -> DataFrame:

@@ -11,21 +11,21 @@ from studylake.plans import bronze, gold
 from studylake.queries.inputs import bronze_of, restored_raw_folder, silver_of
 from studylake.queries.reports import gold_trial_enrolment, gold_visit_compliance
 from studylake.sources import csv_exports, tables
-from studylake.sources.csv_blocks import block_records
 from studylake.sources.lake import Lake
+from studylake.sources.raw_folder import dataset_of
 from studylake.sources.scratch import new_folder
 
 
 def scan_csv_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every raw CSV record under its header's name, before null tokens are applied."""
-    records = block_records(restored_raw_folder(spark, data_dir).scan_datasets())
-    fields = F.inline(F.arrays_zip("columns", "fields")).alias("column_name", "raw_value")
-    return records.select("dataset", *ARRIVAL, fields).where(F.col("raw_value").isNotNull())
+    records = restored_raw_folder(spark, data_dir).scan_datasets().records(dataset=dataset_of(F.col("source_file")))
+    fields = F.inline(F.arrays_zip(F.slice("columns", 1, "n_fields"), "fields")).alias("column_name", "raw_value")
+    return records.select("dataset", *ARRIVAL, fields).fillna("", subset=["raw_value"])
 
 
 def stamp_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV file in the drop folder, with the `source_file` its records would get and its size."""
-    return restored_raw_folder(spark, data_dir).list_files().drop("path")
+    return restored_raw_folder(spark, data_dir).list_files()
 
 
 def extract_ingestion_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from studylake.plans.bronze import landed_files
 from studylake.plans.outcomes import KEPT
 from studylake.plans.silver import Silver
 from studylake.queries.inputs import archived_lines, bronze_of, restored_raw_folder, silver_of, staging
-from studylake.session import overriding
+from studylake.session import DISK_STATE_CONF, session_with
 from studylake.sources.lake import Lake
 from studylake.sources.line_archive import move_files
 from studylake.sources.raw_folder import RawFolder
@@ -21,13 +21,13 @@ from studylake.streaming.runner import drain, replay
 def stream_bronze_landing(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
     """Land raw files as they appear in a watched folder, and total what was stored of each file."""
     held, lake = restored_raw_folder(spark, data_dir), Lake.scratch(spark)
-    watched = RawFolder(spark, (new_folder(spark, "drop") / held.path.name).make_folder(), encoded_names=True)
+    watched = RawFolder(spark, (new_folder(spark, "drop") / held.path.name).make_folder(), restored=True)
     files = archived_lines(spark, data_dir).select("source_file").distinct()
     for wave in range(waves):
         move_files(files.where(F.pmod(F.xxhash64("source_file"), waves) == wave), held.path.parent, watched.path.parent)
         drain(landing.land_new_files(watched, lake))
-    stored = lake.names()
-    return landed_files({name: lake.scan_table(f"bronze_{name}") for name in DATASETS if f"bronze_{name}" in stored})
+    stored = {name.removeprefix("bronze_"): lake.scan_table(name) for name in lake.names()}
+    return landed_files({name: dataset.nothing_landed(spark) for name, dataset in DATASETS.items()} | stored)
 
 
 def stream_lab_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +73,9 @@ def stream_site_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weekly_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each site's protocol deviations per week as they stream in, late reports included."""
-    bronze, lake = bronze_of(spark, data_dir), Lake.scratch(spark)
+    bronze, lake = bronze_of(session_with(spark, DISK_STATE_CONF), data_dir), Lake.scratch(spark)
     deviations, sites = bronze["protocol_deviations"], bronze["sites"]
-
-    # Every state partition costs files in every batch, and this state is small, so one per core will do.
-    with overriding(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
-        replay([deviations], lambda stream: reports.count_weekly_deviations(stream, sites, lake))
+    replay([deviations], lambda stream: reports.count_weekly_deviations(stream, sites, lake))
     return lake.scan_table(reports.LIVE_WEEKLY_DEVIATIONS)
 
 

@@ -1,7 +1,7 @@
 """Small file operations through Hadoop's file API, so any path that Spark can read works."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -18,6 +18,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: "str | Location"):
         self._spark = spark
         self._path = str(path).rstrip("/")
+        self._hadoop: tuple[JavaObject, JavaObject] | None = None
 
     def __str__(self) -> str:
         return self._path
@@ -40,10 +41,17 @@ class Location:
         """The path with wildcards escaped, for readers that would expand them."""
         return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", self._path)
 
+    @property
+    def uri(self) -> str:
+        """The path with the characters percent-encoded that a URI cannot hold."""
+        return self.hadoop()[1].toUri().toString()
+
     def hadoop(self) -> tuple[JavaObject, JavaObject]:
         """The Hadoop file system and path behind this location."""
-        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._path)
-        return path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
+        if self._hadoop is None:
+            path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._path)
+            self._hadoop = path.getFileSystem(self._spark._jsc.hadoopConfiguration()), path
+        return self._hadoop
 
     def absolute(self) -> "Location":
         """This location with its scheme, from the root of its file system."""
@@ -55,6 +63,23 @@ class Location:
         system, path = self.hadoop()
         return system.exists(path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        system, path = self.hadoop()
+        return system.getContentSummary(path).getLength()
+
+    def walk(self) -> Iterator["Location"]:
+        """Every file at any depth below this folder, whatever its name; none if there is no such folder."""
+        system, path = self.hadoop()
+        folders = [path] if system.exists(path) else []
+        while folders:
+            statuses = system.listStatus(folders.pop())
+            for status in map(statuses.__getitem__, range(len(statuses))):
+                if status.isDirectory():
+                    folders.append(status.getPath())
+                else:
+                    yield Location(self._spark, status.getPath().toString())
+
     def glob(self, pattern: str) -> list["Location"]:
         """The locations below this one that match `pattern`, sorted by path."""
         return [Location(self._spark, status.getPath().toString()) for status in self._matches(pattern)]

@@ -1,13 +1,14 @@
 """Drop folders that are kept as a table with one row per line of a file.
 
-Hadoop cannot store a colon in a name, and Spark does not read a name that starts with `_` or `.`.
-Restored names therefore have those characters, and `%`, percent-encoded; a `RawFolder` opened with
-`encoded_names` reports the originals.
+Hadoop cannot store a colon in a name, so restored names have colons and `%` percent-encoded. And a
+file has only one writer, so a large one is restored in parts: the first under the file's name, and
+the others in a folder beside it. A `RawFolder` opened as `restored` undoes both.
 """
 
 import re
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from itertools import islice
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, Row
@@ -18,46 +19,68 @@ from studylake.sources.scratch import workspace
 
 ARCHIVE_SCHEMA = "source_file string, line_no bigint, line_text string"
 
+_RENAMES_AT_ONCE = 256
+
 
 def restore_files(archive: DataFrame, target: Location) -> None:
     """Write each archived file to `<target>/<source_file>`, where none may exist yet.
 
-    Executors stream the lines out in order, and each finished file is then renamed into place, so
-    it appears whole. A file can have only one writer, which makes the largest file the longest
-    task. `target` must be on the same file system as the shared folder.
+    The lines are cut into ranges of even size, whatever file they are in, and each task streams one
+    range out. A file is renamed into place after its later parts, so it appears whole. `target` must
+    be on the same file system as the shared folder.
     """
     file_key = F.sha2("source_file", 256)
     lines = archive.withColumn("file_key", file_key)
     with workspace(archive.sparkSession, "restore") as staging:
-        ordered = lines.repartition("file_key").sortWithinPartitions("file_key", "line_no")
+        ordered = lines.repartitionByRange("file_key", "line_no").sortWithinPartitions("file_key", "line_no")
         writer = ordered.select("file_key", "line_text").write.partitionBy("file_key").option("maxRecordsPerFile", 0)
         writer.text(str(staging / "files"), compression="none", lineSep="\n")
 
         def put_in_place(file: Row) -> None:
-            (written,) = (staging / f"files/file_key={file.file_key}").glob("part-*")
-            written.move_to(target / _stored_name(file.source_file))
+            first, *others = _in_task_order((staging / f"files/file_key={file.file_key}").glob("part-*"))
+            restored = target / _stored_name(file.source_file)
+            for part in others:
+                part.move_to(_parts_folder(restored) / part.name)
+            first.move_to(restored)
 
         _for_each_file(archive.select("source_file").distinct().withColumn("file_key", file_key), put_in_place)
 
 
+def later_parts(file: Location) -> list[Location]:
+    """The files that continue a restored one, in order."""
+    return _in_task_order(_parts_folder(file).glob("part-*"))
+
+
 def move_files(files: DataFrame, source: Location, target: Location) -> None:
     """Rename each restored `source_file` in `files` from under one folder to under another."""
 
     def move(file: Row) -> None:
-        name = _stored_name(file.source_file)
-        (source / name).move_to(target / name)
+        old, new = (folder / _stored_name(file.source_file) for folder in (source, target))
+        if _parts_folder(old).exists():
+            _parts_folder(old).move_to(_parts_folder(new))
+        old.move_to(new)
 
     _for_each_file(files, move)
 
 
 def _for_each_file(files: DataFrame, rename: Callable[[Row], None]) -> None:
-    """Renaming waits on the file system, so several run at once. Only names leave the cluster."""
+    """Renaming waits on the file system, so several run at once. Names are fetched a partition at a time."""
+    rows = files.toLocalIterator(prefetchPartitions=True)
     with ThreadPoolExecutor(max_workers=8) as pool:
-        list(pool.map(rename, files.toLocalIterator(prefetchPartitions=True)))
+        while some := list(islice(rows, _RENAMES_AT_ONCE)):
+            list(pool.map(rename, some))
+
+
+def _parts_folder(file: Location) -> Location:
+    return file.parent / f"{file.name}%parts"
+
+
+def _in_task_order(parts: list[Location]) -> list[Location]:
+    return sorted(parts, key=lambda part: int(part.name.split("-")[1]))
 
 
 def _stored_name(source_file: str) -> str:
     path = PurePosixPath(source_file)
     if path.is_absolute() or ".." in path.parts:
         raise ValueError(f"Archived path {source_file!r} would leave the target folder")
-    return re.sub(r"[%:]|(?<![^/])[_.]", lambda match: f"%{ord(match[0]):02X}", str(path))
+    return re.sub("[%:]", lambda match: f"%{ord(match[0]):02X}", str(path))

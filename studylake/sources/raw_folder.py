@@ -1,103 +1,126 @@
-"""The drop folder: CSV files at any depth under `<raw>/<dataset>/`, read as blocks of records.
+"""The drop folder: every file ending `.csv` at any depth under `<raw>/<dataset>/`.
 
-As everywhere in Spark, a file or folder whose name starts with `_` or `.` counts as still being
-written and is not read. A sender can use that to make a file appear whole.
+Spark's own listing skips names that start with `_` or `.`, so the folder is listed through Hadoop's
+file API. A sender makes a file appear whole by writing it under another ending first. The working
+folders of a Spark job that is still writing hold no deliveries yet.
 """
 
-from collections.abc import Iterable
+import re
+import uuid
+from collections.abc import Iterable, Iterator
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from studylake.datasets import DATASETS
-from studylake.sources.csv_blocks import blocks_from_files, blocks_from_lines
+from studylake.session import session_with
+from studylake.sources.csv_splits import CsvFiles
 from studylake.sources.files import Location
-from studylake.sources.scratch import Keep, stay_lazy
+from studylake.sources.line_archive import later_parts
 from studylake.sources.tables import file_stream
 
-# Files up to this size are read whole, without any shuffle. Larger ones are spread over many tasks.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_CSV_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.csv"}
+_HIDDEN = re.compile("/[_.]")
+_UNCOMMITTED = re.compile(r"/(_temporary/\d+|\.spark-staging-[0-9a-f-]{36})/")
+_LISTING = pa.schema([("source_file", pa.string()), ("bytes", pa.int64())])
+_LEAST_SPLIT_BYTES = 4 << 20
 
 
 class RawFolder:
-    """A drop folder. The `source_file` of a file is its path from the folder's own name on."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str | Location,
-        whole_file_bytes: int = WHOLE_FILE_BYTES,
-        encoded_names: bool = False,
-    ):
+    """A drop folder. A `restored` one was laid out by `line_archive`, in its names and parts."""
+
+    def __init__(self, spark: SparkSession, path: str | Location, restored: bool = False):
         self.spark = spark
         self.path = Location(spark, path).absolute()
-        self._whole_file_bytes = whole_file_bytes
-        self._encoded_names = encoded_names
-
-    def scan_datasets(self, names: Iterable[str] = tuple(DATASETS), keep: Keep = stay_lazy) -> DataFrame:
-        """The blocks of all CSV files of the named datasets, each of which must have a folder."""
-        folders = [self.path / name for name in names]
-        for folder in folders:
-            if not folder.exists():
-                raise self.missing(folder.name)
-        return self.scan_csv_batches(folders, keep)
-
-    def missing(self, dataset: str) -> FileNotFoundError:
-        """The error for a dataset that has nothing to land."""
-        return FileNotFoundError(f"Dataset {dataset} has no CSV file under {self.path}")
-
-    def scan_csv_batches(self, paths: Iterable[Location], keep: Keep = stay_lazy) -> DataFrame:
-        """The blocks of all CSV files at or below `paths`, which lie in this folder."""
-        literal = [path.literal for path in paths]
-        is_small = F.col("_metadata.file_size") <= self._whole_file_bytes
-        text = F.col("value")
-
-        whole = self.spark.read.options(**_CSV_FILES).text(literal, wholetext=True).where(is_small)
-        unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-        blocks = blocks_from_files(self.stamp_source_file(whole).withColumn("text", unmarked))
-
-        large = self.spark.read.options(**_CSV_FILES).text(literal, lineSep="\n").where(~is_small)
-        if large.isEmpty():
-            return blocks
-        lines = self.stamp_source_file(large).select(
-            "dataset",
-            "source_file",
-            F.col("_metadata.file_block_start").alias("chunk"),
-            F.monotonically_increasing_id().alias("line"),
-            text.alias("text"),
+        self._prefix_length = len(str(self.path))
+        self._restored = restored
+
+    def scan_datasets(self, names: Iterable[str] = tuple(DATASETS)) -> CsvFiles:
+        """All CSV files of the named datasets, each of which must have one."""
+        files = {name: list(self._csv_files(self.path / name)) for name in names}
+        for name in files:
+            if not files[name]:
+                raise FileNotFoundError(f"Dataset {name} has no CSV file under {self.path}")
+        return self.scan_csv_batches(file for found in files.values() for file in found)
+
+    def scan_csv_batches(self, files: Iterable[Location]) -> CsvFiles:
+        """Some CSV files of this folder."""
+        parts = {part: (self.source_file(file), n) for file in files for n, part in enumerate(self._parts(file))}
+        # A file that Spark would skip is read through a mount table that gives it another name.
+        table = uuid.uuid4().hex
+        aliases = {part: f"/{number}.csv" for number, part in enumerate(parts) if part.name.startswith(("_", "."))}
+        links = {f"fs.viewfs.mounttable.{table}.link.{alias}": part.uri for part, alias in aliases.items()}
+        mounted = {part: Location(self.spark, f"viewfs://{table}{alias}") for part, alias in aliases.items()}
+        paths = {mounted.get(part, part): named for part, named in parts.items()}
+
+        reader = self._splitting_alike(sum(part.size() for part in parts)).read.options(**links)
+        lines = reader.text([path.literal for path in paths], lineSep="\n", recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.make_valid_utf8("value").alias("text"),
         )
-        return blocks.unionByName(blocks_from_lines(lines, keep))
+        by_path = {_plain_path(path.uri): named for path, named in paths.items()}
+        return CsvFiles(lines, lambda uri: by_path[_plain_path(uri)])
+
+    def source_file(self, file: Location) -> str:
+        """A file's path from this folder's own name on."""
+        relative = str(file).split("/", str(self.path).count("/"))[-1]
+        return unquote(relative) if self._restored else relative
 
     def list_files(self) -> DataFrame:
-        """The `dataset`, `source_file`, full `path` and size in `bytes` of every CSV file. No content is read."""
-        return self._listing(self.spark.read)
-
-    def watch_files(self, files_per_batch: int) -> DataFrame:
-        """`list_files` as a stream, with each file once, when it appears."""
-        return self._listing(file_stream(self.spark, files_per_batch))
-
-    def stamp_source_file(self, scanned: DataFrame) -> DataFrame:
-        """Add `source_file` and `dataset` to a scan of files in this folder."""
-        uri = F.col("_metadata.file_path")
-        encoded = F.substr(uri, F.length(F.substring_index(uri, "/", str(self.path).count("/"))) + 2)
-        decoded = _percent_decoded(_percent_decoded(encoded) if self._encoded_names else encoded)
-        return scanned.withColumns(
-            {
-                "dataset": F.substring_index(F.substring_index(encoded, "/", 2), "/", -1),
-                "source_file": F.when(uri.contains("%"), decoded).otherwise(encoded),
-            }
-        )
+        """The `dataset`, `source_file` and size in `bytes` of every CSV file. No content is read."""
+        files = list(self._csv_files(self.path))
+        sizes = [sum(part.size() for part in self._parts(file)) for file in files]
+        listed = self.spark.createDataFrame(pa.table([list(map(self.source_file, files)), sizes], schema=_LISTING))
+        return listed.select(dataset_of(F.col("source_file")).alias("dataset"), "*")
+
+    def watch_files(self, journal: Location, files_per_batch: int) -> DataFrame:
+        """A stream with the `path` of each CSV file, once, when it appears.
+
+        A file stream never sees paths with a name that starts with `_` or `.`. Those that are new at the
+        time of this call are added to the folder `journal`, which the stream reads as well.
+        """
+        hidden = [path for path in map(str, self._csv_files(self.path)) if _HIDDEN.search(path, self._prefix_length)]
+        journal.make_folder()
+        if hidden:
+            noted = self.spark.read.schema("path string").parquet(journal.literal)
+            new = self.spark.createDataFrame(pa.table({"path": hidden})).join(noted, "path", "left_anti")
+            if not new.isEmpty():
+                new.write.parquet(str(journal), mode="append")
 
-    def _listing(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         schema = "path string, modificationTime timestamp, length long, content binary"
-        files = reader.options(**_CSV_FILES).load(str(self.path), "binaryFile", schema)
-        return self.stamp_source_file(files).select("dataset", "source_file", "path", F.col("length").alias("bytes"))
-
-
-def _percent_decoded(path: Column) -> Column:
-    """Unlike in a URL's query, a plus sign in a path is a plus sign."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+        reader = file_stream(self.spark, files_per_batch).option("pathGlobFilter", "*.csv")
+        files = reader.load(self.path.literal, "binaryFile", schema).select("path")
+        visible = files.where(~F.substr("path", F.lit(self._prefix_length + 1)).rlike(_HIDDEN.pattern))
+        return visible.union(file_stream(self.spark).schema("path string").parquet(journal.literal))
+
+    def _csv_files(self, folder: Location) -> Iterator[Location]:
+        named_csv = (file for file in folder.walk() if file.name.endswith(".csv"))
+        return (file for file in named_csv if not _UNCOMMITTED.search(str(file), self._prefix_length))
+
+    def _parts(self, file: Location) -> list[Location]:
+        return [file, *later_parts(file)] if self._restored else [file]
+
+    def _splitting_alike(self, total_bytes: int) -> SparkSession:
+        """A session whose splits no longer depend on how many executors there are or on which files a scan skips."""
+        largest = self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        per_core = total_bytes // self.spark.sparkContext.defaultParallelism + 1
+        split_bytes = min(largest, max(per_core, _LEAST_SPLIT_BYTES))
+        conf = {
+            "spark.sql.files.maxPartitionBytes": str(split_bytes),
+            "spark.sql.files.openCostInBytes": str(split_bytes // 32),
+            "spark.sql.files.minPartitionNum": "1",
+            "spark.sql.files.ignoreMissingFiles": "false",
+            "spark.sql.files.ignoreCorruptFiles": "false",
+        }
+        return session_with(self.spark, conf)
+
+
+def dataset_of(source_file: Column) -> Column:
+    """The dataset that a file was delivered to."""
+    return F.split_part(source_file, F.lit("/"), F.lit(2))
+
+
+def _plain_path(uri: str) -> str:
+    return unquote(urlsplit(uri).path)

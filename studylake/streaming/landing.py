@@ -1,12 +1,11 @@
 """Landing CSV files as they appear."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from studylake.datasets import DATASETS
 from studylake.jobs.refresh import running_stage, utc_now
-from studylake.plans.bronze import delivered_columns, landed_records
+from studylake.plans.bronze import landed_records
 from studylake.session import side_by_side
 from studylake.sources.files import Location
 from studylake.sources.lake import Lake
@@ -20,6 +19,8 @@ def land_new_files(raw: RawFolder, lake: Lake, files_per_batch: int = 10_000) ->
 
     A stream's columns are fixed when it starts, while a later file may bring new ones. So the stream
     carries only file names, at most `files_per_batch` at a time, and each batch reads its own headers.
+    Paths with a name that starts with `_` or `.` are noticed when this is called, so call it for each
+    catching up rather than leaving one stream running.
     """
     if any(lake.was_written_whole(f"bronze_{name}") for name in DATASETS):
         raise ValueError(f"{lake.root} was landed by a full refresh, whose files a stream would land again")
@@ -27,15 +28,15 @@ def land_new_files(raw: RawFolder, lake: Lake, files_per_batch: int = 10_000) ->
     def land(listing: DataFrame, label: str, keep: Keep) -> None:
         run_time = utc_now()
         paths: dict[str, list[Location]] = {}
-        for file in listing.where(F.col("dataset").isin(*DATASETS)).collect():
-            paths.setdefault(file.dataset, []).append(Location(raw.spark, file.path))
+        for file in (Location(raw.spark, row.path) for row in listing.collect()):
+            paths.setdefault(raw.source_file(file).split("/")[1], []).append(file)
 
         def append(name: str) -> None:
-            blocks = raw.scan_csv_batches(paths[name], keep)
-            records = landed_records(blocks, DATASETS[name], delivered_columns(blocks), run_time)
+            records = landed_records(raw.scan_csv_batches(paths[name]), DATASETS[name], run_time)
             lake.append_batch(f"bronze_{name}", label, records)
 
         with running_stage(lake, "land"):
-            side_by_side(lake.spark, append, paths)
+            side_by_side(lake.spark, append, paths.keys() & DATASETS)
 
-    return each_batch(raw.watch_files(files_per_batch), lake, "landing", land)
+    arrivals = raw.watch_files(lake.checkpoint_path("hidden-files"), files_per_batch)
+    return each_batch(arrivals, lake, "landing", land)

@@ -101,6 +101,7 @@ def count_weekly_deviations(
 ) -> DataStreamWriter:
     """Keep `LIVE_WEEKLY_DEVIATIONS` current. Spark's state store holds one row per site and week.
 
+    No week is ever closed, so the state grows: read `deviations` in a session with `DISK_STATE_CONF`.
     Unknown sites are dropped after counting, when a site that floods the stream is only a few rows.
     """
     weeks = lake.keyed(LIVE_WEEKLY_DEVIATIONS, ["site_id", "week_start"])

@@ -6,10 +6,17 @@ from pathlib import Path
 
 import pytest
 
-from studylake.session import build_session, overriding
+from studylake.session import build_session
 from studylake.sources.lake import Lake
 from studylake.sources.tables import bronze_folder
 from tests.dirty_trial import write_dirty_trial
+from tests.support import overriding
+
+
+def data_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +25,8 @@ def spark(tmp_path_factory):
     conf = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Keeps the metrics of recent stages for `rows_read`; the web page itself stays off.
+        "spark.ui.retainedStages": "100000",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
     }
     session = build_session("local[*]", conf)
@@ -30,12 +39,12 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

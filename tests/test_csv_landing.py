@@ -7,18 +7,19 @@ from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from studylake.datasets import DATASETS
 from studylake.jobs import refresh
 from studylake.queries import landing, landing_steps
-from studylake.sources import csv_blocks
+from studylake.sources.csv_splits import MalformedCsvError
 from studylake.sources.files import Location
-from studylake.sources.line_archive import restore_files
-from studylake.sources.raw_folder import WHOLE_FILE_BYTES, RawFolder
-from studylake.sources.scratch import stay_lazy
+from studylake.sources.line_archive import later_parts, restore_files
+from studylake.sources.raw_folder import RawFolder
 from tests.support import assert_same, bag, executed_plan, stated, values, write_files
 
 MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
 HEADERS_ONLY = {f"{name}/first.csv": dataset.key + "\n" for name, dataset in DATASETS.items()}
 
 
@@ -32,7 +33,7 @@ def random_csv(seed: int, records: int) -> str:
         return '"' + "".join(draw.choices(["x", ",", '""', "\n", "\n", "\r\n", "\r", "\\"], k=draw.randrange(7))) + '"'
 
     rows = [",".join(field() for _ in range(draw.randrange(1, 5))) for _ in range(records)]
-    header = draw.choice(["a,b,c,d", '\n\n"a\n\n\nb",c,"d,""e"""'])
+    header = draw.choice(["a,b,c,d", '\n\n"a\n\n\nb",b,c,"d,""e"""'])
     text = "".join(row + draw.choice(["\n", "\n", "\r\n", "\n\n", "\n\r\n"]) for row in [header, *rows])
     return text + draw.choice(["", "last,without line end"])
 
@@ -43,47 +44,57 @@ def expected_records(files: dict[str, str]) -> list[tuple]:
     return [(name, rows[0], number, rows[number]) for name, rows in parsed.items() for number in range(1, len(rows))]
 
 
-def actual_records(blocks) -> list[tuple]:
-    rows = csv_blocks.block_records(blocks).collect()
-    return [(row.source_file, tuple(row["columns"]), row.source_row, tuple(row.fields)) for row in rows]
+def scan(spark, tmp_path, files: dict[str, str]):
+    write_files(tmp_path, files)
+    return RawFolder(spark, str(tmp_path / "raw")).scan_datasets(["visits"])
 
 
-@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 1500, 0], ids=["whole", "mixed", "split"])
-def test_files_parse_alike_whole_and_split(spark, tmp_path, set_conf, whole_file_bytes):
+def actual_records(files) -> list[tuple]:
+    def all_fields(row) -> tuple:
+        return (*(field or "" for field in row.fields), *[""] * (row.n_fields - len(row.fields)))
+
+    rows = files.records().collect()
+    return [(row.source_file, tuple(row["columns"]), row.source_row, all_fields(row)) for row in rows]
+
+
+@pytest.mark.parametrize(("split_bytes", "lines_at_once"), [(1 << 20, 10_000), (1500, 3), (400, 1)])
+def test_files_parse_alike_whole_and_split(spark, tmp_path, set_conf, split_bytes, lines_at_once):
     files = {f"raw/visits/{seed}.csv": random_csv(seed, 25 * seed) for seed in range(8)}
-    write_files(tmp_path, {name: MARK * (len(text) % 2) + text for name, text in files.items()})
-    set_conf({"spark.sql.files.maxPartitionBytes": "400"})
-    blocks = RawFolder(spark, str(tmp_path / "raw"), whole_file_bytes).scan_datasets(["visits"])
-    assert bag(actual_records(blocks)) == bag(expected_records(files))
+    set_conf({SPLIT_BYTES: str(split_bytes), "spark.sql.execution.arrow.maxRecordsPerBatch": str(lines_at_once)})
+    scanned = scan(spark, tmp_path, {name: MARK * (len(text) % 2) + text for name, text in files.items()})
+    assert bag(actual_records(scanned)) == bag(expected_records(files))
 
 
-def lines_of(spark, files: dict[str, str]):
-    rows = [
-        ("visits", name, number // 50, number, line)
-        for name, text in files.items()
-        for number, line in enumerate(text.split("\n"))
-    ]
-    return spark.createDataFrame(rows, "dataset string, source_file string, chunk long, line long, text string")
+@pytest.mark.parametrize(("split_bytes", "n_files"), [(2, 4), (23, 40)])
+def test_a_record_may_span_many_splits(spark, tmp_path, set_conf, split_bytes, n_files):
+    files = {f"raw/visits/{seed}.csv": random_csv(seed, 60) for seed in range(n_files)}
+    set_conf({SPLIT_BYTES: str(split_bytes), "spark.sql.files.maxPartitionNum": "8"})
+    assert bag(actual_records(scan(spark, tmp_path, files))) == bag(expected_records(files))
 
 
-@pytest.mark.parametrize("lines_per_piece", [1, 3])
-def test_a_record_may_span_many_pieces(spark, lines_per_piece):
-    files = {str(seed): random_csv(seed, 60) for seed in range(40)}
-    blocks = csv_blocks.blocks_from_lines(lines_of(spark, files), stay_lazy, lines_per_piece)
-    assert bag(actual_records(blocks)) == bag(expected_records(files))
+@pytest.mark.parametrize("records_after", [0, 200])
+def test_a_quote_that_is_never_closed_is_an_error_at_any_size(spark, tmp_path, set_conf, records_after):
+    set_conf({SPLIT_BYTES: "200"})
+    with pytest.raises(MalformedCsvError, match="never closed in raw/visits/broken.csv"):
+        scan(spark, tmp_path, {"raw/visits/broken.csv": 'a,b\n1,"never closed\n' + "2,3\n" * records_after})
 
 
-def test_a_quote_that_swallows_a_large_file_is_an_error(spark, monkeypatch):
-    monkeypatch.setattr(csv_blocks, "MAX_RECORD_BYTES", 100)
-    lines = lines_of(spark, {"broken.csv": 'a,b\n1,"never closed\n' + "2,3\n" * 200})
-    with pytest.raises(PySparkException, match="never closed in broken.csv"):
-        csv_blocks.blocks_from_lines(lines, stay_lazy, 5).collect()
+def test_a_file_with_carriage_returns_alone_is_named(spark, tmp_path):
+    with pytest.raises(MalformedCsvError, match="raw/visits/old.csv"):
+        scan(spark, tmp_path, {"raw/visits/old.csv": "a,b\r1,2\r"})
 
 
-def test_small_files_are_parsed_without_a_shuffle(spark, tmp_path):
-    write_files(tmp_path, {"raw/visits/a.csv": random_csv(1, 20)})
-    blocks = RawFolder(spark, str(tmp_path / "raw")).scan_datasets(["visits"])
-    assert "Exchange" not in executed_plan(csv_blocks.block_records(blocks))
+def test_values_beyond_the_header_are_an_error_and_padding_is_not(spark, tmp_path):
+    assert values(scan(spark, tmp_path, {"raw/visits/a.csv": "a,b\n1,2,,,\n"}).records(), "fields") == [["1", "2"]]
+    with pytest.raises(PySparkException, match="Record 2 of raw/visits/wide.csv has too many values"):
+        scan(spark, tmp_path, {"raw/visits/wide.csv": "a,b\n1,2\n1,2,,,5\n"}).records().collect()
+
+
+def test_a_split_file_is_parsed_by_many_tasks_without_a_shuffle(spark, tmp_path, set_conf):
+    set_conf({SPLIT_BYTES: "1000"})
+    records = scan(spark, tmp_path, {"raw/visits/a.csv": "a,b\n" + '1,"2,3"\n' * 1000}).records()
+    assert len(set(values(records.select(F.spark_partition_id().alias("task")), "task"))) >= 8
+    assert "Exchange" not in executed_plan(records).replace("BroadcastExchange", "")
 
 
 def land(spark, tmp_path, lake, files: dict[str, str]):
@@ -105,6 +116,7 @@ def test_columns_match_by_name_and_lineage_comes_from_the_path(spark, tmp_path,
             "sites/ingestion_date=2024-03-03.csv": "site_id\nS4\n",
             "sites/empty.csv": "",
             "sites/half.csv.partial": "site_id\nS5\n",
+            "sites/_temporary/0/task/part-0.csv": "site_id\nS5\n",
             "shipments/kits.csv": "site_id\nS6\n",
         },
     )["sites"]
@@ -143,6 +155,17 @@ def test_an_archive_is_restored_byte_for_byte(spark, tmp_path):
     assert (tmp_path / "c.txt").read_bytes() == b'"\n'
 
 
+def test_a_file_with_half_of_all_lines_is_restored_by_several_tasks(spark, tmp_path, set_conf):
+    files = {f"raw/visits/_{seed}.csv": random_csv(seed, 40 if seed else 400) for seed in range(11)}
+    lines = [(name, number, line) for name, text in files.items() for number, line in enumerate(text.split("\n"))]
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    target = Location(spark, str(tmp_path))
+    restore_files(spark.createDataFrame(lines, ["source_file", "line_no", "line_text"]), target)
+    assert len(later_parts(target / "raw/visits/_0.csv")) >= 3
+    restored = RawFolder(spark, target / "raw", restored=True).scan_datasets(["visits"])
+    assert bag(actual_records(restored)) == bag(expected_records(files))
+
+
 def test_an_archive_cannot_write_outside_its_target(spark, tmp_path):
     archive = spark.createDataFrame([("../escaped.csv", 1, "x")], ["source_file", "line_no", "line_text"])
     with pytest.raises(ValueError, match="leave the target"):

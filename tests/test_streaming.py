@@ -11,6 +11,7 @@ from studylake.sources.keyed_table import KeyedTable
 from studylake.sources.lake import Lake
 from studylake.sources.raw_folder import RawFolder
 from studylake.streaming import landing, reports, runner
+from tests.dirty_trial import write_table
 from tests.support import assert_same, bronze_with, landed, stated, values, write_files
 
 
@@ -86,6 +87,12 @@ def test_an_old_file_that_appears_late_is_landed_with_its_new_columns(spark, lak
     assert values(lake.scan_table("bronze_sites"), "site_id", "remark") == [("S1", None), ("S2", None), ("S3", "new")]
 
 
+def test_with_nothing_to_land_there_are_no_rows(spark, tmp_path):
+    write_table(tmp_path, "landing_lines", [])
+    totals = streams.stream_bronze_landing(spark, str(tmp_path), waves=1)
+    assert (len(totals.columns), totals.count()) == (6, 0)
+
+
 def test_joins_within_a_batch_can_split_hot_keys(spark, lake, dirty_bronze):
     adaptive = []
 
