@@ -5,12 +5,21 @@ from datetime import date
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+# What source systems enter when a date is required but not known.
+PLACEHOLDER_DAY = date(1900, 1, 1)
+
 
 def date_literal(day: date) -> Column:
     """`day` as a constant."""
     return F.lit(day.isoformat()).cast("date")
 
 
+def plausible(day: Column, latest: Column | date) -> Column:
+    """`day`, or null if it is a placeholder or lies after the `latest` day on which it can have happened."""
+    latest = date_literal(latest) if isinstance(latest, date) else latest
+    return F.when((day > date_literal(PLACEHOLDER_DAY)) & (day <= latest), day)
+
+
 def shift_date(day: Column, days: Column | int) -> Column:
     """`day` moved by a positive or negative number of whole days."""
     return F.date_add(day, days)

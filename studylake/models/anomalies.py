@@ -63,14 +63,14 @@ def site_indicator_counts(silver: Tables, on_time_days: int = DEFAULTS.on_time_d
     return counts.groupBy("site_id").agg(*sums(*counts.columns[1:]))
 
 
-def detect_site_anomalies(counts: DataFrame, threshold: float = 3.0, min_chances: int = 10) -> DataFrame:
+def detect_site_anomalies(counts: DataFrame, threshold: float = 3.0) -> DataFrame:
     """One row per site of `site_indicator_counts`, with a z-score per indicator.
 
-    An indicator with fewer than `min_chances` is not assessed. `anomaly_score` is the greatest absolute
-    z-score, `findings` names the indicators beyond `threshold`, and `too_good_to_be_true` says that
-    one of those departs in the flattering direction, as invented or unreported data would.
+    `anomaly_score` is the greatest absolute z-score, `findings` names the indicators beyond `threshold`,
+    and `too_good_to_be_true` says that one of those departs in the flattering direction, as invented or
+    unreported data would. A single observation is enough to be scored; a site without any gets nulls.
     """
-    measures = F.inline(F.array(*(_stabilised(name, indicator, min_chances) for name, indicator in INDICATORS.items())))
+    measures = F.inline(F.array(*(_stabilised(name, indicator) for name, indicator in INDICATORS.items())))
     long = pin(counts).select("site_id", "visits", measures)
 
     quartiles = F.percentile_approx("value", [0.25, 0.5, 0.75])
@@ -90,16 +90,16 @@ def detect_site_anomalies(counts: DataFrame, threshold: float = 3.0, min_chances
     return wide.withColumns(
         {
             "anomaly_score": most_unusual,
-            "is_anomalous": (most_unusual > threshold).eqNullSafe(True),
-            "too_good_to_be_true": (most_flattering > threshold).eqNullSafe(True),
-            "findings": F.concat_ws(", ", *findings),
+            "is_anomalous": most_unusual > threshold,
+            "too_good_to_be_true": most_flattering > threshold,
+            "findings": F.when(most_unusual.isNotNull(), F.concat_ws(", ", *findings)),
         }
     )
 
 
-def _stabilised(name: str, indicator: Indicator, min_chances: int) -> Column:
+def _stabilised(name: str, indicator: Indicator) -> Column:
     """The rate on Anscombe's scale, where its sampling variance depends only on the site's size."""
     events = F.col(indicator.events) + 3 / 8
-    chances = F.when(F.col(indicator.chances) >= min_chances, F.col(indicator.chances))
+    chances = F.nullifzero(indicator.chances)
     value = F.asin(F.sqrt(events / (chances + 3 / 4))) if indicator.is_share else F.sqrt(events / chances)
     return F.struct(F.lit(name).alias("indicator"), value.alias("value"), (1 / (4 * chances)).alias("variance"))

@@ -46,14 +46,16 @@ def predict_noncompliance(visits: DataFrame, subjects: DataFrame, cutoff: date)
     return scored.select(*shown, "probability")
 
 
-def predict_withdrawal(subjects: DataFrame, visits: DataFrame, cutoff: date) -> DataFrame:
+def predict_withdrawal(subjects: DataFrame, visits: DataFrame, cutoff: date, usual_delay_days: int = 14) -> DataFrame:
     """The `probability` that each subject who consented from `cutoff` on, and passed screening, withdraws.
 
     Predictors are age band, sex, how the first two planned visits went, and the withdrawals among
     the site's training subjects. Later visits are ignored: their mere absence gives the answer away.
+    A visit counts as at most `usual_delay_days` early or late, so that a mistyped year cannot dominate.
     """
     early_names = VISIT_PLAN[:2]
-    usual_delay = F.when(is_completed() & (F.abs(visit_delay()) <= 14), visit_delay())
+    delay = F.when(is_completed(), visit_delay())
+    usual_delay = F.signum(delay) * F.least(F.abs(delay), F.lit(usual_delay_days))
     early = visits.where(F.col("visit_name").isin(*early_names)).groupBy("subject_id").agg(
         *(
             F.bool_or(is_noncompliant() & (F.col("visit_name") == name)).cast("double").alias(f"failed_step_{step}")

@@ -34,12 +34,19 @@ _STAGE = ("age_band", "quiet_band", "fill_band")
 
 
 def forecast_enrolment(
-    studies: DataFrame, sites: DataFrame, subjects: DataFrame, cutoff: date, days: int = 90, replays: int = 12
+    studies: DataFrame,
+    sites: DataFrame,
+    subjects: DataFrame,
+    cutoff: date,
+    days: int = 90,
+    replays: int = 12,
+    max_target_ratio: float = 4.0,
 ) -> DataFrame:
     """Per study with a consent before `cutoff`: the `forecast_subjects` for the `days` from it on.
 
     The model learns from `replays` monthly cut-offs whose outcome was known by `cutoff`. Later
-    consents only fill `actual_subjects`, for checking the forecast.
+    consents only fill `actual_subjects`, for checking the forecast. A new site's pace is guessed from its
+    target, which may be mistyped, so it counts as at most `max_target_ratio` times the median target.
     """
     offset = F.datediff("consent_date", date_literal(cutoff))
     daily = dated_consents(subjects).groupBy(*SITE_KEY, offset.alias("day")).agg(F.count("*").alias("consents"))
@@ -51,7 +58,7 @@ def forecast_enrolment(
     )
 
     origins = [0, *(-days - 30 * replay for replay in range(replays))]
-    stages = pin(_site_stages(daily.where(F.col("day") < 0), sites, cutoff, origins, days))
+    stages = pin(_site_stages(daily.where(F.col("day") < 0), sites, cutoff, origins, days, max_target_ratio))
     current = lookup(stages.where(F.col("origin") == 0), F.broadcast(_learned_ratios(stages)), _STAGE)
     forecast = current.groupBy("study_id").agg(F.sum(F.col("carried") * F.col("ratio")).alias("forecast_subjects"))
     started = observed.where(F.col("enrolled_before") > 0)
@@ -68,7 +75,9 @@ def _band(value: Column, bounds: Sequence[float]) -> Column:
     return F.zeroifnull(sum((value > bound).cast("int") for bound in bounds))
 
 
-def _site_stages(known: DataFrame, sites: DataFrame, cutoff: date, origins: Sequence[int], days: int) -> DataFrame:
+def _site_stages(
+    known: DataFrame, sites: DataFrame, cutoff: date, origins: Sequence[int], days: int, max_target_ratio: float
+) -> DataFrame:
     """Per site and origin day: its stage then, its recent pace `carried` forward, and what `followed`."""
     origin = F.col("origin")
     relative = known.withColumn("origin", F.explode(F.lit(list(origins)))).withColumn("day", F.col("day") - origin)
@@ -91,7 +100,7 @@ def _site_stages(known: DataFrame, sites: DataFrame, cutoff: date, origins: Sequ
 
     age = F.greatest(origin - F.col("opened"), "since_first")
     unobserved_days = days - F.least(F.greatest(age, F.lit(0)), F.lit(days))
-    believable_target = F.zeroifnull(F.least(F.coalesce("target", typical_target), 4 * typical_target))
+    believable_target = F.zeroifnull(F.least(F.coalesce("target", typical_target), max_target_ratio * typical_target))
     pace = (F.col("recent") + believable_target * (unobserved_days / _DAYS_TO_TARGET)) / days
     return both.where(age > -days).select(
         "study_id",

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from studylake.datasets import ARRIVAL, DATASETS, LINEAGE, SUBJECTS, VISITS, Tables
 from studylake.functions.aggregates import count_rows, sums
+from studylake.functions.dates import plausible
 from studylake.operators.duplicates import dedupe_keep_first, flag_repeats
 from studylake.operators.joins import lookup
 from studylake.operators.reshape import union_batches, union_labelled, zero_fill_counts
@@ -196,11 +198,12 @@ def hierarchy_conflicts(silver: Tables) -> DataFrame:
     return union_labelled(findings, "dataset").withColumnsRenamed({"found": "found_id", "expected": "expected_id"})
 
 
-def chronology_conflicts(silver: Tables) -> DataFrame:
+def chronology_conflicts(silver: Tables, as_of: date) -> DataFrame:
     """Validated records that are dated before something that has to come first.
 
     A procedure before informed consent, or a consent at a site that was not yet open, is a serious
     finding if the dates are right and an entry error if not. `earliest_date` is the day it broke.
+    `implausible_date` marks the findings that rest on a placeholder or on a day after `as_of`.
     """
 
     def before(day: Column, earliest: str) -> _Comparison:
@@ -217,7 +220,9 @@ def chronology_conflicts(silver: Tables) -> DataFrame:
         "lab_results": (consent, {"sample_before_consent": before(F.col("collection_date"), "subjects_consent_date")}),
     }
     findings = {name: _against_parents(silver, name, *check) for name, check in checks.items()}
-    return union_labelled(findings, "dataset").withColumnsRenamed({"found": "found_date", "expected": "earliest_date"})
+    implausible = plausible(F.col("found"), as_of).isNull() | plausible(F.col("expected"), as_of).isNull()
+    marked = union_labelled(findings, "dataset").withColumn("implausible_date", implausible)
+    return marked.withColumnsRenamed({"found": "found_date", "expected": "earliest_date"})
 
 
 def repeated_subject_triage(silver: Silver) -> DataFrame:

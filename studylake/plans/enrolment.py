@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studylake.functions.aggregates import count_rows, count_statuses, sums
-from studylake.functions.dates import date_literal, month_start, previous_month
+from studylake.functions.dates import date_literal, month_start, plausible, previous_month
 from studylake.functions.parsing import try_cast_int
 from studylake.functions.rates import percent, safe_pct
 from studylake.operators.joins import lookup, with_group_totals
@@ -44,26 +44,35 @@ def dated_consents(subjects: DataFrame) -> DataFrame:
 def site_recruitment_status(sites: DataFrame, subjects: DataFrame, as_of: date, idle_days: int = 90) -> DataFrame:
     """Per site: how long its first subject took, and whether it is still recruiting on `as_of`.
 
-    A site that has gone over `idle_days` without a consent is `stalled`, or `never_enrolled` if it has
-    had none since it opened. The others are `recruiting`, `starting_up` or `not_activated`.
+    A site that is `closed`, `on_hold` or has its `target_met` is not expected to recruit. Any other that
+    has gone over `idle_days` without a consent is `stalled`, or `never_enrolled` if it has had none since
+    it opened. The rest are `recruiting`, `starting_up` or `not_activated`. Placeholder and future dates
+    count as unknown, and a site that cannot be judged without them is `undated`.
     """
-    today = date_literal(as_of)
-    consents = dated_consents(subjects).where(F.col("consent_date") <= today).groupBy(*SITE_KEY)
-    spans = consents.agg(F.min("consent_date").alias("first_consent"), F.max("consent_date").alias("last_consent"))
-    opened = F.when(F.col("activation_date") <= today, F.col("activation_date"))
-    idle = F.datediff(today, F.coalesce("last_consent", opened))
+    consent, opened = plausible(F.col("consent_date"), as_of), plausible(F.col("activation_date"), as_of)
+    spans = subjects.where(F.col("subject_id").isNotNull()).groupBy(*SITE_KEY).agg(
+        count_rows("enrolled"), F.min(consent).alias("first_consent"), F.max(consent).alias("last_consent")
+    )
+    stated, enrolled = F.col("site_status"), F.zeroifnull(F.col("enrolled"))
+    target = try_cast_int(F.col("target_enrolment"))
+    idle = F.datediff(date_literal(as_of), F.when(enrolled > 0, F.col("last_consent")).otherwise(opened))
     status = (
-        F.when(F.col("last_consent").isNotNull(), F.when(idle > idle_days, "stalled").otherwise("recruiting"))
-        .when(idle > idle_days, "never_enrolled")
-        .when(idle <= idle_days, "starting_up")
+        F.when(stated.isin("closed", "on_hold"), stated)
+        .when(target.between(1, enrolled), "target_met")
+        .when((enrolled == 0) & (stated == "pending_activation"), "not_activated")
+        .when(idle.isNull(), "undated")
+        .when(enrolled > 0, F.when(idle > idle_days, "stalled").otherwise("recruiting"))
+        .otherwise(F.when(idle > idle_days, "never_enrolled").otherwise("starting_up"))
     )
     return sites.join(spans, list(SITE_KEY), "left").select(
         *SITE_KEY,
-        "site_status",
+        stated,
         "activation_date",
-        F.datediff("first_consent", "activation_date").alias("days_to_first_consent"),
+        target.alias("target_enrolment"),
+        enrolled.alias("enrolled_subjects"),
+        F.datediff("first_consent", opened).alias("days_to_first_consent"),
         idle.alias("days_idle"),
-        status.otherwise("not_activated").alias("recruitment_status"),
+        status.alias("recruitment_status"),
     )
 
 

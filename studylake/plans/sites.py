@@ -2,18 +2,20 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studylake.datasets import ARRIVAL, LAB_RESULTS, PROTOCOL_DEVIATIONS, SUBJECTS, Dataset, Tables
+from studylake.datasets import ARRIVAL, LAB_RESULTS, LINEAGE, PROTOCOL_DEVIATIONS, SUBJECTS, Dataset, Tables
 from studylake.functions.aggregates import count_rows, count_statuses, sums
-from studylake.functions.dates import date_literal, week_start
+from studylake.functions.dates import date_literal, plausible, week_start
 from studylake.functions.parsing import parse_date
 from studylake.functions.rates import percent, safe_pct
 from studylake.operators.duplicates import dedupe_keep_first
 from studylake.operators.joins import lookup, with_group_totals
 from studylake.operators.reshape import union_labelled, zero_fill_counts
+from studylake.plans.gold import is_completed
 from studylake.plans.visits import attended_on
+from studylake.sources.scratch import pin
 
 
 def is_unresolved() -> Column:
@@ -72,13 +74,17 @@ def open_items(records: DataFrame, dataset: Dataset, still_open: Column, as_of:
 
     Lab results and deviations are sent again when they are settled, and Silver keeps both records,
     so counting open records overstates the backlog. A record without an id is an item of its own.
+    Items without a plausible date have no age, and are counted as `undated_items`.
     """
     has_id, newest_first = F.col(dataset.key).isNotNull(), [F.desc(name) for name in ("ingested_at_utc", *ARRIVAL)]
     items = records.withColumn("_unnamed", F.when(~has_id, F.struct(*ARRIVAL)))
     latest = dedupe_keep_first(items, [dataset.key, "_unnamed"], newest_first)
-    age = F.datediff(date_literal(as_of), dataset.dates[0])
+    age = F.datediff(date_literal(as_of), plausible(F.col(dataset.dates[0]), as_of))
     return latest.where(still_open).groupBy("site_id").agg(
-        count_rows("open_items"), F.count_if(age > 30).alias("open_over_30_days"), F.max(age).alias("oldest_days")
+        count_rows("open_items"),
+        F.count_if(age > 30).alias("open_over_30_days"),
+        F.max(age).alias("oldest_days"),
+        F.count_if(age.isNull()).alias("undated_items"),
     )
 
 
@@ -115,26 +121,23 @@ def weekly_deviations(deviations: DataFrame) -> DataFrame:
 
 
 def data_entry_lag(valid_versions: DataFrame, late_after_days: int = 30) -> DataFrame:
-    """Per site: the days from a completed visit to the first dated batch that reported it.
+    """Per site with a completed visit: the days from such a visit to the batch that first reported it.
 
-    Slow entry hides problems from every other report. Visits that came with a site's first batch are
-    left out, because an initial load says nothing about how promptly they were entered.
+    Slow entry hides problems from every other report. All of a site's `completed_visits` are counted,
+    and `measured_visits` are those whose lag is known. It is not for the initial load, which is the
+    earliest batch of all sites, for a first report in an undated backfill, or without a plausible date.
     """
     batch = F.col("batch_date")
-    reports = valid_versions.select(
-        "visit_id", "site_id", attended_on().alias("day"), parse_date(F.col("ingestion_date")).alias("batch_date")
-    )
-    first_reports = dedupe_keep_first(reports.dropna(), ["visit_id"], [batch, "day", "site_id"])
-    lag = F.greatest(F.datediff(batch, "day"), F.lit(0))
-    per_batch = first_reports.groupBy("site_id", batch).agg(
-        count_rows("measured_visits"),
-        F.count_if(lag > late_after_days).alias("late_entries"),
-        F.max(lag).alias("longest_lag_days"),
-    )
-    return (
-        per_batch.withColumn("first_batch", F.min(batch).over(Window.partitionBy("site_id")))
-        .where(batch > F.col("first_batch"))
-        .groupBy("site_id")
-        .agg(*sums("measured_visits", "late_entries"), F.max("longest_lag_days").alias("longest_lag_days"))
-        .withColumn("late_entry_pct", safe_pct("late_entries", "measured_visits"))
+    versions = valid_versions.withColumn("batch_date", parse_date(F.col("ingestion_date")))
+    versions = pin(versions.select("visit_id", "site_id", "actual_date", "completion_status", batch, *LINEAGE))
+    reports = versions.where(is_completed()).withColumn("_unnamed", F.when(F.isnull("visit_id"), F.struct(*ARRIVAL)))
+    first_reports = dedupe_keep_first(reports, ["visit_id", "_unnamed"], ["ingested_at_utc", batch, *ARRIVAL])
+    initial_load = versions.agg(F.min(batch)).scalar()
+    lag = F.when(batch > initial_load, F.datediff(batch, plausible(F.col("actual_date"), batch)))
+    per_site = first_reports.select("site_id", lag.alias("lag")).groupBy("site_id").agg(
+        count_rows("completed_visits"),
+        F.count("lag").alias("measured_visits"),
+        F.count_if(F.col("lag") > late_after_days).alias("late_entries"),
+        F.max("lag").alias("longest_lag_days"),
     )
+    return per_site.withColumn("late_entry_pct", safe_pct("late_entries", "measured_visits"))

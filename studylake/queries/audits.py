@@ -1,9 +1,11 @@
 """Queries that explain what validation did."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from studylake.plans import audits
-from studylake.queries.inputs import silver_of
+from studylake.queries.inputs import REPORTING_DAY, silver_of
 
 
 def report_lineage_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,9 +38,9 @@ def late_correction_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_correction_changes(silver_of(spark, data_dir))
 
 
-def chronology_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def chronology_audit(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Visits and samples dated before consent, and consents and activations before their site or study began."""
-    return audits.chronology_conflicts(silver_of(spark, data_dir))
+    return audits.chronology_conflicts(silver_of(spark, data_dir), as_of)
 
 
 def repeated_subject_triage(spark: SparkSession, data_dir: str) -> DataFrame:

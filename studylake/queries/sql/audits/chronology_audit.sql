@@ -1,4 +1,4 @@
-SELECT * FROM (
+SELECT *, found_date <= DATE '1900-01-01' OR earliest_date > DATE '2025-05-05' AS implausible_date FROM (
     SELECT 'sites' AS dataset, site_id AS record_id, r.source_file, r.source_row,
         'activated_before_study_start' AS check_name, activation_date AS found_date, start_date AS earliest_date
     FROM {silver_sites} r JOIN {silver_studies} USING (study_id)

@@ -7,13 +7,15 @@ WITH records AS (
         deviation_status IN ('open', 'under_review'), ingested_at_utc, source_file, source_row
     FROM {silver_protocol_deviations}
 ), latest AS (
-    SELECT *, (DATE '2025-05-05' - day)::INT AS age FROM records
+    SELECT *, CASE WHEN day BETWEEN DATE '1900-01-02' AND DATE '2025-05-05'
+        THEN (DATE '2025-05-05' - day)::INT END AS age
+    FROM records
     QUALIFY item_id IS NULL OR row_number() OVER (
         PARTITION BY dataset, item_id ORDER BY ingested_at_utc DESC, source_file DESC, source_row DESC
     ) = 1
 )
 SELECT dataset, site_id, count(*) AS open_items, count(*) FILTER (age > 30) AS open_over_30_days,
-    max(age) AS oldest_days
+    max(age) AS oldest_days, count(*) - count(age) AS undated_items
 FROM latest
 WHERE is_open
 GROUP BY ALL

@@ -228,8 +228,9 @@ def test_planted_anomalies_are_found_and_small_or_large_ordinary_sites_are_not(s
     assert "visits_on_the_day high" in assessed["invented"].findings and assessed["invented"].too_good_to_be_true
     assert "deviations_reported low" in assessed["silent"].findings and assessed["silent"].too_good_to_be_true
     assert "visits_failed high" in assessed["failing"].findings and not assessed["failing"].too_good_to_be_true
-    assert assessed["tiny"].anomaly_score is None and not assessed["idle"].is_anomalous
-    assert sum(assessed[name].is_anomalous for name, *_ in ordinary) <= 0.03 * len(ordinary)
+    assert assessed["tiny"].anomaly_score > 0 and assessed["tiny"].is_anomalous is False
+    assert [name for name, site in assessed.items() if site.is_anomalous is None] == ["idle"]
+    assert sum(bool(assessed[name].is_anomalous) for name, *_ in ordinary) <= 0.03 * len(ordinary)
 
 
 def test_every_site_is_assessed_once(spark, dirty_data):
