@@ -4,9 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studylake.plans import enrolment, sites, visits
+from studylake.datasets import SUBJECT_EXITS
+from studylake.plans import enrolment, retention, sites, visits
 from studylake.queries.inputs import REPORTING_DAY, silver_of
 from studylake.sources.lake import Lake
+from studylake.sources.tables import scan_parquet
 
 
 def sites_behind_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +96,13 @@ def site_open_item_backlog(spark: SparkSession, data_dir: str, as_of: date = REP
     return sites.open_item_backlog(silver_of(spark, data_dir), as_of)
 
 
+def subject_retention_curve(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
+    """Per study, the share of subjects still in the trial by day since consent, from `subject_exits.parquet`."""
+    silver = silver_of(spark, data_dir)
+    exits = scan_parquet(spark, data_dir, SUBJECT_EXITS.name, SUBJECT_EXITS.landed_schema)
+    return retention.retention_curve(retention.participation(silver["subjects"], exits, as_of, silver.settings))
+
+
 def site_data_entry_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each site takes over 30 days to report a completed visit."""
     return sites.data_entry_lag(silver_of(spark, data_dir).checked["visits"].valid)

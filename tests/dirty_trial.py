@@ -13,8 +13,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from studylake.datasets import DATASETS, LINEAGE
+from studylake.datasets import DATASETS, LINEAGE, SUBJECT_EXITS
 
+LANDED = {**DATASETS, SUBJECT_EXITS.name: SUBJECT_EXITS}
 RUNS = [f"2025-0{month}-01T02:00:00.000000+00:00" for month in (1, 2, 3, 4)]
 
 BATCH_DATES = ["2024-03-04", "2024-03-18", "2024-07-08", "2024-02-30", None]
@@ -27,6 +28,7 @@ class DirtyTrial:
     """Draws the records of all six datasets from one seed."""
 
     SIZES = {"studies": 14, "sites": 40, "subjects": 130, "visits": 700, "lab_results": 250, "protocol_deviations": 160}
+    SIZES[SUBJECT_EXITS.name] = 200
 
     def __init__(self, seed: int):
         self.random = random.Random(seed)
@@ -46,7 +48,7 @@ class DirtyTrial:
         return self.mostly([word], [word.upper(), f"\t{word}\N{NO-BREAK SPACE}", f" {word}\n", "completed", "", None])
 
     def record(self, name: str) -> dict:
-        dataset, site = DATASETS[name], self.identifier("SITE", 22)
+        dataset, site = LANDED[name], self.identifier("SITE", 22)
         usual_study = f"STUDY-{sum(map(ord, site or '')) % 6}"
         scheduled = date(2024, 1, 1) + timedelta(self.random.randrange(0, 520, 7))
         values = {
@@ -104,7 +106,7 @@ class DirtyTrial:
 
 def write_table(folder: Path, name: str, rows: list[dict]) -> None:
     """Store rows as `<name>.parquet`, with the columns that a table of that name has."""
-    columns = (*DATASETS[name].columns, *LINEAGE) if name in DATASETS else ("source_file", "line_no", "line_text")
+    columns = (*LANDED[name].columns, *LINEAGE) if name in LANDED else ("source_file", "line_no", "line_text")
     schema = pa.schema((each, pa.int64() if each in ("source_row", "line_no") else pa.string()) for each in columns)
     pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
 
@@ -117,4 +119,5 @@ def write_dirty_trial(folder: Path, seed: int) -> str:
     lines = [line for name in DATASETS for line in trial.raw_lines(name)]
     trial.random.shuffle(lines)
     write_table(folder, "landing_lines", lines)
+    write_table(folder, SUBJECT_EXITS.name, trial.landed(SUBJECT_EXITS.name))
     return str(folder)
