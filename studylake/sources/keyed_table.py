@@ -5,34 +5,42 @@ folders in force; a reader lays the changes over the last full snapshot. Nothing
 overwritten, so a stop at any point leaves the table as it was. Each upsert has a label, such as a
 landing run or a micro-batch, and a label takes effect at most once.
 
-One writer at a time is assumed.
+Rows are stored in the order of a hash bucket of their key, so Parquet skips the row groups that a
+lookup does not need. One writer at a time is assumed.
 """
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from studylake.functions.columns import column
+from studylake.functions.columns import column, quoted
 from studylake.operators.duplicates import dedupe_keep_first
 from studylake.operators.joins import lookup
 from studylake.operators.reshape import union_batches
 from studylake.sources.files import Location, file_safe
-from studylake.sources.tables import sink_parquet
 
 # Changes may carry this boolean column to take their key out of the table.
 DELETED = "_deleted"
 
 _LOG = "_upserts"
 _VERSION = "_version"
+_BUCKET = "_bucket"
+_BUCKETS = 1 << 14
+
+# A file that is not Parquet, so that reading the folder's outdated files directly fails.
+_NOTICE = "part-of-this-table-is-upserted--read-it-by-name"
 
 
 class _Manifest(NamedTuple):
-    """One state of the table: a snapshot, the changes on top of it, and the folder last `written`."""
+    """One state of the table: a snapshot, the changes on top of it, and the folder last `written`.
+
+    Columns are only ever added at the end, and `widths` says how many of them each folder has.
+    """
 
     version: int
     label: str | None
@@ -41,6 +49,7 @@ class _Manifest(NamedTuple):
     snapshot: str
     changes: list[str]
     written: str
+    widths: dict[str, int]
 
     @classmethod
     def load(cls, file: Location) -> "_Manifest":
@@ -50,15 +59,25 @@ class _Manifest(NamedTuple):
 class KeyedTable:
     """A table with one row per key, null being a key like any other.
 
-    Parquet files that a full refresh left in `folder` are its starting state. Once
-    `changes_per_snapshot` upserts have piled up, the next also writes a fresh snapshot.
+    Parquet files that a full refresh left in `folder` are its starting state. Once over `max_changes`
+    folders of changes have piled up they are merged into one. The snapshot is rewritten only when they
+    have grown to half its size, or to give it its buckets, so the work stays in proportion to what
+    changed. `published` is called after each write.
     """
 
-    def __init__(self, spark: SparkSession, folder: Location, keys: Sequence[str], changes_per_snapshot: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: Location,
+        keys: Sequence[str],
+        max_changes: int = 16,
+        published: Callable[["KeyedTable"], None] = lambda table: None,
+    ):
         self._spark = spark
         self._folder = folder
         self._keys = list(keys)
-        self._changes_per_snapshot = changes_per_snapshot
+        self._max_changes = max_changes
+        self._published = published
 
     @classmethod
     def find(cls, spark: SparkSession, folder: Location) -> "KeyedTable | None":
@@ -70,11 +89,6 @@ class KeyedTable:
         """Whether the upsert with this label has taken effect."""
         return self._manifest(label=label) is not None
 
-    def last_label(self) -> str | None:
-        """The label of the latest write; None if there has been none since the last full refresh."""
-        latest = self._manifest()
-        return latest.label if latest else None
-
     def read(self, before: str | None = None, like: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as the upsert labelled `before` found them.
 
@@ -91,7 +105,40 @@ class KeyedTable:
     def read_matching(self, arrivals: DataFrame, before: str) -> DataFrame:
         """The rows, as the upsert labelled `before` finds them, whose key occurs in `arrivals`."""
         state = self._state(before)
-        return self._rows(state, arrivals.select(*self._keys).distinct()) if state else arrivals.limit(0)
+        if state is None:
+            return arrivals.limit(0)
+        buckets = arrivals.agg(F.collect_set(self._bucket())).first()[0]
+        listed = f"{_BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})" if len(buckets) < _BUCKETS / 2 else "true"
+        keys = arrivals.select(*self._keys).distinct()
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return lookup(rows.where(listed), keys, self._keys, "left_semi", match_nulls=True)
+
+        return self._rows(state, wanted)
+
+    def as_sql(self) -> str:
+        """A query for the current rows, to define a view by."""
+        state = self._manifest()
+        fields = StructType.fromJson(state.schema).fields
+
+        def select(folder: str, *others: str) -> str:
+            columns = [
+                quoted(field.name) if place < state.widths[folder] else f"NULL AS {quoted(field.name)}"
+                for place, field in enumerate(fields)
+            ]
+            return f"SELECT {', '.join([*columns, *others])} FROM parquet.{quoted(self._files(folder))}"
+
+        if not state.changes:
+            return select(state.snapshot)
+        keys = list(map(quoted, self._keys))
+        return f"""
+            WITH changes AS ({" UNION ALL ".join(select(folder, DELETED, _VERSION) for folder in state.changes)})
+            SELECT * FROM ({select(state.snapshot)}) AS stored
+            LEFT ANTI JOIN changes ON {" AND ".join(f"stored.{key} <=> changes.{key}" for key in keys)}
+            UNION ALL
+            SELECT * EXCEPT ({DELETED}, {_VERSION}, _newest)
+            FROM (SELECT *, max({_VERSION}) OVER (PARTITION BY {", ".join(keys)}) AS _newest FROM changes)
+            WHERE {_VERSION} = _newest AND NOT {DELETED}"""
 
     def upsert(self, label: str, changes: DataFrame) -> None:
         """Insert, replace or delete the keys in `changes`, which has one row per key."""
@@ -102,17 +149,16 @@ class KeyedTable:
             self.replace(label, changes.where(~F.col(DELETED)).drop(DELETED))
             return
         version, schema = previous.version + 1, _widened(previous.schema, changes.drop(DELETED).schema)
-        written = self._write(changes.withColumn(_VERSION, F.lit(version)))
-        state = _Manifest(version, label, self._keys, schema, previous.snapshot, [*previous.changes, written], written)
-        if len(state.changes) > self._changes_per_snapshot:
-            state = state._replace(snapshot=self._write(self._rows(state)), changes=[])
-        self._publish(state)
+        written = self._write(changes.withColumn(_VERSION, F.lit(version)), schema)
+        state = previous._replace(version=version, label=label, schema=schema, written=written)
+        state = state._replace(changes=[*previous.changes, written])
+        self._publish(self._compacted(state) if len(state.changes) > self._max_changes else state)
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        latest, written = self._manifest(), self._write(self._marked(rows))
-        version, schema = latest.version + 1 if latest else 1, rows.schema.toNullable().jsonValue()
-        self._publish(_Manifest(version, label, self._keys, schema, written, [], written))
+        latest, schema = self._manifest(), rows.schema.toNullable().jsonValue()
+        version, written = latest.version + 1 if latest else 1, self._write(self._marked(rows), schema)
+        self._publish(_Manifest(version, label, self._keys, schema, written, [], written, {}))
 
     def written(self, label: str) -> DataFrame:
         """The rows that the labelled upsert inserted or replaced."""
@@ -150,44 +196,63 @@ class KeyedTable:
         if state:
             return state
         if (self._folder / "_SUCCESS").exists():
-            schema = self._spark.read.parquet(str(self._folder)).schema
-            return _Manifest(0, None, self._keys, schema.jsonValue(), "", [], "")
+            schema = self._spark.read.parquet(self._files("")).schema
+            return _Manifest(0, None, self._keys, schema.jsonValue(), "", [], "", {"": len(schema)})
         return None
 
-    def _rows(self, state: _Manifest, wanted_keys: DataFrame | None = None) -> DataFrame:
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if wanted_keys is None else lookup(rows, wanted_keys, self._keys, "left_semi", match_nulls=True)
+    def _rows(self, state: _Manifest, wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        snapshot = self._scan(state, [state.snapshot])
+        snapshot = wanted(snapshot if state.snapshot else snapshot.withColumn(_BUCKET, self._bucket()))
+        if state.changes:
+            changes = wanted(self._scan(state, state.changes))
+            latest = self._latest(changes) if len(state.changes) > 1 else changes
+            snapshot = self._without(snapshot, changes).unionByName(latest.where(~F.col(DELETED)))
+        return snapshot.drop(DELETED, _VERSION, _BUCKET)
 
-        reader = self._spark.read.schema(StructType.fromJson(state.schema))
-        snapshot = wanted(reader.parquet(str(self._folder / state.snapshot)))
-        if not state.changes:
-            return snapshot
-        changes = wanted(self._changes(state, state.changes))
-        latest = dedupe_keep_first(changes, self._keys, [F.desc(_VERSION)]) if len(state.changes) > 1 else changes
-        return self._without(snapshot, changes).unionByName(latest.where(~F.col(DELETED)).drop(DELETED, _VERSION))
+    def _compacted(self, state: _Manifest) -> _Manifest:
+        changed = sum((self._folder / folder).size() for folder in state.changes)
+        if state.snapshot and 2 * changed < (self._folder / state.snapshot).size():
+            return state._replace(changes=[self._write(self._latest(self._scan(state, state.changes)), state.schema)])
+        return state._replace(snapshot=self._write(self._rows(state), state.schema), changes=[])
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return dedupe_keep_first(changes, self._keys, [F.desc(_VERSION)])
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), F.lit(_BUCKETS)).cast("int")
+
+    def _files(self, folder: str) -> str:
+        return (self._folder / folder).literal if folder else f"{self._folder.literal}/*.parquet"
 
-    def _changes(self, state: _Manifest, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, state: _Manifest, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(state.schema).add(DELETED, "boolean").add(_VERSION, "integer")
-        return self._spark.read.schema(schema).parquet(*(str(self._folder / folder) for folder in folders))
+        return self._spark.read.schema(schema.add(_BUCKET, "integer")).parquet(*map(self._files, folders))
 
     def _changes_of(self, label: str) -> DataFrame:
         state = self._manifest(label=label)
         if state is None:
             raise KeyError(f"No upsert labelled {label!r} in {self._folder}")
-        return self._changes(state, [state.written]).drop(_VERSION)
+        return self._scan(state, [state.written]).drop(_VERSION, _BUCKET)
 
     def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return lookup(rows, changes.select(*self._keys), self._keys, "left_anti", match_nulls=True)
 
-    def _write(self, rows: DataFrame) -> str:
-        folder = f"{_LOG}/{uuid.uuid4().hex}"
-        sink_parquet(rows, self._folder / folder)
+    def _write(self, rows: DataFrame, schema: dict) -> str:
+        folder, present = f"{_LOG}/{uuid.uuid4().hex}", rows.columns
+        absent = [field for field in StructType.fromJson(schema) if field.name not in present]
+        added = {_BUCKET: self._bucket(), **{field.name: F.lit(None).cast(field.dataType) for field in absent}}
+        ordered = rows.withColumns(added).repartition(_BUCKET).sortWithinPartitions(_BUCKET)
+        ordered.write.parquet(str(self._folder / folder), compression="snappy")
         return folder
 
     def _publish(self, state: _Manifest) -> None:
+        width = len(state.schema["fields"])
+        widths = {folder: state.widths.get(folder, width) for folder in (state.snapshot, *state.changes)}
+        (self._folder / _NOTICE).write_text(_NOTICE)
         draft = self._folder / f"{state.written}.draft"
-        draft.write_text(json.dumps(state._asdict()))
+        draft.write_text(json.dumps(state._replace(widths=widths)._asdict()))
         draft.move_to(self._folder / f"{_LOG}/{state.version:010d}-{file_safe(state.label)}.json")
+        self._published(self)
 
 
 def _widened(stored: dict, arriving: StructType) -> dict:

@@ -4,7 +4,6 @@ import hashlib
 import threading
 import uuid
 from collections.abc import Sequence
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,9 +83,13 @@ class Lake:
     def sink_table(self, name: str, table: DataFrame) -> DataFrame:
         """Create or replace a table as Snappy Parquet, and return the stored copy."""
         self.path(name).check_replaceable()
+        if self.path(name).exists():
+            self._unregister(name)
         table.write.saveAsTable(
             self._qualified(name), format="parquet", mode="overwrite", path=str(self.path(name)), compression="snappy"
         )
+        if table.sparkSession is not self.spark:
+            self._register(name)
         return self.spark.table(self._qualified(name))
 
     def refresh_layer(self, tables: Tables) -> dict[str, DataFrame]:
@@ -103,37 +106,51 @@ class Lake:
         self._unregister(name)
 
     def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        """Open a table for upserts. It leaves the catalog, whose entry would not show them."""
-        self._unregister(name)
-        return KeyedTable(self.spark, self.path(name), keys)
+        """Open a table for upserts. From the first one on, its name in the catalog is a view of its current rows."""
+        return KeyedTable(self.spark, self.path(name), keys, published=lambda table: self._define_view(name, table))
 
     def sql(self, query: str, parameters: dict[str, object] | None = None) -> DataFrame:
         """Run SQL text, with optional `:named` parameters, in which the lake's tables go by their plain names."""
         catalog = self.spark.catalog
-        upserted = {name: KeyedTable.find(self.spark, self.path(name)) for name in self.names()}
-        with _switching_database, ExitStack() as undo:
-            for name, keyed in upserted.items():
-                if keyed:
-                    keyed.read().createTempView(quoted(name))
-                    undo.callback(catalog.dropTempView, name)
-                else:
-                    self._register(name)
-            undo.callback(catalog.setCurrentDatabase, catalog.currentDatabase())
+        for name in self.names():
+            if keyed := KeyedTable.find(self.spark, self.path(name)):
+                self._define_view(name, keyed)
+            else:
+                self._register(name)
+        with _switching_database:
+            previous = catalog.currentDatabase()
             catalog.setCurrentDatabase(self.database)
-            return self.spark.sql(query, parameters)
+            try:
+                return self.spark.sql(query, parameters)
+            finally:
+                catalog.setCurrentDatabase(previous)
 
     def _qualified(self, name: str) -> str:
         return f"{quoted(self.database)}.{quoted(name)}"
 
     def _register(self, name: str) -> None:
-        """Enter a stored table in the catalog if it is not there, with the columns of all its files."""
-        if not self.spark.catalog.tableExists(self._qualified(name)):
+        """Enter a stored table in the catalog with the columns of all its files, or drop what is cached about it."""
+        if self.spark.catalog.tableExists(self._qualified(name)):
+            self.spark.catalog.refreshTable(self._qualified(name))
+        else:
             options = {"recursiveFileLookup": "true", "mergeSchema": "true"}
             self.spark.catalog.createTable(self._qualified(name), str(self.path(name)), "parquet", **options)
 
+    def _define_view(self, name: str, table: KeyedTable) -> None:
+        if self._kind(name) == "TABLE":
+            self._unregister(name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {table.as_sql()}")
+
+    def _kind(self, name: str) -> str | None:
+        catalog = self.spark.catalog
+        if not catalog.tableExists(self._qualified(name)):
+            return None
+        return "VIEW" if catalog.getTable(self._qualified(name)).tableType == "VIEW" else "TABLE"
+
     def _unregister(self, name: str) -> None:
         """The tables are external, so this forgets the name and leaves the files."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
+        if kind := self._kind(name):
+            self.spark.sql(f"DROP {kind} IF EXISTS {self._qualified(name)}")
 
 
 def _sql_text(location: Location) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from studylake.sources import csv_exports, scratch
 from studylake.sources.keyed_table import DELETED, KeyedTable
 from studylake.sources.lake import Lake
-from tests.support import bag, values, write_files
+from tests.support import bag, rows_read, values, write_files
 
 
 def local(location) -> Path:
@@ -64,7 +64,7 @@ def test_a_missing_table_is_named(lake):
 
 
 def test_upserts_equal_a_dictionary_across_snapshots(spark, lake):
-    table, model = KeyedTable(spark, lake.path("state"), ["key"], changes_per_snapshot=2), {}
+    table, model = KeyedTable(spark, lake.path("state"), ["key"], max_changes=2), {}
     steps = [{"a": 1, "null": 2, "x": None}, {"b": 3, "a": 4}, {"null": None}, {"null": 5, "b": None}, {}, {"b": 6}]
     for number, step in enumerate(steps):
         earlier = dict(model)
@@ -92,6 +92,30 @@ def test_an_upsert_on_a_refreshed_table_is_described_and_applied_once(spark, lak
     assert values(lake.scan_table("state"), "key") == ["z"]
 
 
+def test_an_upserted_table_is_read_by_its_name_and_never_from_its_outdated_files(spark, lake):
+    lake.sink_table("state", changes(spark, a=1, b=2, null=3).drop(DELETED))
+    lake.keyed("state", ["key"]).upsert("first", changes(spark, a=10, null=None))
+    lake.keyed("state", ["key"]).upsert("second", changes(spark, a=11).withColumn("note", F.lit("new")))
+    assert bag(spark.table(f"{lake.database}.state")) == bag([("a", 11, "new"), ("b", 2, None)])
+    with pytest.raises(Exception, match="read-it-by-name"):
+        spark.read.parquet(str(lake.path("state"))).collect()
+
+
+def test_small_upserts_read_part_of_the_table_and_never_rewrite_it(spark, lake, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(100_000).withColumn("value", F.col("id") * 7)
+    table = KeyedTable(spark, lake.path("state"), ["id"], max_changes=2)
+    table.replace("all", rows)
+
+    def update():
+        for number in range(4):
+            found = table.read_matching(spark.range(number % 3, number % 3 + 1), f"step-{number}")
+            table.upsert(f"step-{number}", found.withColumns({"value": F.col("value") + 1, DELETED: F.col("id") == 1}))
+
+    assert rows_read(spark, update) < 60_000
+    assert values(table.read().where("id < 4"), "id", "value") == [(0, 2), (2, 15), (3, 21)]
+
+
 def test_a_failed_upsert_changes_nothing(spark, lake):
     table = lake.keyed("state", ["key"])
     table.upsert("first", changes(spark, a=1))
