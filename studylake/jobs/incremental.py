@@ -1,16 +1,18 @@
 """Applying new landing runs to stored tables, instead of rebuilding them."""
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studylake.datasets import Tables
-from studylake.operators.deltas import SIGN, apply_change, net_change
+from studylake.datasets import ARRIVAL, Tables
+from studylake.jobs.refresh import running_stage
+from studylake.operators.deltas import SIGN, apply_change, net_change, signed
+from studylake.operators.joins import lookup
+from studylake.operators.reshape import union_batches
 from studylake.plans import gold
-from studylake.plans.history import RETRACTED, RUN, History, last_two_runs
-from studylake.plans.silver import Checked, Silver, as_quarantine, displacing_versions
-from studylake.session import together
+from studylake.plans.history import History
+from studylake.plans.revalidation import QUARANTINE_KEY, SILVER_KEYS, Revalidation
+from studylake.plans.silver import QUARANTINE, Checked, as_quarantine, displacing_versions
+from studylake.session import side_by_side, together
 from studylake.settings import DEFAULTS, Settings
 from studylake.sources.keyed_table import DELETED, KeyedTable
 from studylake.sources.lake import Lake
@@ -19,8 +21,6 @@ from studylake.sources.scratch import staged_in, workspace
 # Violations found between full refreshes. A refresh finds them again for `quarantine_records`.
 ARRIVAL_QUARANTINE = "quarantine_arrivals"
 
-COMPLIANCE_INPUTS = ("sites", "subjects", "visits")
-
 
 def quarantine_arrivals(lake: Lake, arrivals: Checked, label: str) -> None:
     """Log the violations of one labelled batch. Logging the same batch again adds nothing."""
@@ -31,7 +31,7 @@ def upsert_visits(lake: Lake, arrivals: Checked, label: str, settings: Settings
     """Merge newly landed, checked visits into `silver_visits`, and quarantine the invalid ones.
 
     Only the stored rows of the arriving ids compete, and only new winners are written. Stored
-    visits are not assessed again, so a run that also retracts subjects calls for a full validation.
+    visits are not assessed again; a run that also brings sites or subjects calls for `apply_run`.
     """
     visits = lake.keyed("silver_visits", ["visit_id"])
     with workspace(lake.spark, "upsert") as staging:
@@ -41,30 +41,48 @@ def upsert_visits(lake: Lake, arrivals: Checked, label: str, settings: Settings
     return visits
 
 
-def update_compliance(lake: Lake, bronze: Tables, settings: Settings = DEFAULTS) -> KeyedTable:
-    """Bring `gold_visit_compliance` up to the newest run in `bronze`.
+def apply_run(lake: Lake, arrivals: Tables, label: str, settings: Settings = DEFAULTS) -> dict[str, KeyedTable]:
+    """Bring the stored Silver tables and the quarantine to what a full validation would give with `arrivals`.
 
-    The table's label says which run it has reached. The visits that later runs moved into and out of
-    Silver are netted per group, and only those groups are written; a group that loses its last visit
-    is deleted. Without a label, or if a full landing has replaced that run, the table is built anew.
+    `arrivals` holds the newly landed records of every dataset that the lake has validated; earlier
+    Bronze is not read. A stored compliance report is kept up with the visits. Only rows that change
+    are written. Every table is read as it was before `label`, so repeating the call, also after a
+    stop between two tables, gives the same tables. Returns them by name.
     """
-    report = lake.keyed(gold.COMPLIANCE.name, gold.COMPLIANCE_KEY)
-    inputs = [bronze[name] for name in COMPLIANCE_INPUTS]
-    label, reached = json.dumps(last_two_runs(*inputs)[1]), json.loads(report.last_label() or "null")
-    if reached is None or all(table.where(F.col(RUN) == reached).isEmpty() for table in inputs):
-        report.replace(label, gold.visit_compliance(Silver(bronze, settings)["visits"], settings.on_time_days))
-    if report.has(label):
-        return report
-    with workspace(lake.spark, "compliance") as staging:
-        moved = History(bronze, settings).changes("visits", reached, staged_in(staging))
-        sign = F.when(F.col("change_type") == RETRACTED, -1).otherwise(1).alias(SIGN)
-        counts = gold.visit_status_counts(moved, sign, on_time_days=settings.on_time_days)
-        change = net_change(counts, gold.COMPLIANCE_KEY, gold.COMPLIANCE_COUNTS)
-        updated = apply_change(report.read(), change, gold.COMPLIANCE_KEY, new_keys=True)
-        report.upsert(label, gold.with_compliance_rates(updated).withColumn(DELETED, F.col("total_visits") == 0))
-    return report
+    silver = {name: lake.keyed(f"silver_{name}", SILVER_KEYS[name]) for name in arrivals}
+    tables = {f"silver_{name}": table for name, table in silver.items()}
+    tables[QUARANTINE] = lake.keyed(QUARANTINE, QUARANTINE_KEY)
+    if gold.COMPLIANCE.name in lake.names():
+        tables[gold.COMPLIANCE.name] = lake.keyed(gold.COMPLIANCE.name, gold.COMPLIANCE_KEY)
+
+    with running_stage(lake, "validate", settings), workspace(lake.spark, "run") as staging:
+        keep = staged_in(staging)
+        run = Revalidation(arrivals, silver, tables[QUARANTINE].read(label), label, settings, keep)
+
+        def changes(name: str) -> DataFrame:
+            if name == QUARANTINE:
+                return _differences(*run.quarantine(), QUARANTINE_KEY)
+            if name != gold.COMPLIANCE.name:
+                dataset = name.removeprefix("silver_")
+                return _differences(run[dataset].before, run[dataset].after, SILVER_KEYS[dataset])
+            moved = union_batches([signed(run["visits"].before, -1), signed(run["visits"].after, 1)])
+            counts = gold.visit_status_counts(moved, F.col(SIGN), on_time_days=settings.on_time_days)
+            change = keep(net_change(counts, gold.COMPLIANCE_KEY, gold.COMPLIANCE_COUNTS))
+            updated = apply_change(tables[name].read_matching(change, label), change, gold.COMPLIANCE_KEY, True)
+            return gold.with_compliance_rates(updated).withColumn(DELETED, F.col("total_visits") == 0)
+
+        pending = [name for name, table in tables.items() if not table.has(label)]
+        side_by_side(lake.spark, lambda name: tables[name].upsert(label, changes(name)), pending)
+    return tables
 
 
 def store_audit_history(lake: Lake, bronze: Tables, settings: Settings = DEFAULTS) -> DataFrame:
     """Replace `gold_data_quality_history` with the audit of every run, so no run is in it twice."""
     return lake.sink_table("gold_data_quality_history", History(bronze, settings).quality_audit())
+
+
+def _differences(before: DataFrame, after: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The upsert that turns `before` into `after`. A landed record never changes, so its place identifies it."""
+    entered = lookup(after, before, list(dict.fromkeys(keys + ARRIVAL)), "left_anti", match_nulls=True)
+    left = lookup(before, after, keys, "left_anti", match_nulls=True)
+    return union_batches([entered.withColumn(DELETED, F.lit(False)), left.withColumn(DELETED, F.lit(True))])

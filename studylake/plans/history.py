@@ -24,7 +24,6 @@ from studylake.operators.reshape import union_batches, union_labelled
 from studylake.operators.rules import Rule
 from studylake.plans.silver import clean, rule_early_visit, rule_lab_status, visit_preference
 from studylake.settings import DEFAULTS, Settings
-from studylake.sources.scratch import Keep, stay_lazy
 
 RUN = "ingested_at_utc"
 RETRACTED = "retracted"
@@ -86,7 +85,7 @@ class History:
         self._timelines = OnDemand(DATASETS, lambda name: self._timeline(name, bronze[name]))
         self._preference = {"studies": ARRIVAL, "sites": ARRIVAL, "visits": visit_preference(settings)}
 
-    def changes(self, name: str, since: str | None, keep: Keep = stay_lazy) -> DataFrame:
+    def changes(self, name: str, since: str | None) -> DataFrame:
         """The cleaned records of one dataset that the runs after `since` moved into or out of Silver.
 
         `change_type` is `added` for a record of those runs, `released` for an older one that they
@@ -95,7 +94,7 @@ class History:
         before = landed_by(since, "valid_from") & ~landed_by(since, "valid_to")
         after = F.col("valid_from").isNotNull() & F.col("valid_to").isNull()
         if name == "visits":
-            timeline = self._timeline(name, self._affected_visits(since, keep))
+            timeline = self._timeline(name, self._affected_visits(since))
         else:
             timeline = self._timelines[name]
 
@@ -165,14 +164,14 @@ class History:
         period = [F.col("valid_from").alias("subject_from"), F.col("valid_to").alias("subject_to")]
         return lookup(records, ever_valid.select("subject_id", *period), "subject_id")
 
-    def _affected_visits(self, since: str | None, keep: Keep) -> DataFrame:
+    def _affected_visits(self, since: str | None) -> DataFrame:
         """All versions of the visits for which a later run brought a version, or changed a parent."""
         visits = self._bronze["visits"]
-        subjects = keep(self.changes("subjects", since).select("subject_id"))
-        sites = keep(self._first_site_deliveries().where(~landed_by(since, "site_from")))
+        subjects = self.changes("subjects", since).select("subject_id")
+        sites = self._first_site_deliveries().where(~landed_by(since, "site_from"))
         flagged = flag_known(flag_known(visits, subjects, "subject_id", "_by_subject"), sites, "site_id", "_by_site")
         touched = flagged.where(~landed_by(since) | F.col("_by_subject") | F.col("_by_site"))
-        return lookup(visits, keep(touched.select("visit_id").distinct()), "visit_id", "left_semi", match_nulls=True)
+        return lookup(visits, touched.select("visit_id").distinct(), "visit_id", "left_semi", match_nulls=True)
 
     def _audit_steps(self, name: str) -> DataFrame:
         """By how much each run moved the dataset's three audit counts."""

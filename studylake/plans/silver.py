@@ -22,13 +22,20 @@ from studylake.datasets import (
     Tables,
     columns_of,
 )
-from studylake.functions.columns import quoted
+from studylake.functions.columns import column, quoted
 from studylake.functions.parsing import normalize_status, parse_date, parse_late_flag
 from studylake.lazy import OnDemand
 from studylake.operators.duplicates import dedupe_keep_first, flag_repeats
 from studylake.operators.joins import distinct_keys, flag_known
 from studylake.operators.reshape import union_batches
-from studylake.operators.rules import Rule, breaks_any, keep_valid_rows, tag_quarantine, union_quarantine
+from studylake.operators.rules import (
+    Rule,
+    breaks_any,
+    keep_valid_rows,
+    stringify_record,
+    tag_quarantine,
+    union_quarantine,
+)
 from studylake.settings import DEFAULTS, Settings
 from studylake.sources.scratch import Keep, stay_lazy
 
@@ -214,21 +221,34 @@ def as_quarantine(*violations: DataFrame) -> DataFrame:
     return combined.select(*standard, *(quoted(name) for name in present if name not in QUARANTINE_COLUMNS))
 
 
+def as_delivered(cleaned: DataFrame) -> DataFrame:
+    """Cleaned records as text again. Cleaning that text gives the same records."""
+    return stringify_record(cleaned, keep=["source_row"])
+
+
+def from_quarantine(logged: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """One dataset's quarantine rows as records with these `columns`, once per broken rule."""
+    return logged.select(*(column(_DISPLACED.get(name, name)).alias(name) for name in columns))
+
+
 class Silver(OnDemand[DataFrame]):
     """The validated records of each dataset, planned over six Bronze tables when first asked for.
 
     By default everything stays lazy, and a report reads only the columns it uses. A caller that
-    will run several actions passes `keep`, so that each dataset is cleaned and joined once.
+    will run several actions passes `keep`, so that each dataset is cleaned and joined once. Where
+    the result is `stored` already, it is read from there.
 
     Attributes:
         checked: for the four datasets that have rules, all records with their evidence.
     """
 
-    def __init__(self, bronze: Tables, settings: Settings = DEFAULTS, keep: Keep = stay_lazy):
-        super().__init__(DATASETS, self._validated)
+    def __init__(
+        self, bronze: Tables, settings: Settings = DEFAULTS, keep: Keep = stay_lazy, stored: Tables | None = None
+    ):
+        super().__init__(DATASETS, stored.__getitem__ if stored else self._validated)
         self.bronze = bronze
         self.settings = settings
-        self.checked = OnDemand((dataset.name for dataset in CHECKED_DATASETS), self._check)
+        self.checked = OnDemand((each.name for each in CHECKED_DATASETS if each.name in bronze), self._check)
         self._keep = keep
 
     def quarantine(self) -> DataFrame:

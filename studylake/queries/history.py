@@ -1,12 +1,15 @@
 """Queries on what landing runs changed, and on applying a run incrementally."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from studylake.jobs import incremental
-from studylake.plans import history
+from studylake.datasets import DATASETS, Tables
+from studylake.jobs import incremental, refresh
+from studylake.operators.reshape import union_labelled
+from studylake.plans import audits, gold, history
 from studylake.plans.history import History, landed_by, last_two_runs
-from studylake.plans.silver import check_visits, resolve_late_visits
-from studylake.queries.inputs import bronze_of, silver_of, staging
+from studylake.plans.silver import QUARANTINE, check_visits, resolve_late_visits
+from studylake.queries.inputs import bronze_of, settings_of, silver_of, staging
 from studylake.sources.lake import Lake
 
 
@@ -17,28 +20,43 @@ def silver_visits_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     subjects = staging(spark)(silver["subjects"].select("subject_id"))
     previous, newest = last_two_runs(visits)
     earlier, label = landed_by(previous), f"run-{newest}"
+    old, new = (check_visits(visits.where(rows), subjects, sites, silver.settings) for rows in (earlier, ~earlier))
 
-    lake.sink_table("silver_visits", resolve_late_visits(check_visits(visits.where(earlier), subjects, sites).valid))
-    stored = incremental.upsert_visits(lake, check_visits(visits.where(~earlier), subjects, sites), label)
-    return stored.merge_report(label)
+    lake.keyed("silver_visits", ["visit_id"]).replace("earlier", resolve_late_visits(old.valid, silver.settings))
+    return incremental.upsert_visits(lake, new, label, silver.settings).merge_report(label)
 
 
 def gold_compliance_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the compliance report of the earlier runs, apply the newest, and say what it did to each group."""
-    bronze, lake = bronze_of(spark, data_dir), Lake.scratch(spark)
-    inputs = {name: bronze[name] for name in incremental.COMPLIANCE_INPUTS}
-    previous, _ = last_two_runs(*inputs.values())
+    bronze, settings, lake = bronze_of(spark, data_dir), settings_of(spark, data_dir), Lake.scratch(spark)
+    earlier, arrivals, label = _split_newest_run({name: bronze[name] for name in ("sites", "subjects", "visits")})
+    refresh.validate(earlier, lake, settings)
+    visits = lake.scan_table("silver_visits")
+    lake.sink_table(gold.COMPLIANCE.name, gold.visit_compliance(visits, settings.on_time_days))
+    return incremental.apply_run(lake, arrivals, label, settings)[gold.COMPLIANCE.name].merge_report(label)
 
-    incremental.update_compliance(lake, {name: table.where(landed_by(previous)) for name, table in inputs.items()})
-    report = incremental.update_compliance(lake, bronze)
-    return report.merge_report(report.last_label())
+
+def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store Silver and the quarantine of the earlier runs, apply the newest, and say what it did to each row."""
+    settings, lake = settings_of(spark, data_dir), Lake.scratch(spark)
+    earlier, arrivals, label = _split_newest_run(bronze_of(spark, data_dir, undeclared=True))
+    refresh.validate(earlier, lake, settings)
+    tables = incremental.apply_run(lake, arrivals, label, settings)
+
+    def stored_rows(before: str | None) -> DataFrame:
+        silver = {name: tables[f"silver_{name}"].read(before) for name in DATASETS}
+        return audits.record_outcomes(silver, tables[QUARANTINE].read(before))
+
+    states = union_labelled({"deleted": stored_rows(label), "inserted": stored_rows(None)}, "if_alone")
+    action = F.when(F.count("*") == 2, "unchanged").when(F.bool_or(F.col("if_alone") == "deleted"), "deleted")
+    return states.groupBy(*states.columns[1:]).agg(action.otherwise("inserted").alias("merge_action"))
 
 
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that the newest run added to Silver, released into it or retracted from it."""
     bronze = bronze_of(spark, data_dir)
     previous, _ = last_two_runs(*bronze.values())
-    return History(bronze).change_feed(since=previous)
+    return History(bronze, settings_of(spark, data_dir)).change_feed(since=previous)
 
 
 def visit_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +66,12 @@ def visit_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_audit_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the data quality audit as it stood after every landing run, and return the stored table."""
-    return incremental.store_audit_history(Lake.scratch(spark), bronze_of(spark, data_dir))
+    bronze, settings = bronze_of(spark, data_dir), settings_of(spark, data_dir)
+    return incremental.store_audit_history(Lake.scratch(spark), bronze, settings)
+
+
+def _split_newest_run(bronze: Tables) -> tuple[Tables, Tables, str]:
+    """The records of all earlier runs, those of the newest, and a label for that run."""
+    previous, newest = last_two_runs(*bronze.values())
+    earlier = {name: table.where(landed_by(previous)) for name, table in bronze.items()}
+    return earlier, {name: table.where(F.col(history.RUN) == newest) for name, table in bronze.items()}, f"run-{newest}"
