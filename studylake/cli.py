@@ -1,13 +1,18 @@
 """The command line: run the jobs on a lake, and ask questions of it."""
 
 import argparse
+import inspect
+import time
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from studylake.datasets import Tables
-from studylake.jobs import inventory, refresh
+from studylake.jobs import incremental, inventory, refresh, reprocessing
 from studylake.plans import dashboard
+from studylake.plans.history import RUN, last_two_runs
 from studylake.queries import all_queries
 from studylake.queries.inputs import bronze_of
 from studylake.session import build_session
@@ -16,6 +21,7 @@ from studylake.sources.csv_exports import sink_new_csv
 from studylake.sources.files import Location
 from studylake.sources.lake import Lake
 from studylake.sources.raw_folder import RawFolder
+from studylake.sources.scratch import staged_in, workspace
 from studylake.sources.tables import sink_parquet
 from studylake.streaming.landing import land_new_files
 from studylake.streaming.runner import drain
@@ -46,11 +52,35 @@ def run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the CSV files that are new since the last call to the Bronze tables."""
-    writer = land_new_files(RawFolder(spark, args.raw), _lake(spark, args))
-    if args.every:
-        writer.trigger(processingTime=args.every).start().awaitTermination()
-    else:
-        drain(writer)
+    while True:
+        drain(land_new_files(RawFolder(spark, args.raw), _lake(spark, args)))
+        if args.every is None:
+            return
+        time.sleep(args.every)
+
+
+def run_update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply a landing run, and any later ones, to the Silver tables and the quarantine without a rebuild."""
+    arrivals = {name: table.where(F.col(RUN) >= args.run) for name, table in _bronze(spark, args).items()}
+    _, newest = last_two_runs(*arrivals.values())
+    if newest is None:
+        raise SystemExit(f"Nothing was landed at or after {args.run}")
+    lake = _lake(spark, args)
+    incremental.apply_run(lake, arrivals, f"runs-{args.run}-{newest}", refresh.stored_settings(lake))
+
+
+def run_reprocess(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Repair misspelt site and subject references, log the repairs, and validate again."""
+    lake = _lake(spark, args)
+    if not refresh.is_current(lake, "validate"):
+        raise refresh.StaleLayerError(f"Run 'validate' on {lake.root} before 'reprocess'")
+    with workspace(spark, "reprocessing") as staging:
+        reprocessing.reprocess(_bronze(spark, args), lake, staged_in(staging), refresh.stored_settings(lake))
+
+
+def run_view(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show a table or chart of the dashboard from the stored reports."""
+    return dashboard.view(args.name, refresh.stored_reports(_lake(spark, args)), args.study)
 
 
 def run_kpis(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -71,18 +101,24 @@ def run_sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query; `query --help` lists them."""
-    return all_queries()[args.name](spark, args.data)
+    query = all_queries()[args.name]
+    options = {"study_name": args.study, "as_of": args.as_of, "cutoff": args.cutoff}
+    given = {name: value for name, value in options.items() if value is not None}
+    if unknown := given.keys() - inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unknown))}")
+    return query(spark, args.data, **given)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The arguments of every command."""
-    lake, raw, bronze, tuned, result = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    lake, raw, bronze, tuned, study, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     lake.add_argument("--lake", required=True, help="folder of the stored tables")
     lake.add_argument("--database", help="catalog database to register the tables in")
     raw.add_argument("--raw", required=True, help="drop folder with one subfolder per dataset")
     bronze.add_argument("--bronze", help="read the landed tables from here instead of from the lake")
     tuned.add_argument("--config", help="JSON file of profiles; default: the packaged one")
-    tuned.add_argument("--profile", default="default", help="name of the profile to use")
+    tuned.add_argument("--profile", help="name of the profile to use; default: the lake's own settings")
+    study.add_argument("--study", help="only the studies with this name, or 'All studies'")
     result.add_argument("--output", help="write the whole result to this new folder instead of showing it")
     result.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of --output")
     result.add_argument("--rows", type=int, default=50, help="how many rows to show")
@@ -100,18 +136,22 @@ def build_parser() -> argparse.ArgumentParser:
     add(run_land, raw, lake)
     add(run_validate, lake, bronze, tuned)
     add(run_report, lake, bronze, tuned)
-    add(run_watch, raw, lake).add_argument("--every", help="keep running and look this often, as in '5 minutes'")
-    kpis = add(run_kpis, lake, result)
-    kpis.add_argument("--study", help="only the studies with this name, or 'All studies'")
+    add(run_watch, raw, lake).add_argument("--every", type=float, help="keep running, with pauses of so many seconds")
+    add(run_update, lake, bronze).add_argument("--run", required=True, help="ingested_at_utc of the first new run")
+    add(run_reprocess, lake, bronze)
+    add(run_view, lake, study, result).add_argument("name", choices=dashboard.STORED_VIEWS)
+    kpis = add(run_kpis, lake, study, result)
     kpis.add_argument("--cards", action="store_true", help="show display text instead of numbers")
     add(run_tables, lake, result)
     add(run_sql, lake, result).add_argument("text")
 
     queries = all_queries()
     listing = "\n".join(f"{name}: {queries[name].__doc__}" for name in sorted(queries))
-    query = add(run_query, result, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
+    query = add(run_query, study, result, epilog=listing, formatter_class=argparse.RawDescriptionHelpFormatter)
     query.add_argument("name", choices=queries, metavar="name")
     query.add_argument("--data", required=True, help="a lake, or a folder of <dataset>.parquet tables")
+    query.add_argument("--as-of", type=date.fromisoformat, help="the day on which a worklist decides what is due")
+    query.add_argument("--cutoff", type=date.fromisoformat, help="the first day that a model predicts")
     return parser
 
 
@@ -139,7 +179,10 @@ def _bronze(spark: SparkSession, args: argparse.Namespace) -> Tables:
 
 
 def _settings(spark: SparkSession, args: argparse.Namespace) -> Settings:
+    if not args.config and not args.profile:
+        return refresh.stored_settings(_lake(spark, args))
+    name = args.profile or "default"
     profiles = parse_profiles(Location(spark, args.config).read_text()) if args.config else packaged_profiles()
-    if args.profile not in profiles:
-        raise SystemExit(f"No profile {args.profile!r}; choose from {', '.join(profiles)}")
-    return profiles[args.profile]
+    if name not in profiles:
+        raise SystemExit(f"No profile {name!r}; choose from {', '.join(profiles)}")
+    return profiles[name]

@@ -5,16 +5,17 @@ same result. The lake remembers which stages are out of date, and no stage runs
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from studylake.datasets import DATASETS, Tables
 from studylake.lazy import OnDemand
 from studylake.plans import gold
-from studylake.plans.bronze import delivered_columns, landed_records
+from studylake.plans.bronze import landed_records
 from studylake.plans.outcomes import stored_outcomes
 from studylake.plans.silver import QUARANTINE, Silver
 from studylake.session import side_by_side
@@ -39,19 +40,15 @@ def utc_now() -> str:
 def land(raw: RawFolder, lake: Lake, run_time: str | None = None) -> None:
     """Replace the six `bronze_<dataset>` tables with the CSV files of a drop folder.
 
-    All headers are read first, so a dataset without files fails before any table is touched.
+    All files are looked through first, so a dataset without files or a quote that is never closed
+    fails before any table is touched.
     """
     run_time = run_time or utc_now()
-    with workspace(lake.spark, "landing") as staging:
 
-        def read(name: str) -> DataFrame:
-            blocks = raw.scan_datasets([name], staged_in(staging))
-            delivered = delivered_columns(blocks)
-            if not delivered:
-                raise raw.missing(name)
-            return landed_records(blocks, DATASETS[name], delivered, run_time)
+    def read(name: str) -> DataFrame:
+        return landed_records(raw.scan_datasets([name]), DATASETS[name], run_time)
 
-        store_bronze(side_by_side(lake.spark, read, DATASETS), lake)
+    store_bronze(side_by_side(lake.spark, read, DATASETS), lake)
 
 
 def store_bronze(bronze: Tables, lake: Lake) -> None:
@@ -65,24 +62,28 @@ def validate(bronze: Tables, lake: Lake, settings: Settings = DEFAULTS) -> None:
 
     Each dataset is cleaned and joined to its parents once; both outputs read that staged result.
     """
-    with running_stage(lake, "validate"), workspace(lake.spark, "validation") as staging:
-        silver = Silver(bronze, settings, staged_in(staging))
+    with running_stage(lake, "validate", settings), workspace(lake.spark, "validation") as staging:
+        store_validated(Silver(bronze, settings, staged_in(staging)), lake, bronze)
 
-        def store(name: str) -> None:
-            lake.sink_table(name, silver.quarantine() if name == QUARANTINE else silver[name.removeprefix("silver_")])
 
-        side_by_side(lake.spark, store, [*(f"silver_{name}" for name in DATASETS), QUARANTINE])
+def store_validated(silver: Silver, lake: Lake, datasets: Iterable[str]) -> None:
+    """Replace the Silver tables of `datasets` and the quarantine."""
+
+    def store(name: str) -> None:
+        lake.sink_table(name, silver.quarantine() if name == QUARANTINE else silver[name.removeprefix("silver_")])
+
+    side_by_side(lake.spark, store, [*(f"silver_{name}" for name in datasets), QUARANTINE])
 
 
 def report(bronze: Tables, lake: Lake, settings: Settings = DEFAULTS) -> None:
     """Replace the four Gold tables and their sorted CSV exports, from the stored Silver layer."""
     with running_stage(lake, "report"):
         silver = lake.layer("silver")
-        reports = gold.all_reports(bronze, silver, stored_outcomes(silver, lake.scan_table(QUARANTINE)), settings)
+        outcomes = partial(stored_outcomes, bronze, silver, lake.scan_table(QUARANTINE))
+        reports = gold.all_reports(silver, outcomes, settings, lake.sink_table)
 
         def publish(name: str) -> None:
-            stored = lake.sink_table(name, reports[name])
-            sink_report_csv(gold.REPORTS[name].sort(stored), lake.export_path(name))
+            sink_report_csv(gold.REPORTS[name].sort(reports[name]), lake.export_path(name))
 
         side_by_side(lake.spark, publish, reports)
 
@@ -105,8 +106,14 @@ def refresh(
 
 
 def stored_reports(lake: Lake) -> Tables:
-    """The four Gold tables."""
-    return OnDemand(gold.REPORTS, lake.scan_table)
+    """The four Gold tables and the quarantine."""
+    return OnDemand([*gold.REPORTS, QUARANTINE], lake.scan_table)
+
+
+def stored_settings(lake: Lake) -> Settings:
+    """The settings that the lake was last validated with."""
+    file = lake.root / "settings.json"
+    return Settings.from_dict(json.loads(file.read_text())) if file.exists() else DEFAULTS
 
 
 def exported_reports(lake: Lake) -> Tables:
@@ -122,9 +129,17 @@ def outdated_stages(lake: Lake) -> list[str]:
     return json.loads(marker.read_text() or json.dumps(STAGES)) if marker.exists() else []
 
 
+def is_current(lake: Lake, stage: str) -> bool:
+    """Whether the stage has run to its end since its input last changed."""
+    return (lake.root / "outdated.json").exists() and stage not in outdated_stages(lake)
+
+
 @contextmanager
-def running_stage(lake: Lake, name: str) -> Iterator[None]:
-    """Mark a stage out of date while it runs, and the stages after it until they have run too."""
+def running_stage(lake: Lake, name: str, settings: Settings | None = None) -> Iterator[None]:
+    """Mark a stage out of date while it runs, and the stages after it until they have run too.
+
+    `settings` become the lake's `stored_settings` when the stage has succeeded.
+    """
     position = STAGES.index(name)
     blocking = [stage for stage in outdated_stages(lake) if stage in STAGES[:position]]
     if blocking:
@@ -132,4 +147,6 @@ def running_stage(lake: Lake, name: str) -> Iterator[None]:
     marker = lake.root / "outdated.json"
     marker.write_text(json.dumps(STAGES[position:]))
     yield
+    if settings:
+        (lake.root / "settings.json").write_text(settings.to_json())
     marker.write_text(json.dumps(STAGES[position + 1 :]))

@@ -2,7 +2,8 @@
 
 A selection is `All studies` or a study name, and selects the studies that bear the name. A report
 row whose study is unknown is in no selection. An argument called `studies` is any table with one row
-per study and its name, such as the Silver studies or the enrolment report.
+per study and its name, such as the Silver studies or the enrolment report. One called `only` names
+the one selection that is wanted.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,11 +17,25 @@ from studylake.operators.joins import lookup
 from studylake.operators.ordered import with_position
 from studylake.operators.reshape import union_batches, union_labelled, unpivot_measures
 from studylake.plans import gold
+from studylake.plans.outcomes import quarantine_summary
+from studylake.plans.silver import QUARANTINE
 
 ALL_STUDIES = "All studies"
 
 VISIT_TOTALS = ("total_visits", "completed_visits", "missed_visits", "overdue_visits")
 
+_RISK_COLUMNS = (
+    "site_id",
+    "country",
+    "region",
+    "enrolled_subjects",
+    "enrolment_progress_pct",
+    "overdue_visits",
+    "missed_visits",
+    "protocol_deviations",
+    "operational_risk_score",
+)
+
 # The columns that each of the dashboard's tables shows.
 VIEWS = {
     "enrolment": (
@@ -32,17 +47,8 @@ VIEWS = {
         *gold.ENROLMENT_COUNTS,
         "enrolment_progress_pct",
     ),
-    "risk": (
-        "site_id",
-        "country",
-        "region",
-        "enrolled_subjects",
-        "enrolment_progress_pct",
-        "overdue_visits",
-        "missed_visits",
-        "protocol_deviations",
-        "operational_risk_score",
-    ),
+    "risk": _RISK_COLUMNS,
+    "risk_chart": (*_RISK_COLUMNS, "overdue_visit_rate_pct", "deviation_rate_pct"),
     "quality": (
         "dataset",
         "bronze_records",
@@ -66,17 +72,20 @@ def filter_by_study(report: DataFrame, studies: DataFrame, study_name: str | Non
     return lookup(report, studies.select("study_id"), "study_id", "left_semi", match_nulls=True)
 
 
-def _with_selections(named: DataFrame) -> DataFrame:
-    """Repeat each row under `All studies` and under its `study_name`."""
+def _with_selections(named: DataFrame, only: str | None = None) -> DataFrame:
+    """Repeat each row under `All studies` and under its `study_name`, or keep those of the `only` selection."""
+    if only is not None:
+        chosen = named if only == ALL_STUDIES else named.where(F.col("study_name") == only)
+        return chosen.withColumn("selection", F.lit(only))
     everything = F.lit(ALL_STUDIES)
     both = F.when(F.col("study_name") != everything, F.array(everything, "study_name"))
     return named.withColumn("selection", F.explode(both.otherwise(F.array(everything))))
 
 
-def per_selection(report: DataFrame, studies: DataFrame) -> DataFrame:
+def per_selection(report: DataFrame, studies: DataFrame, only: str | None = None) -> DataFrame:
     """Each row of `report` once for every `selection` it is in, which is at most twice."""
     names = studies.select("study_id", "study_name")
-    return _with_selections(lookup(report, names, "study_id", "inner", match_nulls=True)).drop("study_name")
+    return _with_selections(lookup(report, names, "study_id", "inner", match_nulls=True), only).drop("study_name")
 
 
 def study_options(studies: DataFrame) -> DataFrame:
@@ -85,9 +94,9 @@ def study_options(studies: DataFrame) -> DataFrame:
     return with_position(options, "option_position", [F.col("selection") != ALL_STUDIES, "selection"])
 
 
-def study_overview(enrolment: DataFrame) -> DataFrame:
+def study_overview(enrolment: DataFrame, only: str | None = None) -> DataFrame:
     """The enrolment table that each option of the selector shows."""
-    listed = lookup(_with_selections(enrolment), study_options(enrolment), "selection")
+    listed = lookup(_with_selections(enrolment, only), study_options(enrolment), "selection")
     return project_report(listed, "enrolment", "selection", "option_position")
 
 
@@ -161,18 +170,25 @@ def kpi_cards(figures: DataFrame) -> DataFrame:
     return figures.select("selection", F.inline(cards))
 
 
-def site_risk_ranking(site_risk: DataFrame, studies: DataFrame) -> DataFrame:
+def site_risk_ranking(site_risk: DataFrame, studies: DataFrame, only: str | None = None) -> DataFrame:
     """The sites of each selection with their `risk_position`, riskiest first."""
-    selected = project_report(per_selection(site_risk, studies), "risk", "selection")
+    selected = project_report(per_selection(site_risk, studies, only), "risk", "selection")
     ranked = with_position(selected, "risk_position", gold.riskiest_first(), ["selection"])
     return project_report(ranked, "risk", "selection", "risk_position")
 
 
-def compliance_by_visit_type(compliance: DataFrame, studies: DataFrame) -> DataFrame:
+def risk_chart(site_risk: DataFrame, studies: DataFrame, only: str | None = None) -> DataFrame:
+    """The sites of each selection with the rates behind their score, and their `chart_position`, least risk first."""
+    selected = project_report(per_selection(site_risk, studies, only), "risk_chart", "selection")
+    order = ["operational_risk_score", F.asc_nulls_last("site_id")]
+    return with_position(selected, "chart_position", order, ["selection"])
+
+
+def compliance_by_visit_type(compliance: DataFrame, studies: DataFrame, only: str | None = None) -> DataFrame:
     """Per selection and visit name: summed counts, and unrounded rates from those sums."""
     named = compliance.where(F.col("visit_name").isNotNull())
     per_study = named.groupBy("study_id", "visit_name").agg(*sums(*VISIT_TOTALS))
-    totals = per_selection(per_study, studies).groupBy("selection", "visit_name").agg(*sums(*VISIT_TOTALS))
+    totals = per_selection(per_study, studies, only).groupBy("selection", "visit_name").agg(*sums(*VISIT_TOTALS))
     return gold.with_compliance_rates(totals, percent)
 
 
@@ -182,6 +198,11 @@ def rank_visit_types(summary: DataFrame) -> DataFrame:
     return with_position(summary, "noncompliance_position", order, ["selection"])
 
 
+def ranked_visit_types(compliance: DataFrame, studies: DataFrame, only: str | None = None) -> DataFrame:
+    """`compliance_by_visit_type` with the positions of `rank_visit_types`."""
+    return rank_visit_types(compliance_by_visit_type(compliance, studies, only))
+
+
 def retention_metrics(audit: DataFrame) -> DataFrame:
     """The audit with the records that validation removed and the share it kept, halves to even."""
     retention = {
@@ -201,3 +222,33 @@ def chart_series(visit_types: DataFrame, audit: DataFrame) -> DataFrame:
         "layer_records": unpivot_measures(layers, ids, ["bronze_records", "silver_records"]),
     }
     return union_labelled(charts, "chart")
+
+
+# Per view: its function, the stored tables that it reads, and whether it follows the selection.
+STORED_VIEWS = {
+    "dashboard_study_overview": (study_overview, [gold.ENROLMENT.name], True),
+    "dashboard_site_risk_ranking": (site_risk_ranking, [gold.SITE_RISK.name, gold.ENROLMENT.name], True),
+    "risk_chart": (risk_chart, [gold.SITE_RISK.name, gold.ENROLMENT.name], True),
+    "dashboard_visit_type_compliance": (ranked_visit_types, [gold.COMPLIANCE.name, gold.ENROLMENT.name], True),
+    "dashboard_quality_retention": (retention_metrics, [gold.QUALITY_AUDIT.name], False),
+    "top_risk_sites": (gold.top_risk_sites, [gold.SITE_RISK.name], False),
+    "quarantine_summary": (quarantine_summary, [QUARANTINE], False),
+}
+
+
+def view(name: str, stored: Tables, only: str | None = None) -> DataFrame:
+    """One of the `STORED_VIEWS`. One that ignores the selection appears under `All studies`."""
+    function, tables, selects = STORED_VIEWS[name]
+    inputs = [stored[table] for table in tables]
+    return function(*inputs, only) if selects else function(*inputs).select(F.lit(ALL_STUDIES).alias("selection"), "*")
+
+
+def all_views(stored: Tables, only: str | None = None) -> DataFrame:
+    """Every `view` in one table, aligned by column name, with each view's own position as `row_position`."""
+
+    def aligned(rows: DataFrame) -> DataFrame:
+        positions = [name for name in rows.columns if name.endswith("_position")]
+        position = F.coalesce(*positions, F.lit(None).cast("long")).alias("row_position")
+        return rows.select("selection", position, *rows.drop("selection", *positions).columns)
+
+    return union_labelled({name: aligned(view(name, stored, only)) for name in STORED_VIEWS}, "view_name")

@@ -14,9 +14,10 @@ from studylake.datasets import DATASETS, SITES, Tables
 from studylake.functions.aggregates import count_rows, count_statuses, sums
 from studylake.functions.parsing import try_cast_int
 from studylake.functions.rates import one_decimal, percent, risk_score, safe_pct
+from studylake.lazy import OnDemand
 from studylake.operators.ordered import first_n_rows
 from studylake.operators.reshape import union_batches, union_labelled, zero_fill_counts
-from studylake.plans.outcomes import KEPT
+from studylake.plans.outcomes import KEPT, LANDED
 from studylake.settings import DEFAULTS, RiskWeights, Settings
 
 # A record counts for a site only if it also names the site's study.
@@ -137,14 +138,14 @@ def join_site_rollups(sites: DataFrame, *rollups: DataFrame) -> DataFrame:
     return zero_fill_counts(joined, (name for rollup in rollups for name in rollup.columns if name not in SITE_KEY))
 
 
-def site_activity(silver: Tables) -> DataFrame:
-    """Every site with all the counts behind its risk score."""
-    return join_site_rollups(
-        silver["sites"],
-        site_subject_rollup(silver["subjects"]),
-        site_visit_rollup(silver["visits"]),
-        site_deviation_rollup(silver["protocol_deviations"]),
-    )
+def site_activity(silver: Tables, compliance: DataFrame | None = None) -> DataFrame:
+    """Every site with all the counts behind its risk score. A `compliance` report spares reading the visits."""
+    if compliance is None:
+        visits = site_visit_rollup(silver["visits"])
+    else:
+        visits = compliance.groupBy(*SITE_KEY).agg(*sums("total_visits", "overdue_visits", "missed_visits"))
+    subjects, deviations = site_subject_rollup(silver["subjects"]), site_deviation_rollup(silver["protocol_deviations"])
+    return join_site_rollups(silver["sites"], subjects, visits, deviations)
 
 
 def risk_rates() -> dict[str, Column]:
@@ -214,19 +215,21 @@ def layer_record_counts(tables: Tables, name: str) -> DataFrame:
     return union_labelled({dataset: tables[dataset].agg(count_rows(name)) for dataset in DATASETS}, "dataset")
 
 
-def data_quality_audit(bronze: Tables, outcomes: DataFrame) -> DataFrame:
+def data_quality_audit(outcomes: DataFrame) -> DataFrame:
     """One row per dataset: records landed, records kept, and rule violations.
 
     The three need not add up. A record can break several rules, the winning version of a visit is
     both kept and logged, and repeated studies and sites are dropped without a log.
     """
-    kept = F.col("outcome") == KEPT
+    landed, kept = F.col("outcome") == LANDED, F.col("outcome") == KEPT
     assessed = outcomes.select(
         "dataset",
+        F.when(landed, F.col("records")).alias("bronze_records"),
         F.when(kept, F.col("records")).alias("silver_records"),
-        F.when(~kept, F.col("records")).alias("quarantine_rule_violations"),
+        F.when(~landed & ~kept, F.col("records")).alias("quarantine_rule_violations"),
     )
-    counts = union_batches([layer_record_counts(bronze, "bronze_records"), assessed])
+    names = F.explode(F.lit(list(DATASETS))).alias("dataset")
+    counts = union_batches([assessed, outcomes.sparkSession.range(1, numPartitions=1).select(names)])
     return counts.groupBy("dataset").agg(*sums("bronze_records", "silver_records", "quarantine_rule_violations"))
 
 
@@ -272,14 +275,28 @@ QUALITY_AUDIT = Report(
 REPORTS = {report.name: report for report in (ENROLMENT, COMPLIANCE, SITE_RISK, QUALITY_AUDIT)}
 
 
-def all_reports(bronze: Tables, silver: Tables, outcomes: DataFrame, settings: Settings = DEFAULTS) -> Tables:
-    """The four reports by table name."""
-    return {
-        ENROLMENT.name: trial_enrolment(silver["studies"], silver["subjects"]),
-        COMPLIANCE.name: visit_compliance(silver["visits"], settings.on_time_days),
-        SITE_RISK.name: site_operational_risk(silver, settings.risk_weights),
-        QUALITY_AUDIT.name: data_quality_audit(bronze, outcomes),
+def all_reports(
+    silver: Tables,
+    outcomes: Callable[[], DataFrame],
+    settings: Settings = DEFAULTS,
+    store: Callable[[str, DataFrame], DataFrame] | None = None,
+) -> Tables:
+    """The four reports by table name, each planned when first asked for.
+
+    With `store`, each is passed through it, and the site risk starts from the stored compliance.
+    """
+
+    def site_risk() -> DataFrame:
+        return score_sites(site_activity(silver, reports[COMPLIANCE.name] if store else None), settings.risk_weights)
+
+    plans = {
+        ENROLMENT.name: lambda: trial_enrolment(silver["studies"], silver["subjects"]),
+        COMPLIANCE.name: lambda: visit_compliance(silver["visits"], settings.on_time_days),
+        SITE_RISK.name: site_risk,
+        QUALITY_AUDIT.name: lambda: data_quality_audit(outcomes()),
     }
+    reports = OnDemand(plans, lambda name: store(name, plans[name]()) if store else plans[name]())
+    return reports
 
 
 def control_totals(reports: Tables) -> DataFrame:

@@ -1,7 +1,7 @@
 """How many records validation keeps, and how often each rule fires.
 
-An outcome table has `dataset`, `outcome` and `records`; the outcome is `kept` or a rule's name,
-and outcomes that never occur have no row. It can be counted from stored tables, or predicted in
+An outcome table has `dataset`, `outcome` and `records`; the outcome is `landed`, `kept` or a rule's
+name, and outcomes that never occur have no row. It can be counted from stored tables, or predicted in
 one narrow pass per dataset without building them.
 """
 
@@ -17,6 +17,7 @@ from studylake.operators.rules import Rule, breaks_any
 from studylake.plans.silver import SUPERSEDED_VISIT, Checked, Silver, lab_rules, visit_rules
 from studylake.settings import Settings
 
+LANDED = "landed"
 KEPT = "kept"
 
 
@@ -25,11 +26,15 @@ def quarantine_summary(quarantine: DataFrame) -> DataFrame:
     return quarantine.groupBy("dataset", "failure_rule").agg(count_rows("records"))
 
 
-def stored_outcomes(silver: Tables, quarantine: DataFrame) -> DataFrame:
+def stored_outcomes(bronze: Tables, silver: Tables, quarantine: DataFrame) -> DataFrame:
     """Count the outcomes from the tables that validation produced."""
-    kept = {name: table.agg(F.lit(KEPT).alias("outcome"), count_rows("records")) for name, table in silver.items()}
-    broken = quarantine_summary(quarantine).withColumnRenamed("failure_rule", "outcome")
-    return union_labelled(kept, "dataset").where(F.col("records") > 0).unionByName(broken)
+    rows = [
+        table.select(F.lit(name).alias("dataset"), F.lit(outcome).alias("failure_rule"))
+        for outcome, layer in ((LANDED, bronze), (KEPT, silver))
+        for name, table in layer.items()
+    ]
+    counted = quarantine_summary(union_batches([*rows, quarantine.select("dataset", "failure_rule")]))
+    return counted.withColumnRenamed("failure_rule", "outcome")
 
 
 def rule_outcomes(silver: Silver) -> DataFrame:
@@ -39,12 +44,10 @@ def rule_outcomes(silver: Silver) -> DataFrame:
 
 def predicted_outcomes(silver: Silver) -> DataFrame:
     """Predict the outcomes of all six datasets."""
-    kept = {
-        dataset.name: silver.bronze[dataset.name].select(dataset.key).distinct().agg(count_rows("records"))
-        for dataset in (STUDIES, SITES)
-    }
-    parents = union_labelled(kept, "dataset").where(F.col("records") > 0).withColumn("outcome", F.lit(KEPT))
-    return rule_outcomes(silver).unionByName(parents)
+    ids = {each.name: silver.bronze[each.name].select(F.col(each.key).alias("id")) for each in (STUDIES, SITES)}
+    copies = union_labelled(ids, "dataset").groupBy("dataset", "id").count()
+    parents = copies.groupBy("dataset").agg(F.sum("count").alias(LANDED), count_rows(KEPT))
+    return rule_outcomes(silver).unionByName(parents.unpivot("dataset", [LANDED, KEPT], "outcome", "records"))
 
 
 def compare_profiles(bronze: Tables, profiles: Mapping[str, Settings]) -> DataFrame:
@@ -61,13 +64,14 @@ def compare_profiles(bronze: Tables, profiles: Mapping[str, Settings]) -> DataFr
         silver = Silver(bronze, Settings(extra_date_formats=formats))
         for dataset, rules in (("visits", visit_rules), ("lab_results", lab_rules)):
             tallies.append(_tally(silver.checked[dataset], {name: rules(each) for name, each in alike.items()}))
-    return union_batches(tallies).select("profile", "dataset", "outcome", "records")
+    return union_batches(tallies).where(F.col("outcome") != LANDED).select("profile", "dataset", "outcome", "records")
 
 
 def _tally(checked: Checked, profiles: Mapping[str, Sequence[Rule]]) -> DataFrame:
     """Count the outcomes of one dataset under several sets of rules at once."""
     conditions: dict[tuple[str, str], Column] = {}
     for profile, rules in profiles.items():
+        conditions[profile, LANDED] = F.lit(True)
         conditions[profile, KEPT] = ~breaks_any(rules)
         conditions.update({(profile, rule.name): rule.broken for rule in rules})
     counter = {label: f"_count_{index}" for index, label in enumerate(conditions)}

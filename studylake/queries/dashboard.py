@@ -2,55 +2,57 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studylake.datasets import VISITS
-from studylake.plans import dashboard, gold, outcomes
-from studylake.plans.silver import Silver
-from studylake.queries.inputs import silver_of
-from studylake.queries.reports import gold_data_quality_audit, gold_trial_enrolment
+from studylake.jobs import refresh
+from studylake.plans import dashboard, gold
+from studylake.queries.inputs import bronze_of, current_lake, reports_of, settings_of, silver_of, stored_reports_of
 from studylake.sources.lake import Lake
-from studylake.sources.scratch import pin
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str, study_name: str | None = None) -> DataFrame:
-    """Store the four reports, and read from them the headline figures of every selection, or of one."""
-    silver = silver_of(spark, data_dir)
-    visits = pin(silver["visits"].select(*gold.COMPLIANCE_KEY, *VISITS.dates, VISITS.status))
-    reports = gold.all_reports(silver.bronze, {**silver, "visits": visits}, outcomes.predicted_outcomes(silver))
-    return dashboard.kpis(Lake.scratch(spark).refresh_layer(reports), study_name)
+    """The headline figures of every selection, or of one, from the four stored reports."""
+    return dashboard.kpis(stored_reports_of(spark, data_dir), study_name)
 
 
-def dashboard_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five headline cards of every selection, as display text."""
-    return dashboard.kpi_cards(dashboard_kpis(spark, data_dir))
+def dashboard_kpi_cards(spark: SparkSession, data_dir: str, study_name: str | None = None) -> DataFrame:
+    """The five headline cards of every selection, or of one, as display text."""
+    return dashboard.kpi_cards(dashboard_kpis(spark, data_dir, study_name))
 
 
-def dashboard_study_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_study_overview(spark: SparkSession, data_dir: str, study_name: str | None = None) -> DataFrame:
     """The study selector's options in order, each with its enrolment table."""
-    return dashboard.study_overview(gold_trial_enrolment(spark, data_dir))
+    return dashboard.study_overview(reports_of(spark, data_dir)[gold.ENROLMENT.name], study_name)
 
 
-def dashboard_site_risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_site_risk_ranking(spark: SparkSession, data_dir: str, study_name: str | None = None) -> DataFrame:
     """Sites ranked by risk, across all studies and within each study name."""
-    silver = silver_of(spark, data_dir)
-    return dashboard.site_risk_ranking(gold.site_operational_risk(silver), silver["studies"])
+    site_risk, studies = reports_of(spark, data_dir)[gold.SITE_RISK.name], silver_of(spark, data_dir)["studies"]
+    return dashboard.site_risk_ranking(site_risk, studies, study_name)
 
 
-def dashboard_visit_type_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compliance per visit type in every selection, worst type first."""
-    return dashboard.rank_visit_types(_visit_types(silver_of(spark, data_dir)))
+def dashboard_visit_type_compliance(spark: SparkSession, data_dir: str, study_name: str | None = None) -> DataFrame:
+    """Compliance per visit type in every selection, or in one, worst type first."""
+    compliance, studies = reports_of(spark, data_dir)[gold.COMPLIANCE.name], silver_of(spark, data_dir)["studies"]
+    return dashboard.ranked_visit_types(compliance, studies, study_name)
 
 
 def dashboard_quality_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records of each dataset validation removed, and what share it kept."""
-    return dashboard.retention_metrics(gold_data_quality_audit(spark, data_dir))
+    return dashboard.retention_metrics(reports_of(spark, data_dir)[gold.QUALITY_AUDIT.name])
 
 
-def dashboard_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_chart_series(spark: SparkSession, data_dir: str, study_name: str | None = None) -> DataFrame:
     """Visit status counts and layer sizes in the long form that multi-series charts take."""
-    silver = silver_of(spark, data_dir)
-    audit = gold.data_quality_audit(silver.bronze, outcomes.predicted_outcomes(silver))
-    return dashboard.chart_series(_visit_types(silver), audit)
-
-
-def _visit_types(silver: Silver) -> DataFrame:
-    return dashboard.compliance_by_visit_type(gold.visit_compliance(silver["visits"]), silver["studies"])
+    reports = stored_reports_of(spark, data_dir)
+    compliance, studies = reports[gold.COMPLIANCE.name], reports[gold.ENROLMENT.name]
+    visit_types = dashboard.compliance_by_visit_type(compliance, studies, study_name)
+    return dashboard.chart_series(visit_types, reports[gold.QUALITY_AUDIT.name])
+
+
+def dashboard_from_stored_reports(spark: SparkSession, data_dir: str, study_name: str | None = None) -> DataFrame:
+    """Every table and chart of the dashboard, answered from the stored reports and the quarantine alone."""
+    lake = current_lake(spark, data_dir, "report")
+    if not lake:
+        bronze, settings, lake = bronze_of(spark, data_dir), settings_of(spark, data_dir), Lake.scratch(spark)
+        refresh.validate(bronze, lake, settings)
+        refresh.report(bronze, lake, settings)
+    return dashboard.all_views(refresh.stored_reports(lake), study_name)

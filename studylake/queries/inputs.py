@@ -5,8 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from studylake.datasets import DATASETS, Tables
+from studylake.jobs import refresh
 from studylake.lazy import OnDemand
+from studylake.plans import gold
+from studylake.plans.outcomes import predicted_outcomes
 from studylake.plans.silver import Silver
+from studylake.session import side_by_side
+from studylake.settings import DEFAULTS, Settings
 from studylake.sources.lake import Lake
 from studylake.sources.line_archive import ARCHIVE_SCHEMA, restore_files
 from studylake.sources.raw_folder import RawFolder
@@ -16,6 +21,9 @@ from studylake.sources.tables import bronze_folder, scan_parquet
 # The day on which worklists decide what is due, unless the caller names another.
 REPORTING_DAY = date(2025, 5, 5)
 
+# Columns that no rule and no report reads.
+_UNREPORTED = ("age_band", "sex", "consent_date", "source_system", "category", "deviation_id", "ingestion_date")
+
 
 def bronze_of(spark: SparkSession, data_dir: str, undeclared: bool = False) -> Tables:
     """The six landed tables of a lake, or of a folder that holds each as `<dataset>.parquet`.
@@ -25,12 +33,51 @@ def bronze_of(spark: SparkSession, data_dir: str, undeclared: bool = False) -> T
     if not Lake.exists(spark, data_dir):
         return bronze_folder(spark, data_dir, undeclared)
     stored = Lake(spark, data_dir).layer("bronze")
-    return stored if undeclared else OnDemand(DATASETS, lambda name: DATASETS[name].declared(stored[name]))
+    return stored if undeclared else _declared(stored)
+
+
+def current_lake(spark: SparkSession, data_dir: str, stage: str) -> Lake | None:
+    """The folder as a lake, if it is one whose `stage` has run and is not out of date."""
+    if not Lake.exists(spark, data_dir):
+        return None
+    lake = Lake(spark, data_dir)
+    return lake if refresh.is_current(lake, stage) else None
+
+
+def settings_of(spark: SparkSession, data_dir: str) -> Settings:
+    """The settings of a lake, or the default ones for any other folder."""
+    return refresh.stored_settings(Lake(spark, data_dir)) if Lake.exists(spark, data_dir) else DEFAULTS
 
 
 def silver_of(spark: SparkSession, data_dir: str) -> Silver:
-    """The validated layer of the folder's landed tables, as lazy plans."""
-    return Silver(bronze_of(spark, data_dir))
+    """The validated layer: the stored one if it is current, or else lazy plans over the landed tables."""
+    lake = current_lake(spark, data_dir, "validate")
+    stored = _declared(lake.layer("silver")) if lake else None
+    return Silver(bronze_of(spark, data_dir), settings_of(spark, data_dir), stored=stored)
+
+
+def reports_of(spark: SparkSession, data_dir: str) -> Tables:
+    """The four reports: the stored ones if they are current, or else lazy plans over `silver_of`."""
+    if lake := current_lake(spark, data_dir, "report"):
+        return refresh.stored_reports(lake)
+    silver = silver_of(spark, data_dir)
+    return gold.all_reports(silver, lambda: predicted_outcomes(silver), silver.settings)
+
+
+def stored_reports_of(spark: SparkSession, data_dir: str) -> Tables:
+    """`reports_of` for a reader of several reports. If they have to be built, each dataset is validated once."""
+    if current_lake(spark, data_dir, "report"):
+        return reports_of(spark, data_dir)
+    stage = staging(spark)
+
+    def keep(checked: DataFrame) -> DataFrame:
+        is_read_once = "lab_status" in checked.columns
+        return checked if is_read_once else stage(checked.drop(*_UNREPORTED))
+
+    silver = Silver(bronze_of(spark, data_dir), settings_of(spark, data_dir), keep)
+    store = Lake.scratch(spark).sink_table
+    reports = gold.all_reports(silver, lambda: predicted_outcomes(silver), silver.settings, store)
+    return side_by_side(spark, reports.__getitem__, reports)
 
 
 def archived_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,9 +89,13 @@ def restored_raw_folder(spark: SparkSession, data_dir: str) -> RawFolder:
     """The archived raw files, laid out again as a drop folder in scratch space."""
     folder = new_folder(spark, "drop")
     restore_files(archived_lines(spark, data_dir), folder)
-    return RawFolder(spark, folder / "raw", encoded_names=True)
+    return RawFolder(spark, folder / "raw", restored=True)
 
 
 def staging(spark: SparkSession) -> Keep:
     """Keeps intermediate results in scratch space, for a result that is read after the query returns."""
     return staged_in(new_folder(spark, "staged"))
+
+
+def _declared(layer: Tables) -> Tables:
+    return OnDemand(DATASETS, lambda name: DATASETS[name].declared(layer[name]))

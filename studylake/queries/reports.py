@@ -3,39 +3,37 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from studylake.jobs import inventory, refresh
-from studylake.plans import gold, outcomes
-from studylake.queries.inputs import bronze_of, silver_of
+from studylake.plans import gold
+from studylake.queries.inputs import bronze_of, reports_of, settings_of
 from studylake.sources.lake import Lake
 
 
 def gold_reporting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, store and export the four reports, and return control totals of the loaded exports."""
     bronze, lake = bronze_of(spark, data_dir, undeclared=True), Lake.scratch(spark)
-    refresh.validate(bronze, lake)
-    refresh.report(bronze, lake)
+    refresh.validate(bronze, lake, settings_of(spark, data_dir))
+    refresh.report(bronze, lake, refresh.stored_settings(lake))
     return gold.control_totals(refresh.exported_reports(lake))
 
 
 def gold_trial_enrolment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each study's subjects by status, and its progress against the plan."""
-    silver = silver_of(spark, data_dir)
-    return gold.trial_enrolment(silver["studies"], silver["subjects"])
+    return reports_of(spark, data_dir)[gold.ENROLMENT.name]
 
 
 def gold_visit_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed, missed, overdue and on-time visits per study, site and visit name."""
-    return gold.visit_compliance(silver_of(spark, data_dir)["visits"])
+    return reports_of(spark, data_dir)[gold.COMPLIANCE.name]
 
 
 def gold_site_operational_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site's risk score, from overdue visits, screen failures and protocol deviations."""
-    return gold.site_operational_risk(silver_of(spark, data_dir))
+    return reports_of(spark, data_dir)[gold.SITE_RISK.name]
 
 
 def gold_data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed records, kept records and rule violations per dataset."""
-    silver = silver_of(spark, data_dir)
-    return gold.data_quality_audit(silver.bronze, outcomes.predicted_outcomes(silver))
+    return reports_of(spark, data_dir)[gold.QUALITY_AUDIT.name]
 
 
 def top_risk_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,5 +45,5 @@ def query_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all layers by name, and list every table with its size through ad-hoc SQL."""
     lake = Lake.scratch(spark)
     refresh.store_bronze(bronze_of(spark, data_dir, undeclared=True), lake)
-    refresh.refresh(None, lake, stages=["validate", "report"])
+    refresh.refresh(None, lake, settings_of(spark, data_dir), stages=["validate", "report"])
     return inventory.table_inventory(lake)

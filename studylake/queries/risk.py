@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studylake.models import anomalies, attendance, forecast, peer_groups, risk_weights, shrinkage
 from studylake.plans import gold, risk
-from studylake.queries.inputs import silver_of
+from studylake.queries.inputs import reports_of, silver_of
 
 
 def risk_weight_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,12 +16,14 @@ def risk_weight_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_monthly_risk_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's risk score month by month, over a trailing three months."""
-    return risk.monthly_risk_trend(silver_of(spark, data_dir))
+    silver = silver_of(spark, data_dir)
+    return risk.monthly_risk_trend(silver, weights=silver.settings.risk_weights)
 
 
 def regional_risk_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site risk rolled up to countries, regions and the whole portfolio."""
-    return risk.regional_rollup(gold.site_activity(silver_of(spark, data_dir)))
+    silver = silver_of(spark, data_dir)
+    return risk.regional_rollup(gold.site_activity(silver), silver.settings.risk_weights)
 
 
 def site_overdue_rate_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +34,13 @@ def site_overdue_rate_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame
 
 def site_risk_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites in four peer groups whose risk has similar causes."""
-    return peer_groups.cluster_sites(gold.site_operational_risk(silver_of(spark, data_dir)))
+    return peer_groups.cluster_sites(reports_of(spark, data_dir)[gold.SITE_RISK.name])
 
 
 def risk_weight_fit(spark: SparkSession, data_dir: str, split: date = date(2024, 7, 1)) -> DataFrame:
     """The risk weights that best predict later noncompliance, compared with the ones in use."""
-    return risk_weights.fit_risk_weights(silver_of(spark, data_dir), split)
+    silver = silver_of(spark, data_dir)
+    return risk_weights.fit_risk_weights(silver, split, current=silver.settings.risk_weights)
 
 
 def site_anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studylake.jobs import refresh
-from studylake.plans import audits, outcomes
-from studylake.plans.silver import QUARANTINE
-from studylake.queries.inputs import bronze_of, silver_of
+from studylake.jobs import refresh, reprocessing
+from studylake.plans import audits, outcomes, repairs
+from studylake.plans.silver import QUARANTINE, QUARANTINE_COLUMNS, Silver
+from studylake.queries.inputs import bronze_of, current_lake, settings_of, silver_of, staging
 from studylake.settings import packaged_profiles, parse_profiles
 from studylake.sources.files import Location
 from studylake.sources.lake import Lake
@@ -15,7 +15,7 @@ from studylake.sources.lake import Lake
 def silver_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the validation job, and show from the seven stored tables where each record went."""
     lake = Lake.scratch(spark)
-    refresh.validate(bronze_of(spark, data_dir, undeclared=True), lake)
+    refresh.validate(bronze_of(spark, data_dir, undeclared=True), lake, settings_of(spark, data_dir))
     return audits.record_outcomes(lake.layer("silver"), lake.scan_table(QUARANTINE))
 
 
@@ -51,12 +51,26 @@ def silver_protocol_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every rule violation, with the record and the reason, and return the stored table."""
+    if lake := current_lake(spark, data_dir, "validate"):
+        return lake.scan_table(QUARANTINE).select(*QUARANTINE_COLUMNS)
     return Lake.scratch(spark).sink_table(QUARANTINE, silver_of(spark, data_dir).quarantine())
 
 
+def quarantine_reprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair misspelt site and subject references, validate again, and show which records return to Silver."""
+    bronze, settings = bronze_of(spark, data_dir, undeclared=True), settings_of(spark, data_dir)
+    lake, keep = Lake.scratch(spark), staging(spark)
+    mended = reprocessing.reprocess(bronze, lake, keep, settings)
+    log = lake.scan_table(reprocessing.REPAIR_LOG)
+    return repairs.reprocessing_outcomes(Silver(bronze, settings, keep), mended, log)
+
+
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records break each rule, per dataset."""
-    broken = outcomes.rule_outcomes(silver_of(spark, data_dir)).where(F.col("outcome") != outcomes.KEPT)
+    if lake := current_lake(spark, data_dir, "validate"):
+        return outcomes.quarantine_summary(lake.scan_table(QUARANTINE))
+    counted = outcomes.rule_outcomes(silver_of(spark, data_dir))
+    broken = counted.where(~F.col("outcome").isin(outcomes.LANDED, outcomes.KEPT))
     return broken.withColumnRenamed("outcome", "failure_rule")
 
 

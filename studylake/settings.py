@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, fields
+from dataclasses import asdict, dataclass, fields
 from importlib import resources
 from typing import Any, Literal, NamedTuple
 
@@ -43,6 +43,10 @@ class Settings:
         if isinstance(self.lab_statuses, str) or isinstance(self.extra_date_formats, str):
             raise ValueError("lab_statuses and extra_date_formats must be lists")
 
+    def to_json(self) -> str:
+        """The text that `from_dict` reads back, once parsed."""
+        return json.dumps({**asdict(self), "risk_weights": self.risk_weights._asdict()})
+
     @classmethod
     def from_dict(cls, values: Mapping[str, Any]) -> "Settings":
         """Build settings from parsed JSON. A misspelt name is an error, not a silent default."""

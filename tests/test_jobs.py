@@ -2,19 +2,23 @@
 
 import csv
 import json
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from studylake import cli
-from studylake.jobs import incremental, refresh
-from studylake.plans import gold
+from studylake.jobs import exports, incremental, refresh
+from studylake.plans import dashboard, gold
 from studylake.plans.history import RUN, landed_by
 from studylake.plans.silver import Silver, check_visits
+from studylake.queries import all_queries
+from studylake.sources.files import Location
+from studylake.sources.keyed_table import KeyedTable
 from studylake.sources.lake import Lake
 from studylake.sources.raw_folder import RawFolder
 from tests.dirty_trial import RUNS
-from tests.support import bag, values, write_files
+from tests.support import bag, bronze_with, landed, rows_read, values, write_files
 
 VISIT_HEADER = "visit_id,subject_id,site_id,study_id,visit_name,scheduled_date,actual_date,completion_status"
 
@@ -117,13 +121,140 @@ def test_a_query_runs_on_a_lake_and_never_overwrites_its_output(spark, run, tmp_
         run("watch")
 
 
-def test_compliance_kept_current_equals_a_rebuild_also_after_skipped_runs_and_a_full_landing(lake, dirty_bronze):
-    states = [{name: table.where(landed_by(run)) for name, table in dirty_bronze.items()} for run in RUNS]
-    landed_anew = {name: table.withColumn(RUN, F.lit("2026")) for name, table in dirty_bronze.items()}
-    lake.sink_table(gold.COMPLIANCE.name, gold.visit_compliance(Silver(states[0])["visits"]))
-    for bronze in (states[0], states[1], states[1], states[3], landed_anew):
-        stored = incremental.update_compliance(lake, bronze).read()
-        assert bag(stored) == bag(gold.visit_compliance(Silver(bronze)["visits"]))
+@pytest.mark.parametrize("command", ["land", "refresh", "watch"])
+def test_no_name_hides_a_file_and_an_unclosed_quote_names_its_file(run, lake, tmp_path, command):
+    names = ["_late.csv", "_backfill/x.csv", ".old/y.csv", ".old/.50% [a]+b.csv"]
+    write_files(tmp_path / "raw" / "sites", {name: f"site_id\n{name}\n" for name in names})
+    for _ in range(2 if command == "watch" else 1):
+        run(command)
+    expected = [("raw/sites/a.csv", "S1"), ("raw/sites/a.csv", "S2"), *((f"raw/sites/{name}", name) for name in names)]
+    assert bag(lake.scan_table("bronze_sites").select("source_file", "site_id")) == bag(expected)
+
+    write_files(tmp_path / "raw", {"sites/_open.csv": 'site_id\n"S3\nS4\n'})
+    with pytest.raises(Exception, match="never closed in raw/sites/_open.csv"):
+        run(command)
+
+
+def test_a_current_lake_answers_from_its_stored_tables_under_its_own_settings(spark, run, lake, tmp_path, capsys):
+    early = f"{VISIT_HEADER}\nE,P1,S2,T,Screening,2025-01-10,2025-01-08,completed\n"
+    write_files(tmp_path / "raw", {"visits/early.csv": early})
+    run("refresh", "--profile", "strict")
+    assert values(lake.scan_table("silver_visits"), "visit_id") == ["V"]
+    for name in ("silver_visits", "quarantine_records", *gold.REPORTS, "dashboard_from_stored_reports"):
+        answer = all_queries()[name](spark, str(lake.root))
+        assert not [file for file in answer.inputFiles() if "/bronze_" in file]
+        if name in lake.names():
+            assert bag(answer) == bag(lake.scan_table(name).select(*answer.columns))
+
+    def worklist(day: str) -> list:
+        output = str(tmp_path / day)
+        cli.main(["query", "visit_follow_up_worklist", "--data", str(lake.root), "--as-of", day, "--output", output])
+        return list(spark.read.parquet(output).first())
+
+    assert 10 in worklist("2025-01-20") and 20 in worklist("2025-01-30")
+    run("view", "risk_chart", "--study", "Alder")
+    assert "50.0" in capsys.readouterr().out
+
+    write_files(tmp_path / "raw", LATE_BATCH)
+    run("land")
+    assert values(all_queries()["silver_visits"](spark, str(lake.root)), "visit_id", "source_system") == [("V", "desk")]
+    run("refresh", "--stage", "validate", "--stage", "report")
+    run("view", "risk_chart", "--study", "Alder")
+    assert "50.0" not in capsys.readouterr().out
+    assert values(lake.scan_table("silver_visits"), "visit_id") == ["V"]
+
+
+def test_one_selection_of_a_view_is_its_share_of_all_selections(spark, lake, dirty_bronze):
+    refresh.validate(dirty_bronze, lake)
+    refresh.report(dirty_bronze, lake)
+    everything = dashboard.all_views(refresh.stored_reports(lake)).collect()
+    chosen = [row for row in everything if row.selection == "Alder" or not dashboard.STORED_VIEWS[row.view_name][2]]
+    assert bag(dashboard.all_views(refresh.stored_reports(lake), "Alder")) == bag(chosen)
+
+
+def test_new_files_are_applied_and_misspelt_references_repaired(run, lake, tmp_path):
+    run("watch")
+    run("validate")
+    since = refresh.utc_now()
+    late = {"subjects/b.csv": "subject_id,site_id,note\nP1,S2,again\nP3, s1,new\n", **LATE_BATCH}
+    write_files(tmp_path / "raw", late)
+    run("watch")
+    run("update", "--run", since)
+    assert [lake.scan_table(f"silver_{name}").count() for name in ("subjects", "visits", "lab_results")] == [0, 0, 0]
+    assert values(lake.sql("SELECT note FROM quarantine_records WHERE note IS NOT NULL"), "note") == ["again", "new"]
+
+    for _ in range(2):
+        run("reprocess")
+        assert values(lake.scan_table("silver_subjects"), "subject_id", "site_id") == [("P3", "S1")]
+        assert values(lake.scan_table("quarantine_repairs"), "old_value", "new_value") == [(" s1", "S1")]
+    assert " s1" in values(lake.scan_table("bronze_subjects"), "site_id")
+
+
+def test_runs_applied_one_by_one_equal_a_rebuild_also_after_a_stop(spark, lake, dirty_bronze, monkeypatch):
+    noted = {name: table.withColumn("dataset", F.lit(f"note on {name}")) for name, table in dirty_bronze.items()}
+    first = {name: table.where(landed_by(RUNS[0])) for name, table in noted.items()}
+    refresh.validate(first, lake)
+    lake.sink_table(gold.COMPLIANCE.name, gold.visit_compliance(lake.scan_table("silver_visits")))
+    upsert = KeyedTable.upsert
+
+    def failing_upsert(self, label, changes):
+        if "visit_id" in changes.columns:
+            raise OSError("disk lost")
+        upsert(self, label, changes)
+
+    def apply(*runs):
+        arrivals = {name: table.where(F.col(RUN).isin(*runs)) for name, table in noted.items()}
+        incremental.apply_run(lake, arrivals, runs[-1])
+
+    apply(RUNS[1])
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="disk lost"):
+        patched.setattr(KeyedTable, "upsert", failing_upsert)
+        apply(*RUNS[1:])
+    for _ in range(2):
+        apply(*RUNS[1:])
+
+    silver = Silver(noted)
+    rebuilt = {f"silver_{name}": table for name, table in silver.items()}
+    rebuilt["quarantine_records"] = silver.quarantine()
+    rebuilt[gold.COMPLIANCE.name] = gold.visit_compliance(silver["visits"])
+    for name, expected in rebuilt.items():
+        assert bag(spark.table(f"{lake.database}.{name}").select(*expected.columns)) == bag(expected), name
+
+
+def test_a_small_run_reads_fewer_rows_than_a_rebuild(spark, lake, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    parents = bronze_with(spark, sites=[{"site_id": "S"}], subjects=[{"subject_id": "P", "site_id": "S"}])
+    visit = landed(spark, "visits", {"subject_id": "P", "site_id": "S", "completion_status": "missed"})
+    numbers = spark.range(100_000).select(F.col("id").cast("string").alias("visit_id"), F.col("id").alias("source_row"))
+    alike = {name: F.lit(value).cast("string") for name, value in visit.drop(*numbers.columns).first().asDict().items()}
+    many = lake.sink_table("bronze_visits", numbers.withColumns(alike))
+    bronze = {"sites": parents["sites"], "subjects": parents["subjects"], "visits": many}
+    refresh.validate(bronze, lake)
+    lake.keyed("silver_visits", ["visit_id"]).replace("bucketed", lake.scan_table("silver_visits"))
+    report = gold.visit_compliance(Silver(bronze)["visits"])
+    rebuild = rows_read(spark, lambda: lake.sink_table(gold.COMPLIANCE.name, report))
+
+    corrected = {"visit_id": "7", "completion_status": "completed", RUN: "2026", "source_file": "b"}
+    arrivals = {name: table.limit(0) for name, table in bronze.items()}
+    arrivals["visits"] = visit.withColumns({name: F.lit(value) for name, value in corrected.items()})
+    assert rows_read(spark, lambda: incremental.apply_run(lake, arrivals, "correction")) < rebuild / 4
+    assert values(lake.scan_table(gold.COMPLIANCE.name), "completed_visits", "missed_visits") == [(1, 99_999)]
+
+
+def test_samples_and_correction_batches_are_written_as_csv(spark, tmp_path):
+    def rows(folder) -> list[dict]:
+        return [row for part in sorted(folder.glob("*.csv")) for row in csv.DictReader(part.read_text().splitlines())]
+
+    completed = {"scheduled_date": "2025-01-30", "completion_status": "completed"}
+    visits = [{"visit_id": f"V{n}", **completed} for n in range(20)]
+    bronze, folder = bronze_with(spark, visits=visits), Location(spark, str(tmp_path))
+    exports.export_samples(spark, bronze, folder)
+    assert [row["visit_id"] for row in rows(tmp_path / "visits_sample")] == [f"V{n}" for n in range(10)]
+
+    exports.deliver_corrections(bronze["visits"], folder, date(2025, 3, 1))
+    batch = rows(tmp_path / "visits" / "ingestion_date=2025-03-01")
+    assert [row["visit_id"] for row in batch] == [f"V{n}" for n in (*range(15), 0)]
+    assert {(row["actual_date"], row["is_late_arriving"].lower()) for row in batch} == {("2025-02-02", "true")}
 
 
 def test_visits_merged_in_any_order_and_twice_equal_a_rebuild(lake, dirty_bronze):

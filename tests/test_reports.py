@@ -10,7 +10,7 @@ from tests.support import bag, bronze_with, executed_plan, stated, values
 
 def reports_of(bronze):
     silver = Silver(bronze)
-    return gold.all_reports(bronze, silver, outcomes.predicted_outcomes(silver))
+    return gold.all_reports(silver, lambda: outcomes.predicted_outcomes(silver))
 
 
 def test_a_site_without_activity_has_null_rates_and_no_risk(spark):
