@@ -1,26 +1,15 @@
 """Running array code inside Spark tasks, and keeping intermediate tables."""
 
-import io
-import threading
-import uuid
-import zipfile
-from collections.abc import Callable, Iterator
-from importlib import resources
-from pathlib import PurePosixPath
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type
 
 from studylake.llm.arrays import text_chunks
-from studylake.sources.scratch import new_folder, shared_folder
-
-Batches = Iterator[pa.RecordBatch]
-
-_LIBRARY = __name__.partition(".")[0]
-_shipping = threading.Lock()
-_shipped_to: set[str] = set()
+from studylake.sources.scratch import new_folder
+from studylake.workers import ship_library
 
 
 def text_or_empty(column: str) -> Column:
@@ -39,36 +28,10 @@ def map_texts(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: pa.DataType, text_col: str
 ) -> Column:
     """The column that `function` computes from a few megabytes of whole, non-null texts at a time."""
-    _ship_library(spark)
+    ship_library(spark)
 
     def apply(texts: pa.Array) -> pa.Array:
         results = [function(texts[chunk]).cast(returns) for chunk in text_chunks(texts)]
         return pa.chunked_array(results, returns).combine_chunks()
 
     return F.arrow_udf(apply, from_arrow_type(returns))(F.make_valid_utf8(text_or_empty(text_col)))
-
-
-def map_batches(table: DataFrame, function: Callable[[Batches], Batches], returns: pa.Schema) -> DataFrame:
-    """The table that `function` computes from the record batches of each partition."""
-    _ship_library(table.sparkSession)
-    return table.mapInArrow(function, from_arrow_schema(returns))
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Make this library importable in the executors' Python workers, whether or not it is installed there."""
-    context = spark.sparkContext
-    with _shipping:
-        if context.applicationId in _shipped_to:
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            pending = [(resources.files(_LIBRARY), PurePosixPath(_LIBRARY))]
-            for entry, name in pending:
-                if entry.is_dir():
-                    pending.extend((child, name / child.name) for child in entry.iterdir())
-                elif name.suffix == ".py":
-                    archive.writestr(str(name), entry.read_bytes())
-        target = shared_folder(spark) / f"{_LIBRARY}-{uuid.uuid4().hex}.zip"
-        target.write_bytes(content.getvalue())
-        context.addPyFile(str(target))
-        _shipped_to.add(context.applicationId)

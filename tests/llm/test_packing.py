@@ -21,7 +21,7 @@ from studylake.llm.tokenizing import Encoder
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows, with_clashing_columns
 from tests.support import bag
 
-FRAGMENTS = [*" \n\t\r,.'sa1Z-é  　\u0085\x1c😀", "  ", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r,.'sa1Z-é\xa0\N{EM SPACE}\N{IDEOGRAPHIC SPACE}\x85\x1c😀", "  ", "'ll", " the", "<|endoftext|>"]
 
 
 @cache
