@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from studylake.llm.tasks import text_or_empty
+from studylake.operators.joins import lookup
 
 KINDS = ("message", "delta", "edit", "regenerate", "delete")
 
@@ -61,11 +62,13 @@ class ChatTemplate:
         return f"({'|'.join(options)})"
 
 
-def fold_events(events: DataFrame) -> DataFrame:
-    """The final messages of a log: `conv_id`, `turn`, `role` and `text`.
+def fold_events(events: DataFrame, turns_per_part: int | None = None) -> DataFrame:
+    """The final messages of a log: `conv_id`, `part`, `turn`, `role` and `text`.
 
     The log is sorted and folded per conversation and turn, so a busy conversation is spread over
-    tasks, and only the events that make up a final text are ever held together.
+    tasks, and only the events that make up a final text are ever held together. The messages of one
+    `part` then meet in a task. That is the whole conversation, as part 0, unless `turns_per_part` cuts
+    it by turn number, in which case no conversation is too long.
 
     A turn has the last role that its events name. Null roles and texts are empty, a null `seq` comes
     first, and a null `conv_id` or `turn` is a value like any other. Events of a null or unknown kind
@@ -73,50 +76,52 @@ def fold_events(events: DataFrame) -> DataFrame:
     then kind and text decide. Other columns are ignored, and an empty log gives no messages.
     """
     kind, seq = F.col("kind"), F.col("seq")
-    log = events.where(kind.isin(*KINDS)).select(
-        "conv_id", "turn", "seq", "kind", "role", text_or_empty("text").alias("text"), (kind == "delta").alias("adds")
-    )
+    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
+    log = events.where(kind.isin(*KINDS)).select("conv_id", "turn", "seq", "kind", "role", "text")
+    log = log.withColumns({"part": part, "text": text_or_empty("text"), "adds": kind == "delta"})
     newest_first = Window.partitionBy("conv_id", "turn").orderBy(*map(F.desc, ("seq", "adds", "kind", "text")))
     live = F.count_if(~F.col("adds")).over(newest_first.rowsBetween(Window.unboundedPreceding, -1)) == 0
     fragments = F.sort_array(F.collect_set(F.when(F.col("live"), F.struct("seq", "adds", "text"))))
     named = F.max(F.when(F.col("role").isNotNull(), F.struct("seq", "role")))
+    regenerated = F.max(F.when(kind == "regenerate", seq)).alias("regenerated")
     turns = (
         log.withColumn("live", live)
-        .groupBy("conv_id", "turn")
+        .groupBy("conv_id", "part", "turn")
         .agg(
             F.coalesce(named["role"], F.lit("")).alias("role"),
             F.array_join(fragments["text"], "").alias("text"),
             F.bool_or(F.col("live") & (kind == "delete")).alias("deleted"),
             F.min(F.when(F.col("live"), seq)).alias("written"),
-            F.max(F.when(kind == "regenerate", seq)).alias("regenerated"),
+            regenerated,
         )
     )
-    outdated = F.max("regenerated").over(_earlier_turns("conv_id")) > F.col("written")
-    current = turns.withColumn("outdated", outdated).where("outdated IS NOT TRUE AND NOT deleted")
-    return current.select("conv_id", "turn", "role", "text")
+    restarted = F.max("regenerated").over(_earlier("turn", "conv_id", "part"))
+    if turns_per_part:
+        in_earlier_parts = F.max("regenerated").over(_earlier("part", "conv_id")).alias("carried")
+        carried = log.groupBy("conv_id", "part").agg(regenerated).select("conv_id", "part", in_earlier_parts)
+        turns = lookup(turns, carried, ["conv_id", "part"], match_nulls=True)
+        restarted = F.greatest(restarted, "carried")
+    current = turns.withColumn("outdated", restarted > F.col("written")).where("outdated IS NOT TRUE AND NOT deleted")
+    return current.select("conv_id", "part", "turn", "role", "text")
 
 
-def render(
-    messages: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int | None = None
-) -> DataFrame:
+def render(messages: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Format the result of `fold_events` as `conv_id`, `part`, `formatted` and `loss_spans`.
 
     The spans give the `start` and `length`, in UTF-8 bytes, of each trained text within `formatted`.
-    A null turn comes last. A conversation is one row, part 0, and so must fit in a task's memory. Where
-    that is in doubt, `turns_per_part` cuts it into parts that give the same text when joined in order.
+    A null turn comes last. Joined in order, the parts of a conversation give the text of the whole.
     """
-    part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
     header = F.concat(F.lit(template.turn_start), template.escape(text_or_empty("role")), F.lit(template.role_end))
     turns = messages.select(
         "conv_id",
-        part.alias("part"),
+        "part",
         "turn",
         header.alias("header"),
         template.escape(text_or_empty("text")).alias("body"),
         F.col("role").isin(*template.trained_roles).alias("trained"),
     )
     whole = F.concat("header", "body", F.lit(template.turn_end))
-    before = F.coalesce(F.sum(F.octet_length(whole)).over(_earlier_turns("conv_id", "part")), F.lit(0))
+    before = F.coalesce(F.sum(F.octet_length(whole)).over(_earlier("turn", "conv_id", "part")), F.lit(0))
     span = F.struct((before + F.octet_length("header")).alias("start"), F.octet_length("body").alias("length"))
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", whole.alias("whole"))))
     return (
@@ -133,7 +138,7 @@ def format_conversations(
     events: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int | None = None
 ) -> DataFrame:
     """Fold a log and render it. A conversation without any final message gets no row."""
-    return render(fold_events(events), template, turns_per_part)
+    return render(fold_events(events, turns_per_part), template)
 
 
 def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -156,5 +161,5 @@ def loss_texts(formatted: Column, loss_spans: Column, template: ChatTemplate = C
     return F.transform(loss_spans, under)
 
 
-def _earlier_turns(*group: str) -> WindowSpec:
-    return Window.partitionBy(*group).orderBy(F.asc_nulls_last("turn")).rowsBetween(Window.unboundedPreceding, -1)
+def _earlier(order: str, *group: str) -> WindowSpec:
+    return Window.partitionBy(*group).orderBy(F.asc_nulls_last(order)).rowsBetween(Window.unboundedPreceding, -1)

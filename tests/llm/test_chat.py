@@ -22,7 +22,8 @@ def read_back(formatted):
     return formatted.withColumns({"turns": parse_turns(text), "trained": loss_texts(text, F.col("loss_spans"))})
 
 
-def test_a_shuffled_log_folds_like_a_replay_in_order(spark):
+@pytest.mark.parametrize("turns_per_part", [None, 2])
+def test_a_shuffled_log_folds_like_a_replay_in_order(spark, turns_per_part):
     rng, events, final = random.Random(0), [], []
     for conv_id in range(200):
         texts = {}
@@ -38,7 +39,7 @@ def test_a_shuffled_log_folds_like_a_replay_in_order(spark):
         final += [(conv_id, turn, f"role{turn}", text) for turn, text in texts.items()]
     delivered = events + rng.sample(events, 300)
     rng.shuffle(delivered)
-    assert bag(fold_events(log(spark, delivered))) == bag(final)
+    assert bag(fold_events(log(spark, delivered), turns_per_part).drop("part")) == bag(final)
 
 
 def test_control_strings_are_escaped_and_everything_reads_back(spark):
