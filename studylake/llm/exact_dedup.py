@@ -4,6 +4,7 @@ Texts are equal when they are identical without their ASCII white space. Of equa
 with the most code points stays, then the one with the smallest id.
 """
 
+import json
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,9 +57,11 @@ class DedupIndex:
 
     def ingest(self, files_per_batch: int | None = None) -> "DedupIndex":
         """Catch up with the source."""
+        self._check_options()
         session = session_with(self._spark, _STREAM_CONF)
         # Written as a pattern, the path may name a single file as well as a folder.
-        pattern = f"{self._source.parent.literal}/{{{Location(session, self._source.name).literal}}}"
+        name = Location(session, self._source.name).literal.replace(",", r"\,")
+        pattern = f"{self._source.parent.literal}/{{{name}}}"
         entries = self._entries(file_stream(session, files_per_batch).schema(self._schema).parquet(pattern))
         ledger = (self._folder / "ledger").make_folder()
         self._drain(entries.writeStream.format("parquet").option("path", str(ledger)), "ledger")
@@ -92,6 +95,13 @@ class DedupIndex:
             "id", "text_hash", F.col("best.id").alias("keep_id"), "group_size", kept.alias("kept"), "sha256"
         )
 
+    def _check_options(self) -> None:
+        file, options = self._folder / "options.json", json.dumps([self._id_col, self._text_col, self._digest_bytes])
+        if not (self._folder / "ledger").exists():
+            file.write_text(options)
+        if file.read_text() != options:
+            raise ValueError(f"The index in {self._folder} was built with {file.read_text()}, not {options}")
+
     def _check_new_hits(self) -> None:
         done = (self._folder / "collisions").last_match("*/_SUCCESS")
         arrived = self._ledger().where(F.col("arrival") > (int(done.parent.name) if done else -1))

@@ -71,6 +71,9 @@ def write_archives(
     records = map_batches(_with_originals(pages, min_revisit_bytes), encode, _ENCODED)
     writer = records.select(F.col("record").cast("string")).write.option("maxRecordsPerFile", records_per_file)
     writer.text(str(path), compression="none", lineSep="\0" if compress else "\n")
+    ending = ".warc.gz" if compress else ".warc"
+    for file in Location(pages.sparkSession, path).glob("part-*.txt"):
+        file.move_to(file.parent / (file.name.removesuffix(".txt") + ending))
 
 
 def scan_archives(spark: SparkSession, path: str | Location, max_member_bytes: int = 1 << 30) -> DataFrame:

@@ -45,7 +45,7 @@ def test_odd_rows_are_decided_and_dropped(spark):
 
 
 def test_state_outlives_restarts_and_colliding_digests_never_merge_different_texts(spark, tmp_path):
-    source, folder = str(tmp_path / "source [1]"), str(tmp_path / "index")
+    source, folder = str(tmp_path / "source [1,2]"), str(tmp_path / "index")
     first = [(n, f"text {n % 300}") for n in range(400)]
     later = [(n, f"te xt  {n % 450}") for n in range(400, 600)]
     for wave, seen in ((first, first), (later, first + later), (None, first + later)):
@@ -54,6 +54,8 @@ def test_state_outlives_restarts_and_colliding_digests_never_merge_different_tex
         index = DedupIndex(spark, source, folder, digest_bytes=1).ingest(files_per_batch=1)
         assert bag(index.decisions()) == expected_decisions(seen)
     assert "RocksDBStateStoreProvider" in (tmp_path / "index/checkpoints/digests/offsets/0").read_text()
+    with pytest.raises(ValueError, match="was built with"):
+        DedupIndex(spark, source, folder).ingest()
 
 
 def test_a_hit_on_a_text_that_has_left_the_source_is_an_error(spark, tmp_path):

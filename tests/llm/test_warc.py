@@ -50,7 +50,7 @@ def test_odd_pages_read_back(spark, tmp_path, compress):
     written = ["about:blank", "about:blank", "http://a.example/%C3%A9%20b%0D%0AWARC-Type:%20forged", urls[3]]
     assert bag(warc.records(scanned).select("url", "payload")) == bag(zip(written, [(t or "").encode() for t in texts]))
     assert warc.gaps(scanned).collect() == []
-    content = b"".join(file.read_bytes() for file in (tmp_path / "out").glob("part-*"))
+    content = b"".join(file.read_bytes() for file in (tmp_path / "out").glob("*.warc.gz" if compress else "*.warc"))
     assert (gzip.decompress(content) if compress else content).count(b"WARC/1.1\r\n") == 4
 
 
