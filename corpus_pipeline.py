@@ -4,17 +4,21 @@ Each stage takes `(spark, docs, sf_dir)`, where `docs` is what the stage before
 the data folder, which holds `documents.parquet` and `benchmark.parquet`. All stages but the last
 return rows of their input unchanged, whatever other columns those have. Every stage reads whole
 texts, takes null and repeated ids, and turns an empty table into an empty one.
+
+Run as a script, it writes the finished sequences: `corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER`.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from studylake.llm.decontamination import drop_contaminated
 from studylake.llm.exact_dedup import drop_exact_duplicates
 from studylake.llm.language_id import keep_identified, learn_languages
-from studylake.llm.packing import pack_documents
+from studylake.llm.packing import assemble_sequences, pack_documents
 from studylake.llm.simhash import drop_near_duplicates
-from studylake.llm.tasks import stage
-from studylake.sources.scratch import workspace
+from studylake.session import build_session
+from studylake.sources.scratch import new_folder, workspace
 from studylake.sources.tables import scan_parquet, sink_parquet
 
 
@@ -62,4 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     with workspace(spark, "corpus") as folder:
         for name, function in filters:
             docs = sink_parquet(function(spark, docs, sf_dir), folder / name)
-        return stage(last(spark, docs, sf_dir), last_name)
+        return sink_parquet(last(spark, docs, sf_dir), new_folder(spark, last_name))
+
+
+def main() -> None:
+    """Write the padded sequences of a data folder's documents as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    args = parser.parse_args()
+    sink_parquet(assemble_sequences(run(build_session(), args.data)), args.output)
+
+
+if __name__ == "__main__":
+    main()
