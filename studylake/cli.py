@@ -60,13 +60,16 @@ def run_watch(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_update(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Apply a landing run, and any later ones, to the Silver tables and the quarantine without a rebuild."""
-    arrivals = {name: table.where(F.col(RUN) >= args.run) for name, table in _bronze(spark, args).items()}
+    """Apply the runs that `watch` appended to the Silver tables and the quarantine, without a rebuild."""
+    lake = _lake(spark, args)
+    if not args.bronze and lake.was_written_whole("bronze_visits"):
+        raise SystemExit(f"{args.lake} was landed in full, which calls for a full validation")
+    wanted = F.col(RUN).between(args.run, args.through) if args.through else F.col(RUN) >= args.run
+    arrivals = {name: table.where(wanted) for name, table in _bronze(spark, args).items()}
     _, newest = last_two_runs(*arrivals.values())
     if newest is None:
         raise SystemExit(f"Nothing was landed at or after {args.run}")
-    lake = _lake(spark, args)
-    incremental.apply_run(lake, arrivals, f"runs-{args.run}-{newest}", refresh.stored_settings(lake))
+    incremental.apply_run(lake, arrivals, f"{args.run} through {newest}", refresh.stored_settings(lake))
 
 
 def run_reprocess(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,7 +140,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(run_validate, lake, bronze, tuned)
     add(run_report, lake, bronze, tuned)
     add(run_watch, raw, lake).add_argument("--every", type=float, help="keep running, with pauses of so many seconds")
-    add(run_update, lake, bronze).add_argument("--run", required=True, help="ingested_at_utc of the first new run")
+    update = add(run_update, lake, bronze)
+    update.add_argument("--run", required=True, help="ingested_at_utc of the first new run, or any time before it")
+    update.add_argument("--through", help="the last run to apply, when repeating an update that stopped")
     add(run_reprocess, lake, bronze)
     add(run_view, lake, study, result).add_argument("name", choices=dashboard.STORED_VIEWS)
     kpis = add(run_kpis, lake, study, result)

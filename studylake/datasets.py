@@ -135,6 +135,14 @@ DATASETS = {
     dataset.name: dataset for dataset in (STUDIES, SITES, SUBJECTS, VISITS, LAB_RESULTS, PROTOCOL_DEVIATIONS)
 }
 
+# The columns in which validation expects a parent's id, and that parent's dataset.
+REFERENCES = {
+    "subjects": {"site_id": "sites"},
+    "visits": {"site_id": "sites", "subject_id": "subjects"},
+    "lab_results": {"subject_id": "subjects"},
+    "protocol_deviations": {"site_id": "sites"},
+}
+
 
 def columns_of(*datasets: Dataset) -> list[str]:
     """The declared columns of several datasets, each once, in order of first appearance."""

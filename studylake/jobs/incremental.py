@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylake.datasets import ARRIVAL, Tables
-from studylake.jobs.refresh import running_stage
+from studylake.jobs.refresh import changing_silver
 from studylake.operators.deltas import SIGN, apply_change, net_change, signed
 from studylake.operators.joins import lookup
 from studylake.operators.reshape import union_batches
@@ -55,7 +55,7 @@ def apply_run(lake: Lake, arrivals: Tables, label: str, settings: Settings = DEF
     if gold.COMPLIANCE.name in lake.names():
         tables[gold.COMPLIANCE.name] = lake.keyed(gold.COMPLIANCE.name, gold.COMPLIANCE_KEY)
 
-    with running_stage(lake, "validate", settings), workspace(lake.spark, "run") as staging:
+    with changing_silver(lake, settings, label), workspace(lake.spark, "run") as staging:
         keep = staged_in(staging)
         run = Revalidation(arrivals, silver, tables[QUARANTINE].read(label), label, settings, keep)
 

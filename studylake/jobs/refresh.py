@@ -62,7 +62,7 @@ def validate(bronze: Tables, lake: Lake, settings: Settings = DEFAULTS) -> None:
 
     Each dataset is cleaned and joined to its parents once; both outputs read that staged result.
     """
-    with running_stage(lake, "validate", settings), workspace(lake.spark, "validation") as staging:
+    with changing_silver(lake, settings), workspace(lake.spark, "validation") as staging:
         store_validated(Silver(bronze, settings, staged_in(staging)), lake, bronze)
 
 
@@ -135,11 +135,8 @@ def is_current(lake: Lake, stage: str) -> bool:
 
 
 @contextmanager
-def running_stage(lake: Lake, name: str, settings: Settings | None = None) -> Iterator[None]:
-    """Mark a stage out of date while it runs, and the stages after it until they have run too.
-
-    `settings` become the lake's `stored_settings` when the stage has succeeded.
-    """
+def running_stage(lake: Lake, name: str) -> Iterator[None]:
+    """Mark a stage out of date while it runs, and the stages after it until they have run too."""
     position = STAGES.index(name)
     blocking = [stage for stage in outdated_stages(lake) if stage in STAGES[:position]]
     if blocking:
@@ -147,6 +144,20 @@ def running_stage(lake: Lake, name: str, settings: Settings | None = None) -> It
     marker = lake.root / "outdated.json"
     marker.write_text(json.dumps(STAGES[position:]))
     yield
-    if settings:
-        (lake.root / "settings.json").write_text(settings.to_json())
     marker.write_text(json.dumps(STAGES[position + 1 :]))
+
+
+@contextmanager
+def changing_silver(lake: Lake, settings: Settings, run: str | None = None) -> Iterator[None]:
+    """The validation stage, in full or for one labelled `run`. Its `settings` become the lake's own.
+
+    A run builds on the stored tables, so it is refused while anything else has left them half written.
+    """
+    marker = lake.root / "unfinished.txt"
+    if run and marker.exists() and marker.read_text() not in ("", run):
+        raise StaleLayerError(f"'{marker.read_text()}' stopped midway on {lake.root}; repeat it or validate in full")
+    with running_stage(lake, "validate"):
+        marker.write_text(run or "validate")
+        yield
+        (lake.root / "settings.json").write_text(settings.to_json())
+        marker.write_text("")

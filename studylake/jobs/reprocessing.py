@@ -1,7 +1,7 @@
 """Validating again after misspelt references have been repaired."""
 
 from studylake.datasets import Tables
-from studylake.jobs.refresh import running_stage, store_validated
+from studylake.jobs.refresh import changing_silver, store_validated
 from studylake.plans.repairs import REFERENCES, repair_log, repaired
 from studylake.plans.silver import Silver
 from studylake.settings import DEFAULTS, Settings
@@ -16,7 +16,7 @@ def reprocess(bronze: Tables, lake: Lake, keep: Keep, settings: Settings = DEFAU
 
     Bronze stays as delivered, so a rerun gives the same tables, and a plain validation undoes the repairs.
     """
-    with running_stage(lake, "validate", settings):
+    with changing_silver(lake, settings):
         log = lake.sink_table(REPAIR_LOG, repair_log(bronze))
         silver = Silver(repaired(bronze, log), settings, keep)
         store_validated(silver, lake, REFERENCES)

@@ -3,20 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studylake.datasets import ARRIVAL, DATASETS, Tables
+from studylake.datasets import ARRIVAL, DATASETS, REFERENCES, Tables
 from studylake.operators.joins import lookup
 from studylake.operators.reshape import union_batches, union_labelled
 from studylake.operators.rules import breaks_any
 from studylake.plans.silver import Silver
 
-# The reference columns of each dataset that has some, and the dataset that each refers to.
-REFERENCES = {
-    "subjects": {"site_id": "sites"},
-    "visits": {"site_id": "sites", "subject_id": "subjects"},
-    "lab_results": {"subject_id": "subjects"},
-    "protocol_deviations": {"site_id": "sites"},
-}
-
 
 def repair_log(bronze: Tables) -> DataFrame:
     """One row per reference that can be repaired, with its record, `field`, `old_value` and `new_value`.

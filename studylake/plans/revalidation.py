@@ -12,9 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studylake.datasets import ARRIVAL, DATASETS, Tables
+from studylake.datasets import ARRIVAL, DATASETS, REFERENCES, Tables
 from studylake.lazy import OnDemand
-from studylake.operators.joins import distinct_keys, flag_known, lookup
+from studylake.operators.joins import flag_known, lookup
 from studylake.operators.reshape import union_batches
 from studylake.plans import silver
 from studylake.settings import Settings
@@ -51,6 +51,7 @@ class Revalidation(OnDemand[Reassessed]):
         super().__init__(arrivals, self._reassess)
         self._arrivals, self._stored, self._quarantine = arrivals, stored, quarantine
         self._label, self._settings, self._keep = label, settings, keep
+        self._moved = OnDemand(("sites", "subjects"), self._entered_or_left)
 
     def quarantine(self) -> tuple[DataFrame, DataFrame]:
         """The affected rows of the quarantine before and after."""
@@ -78,26 +79,28 @@ class Revalidation(OnDemand[Reassessed]):
     def _affected(self, name: str, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of Silver and of the quarantine whose outcome may change."""
         key, logged = DATASETS[name].key, self._quarantine.where(F.col("dataset") == name)
+        flagged, waiting, retracted = logged, F.lit(False), None
+        for field, parent in REFERENCES[name].items():
+            flagged = flag_known(flagged, self._moved[parent], field, f"_moved_{field}")
+            waiting |= F.col(f"_moved_{field}")
+        reopened = flagged.where(waiting).drop("_moved_site_id", "_moved_subject_id")
+        if "subject_id" in REFERENCES[name] and not self._moved["subjects"].where("NOT entered").isEmpty():
+            retracted = self._moved["subjects"].where("NOT entered").select("subject_id")
+
         stored = self._stored[name].read(self._label)
-        orphaned, waiting = stored.limit(0), F.lit(False)
-        flagged = logged
-        if name != "lab_results":
-            flagged = flag_known(flagged, self._only_in("sites", "after"), "site_id", "_new_site")
-            waiting |= F.col("_new_site")
-        if name in ("visits", "lab_results"):
-            retracted = self._only_in("subjects", "before")
-            moved = retracted.union(self._only_in("subjects", "after"))
-            flagged = flag_known(flagged, moved, "subject_id", "_moved_subject")
-            waiting |= F.col("_moved_subject")
-            if not retracted.isEmpty():
-                orphaned = lookup(stored, retracted, "subject_id", "left_semi")
-        reopened = flagged.where(waiting).drop("_new_site", "_moved_subject")
         if SILVER_KEYS[name] == ARRIVAL:
+            orphaned = stored.limit(0) if retracted is None else lookup(stored, retracted, "subject_id", "left_semi")
             return self._keep(orphaned), self._keep(reopened)
 
         # Copies of a subject and versions of a visit are judged together.
-        ids = self._keep(union_batches(each.select(key) for each in (arrivals, reopened, orphaned)).distinct())
-        return self._keep(self._matching(name, ids)), self._keep(lookup(logged, ids, key, "left_semi", True))
+        ids = self._keep(arrivals.select(key).union(reopened.select(key)).distinct().withColumn("_named", F.lit(True)))
+        if retracted is None:
+            before = self._keep(self._matching(name, ids))
+        else:
+            # Visits are not stored by subject, so finding these takes a scan, which serves the ids as well.
+            marked = flag_known(lookup(stored, ids, key, match_nulls=True), retracted, "subject_id", "_orphaned")
+            before = self._keep(marked.where("_named OR _orphaned").drop("_named", "_orphaned"))
+        return before, self._keep(lookup(logged, ids.select(key).union(before.select(key)), key, "left_semi", True))
 
     def _check(self, name: str, records: DataFrame) -> silver.Checked:
         if name == "lab_results":
@@ -114,11 +117,12 @@ class Revalidation(OnDemand[Reassessed]):
         untouched = lookup(self._matching(name, children).select(key), before.select(key), key, "left_anti", True)
         return untouched.union(after.select(key))
 
-    def _only_in(self, name: str, state: str) -> DataFrame:
-        """The ids that are in Silver only `before` the run, or only `after` it."""
+    def _entered_or_left(self, name: str) -> DataFrame:
+        """The ids that are in Silver only before the run, or that `entered` with it."""
         key, (before, after, *_) = DATASETS[name].key, self[name]
-        there, other = (before, after) if state == "before" else (after, before)
-        return self._keep(lookup(distinct_keys(there, key), other.select(key), key, "left_anti"))
+        states = before.select(key, F.lit(False).alias("entered")).union(after.select(key, F.lit(True)))
+        per_id = states.groupBy(key).agg(F.max("entered").alias("entered"), F.count("*").alias("states"))
+        return self._keep(per_id.where("states = 1"))
 
     def _matching(self, name: str, ids: DataFrame) -> DataFrame:
         return self._stored[name].read_matching(ids, self._label)

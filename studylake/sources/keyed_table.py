@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from studylake.functions.columns import column, quoted
 from studylake.operators.duplicates import dedupe_keep_first
-from studylake.operators.joins import lookup
+from studylake.operators.joins import lookup, screen
 from studylake.operators.reshape import union_batches
 from studylake.sources.files import Location, file_safe
 
@@ -103,16 +103,23 @@ class KeyedTable:
         return like.limit(0)
 
     def read_matching(self, arrivals: DataFrame, before: str) -> DataFrame:
-        """The rows, as the upsert labelled `before` finds them, whose key occurs in `arrivals`."""
+        """The rows, as the upsert labelled `before` finds them, whose key occurs in `arrivals`.
+
+        A few keys are looked up in their buckets alone. Many touch most buckets, and then the stored rows
+        are screened as they are read, so that only likely matches are shuffled.
+        """
         state = self._state(before)
         if state is None:
             return arrivals.limit(0)
         buckets = arrivals.agg(F.collect_set(self._bucket())).first()[0]
-        listed = f"{_BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})" if len(buckets) < _BUCKETS / 2 else "true"
         keys = arrivals.select(*self._keys).distinct()
 
         def wanted(rows: DataFrame) -> DataFrame:
-            return lookup(rows.where(listed), keys, self._keys, "left_semi", match_nulls=True)
+            if len(buckets) < _BUCKETS / 2:
+                likely = rows.where(f"{_BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
+            else:
+                likely, _ = screen(rows, arrivals, self._keys)
+            return lookup(likely, keys, self._keys, "left_semi", match_nulls=True)
 
         return self._rows(state, wanted)
 

@@ -210,6 +210,8 @@ def test_runs_applied_one_by_one_equal_a_rebuild_also_after_a_stop(spark, lake,
     with monkeypatch.context() as patched, pytest.raises(OSError, match="disk lost"):
         patched.setattr(KeyedTable, "upsert", failing_upsert)
         apply(*RUNS[1:])
+    with pytest.raises(refresh.StaleLayerError, match="stopped midway"):
+        apply(RUNS[2])
     for _ in range(2):
         apply(*RUNS[1:])
 

@@ -114,6 +114,7 @@ def test_small_upserts_read_part_of_the_table_and_never_rewrite_it(spark, lake,
 
     assert rows_read(spark, update) < 60_000
     assert values(table.read().where("id < 4"), "id", "value") == [(0, 2), (2, 15), (3, 21)]
+    assert table.read_matching(spark.range(60_000, 200_000), "many").count() == 40_000
 
 
 def test_a_failed_upsert_changes_nothing(spark, lake):
