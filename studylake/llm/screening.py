@@ -1,35 +1,14 @@
-"""Picking a few wide rows out of many without shuffling all of them."""
-
-from collections.abc import Sequence
-from functools import reduce
+"""Applying deduplication decisions to documents without shuffling all their texts."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.llm.tasks import stage, text_or_empty
-from studylake.operators.joins import lookup
+from studylake.operators.joins import lookup, screen
 
-_FILTER_WORDS = 1 << 20
-_BITS_PER_KEY = 3
 _IDENTITY = ("id", "text_hash")
 
 
-def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split `rows` into those whose key may be in `wanted`, and those whose key is certainly not.
-
-    Only a Bloom filter is broadcast: at most 2^20 words of 64 bits, however large `wanted` is. Past
-    some ten million keys it fills up and passes ever more rows on to the exact join that must follow.
-    """
-    hashed = F.xxhash64(*keys)
-    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
-    places = [F.shiftrightunsigned(hashed, 58 - 6 * bit).bitwiseAND(63).cast("int") for bit in range(_BITS_PER_KEY)]
-    ones = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
-    bits = reduce(lambda left, right: left.bitwiseOR(right), ones)
-    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    matches = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), matches, "left_semi"), rows.join(F.broadcast(words), matches, "left_anti")
-
-
 def identity(id_col: str, text_col: str) -> list[Column]:
     """The columns `id` and `text_hash`, which tell documents apart even where ids are null or repeated."""
     return [F.col(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("text_hash")]
