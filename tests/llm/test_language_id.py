@@ -29,7 +29,8 @@ def test_known_words_come_first_and_unseen_ones_back_off(spark):
     rows = identify_languages(documents(spark, enumerate(texts)), profiles).collect()
     assert [row.lang_pred for row in rows[:6]] == ["a", "b", "a", "b", "a", "und"]
     assert [round(row.score) for row in rows[:6]] == [1, 1, 1, 1, 0, 0]
-    assert rows[6].score < 0.7
+    kept = keep_identified(documents(spark, enumerate(texts)), profiles)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 3]
 
 
 def test_the_profiles_stay_within_their_bound(spark, small_data):
