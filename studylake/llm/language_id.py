@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 _LETTERS_AND_MARKS = "LM"
 _WHOLE_WORD = 0
 _COUNTS = pa.schema([("lang", pa.string()), ("word", pa.string()), ("count", pa.int64())])
+_NGRAM_COUNTS = pa.schema({"lang": pa.string(), "length": pa.int64(), "feature": pa.binary(), "count": pa.int64()})
 _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
 
@@ -98,15 +99,10 @@ def learn_languages(
     counted = map_batches(labelled, _count_words, _COUNTS).groupBy("lang", "word").agg(F.sum("count").alias("count"))
     words = stage(counted, "language-words")
 
-    padded = words.select("lang", "count", F.concat(F.lit(" "), "word", F.lit(" ")).alias("padded"))
-    ngrams = (
-        padded.withColumn("length", F.explode(F.sequence(F.lit(1), F.least(F.length("padded"), F.lit(longest_ngram)))))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("padded") - F.col("length") + 1)))
-        .groupBy("lang", "length", F.substr("padded", "start", "length").alias("feature"))
-        .agg(F.sum("count").alias("count"))
-    )
-    whole = words.select("lang", F.lit(_WHOLE_WORD).alias("length"), F.col("word").alias("feature"), "count")
-    features = whole.unionByName(stage(ngrams, "language-ngrams").where(F.col("feature") != " "))
+    ngrams = map_batches(words, lambda batches: _count_ngrams(batches, longest_ngram), _NGRAM_COUNTS)
+    ngrams = stage(ngrams.groupBy("lang", "length", "feature").agg(F.sum("count").alias("count")), "language-ngrams")
+    whole = words.select("lang", F.lit(_WHOLE_WORD), F.col("word").cast("binary"), "count")
+    features = ngrams.where(F.col("feature") != F.lit(code_points(" ").tobytes())).union(whole)
     totals = features.groupBy("lang", "length").agg(F.sum("count").alias("total"))
     rated = lookup(features, stage(totals, "language-totals"), ["lang", "length"], "inner")
     rated = rated.withColumn("frequency", F.col("count") / F.col("total"))
@@ -159,6 +155,16 @@ def _count_words(batches: Batches) -> Batches:
             yield pa.record_batch([pa.repeat(lang, len(distinct)), distinct, counts], schema=_COUNTS)
 
 
+def _count_ngrams(batches: Batches, longest: int) -> Batches:
+    for words in (batch[chunk] for batch in batches for chunk in text_chunks(batch["word"])):
+        for length in range(1, longest + 1):
+            ngrams, word = _features(words["word"], length)
+            rows = pa.table(words.drop_columns("word").take(word)).append_column("feature", ngrams)
+            summed = rows.group_by(["lang", "feature"], use_threads=False).aggregate([("count", "sum")])
+            columns = [summed["lang"], pa.repeat(length, len(summed)), summed["feature"], summed["count_sum"]]
+            yield from pa.table(columns, schema=_NGRAM_COUNTS).to_batches()
+
+
 def _profiles(entries: pa.Table, floor: float) -> LanguageProfiles:
     sizes = entries.filter(pc.field("length") == _WHOLE_WORD).group_by("lang").aggregate([("total", "max")])
     words = dict(zip(sizes["lang"].to_pylist(), sizes["total_max"].to_pylist()))
@@ -166,9 +172,7 @@ def _profiles(entries: pa.Table, floor: float) -> LanguageProfiles:
     frequencies = {}
     for length in entries["length"].unique().to_pylist():
         rows = entries.filter(pc.field("length") == length).sort_by("feature")
-        features, counts = pc.value_counts(rows["feature"].cast(pa.string())).flatten()
-        if length != _WHOLE_WORD:
-            features = binaries(code_points("".join(features.to_pylist())), length * np.arange(len(features) + 1))
+        features, counts = pc.value_counts(rows["feature"].cast(pa.large_binary())).flatten()
         language = index_in(rows["lang"].combine_chunks(), pa.array(languages))
         gain = np.log10(rows["frequency"].to_numpy()) - floor
         frequencies[length] = Frequencies(features, bounds_of(counts.to_numpy()), language, gain)
@@ -176,9 +180,9 @@ def _profiles(entries: pa.Table, floor: float) -> LanguageProfiles:
 
 
 def _features(words: pa.Array, length: int) -> tuple[pa.Array, np.ndarray]:
-    """The words themselves, or their n-grams in UTF-32 with a space at either end; and the word of each."""
+    """The words in UTF-8, or their n-grams in UTF-32 with a space at either end; and the word of each."""
     if length == _WHOLE_WORD:
-        return words, np.arange(len(words))
+        return words.cast(pa.large_binary()), np.arange(len(words))
     sizes = pc.utf8_length(words).to_numpy()
     word, start = spread(bounds_of(sizes + 1)[:-1], np.maximum(sizes + 3 - length, 0))
     ngrams = code_points(f" {' '.join(words.to_pylist())} ")[start[:, None] + np.arange(length)]

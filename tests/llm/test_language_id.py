@@ -48,6 +48,11 @@ def test_odd_rows_are_identified_or_dropped(spark):
     assert identify_languages(docs.limit(0), profiles).collect() == []
 
 
+def test_a_text_that_is_one_enormous_word(spark):
+    docs = labelled(spark, ("a", "漢字かな" * 200_000), ("b", "short words"))
+    assert bag(identify_languages(docs, learn_languages(docs)).select("lang", "lang_pred")) == bag(["aa", "bb"])
+
+
 def test_without_labels_nothing_is_predicted_and_texts_with_letters_stay(spark):
     profiles, docs = learn_languages(labelled(spark)), documents(spark, [(1, "word"), (2, "42")])
     assert bag(identify_languages(docs, profiles).select("lang_pred", "score")) == {("und", 0.0): 2}
