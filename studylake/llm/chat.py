@@ -154,11 +154,12 @@ def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> C
 def loss_texts(formatted: Column, loss_spans: Column, template: ChatTemplate = ChatTemplate()) -> Column:
     """The unescaped text under each loss span."""
 
-    def under(span: Column) -> Column:
-        covered = F.substr(formatted.cast("binary"), (span["start"] + 1).cast("int"), span["length"])
-        return template.unescape(covered.cast("string"))
+    def under(content: Column, span: Column) -> Column:
+        return template.unescape(F.substr(content, (span["start"] + 1).cast("int"), span["length"]).cast("string"))
 
-    return F.transform(loss_spans, under)
+    # Passing the bytes in as an array of one converts the text once, instead of once per span.
+    as_bytes = F.array(formatted.cast("binary"))
+    return F.transform(as_bytes, lambda content: F.transform(loss_spans, lambda span: under(content, span)))[0]
 
 
 def _earlier(order: str, *group: str) -> WindowSpec:
