@@ -15,9 +15,10 @@ def file_safe(label: str) -> str:
 class Location:
     """A file or folder on any file system. `str()` gives the path to hand to Spark."""
 
-    def __init__(self, spark: SparkSession, path: "str | Location"):
+    def __init__(self, spark: SparkSession, path: "str | Location", size: int | None = None):
         self._spark = spark
         self._path = str(path).rstrip("/")
+        self._size = size
         self._hadoop: tuple[JavaObject, JavaObject] | None = None
 
     def __str__(self) -> str:
@@ -65,6 +66,8 @@ class Location:
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
+        if self._size is not None:
+            return self._size
         system, path = self.hadoop()
         return system.getContentSummary(path).getLength()
 
@@ -78,7 +81,7 @@ class Location:
                 if status.isDirectory():
                     folders.append(status.getPath())
                 else:
-                    yield Location(self._spark, status.getPath().toString())
+                    yield Location(self._spark, status.getPath().toString(), status.getLen())
 
     def glob(self, pattern: str) -> list["Location"]:
         """The locations below this one that match `pattern`, sorted by path."""

@@ -8,7 +8,7 @@ folders of a Spark job that is still writing hold no deliveries yet.
 import re
 import uuid
 from collections.abc import Iterable, Iterator
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +21,7 @@ from studylake.sources.files import Location
 from studylake.sources.line_archive import later_parts
 from studylake.sources.tables import file_stream
 
+_SCHEME_AND_HOST = re.compile("^[^/]*:(//[^/]*)?")
 _HIDDEN = re.compile("/[_.]")
 _UNCOMMITTED = re.compile(r"/(_temporary/\d+|\.spark-staging-[0-9a-f-]{36})/")
 _LISTING = pa.schema([("source_file", pa.string()), ("bytes", pa.int64())])
@@ -60,8 +61,8 @@ class RawFolder:
             F.col("_metadata.file_block_start").alias("start"),
             F.make_valid_utf8("value").alias("text"),
         )
-        by_path = {_plain_path(path.uri): named for path, named in paths.items()}
-        return CsvFiles(lines, lambda uri: by_path[_plain_path(uri)])
+        by_path = {_SCHEME_AND_HOST.sub("", str(path)): named for path, named in paths.items()}
+        return CsvFiles(lines, lambda uri: by_path[unquote(_SCHEME_AND_HOST.sub("", uri))])
 
     def source_file(self, file: Location) -> str:
         """A file's path from this folder's own name on."""
@@ -105,14 +106,15 @@ class RawFolder:
     def _splitting_alike(self, total_bytes: int) -> SparkSession:
         """A session whose splits no longer depend on how many executors there are or on which files a scan skips."""
         largest = self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-        per_core = total_bytes // self.spark.sparkContext.defaultParallelism + 1
-        split_bytes = min(largest, max(per_core, _LEAST_SPLIT_BYTES))
+        cores = self.spark.sparkContext.defaultParallelism
+        split_bytes = min(largest, max(total_bytes // cores + 1, _LEAST_SPLIT_BYTES))
         conf = {
             "spark.sql.files.maxPartitionBytes": str(split_bytes),
             "spark.sql.files.openCostInBytes": str(split_bytes // 32),
             "spark.sql.files.minPartitionNum": "1",
             "spark.sql.files.ignoreMissingFiles": "false",
             "spark.sql.files.ignoreCorruptFiles": "false",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         }
         return session_with(self.spark, conf)
 
@@ -120,7 +122,3 @@ class RawFolder:
 def dataset_of(source_file: Column) -> Column:
     """The dataset that a file was delivered to."""
     return F.split_part(source_file, F.lit("/"), F.lit(2))
-
-
-def _plain_path(uri: str) -> str:
-    return unquote(urlsplit(uri).path)
