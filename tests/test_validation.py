@@ -101,7 +101,7 @@ def test_an_initial_load_needs_no_late_flag_and_keeps_undeclared_columns(spark):
 def test_predicted_outcomes_equal_the_counted_ones(dirty_bronze):
     silver = Silver(dirty_bronze)
     counted = outcomes.stored_outcomes(dirty_bronze, silver, silver.quarantine())
-    assert counted.count() == len(DATASETS) + 10
+    assert counted.count() == 2 * len(DATASETS) + 10
     assert bag(outcomes.predicted_outcomes(silver)) == bag(counted)
 
 
