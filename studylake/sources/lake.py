@@ -107,6 +107,8 @@ class Lake:
 
     def keyed(self, name: str, keys: Sequence[str]) -> KeyedTable:
         """Open a table for upserts. From the first one on, its name in the catalog is a view of its current rows."""
+        if upserted := KeyedTable.find(self.spark, self.path(name)):
+            self._define_view(name, upserted)
         return KeyedTable(self.spark, self.path(name), keys, published=lambda table: self._define_view(name, table))
 
     def sql(self, query: str, parameters: dict[str, object] | None = None) -> DataFrame:
