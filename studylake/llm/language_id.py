@@ -128,11 +128,11 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, text_col: st
 
 
 def keep_identified(
-    docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.6, text_col: str = "text"
+    docs: DataFrame, profiles: LanguageProfiles, min_score: float = 0.5, text_col: str = "text"
 ) -> DataFrame:
     """The rows, unchanged, that are in a learned language with at least `min_score`.
 
-    The default drops texts that are split about evenly between languages or could be in any of them.
+    By default one language has to outweigh all others together, so quoting a foreign passage is fine.
     When nothing was learned no language can be doubted, and only rows without a letter go.
     """
     if not profiles.languages:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from studylake.llm.language_id import identify_languages, keep_identified, learn_languages
 from studylake.llm.queries import predicted_languages
 from tests.llm.corpus import ODD_ROWS, documents, stored_rows, table, with_clashing_columns
-from tests.support import bag
+from tests.support import bag, values
 
 
 def labelled(spark, *rows):
@@ -29,8 +29,9 @@ def test_known_words_come_first_and_unseen_ones_back_off(spark):
     rows = identify_languages(documents(spark, enumerate(texts)), profiles).collect()
     assert [row.lang_pred for row in rows[:6]] == ["a", "b", "a", "b", "a", "und"]
     assert [round(row.score) for row in rows[:6]] == [1, 1, 1, 1, 0, 0]
-    kept = keep_identified(documents(spark, enumerate(texts)), profiles)
-    assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2, 3]
+    docs = documents(spark, enumerate(texts))
+    assert values(keep_identified(docs, profiles), "doc_id") == [0, 1, 2, 3, 6]
+    assert values(keep_identified(docs, profiles, min_score=0.6), "doc_id") == [0, 1, 2, 3]
 
 
 def test_the_profiles_stay_within_their_bound(spark, small_data):
