@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studylake.llm.arrays import bounds_of, index_in, plain_words
+from studylake.llm.arrays import index_in, plain_words
 from studylake.llm.edit_search import Band, HashFilter, Stream, gram_hashes
 from studylake.llm.tasks import map_texts, stage, text_or_empty
 from studylake.operators.ordered import accumulate, running_sum
@@ -73,10 +73,14 @@ class BenchmarkIndex:
         """Per text, the closest and then earliest match of each item that it holds."""
         words, bounds = plain_words(texts, _LETTERS_MARKS_AND_DIGITS)
         stream = Stream(index_in(words, self._vocabulary), bounds)
-        known = {gram: bounds_of(grams.holds(gram_hashes(stream.symbols, gram))) for gram, grams in self._grams.items()}
+        known = {}
+        for gram, grams in self._grams.items():
+            hashes = gram_hashes(stream.symbols, gram)
+            places = np.flatnonzero(grams.holds(hashes))
+            known[gram] = places, hashes[places]
         found = [np.zeros((0, 5), np.int64)]
         for items, band in self._bands:
-            for matches in band.search(stream, band.possible_starts(known[band.gram])):
+            for matches in band.search(stream, band.possible_starts(*known[band.gram])):
                 passage, edits, start, end = matches.T
                 text = stream.text_at(start)
                 found.append(np.column_stack([text, items[passage], edits, start - bounds[text], end - start]))

@@ -19,11 +19,12 @@ from studylake.llm.arrays import bounds_of, runs_within, spread
 FOREIGN = -1
 
 _KEYS_PER_WALK = 6
-_POSITIONS_PER_KEY = 3
+_POSITIONS_PER_KEY = 4
 _WALKS_AT_ONCE = 4
 _CALIBRATION_TRIALS = 2000
 _WINDOWS_AT_ONCE = 1024
 _CANDIDATES_AT_ONCE = 8192
+_SYMBOL_CELLS = 512
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -33,12 +34,14 @@ class HashFilter:
     def __init__(self, hashes: np.ndarray):
         bits = min(max(len(hashes), 1).bit_length() + 6, 25)
         self._shift = np.uint64(64 - bits)
-        self._cells = np.zeros(1 << bits, bool)
-        self._cells[hashes >> self._shift] = True
+        cells = np.zeros(1 << bits, bool)
+        cells[hashes >> self._shift] = True
+        self._bytes = np.packbits(cells, bitorder="little")
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
         """Whether each hash may be in the set."""
-        return self._cells.take((hashes >> self._shift).view(np.int64))
+        cells = (hashes >> self._shift).view(np.int64)
+        return (self._bytes.take(cells >> 3) >> (cells.astype(np.uint8) & 7) & 1).view(bool)
 
 
 @dataclass(frozen=True)
@@ -77,12 +80,17 @@ class Band:
         self._key_filter = HashFilter(self._keys)
         # An edit spoils at most `gram` of a passage's runs of `gram` symbols, so some must survive in a match.
         self.gram = next((gram for gram in (3, 2) if self._surviving(gram) > 1), 1)
-
-    def possible_starts(self, known_before: np.ndarray) -> np.ndarray:
-        """The places that enough of the passages' grams follow, given how many lie before each place."""
-        reach = int((self.lengths + self.allowed).max()) - self.gram + 1
-        ahead = np.concatenate([known_before[reach:], np.full(min(reach, len(known_before)), known_before[-1])])
-        return np.flatnonzero((ahead - known_before)[:-1] >= self._surviving(self.gram))
+        self._gram_filter = HashFilter(gram_hashes(stream.symbols, self.gram))
+
+    def possible_starts(self, places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        """The starts that enough of these passages' grams follow, given the places and hashes of all that might be."""
+        needed, reach = self._surviving(self.gram), int((self.lengths + self.allowed).max()) - self.gram + 1
+        known = places[self._gram_filter.holds(hashes)]
+        last = known[needed - 1 :]
+        # The starts whose next known gram is `first`, and which still reach the `last` one that they need.
+        first = known[: len(last)]
+        earliest = np.maximum(last - reach, np.append(-1, first)[:-1]) + 1
+        return spread(earliest, np.maximum(first - earliest + 1, 0))[1]
 
     def search(self, stream: Stream, starts: np.ndarray) -> list[np.ndarray]:
         """Tables of (passage, edits, start, end) for the verified matches around windows that share a key."""
@@ -102,6 +110,11 @@ class Band:
         slack, text = int(self.allowed.max()), stream.text_at(starts)
         starts = np.maximum(starts - slack, stream.bounds[text])
         regions = stream.windows(starts, self._passages.shape[1] + 3 * slack)
+        # Each symbol of the passage that its region lacks costs an edit, which rules most candidates out cheaply.
+        row, held = np.arange(len(starts))[:, None], np.zeros((len(starts), _SYMBOL_CELLS), bool)
+        held[row, regions % _SYMBOL_CELLS] = held[:, FOREIGN] = True
+        hopeful = (~held[row, self._passages[passages] % _SYMBOL_CELLS]).sum(axis=1) <= self.allowed[passages]
+        starts, passages, regions, text = (each[hopeful] for each in (starts, passages, regions, text))
         edits, begin, end = best_alignments(self._passages[passages], self.lengths[passages], regions)
         matches = np.column_stack([passages, edits, starts + begin, np.minimum(starts + end, stream.bounds[text + 1])])
         return matches[edits <= self.allowed[passages]]
@@ -186,10 +199,14 @@ def gram_hashes(symbols: np.ndarray, gram: int) -> np.ndarray:
 
 @cache
 def _random_choices(width: int, walks: range) -> tuple[np.ndarray, np.ndarray]:
-    """The coins by step and walk, and each key's positions. A walk takes two steps a symbol on average."""
-    steps, coins, positions = 2 * width, [], []
+    """The coins by step and walk, and each key's positions. A walk takes two steps a symbol on average.
+
+    A key takes one position from each stretch of the walk, since neighbouring ones repeat a symbol.
+    """
+    steps, coins, positions = max(2 * width, _POSITIONS_PER_KEY), [], []
+    stretches = np.linspace(0, steps, _POSITIONS_PER_KEY + 1).astype(int)
     for walk in walks:
         random = np.random.default_rng([width, walk])
         coins.append(random.integers(1 << 32, size=steps, dtype=np.uint32))
-        positions.extend(random.permutation(steps)[:_POSITIONS_PER_KEY] for _ in range(_KEYS_PER_WALK))
+        positions.extend(random.integers(stretches[:-1], stretches[1:]) for _ in range(_KEYS_PER_WALK))
     return np.column_stack(coins), np.array(positions)

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from studylake.llm.decontamination import BenchmarkIndex, MatchRules, drop_contaminated, find_contamination
-from studylake.llm.edit_search import best_alignments
+from studylake.llm.edit_search import FOREIGN, Band, best_alignments, gram_hashes
 from studylake.llm.queries import benchmark_leaks
 from tests.llm.corpus import ODD_ROWS, documents, prose, stored_rows, table, with_clashing_columns
 from tests.support import bag
@@ -42,6 +42,18 @@ def test_verification_is_the_exact_edit_distance():
         assert edits == least_edits(pattern[:length], text) == least_edits(pattern[:length], text[start:end])
 
 
+def test_no_window_that_matches_is_skipped():
+    rng = random.Random(2)
+    for length in (1, 4, 5, 9, 20):
+        passages = [rng.choices(range(50), k=length + extra) for extra in (0, length // 4)]
+        band = Band([np.array(passage) for passage in passages], edit_rate=0.2, recall=0.5)
+        for passage in passages * 200:
+            before = rng.randrange(3)
+            text = ["other"] * before + edited(passage, len(passage) // 5, rng)
+            symbols = np.array([FOREIGN if word == "other" else word for word in text])
+            assert before in band.possible_starts(np.arange(len(text)), gram_hashes(symbols, band.gram))
+
+
 @pytest.mark.parametrize(("edit_rate", "least_recall"), [(0, 1), (0.1, 0.99), (0.2, 0.97), (0.5, 0)])
 def test_recall_and_precision_against_brute_force(edit_rate, least_recall):
     rng = random.Random(1)
