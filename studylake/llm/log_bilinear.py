@@ -6,6 +6,7 @@ tells real symbols from noise, which needs no normalisation; scoring normalises
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 
@@ -37,6 +38,7 @@ class LogBilinear:
             random.normal(0, 0.1, self._shapes[2]),
             np.log(prior),
         ]
+        self._extents = list(pairwise(bounds_of([each.size for each in weights]).tolist()))
         flat = np.concatenate([each.ravel() for each in weights])
         self.state = np.concatenate([flat, np.ones_like(flat)]).astype(np.float32)
 
@@ -80,23 +82,18 @@ class LogBilinear:
         """The natural log of each symbol's probability after those before it in its text, by a full softmax."""
         inputs, _, outputs, biases = self._weights()
         layer = np.column_stack([outputs, biases])
-        ones = np.ones(len(layer), layer.dtype)
         results = [np.zeros(0)]
         for window, counted in self._windows(symbols, bounds, _SCORING_BATCH):
             predicted = np.pad(self._predict(inputs.take(window, axis=0)), [(0, 0), (0, 1)], constant_values=1)
             result = np.einsum("nd,nd->n", predicted, layer.take(window[self.context :], axis=0))
             for start in range(0, len(result), _SOFTMAX_ROWS):
                 rows = slice(start, start + _SOFTMAX_ROWS)
-                scores = layer @ predicted[rows].T
-                highest = scores.max(axis=0)
-                scores -= highest
-                result[rows] -= highest + np.log(ones @ np.exp(scores, out=scores))
+                result[rows] -= _log_normalisers(layer, predicted[rows])
             results.append(result[counted])
         return np.concatenate(results)
 
     def _weights(self) -> list[np.ndarray]:
-        ends = bounds_of([np.prod(shape) for shape in self._shapes])[1:]
-        return [flat.reshape(shape) for flat, shape in zip(np.split(self.state, ends), self._shapes)]
+        return [self.state[start:end].reshape(shape) for (start, end), shape in zip(self._extents, self._shapes)]
 
     def _predict(self, embedded: np.ndarray) -> np.ndarray:
         size = len(embedded) - self.context
@@ -115,5 +112,13 @@ class LogBilinear:
             yield stream[start - self.context : start + size], counted[start : start + size]
 
 
+def _log_normalisers(layer: np.ndarray, predicted: np.ndarray) -> np.ndarray:
+    """The log of each softmax's sum. Training leaves those sums near 1, so they rarely need the careful way."""
+    scores = layer @ predicted.T
+    with np.errstate(all="ignore"):
+        logs = np.log(np.ones(len(layer), layer.dtype) @ np.exp(scores, out=scores))
+    return logs if (np.abs(logs) < 50).all() else np.logaddexp.reduce(layer @ predicted.T)
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)

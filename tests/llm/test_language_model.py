@@ -52,6 +52,8 @@ def test_training_learns_a_cycle_and_probabilities_sum_to_one():
     probabilities = np.exp(model.log_probabilities(continuations, np.arange(9) * 3)[2::3])
     assert probabilities.sum() == pytest.approx(1, abs=1e-5)
     assert probabilities[5] > 0.9
+    model.state *= 10
+    assert np.exp(model.log_probabilities(continuations, np.arange(9) * 3)[2::3]).sum() == pytest.approx(1, abs=1e-2)
 
 
 def test_stored_documents_have_exact_baselines_and_the_model_beats_them_when_held_out(spark, medium_data):
