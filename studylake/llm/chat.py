@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from studylake.llm.tasks import text_or_empty
+from studylake.llm.tables import text_or_empty
 from studylake.operators.joins import lookup
 
 KINDS = ("message", "delta", "edit", "regenerate", "delete")

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studylake.llm.tasks import stage
+from studylake.llm.tables import stage
 from studylake.operators.joins import lookup
 from studylake.sources.scratch import staged_in, workspace
 

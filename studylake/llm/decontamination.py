@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from studylake.llm.arrays import index_in, plain_words
 from studylake.llm.edit_search import Band, HashFilter, Stream, gram_hashes
-from studylake.llm.tasks import map_texts, stage, text_or_empty
+from studylake.llm.tables import stage, text_or_empty
+from studylake.llm.tasks import map_texts
 from studylake.operators.ordered import accumulate, running_sum
 
 _LETTERS_MARKS_AND_DIGITS = "LMN"

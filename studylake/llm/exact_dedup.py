@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from studylake.llm.screening import identity, keep_chosen
-from studylake.llm.tasks import stage, text_or_empty
+from studylake.llm.tables import identity, keep_chosen, stage, text_or_empty
 from studylake.operators.joins import lookup, screen, with_group_totals
 from studylake.session import DISK_STATE_CONF, session_with
 from studylake.sources.files import Location

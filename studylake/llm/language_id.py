@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylake.llm.arrays import binaries, bounds_of, code_points, index_in, owners, plain_words, spread, text_chunks
-from studylake.llm.tasks import map_texts, stage, text_or_empty
+from studylake.llm.tables import stage, text_or_empty
+from studylake.llm.tasks import map_texts
 from studylake.operators.joins import lookup
 from studylake.workers import Batches, map_batches
 

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from studylake.llm.arrays import flat_bytes, index_in, split_words, text_chunks
 from studylake.llm.log_bilinear import BOUNDARY, LogBilinear
-from studylake.llm.tasks import map_texts, stage, text_or_empty
+from studylake.llm.tables import stage, text_or_empty
+from studylake.llm.tasks import map_texts
 from studylake.operators.joins import lookup
 from studylake.workers import Batches, map_batches
 

@@ -17,7 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from studylake.llm.arrays import binaries, bounds_of, flat_bytes, spread, text_chunks
 from studylake.llm.hilbert import Curve
-from studylake.llm.tasks import map_texts, stage
+from studylake.llm.tables import stage
+from studylake.llm.tasks import map_texts
 from studylake.llm.tokenizing import vocabulary_size, worker_encoder
 from studylake.operators.ordered import accumulate, running_sum
 from studylake.workers import Batches, map_batches

@@ -16,7 +16,7 @@ from studylake.llm.licenses import labels_of, scan_licenses
 from studylake.llm.packing import pack_documents
 from studylake.llm.sharding import assign_shards
 from studylake.llm.simhash import near_duplicates
-from studylake.llm.tasks import stage, text_or_empty
+from studylake.llm.tables import stage, text_or_empty
 from studylake.operators.joins import lookup
 from studylake.sources.scratch import workspace
 from studylake.sources.tables import scan_parquet

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studylake.llm.tasks import stage, text_or_empty
+from studylake.llm.tables import stage, text_or_empty
 from studylake.operators.joins import with_group_totals
 from studylake.operators.ordered import accumulate, running_sum
 

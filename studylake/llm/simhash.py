@@ -22,8 +22,8 @@ from xxhash import xxh64_intdigest
 
 from studylake.llm.arrays import bounds_of, owners, runs_within, spread
 from studylake.llm.components import connected_components, spanning_stars
-from studylake.llm.screening import identity, keep_chosen
-from studylake.llm.tasks import map_texts, stage
+from studylake.llm.tables import identity, keep_chosen, stage
+from studylake.llm.tasks import map_texts
 from studylake.operators.joins import lookup, with_group_totals
 from studylake.workers import Batches, map_batches
 

@@ -1,14 +1,26 @@
-"""Applying deduplication decisions to documents without shuffling all their texts."""
+"""DataFrame steps that several operators share. All are made of built-in functions."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studylake.llm.tasks import stage, text_or_empty
 from studylake.operators.joins import lookup, screen
+from studylake.sources.scratch import new_folder
 
 _IDENTITY = ("id", "text_hash")
 
 
+def text_or_empty(column: str) -> Column:
+    """A text column with null read as the empty text."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def stage(table: DataFrame, purpose: str) -> DataFrame:
+    """Compute `table` once into a new Parquet table in the shared folder, and return that."""
+    path = str(new_folder(table.sparkSession, purpose))
+    table.write.parquet(path, compression="zstd")
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def identity(id_col: str, text_col: str) -> list[Column]:
     """The columns `id` and `text_hash`, which tell documents apart even where ids are null or repeated."""
     return [F.col(id_col).alias("id"), F.xxhash64(text_or_empty(text_col)).alias("text_hash")]

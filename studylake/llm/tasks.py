@@ -1,4 +1,4 @@
-"""Running array code inside Spark tasks, and keeping intermediate tables."""
+"""Running array code on a text column inside Spark tasks."""
 
 from collections.abc import Callable
 
@@ -8,22 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from studylake.llm.arrays import text_chunks
-from studylake.sources.scratch import new_folder
+from studylake.llm.tables import text_or_empty
 from studylake.workers import ship_library
 
 
-def text_or_empty(column: str) -> Column:
-    """A text column with null read as the empty text."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
-
-
-def stage(table: DataFrame, purpose: str) -> DataFrame:
-    """Compute `table` once into a new Parquet table in the shared folder, and return that."""
-    path = str(new_folder(table.sparkSession, purpose))
-    table.write.parquet(path, compression="zstd")
-    return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
 def map_texts(
     spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: pa.DataType, text_col: str
 ) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylake.llm.arrays import text_chunks
-from studylake.llm.tasks import stage, text_or_empty
+from studylake.llm.tables import stage, text_or_empty
 from studylake.llm.warc_salvage import Gap, Record, labelled_digest, salvage
 from studylake.operators.joins import lookup, screen
 from studylake.sources.files import Location
