@@ -19,7 +19,7 @@ from studylake.sources.scratch import new_folder
 def scan_csv_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of every raw CSV record under its header's name, before null tokens are applied."""
     records = restored_raw_folder(spark, data_dir).scan_datasets().records(dataset=dataset_of(F.col("source_file")))
-    fields = F.inline(F.arrays_zip(F.slice("columns", 1, "n_fields"), "fields")).alias("column_name", "raw_value")
+    fields = F.inline(F.arrays_zip(F.slice("columns", 1, F.size("fields")), "fields")).alias("column_name", "raw_value")
     return records.select("dataset", *ARRIVAL, fields).fillna("", subset=["raw_value"])
 
 

@@ -111,24 +111,28 @@ class CsvFiles:
         self.names = sorted({name for _, _, names in headers for name in names})
 
     def records(self, **per_file: Column) -> DataFrame:
-        """One row per record: `source_row` from 1, `n_fields`, the array `fields`, and its file's columns.
+        """One row per record: `source_row` from 1, the array `fields`, in which empty is null, and its file's columns.
 
-        Those are the ones of `headers`, and any that `per_file` derives from them. In `fields` an empty
-        value is null, and those at the end are left out, so padding a row with commas is harmless.
+        Those are the ones of `headers`, and any that `per_file` derives from them. Commas that only pad a
+        row beyond its header lose nothing, and are ignored.
         """
-        unpadded = F.rtrim("record", F.lit(","))
-        schema = ", ".join(f"_{place} string" for place in range(self._width + 1))
-        records = (
-            self._texts.where("source_row > 0")
-            .join(F.broadcast(self._headers.withColumns(per_file)), "file")
-            .withColumn("fields", F.from_csv(F.concat(unpadded, F.lit(f",{_END}")), schema, _DIALECT))
-            .withColumn("fields", F.array("fields.*"))
-        )
-        size = F.array_position("fields", _END).cast("int") - 1
+        places, width = [f"_{place}" for place in range(self._width + 1)], F.size("columns")
+
+        def parsed(record: Column) -> Column:
+            # Filled up to the widest header, a sound row does not take Spark's detour for malformed ones.
+            filled = F.concat(record, F.lit(f",{_END}"), F.repeat(F.lit(","), self._width - width))
+            return F.from_csv(filled, ", ".join(f"{place} string" for place in places), _DIALECT)
+
+        def before_end(row: Column) -> Column:
+            values = F.array(*(row[place] for place in places))
+            size = F.array_position(values, _END).cast("int") - 1
+            return F.when(size.between(0, width), F.slice(values, 1, size))
+
+        records = self._texts.where("source_row > 0").join(F.broadcast(self._headers.withColumns(per_file)), "file")
+        unpadded = F.transform(F.array(parsed(F.rtrim("record", F.lit(",")))), before_end)[0]
         surplus = F.raise_error(F.format_string("Record %d of %s has too many values", "source_row", "source_file"))
-        fields = F.when(size.between(0, F.size("columns")), F.slice("fields", 1, size)).otherwise(surplus)
-        n_fields = size + F.octet_length("record") - F.octet_length(unpadded)
-        return records.withColumns({"n_fields": n_fields, "fields": fields}).drop("file", "record")
+        fields = F.coalesce(before_end(F.col("fields")), unpadded, surplus)
+        return records.withColumn("fields", parsed(F.col("record"))).withColumn("fields", fields).drop("file", "record")
 
     def _record_texts(self, settled: dict[int, _Settled]) -> DataFrame:
         shared = self._lines.sparkSession.sparkContext.broadcast(settled)

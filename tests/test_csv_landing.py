@@ -51,7 +51,7 @@ def scan(spark, tmp_path, files: dict[str, str]):
 
 def actual_records(files) -> list[tuple]:
     def all_fields(row) -> tuple:
-        return (*(field or "" for field in row.fields), *[""] * (row.n_fields - len(row.fields)))
+        return tuple(field or "" for field in row.fields)
 
     rows = files.records().collect()
     return [(row.source_file, tuple(row["columns"]), row.source_row, all_fields(row)) for row in rows]
