@@ -20,6 +20,8 @@ def map_texts(
 
     def apply(texts: pa.Array) -> pa.Array:
         results = [function(texts[chunk]).cast(returns) for chunk in text_chunks(texts)]
+        # Workers outlive their stage, and would otherwise keep this memory from the stages that follow.
+        pa.default_memory_pool().release_unused()
         return pa.chunked_array(results, returns).combine_chunks()
 
     return F.arrow_udf(apply, from_arrow_type(returns))(F.make_valid_utf8(text_or_empty(text_col)))
