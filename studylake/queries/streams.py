@@ -73,7 +73,8 @@ def stream_site_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weekly_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each site's protocol deviations per week as they stream in, late reports included."""
-    bronze, lake = bronze_of(session_with(spark, DISK_STATE_CONF), data_dir), Lake.scratch(spark)
+    log_changes_only = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+    bronze, lake = bronze_of(session_with(spark, DISK_STATE_CONF | log_changes_only), data_dir), Lake.scratch(spark)
     deviations, sites = bronze["protocol_deviations"], bronze["sites"]
     replay([deviations], lambda stream: reports.count_weekly_deviations(stream, sites, lake))
     return lake.scan_table(reports.LIVE_WEEKLY_DEVIATIONS)
