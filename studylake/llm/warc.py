@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylake.llm.arrays import text_chunks
+from studylake.llm.file_bytes import map_files
 from studylake.llm.tables import stage, text_or_empty
 from studylake.llm.warc_salvage import Gap, Record, labelled_digest, salvage
 from studylake.operators.joins import lookup, screen
@@ -78,17 +79,10 @@ def write_archives(
 def scan_archives(spark: SparkSession, path: str | Location, max_member_bytes: int = 1 << 30) -> DataFrame:
     """Every sound record and every damaged gap of the files below `path`, for `records` and `gaps`.
 
-    Damage never fails the job, and empty files give no rows. A task holds one file at a time, which
-    suits the usual archives of up to a gigabyte; Spark refuses a file of over two.
+    Damage never fails the job, and empty files give no rows. Files named `*.gz` and `*.warc` stream
+    through their task, so memory depends on the largest record and not on the size of an archive.
     """
-
-    def scan(batches: Batches) -> Batches:
-        for batch in batches:
-            for file, content in zip(batch["path"], batch["content"]):
-                yield from _batched(file.as_py(), salvage(content.as_py(), max_member_bytes))
-
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(str(path))
-    return map_batches(files.select("path", "content"), scan, _SCANNED)
+    return map_files(spark, path, lambda file, chunks: _batched(file, salvage(chunks, max_member_bytes)), _SCANNED)
 
 
 def records(scanned: DataFrame) -> DataFrame:

@@ -2,14 +2,14 @@
 
 A file may hold gzip members, plain records or both. Whatever fails a check starts a gap, and the
 scan goes on at the next gzip header or version line at which all checks pass. Every byte of the
-file ends up in a record or in a gap.
+file ends up in a record or in a gap. Only the bytes around the current record are held.
 """
 
 import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 # The header fields that the WARC standard demands of every record.
@@ -17,8 +17,9 @@ _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
 
 _GZIP_HEADER = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
-_VERSION = re.compile(rb"WARC/\d\.\d+\r\n")
+_VERSION = re.compile(rb"WARC/\d\.\d\d?\r\n")
 _CANDIDATE = re.compile(_GZIP_HEADER + b"|" + _VERSION.pattern)
+_LONGEST_CANDIDATE = len(b"WARC/0.18\r\n")
 _FIELD = re.compile(rb"([!-9;-~]+):([^\r\n]*(?:\r\n[ \t][^\r\n]*)*)\r\n")
 _INFLATE_STEP = 8192
 
@@ -49,63 +50,108 @@ class _Damaged(Exception):
     """A check failed."""
 
 
-def salvage(content: bytes, max_member_bytes: int = 1 << 30) -> Iterator[Record | Gap]:
-    """The records and gaps of a file in order. A member that inflates beyond `max_member_bytes` is a gap."""
+class _CutShort(_Damaged):
+    """A check failed for want of bytes, which may yet arrive."""
+
+
+class _Window:
+    """The `content` of a file from the offset `start` on, as far as it has been read."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self.start, self.content, self._chunks = 0, b"", iter(chunks)
+
+    @property
+    def end(self) -> int:
+        """The offset after the last byte read."""
+        return self.start + len(self.content)
+
+    def extend(self, position: int, size: int) -> bool:
+        """Forget what lies before `position` and read on until `size` bytes follow it. Tells whether any came."""
+        added, missing = [], position + size - self.end
+        while missing > 0 and (chunk := next(self._chunks, None)) is not None:
+            added.append(chunk)
+            missing -= len(chunk)
+        if added:
+            self.start, self.content = position, b"".join([self.content[position - self.start :], *added])
+        return any(added)
+
+    def next_candidate(self, position: int) -> int:
+        """The offset of the first gzip header or version line from `position` on, or the end of the file."""
+        while not (candidate := _CANDIDATE.search(self.content, position - self.start)):
+            position = max(position, self.end - _LONGEST_CANDIDATE)
+            if not self.extend(position, 2 * _LONGEST_CANDIDATE):
+                return self.end
+        return self.start + candidate.start()
+
+
+def salvage(content: bytes | Iterable[bytes], max_member_bytes: int = 1 << 30) -> Iterator[Record | Gap]:
+    """The records and gaps of a file in order, whether it comes whole or in chunks of any size.
+
+    A member or a plain record of more than `max_member_bytes` is a gap.
+    """
+    return _scan(_Window([content] if isinstance(content, bytes) else content), max_member_bytes, max_member_bytes)
+
+
+def labelled_digest(content: bytes) -> str:
+    """SHA-1 as WARC headers spell it."""
+    return f"sha1:{base64.b32encode(hashlib.sha1(content).digest()).decode()}"
+
+
+def _scan(window: _Window, max_record_bytes: int, max_member_bytes: int) -> Iterator[Record | Gap]:
     position, gap_start, reason = 0, 0, None
-    while position < len(content):
+    while window.extend(position, _LONGEST_CANDIDATE) or position < window.end:
+        place = position - window.start
         try:
-            if content.startswith(_GZIP_HEADER, position):
-                inflated, end = _inflate(content, position, max_member_bytes)
-                found = _within_member(inflated, position, end)
+            if window.content.startswith(_GZIP_HEADER, place):
+                inflated, length = _inflate(window.content, place, max_member_bytes)
+                found = _within_member(inflated, position, length, max_record_bytes)
             else:
-                record = _parse(content, position)
-                found, end = [record], position + record.length
+                record = _parse(window.content, place, max_record_bytes)
+                found, length = [record._replace(offset=position)], record.length
         except _Damaged as failure:
-            reason = reason or str(failure)
-            candidate = _CANDIDATE.search(content, position + 1)
-            position = candidate.start() if candidate else len(content)
+            if not (isinstance(failure, _CutShort) and window.extend(position, 2 * (window.end - position))):
+                reason, position = reason or str(failure), window.next_candidate(position + 1)
             continue
         if reason:
             yield Gap(gap_start, position - gap_start, reason)
         yield from found
-        position, gap_start, reason = end, end, None
+        position += length
+        gap_start, reason = position, None
     if reason:
         yield Gap(gap_start, position - gap_start, reason)
 
 
-def labelled_digest(content: bytes) -> str:
-    """SHA-1 as WARC headers spell it."""
-    return f"sha1:{base64.b32encode(hashlib.sha1(content).digest()).decode()}"
-
-
-def _within_member(inflated: bytes, start: int, end: int) -> Iterator[Record | Gap]:
-    for each in salvage(inflated, max_member_bytes=0):
-        yield each._replace(member=start) if isinstance(each, Gap) else each._replace(offset=start, length=end - start)
+def _within_member(inflated: bytes, start: int, length: int, max_record_bytes: int) -> Iterator[Record | Gap]:
+    for each in _scan(_Window([inflated]), max_record_bytes, max_member_bytes=0):
+        yield each._replace(member=start) if isinstance(each, Gap) else each._replace(offset=start, length=length)
 
 
-def _inflate(content: bytes, position: int, max_bytes: int) -> tuple[bytes, int]:
-    inflater, inflated = zlib.decompressobj(wbits=31), bytearray()
+def _inflate(content: bytes, start: int, max_bytes: int) -> tuple[bytes, int]:
+    """What the member at `start` holds, and its compressed length."""
+    inflater, inflated, position = zlib.decompressobj(wbits=31), bytearray(), start
     while not inflater.eof:
         step = content[position : position + _INFLATE_STEP]
         if not step:
-            raise _Damaged("truncated gzip member")
+            raise _CutShort("truncated gzip member")
         try:
             inflated += inflater.decompress(step)
         except zlib.error as error:
             raise _Damaged("corrupt gzip member") from error
-        if len(inflated) > max_bytes:
+        if max(len(inflated), position - start) > max_bytes:
             raise _Damaged("oversized gzip member")
         position += len(step)
-    return bytes(inflated), position - len(inflater.unused_data)
+    return bytes(inflated), position - len(inflater.unused_data) - start
 
 
-def _parse(content: bytes, start: int) -> Record:
+def _parse(content: bytes, start: int, max_bytes: int) -> Record:
     headers, position = _headers(content, start)
     if not all(name in headers for name in _MANDATORY) or not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
         raise _Damaged("missing or invalid mandatory field")
     end = position + int(headers["content-length"])
+    if end - start > max_bytes:
+        raise _Damaged("oversized record")
     if end + len(_BLANK_LINE) > len(content):
-        raise _Damaged("truncated record")
+        raise _CutShort("truncated record")
     if not content.startswith(_BLANK_LINE, end):
         raise _Damaged("wrong content length")
     block = content[position:end]
@@ -126,6 +172,8 @@ def _headers(content: bytes, start: int) -> tuple[dict[str, str], int]:
             raise _Damaged("malformed header")
         headers[name] = f"{headers[name]}, {value}" if name in headers else value
         position = field.end()
+    if content.find(b"\n", position) < 0:
+        raise _CutShort("malformed header")
     if not content.startswith(b"\r\n", position):
         raise _Damaged("malformed header")
     return headers, position + 2

@@ -1,13 +1,16 @@
 """Archives read back exactly, and damage costs only the records it touches. All damage is made up for the tests."""
 
 import gzip
+import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 
 from studylake.llm import warc
+from studylake.llm.file_bytes import map_files
 from studylake.llm.queries import ARCHIVED_PAGES_SQL, archived_pages
 from studylake.llm.warc_salvage import Gap, Record, labelled_digest, salvage
 from tests.llm.corpus import prose, table, with_clashing_columns
@@ -66,6 +69,8 @@ def test_random_damage_loses_only_the_damaged_records_and_every_byte_is_accounte
         content = b"".join(parts)
         found = list(salvage(content))
         assert b"".join(content[each.offset : each.offset + each.length] for each in found) == content
+        size = rng.choice([1, 7, 100, 3000])
+        assert list(salvage(content[start : start + size] for start in range(0, len(content), size))) == found
         recovered = {each.block for each in found if isinstance(each, Record)}
         assert {blocks[n] for n in range(8) if n not in damaged} <= recovered <= set(blocks)
 
@@ -75,17 +80,19 @@ def test_gaps_are_logged_with_their_place_and_reason(spark, tmp_path):
     files = {
         "plain.warc": b"junk" + good + good.replace(b"good", b"evil") + good + good[:-6],
         "whole.warc.gz": gzip.compress(good + b"junk" + good),
+        "members.warc.gz": gzip.compress(good)[:10] + b"\xff" * 9 + gzip.compress(good),
         "empty.warc": b"",
     }
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     scanned = warc.scan_archives(spark, str(tmp_path))
-    assert Counter(row.payload for row in warc.records(scanned).collect()) == {b"good": 4}
+    assert Counter(row.payload for row in warc.records(scanned).collect()) == {b"good": 5}
     assert {(row.file.rpartition("/")[2], *row[1:]) for row in warc.gaps(scanned).collect()} == {
         ("plain.warc", 0, 4, "no version line", None),
         ("plain.warc", 4 + size, size, "wrong block digest", None),
         ("plain.warc", 4 + 3 * size, size - 6, "truncated record", None),
         ("whole.warc.gz", size, 4, "no version line", 0),
+        ("members.warc.gz", 0, 19, "corrupt gzip member", None),
     }
 
 
@@ -95,6 +102,45 @@ def test_a_member_that_inflates_too_far_is_a_gap():
     assert (gap, after.block) == (Gap(0, len(bomb), "oversized gzip member"), b"after")
 
 
+def test_a_record_that_claims_too_many_bytes_is_a_gap():
+    large = record(bytes(20_000))
+    gap, after = salvage(large + record(b"after"), max_member_bytes=10_000)
+    assert (gap, after.block) == (Gap(0, len(large), "oversized record"), b"after")
+
+
+def test_memory_does_not_grow_with_an_archive_or_its_gaps():
+    sound, junk = record(bytes(100_000)), bytes(100_000)
+    tracemalloc.start()
+    try:
+        kinds = Counter(type(each) for each in salvage([sound] * 300 + [junk] * 300 + [sound] * 300))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kinds == {Record: 600, Gap: 1}
+    assert peak < 2_000_000
+
+
+def test_files_stream_through_a_task_unchanged_and_in_small_chunks(spark, tmp_path, set_conf):
+    set_conf({"spark.sql.files.maxPartitionBytes": "64k", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
+    noise = random.Random(0).randbytes(300_000)
+    contents = [noise, noise + b"\0", noise + b"\r\n", b"\n", b"\0\0"]
+    files = {f"{n}{ending}": content for n, content in enumerate(contents) for ending in (".warc", ".warc.gz")}
+    files |= {"unnamed": noise[:100], "marked.warc": b"\xef\xbb\xbftext\n"}
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content)
+    schema = pa.schema({"name": pa.string(), "digest": pa.string(), "largest": pa.int64()})
+
+    def digest(file, chunks):
+        chunks = list(chunks)
+        row = (file.rpartition("/")[2], hashlib.sha1(b"".join(chunks)).hexdigest(), max(map(len, chunks)))
+        yield pa.record_batch([[value] for value in row], schema)
+
+    rows = map_files(spark, str(tmp_path), digest, schema).collect()
+    unmarked = {name: content.removeprefix(b"\xef\xbb\xbf") for name, content in files.items()}
+    assert bag(row[:2] for row in rows) == bag((name, hashlib.sha1(unmarked[name]).hexdigest()) for name in files)
+    assert max(row.largest for row in rows) < 30_000
+
+
 def test_an_empty_table_gives_no_records(spark, tmp_path):
     pages(spark, []).write.parquet(str(tmp_path / "pages.parquet"))
     assert archived_pages(spark, str(tmp_path)).collect() == []
