@@ -31,6 +31,8 @@ _LOG = "_upserts"
 _VERSION = "_version"
 _BUCKET = "_bucket"
 _BUCKETS = 1 << 14
+# Rewriting a table is taken to cost about as much as this many scans of it.
+_SCANS_PER_REWRITE = 3
 
 # A file that is not Parquet, so that reading the folder's outdated files directly fails.
 _NOTICE = "part-of-this-table-is-upserted--read-it-by-name"
@@ -59,10 +61,11 @@ class _Manifest(NamedTuple):
 class KeyedTable:
     """A table with one row per key, null being a key like any other.
 
-    Parquet files that a full refresh left in `folder` are its starting state. Once over `max_changes`
-    folders of changes have piled up they are merged into one. The snapshot is rewritten only when they
-    have grown to half its size, or to give it its buckets, so the work stays in proportion to what
-    changed. `published` is called after each write.
+    Parquet files that a full refresh left in `folder` are its starting state. They have no buckets, so
+    every lookup scans them, and the third upsert rewrites them with buckets. From then on, folders of
+    changes are merged once there are over `max_changes`, and the snapshot is rewritten only when they
+    have grown to half its size, so the work stays in proportion to what changed. `published` is called
+    after each write.
     """
 
     def __init__(
@@ -159,7 +162,8 @@ class KeyedTable:
         written = self._write(changes.withColumn(_VERSION, F.lit(version)), schema)
         state = previous._replace(version=version, label=label, schema=schema, written=written)
         state = state._replace(changes=[*previous.changes, written])
-        self._publish(self._compacted(state) if len(state.changes) > self._max_changes else state)
+        needs_buckets = not state.snapshot and len(state.changes) >= _SCANS_PER_REWRITE
+        self._publish(self._compacted(state) if needs_buckets or len(state.changes) > self._max_changes else state)
 
     def replace(self, label: str, rows: DataFrame) -> None:
         """Make `rows` the whole table."""

@@ -117,6 +117,18 @@ def test_small_upserts_read_part_of_the_table_and_never_rewrite_it(spark, lake,
     assert table.read_matching(spark.range(60_000, 200_000), "many").count() == 40_000
 
 
+def test_a_refreshed_table_stops_being_scanned_after_three_upserts(spark, lake, set_conf):
+    set_conf({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lake.sink_table("state", spark.range(100_000).withColumn("value", F.lit(0)))
+    table = lake.keyed("state", ["id"])
+    for number in range(3):
+        table.upsert(f"step-{number}", spark.range(number, number + 1).withColumn("value", F.lit(1)))
+
+    assert rows_read(spark, lambda: table.read_matching(spark.range(1), "next").collect()) < 20_000
+    assert values(spark.table(f"{lake.database}.state").where("id < 4"), "value") == [0, 1, 1, 1]
+    assert values(table.read(before="step-2").where("id < 4"), "value") == [0, 0, 1, 1]
+
+
 def test_a_failed_upsert_changes_nothing(spark, lake):
     table = lake.keyed("state", ["key"])
     table.upsert("first", changes(spark, a=1))
