@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from studylake.functions.parsing import parse_date
 from studylake.sources.files import Location
+from studylake.sources.replacing import replacing, replacing_partitions
 
 UNDATED = "undated"
 
@@ -36,8 +37,8 @@ def sink_new_csv(table: DataFrame, path: str | Location) -> None:
 
 def sink_report_csv(table: DataFrame, path: str | Location) -> None:
     """Write or replace an export. Nulls are empty, and a sorted table's files are in name order."""
-    Location(table.sparkSession, path).check_replaceable()
-    _writer(table).csv(str(path), mode="overwrite")
+    with replacing(Location(table.sparkSession, path)) as draft:
+        sink_new_csv(table, draft)
 
 
 def scan_report_csv(spark: SparkSession, path: str | Location, schema: str | StructType) -> DataFrame:
@@ -58,11 +59,8 @@ def sink_dated_batch(records: DataFrame, root: str | Location, day: date | None
         return
     stated = F.col("ingestion_date")
     dated = records.withColumn("ingestion_date", F.when(parse_date(stated).isNotNull(), stated).otherwise(UNDATED))
-    if root.exists():
-        for (value,) in dated.select("ingestion_date").distinct().toLocalIterator():
-            (root / f"ingestion_date={value}").check_replaceable()
-    writer = _writer(dated).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("ingestion_date").csv(str(root), mode="overwrite")
+    with replacing_partitions(root) as draft:
+        _writer(dated).partitionBy("ingestion_date").csv(str(draft))
 
 
 def scan_dated_batches(spark: SparkSession, root: str | Location, columns: Sequence[str]) -> DataFrame:

@@ -95,6 +95,8 @@ class Location:
     def check_replaceable(self) -> None:
         """Raise if this folder holds anything but the output of an earlier Spark write."""
         system, path = self.hadoop()
+        if not system.exists(path):
+            return
         if system.isFile(path) or len(self._matches("*")) > len(self._matches("{part-,batch-,_,.}*")):
             raise FileExistsError(f"{self} holds files from elsewhere, and will not be replaced")
 

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from studylake.datasets import DATASETS, Tables
 from studylake.functions.columns import quoted
@@ -13,6 +14,7 @@ from studylake.lazy import OnDemand
 from studylake.session import side_by_side
 from studylake.sources.files import Location, file_safe
 from studylake.sources.keyed_table import KeyedTable
+from studylake.sources.replacing import replacing
 from studylake.sources.scratch import new_folder
 
 # The current database belongs to the whole session, so only one thread may switch it at a time.
@@ -56,7 +58,7 @@ class Lake:
 
     def names(self) -> list[str]:
         """The names of the stored tables."""
-        return [folder.name for folder in self.root.glob("tables/*")]
+        return [folder.name for folder in self.root.glob("tables/*") if not folder.name.startswith(".")]
 
     def registered_tables(self) -> list[str]:
         """The lake's tables as SQL lists them, without the session's unrelated views."""
@@ -81,15 +83,14 @@ class Lake:
         return OnDemand(DATASETS, lambda dataset: self.scan_table(f"{prefix}_{dataset}"))
 
     def sink_table(self, name: str, table: DataFrame) -> DataFrame:
-        """Create or replace a table as Snappy Parquet, and return the stored copy."""
-        self.path(name).check_replaceable()
-        if self.path(name).exists():
-            self._unregister(name)
-        table.write.saveAsTable(
-            self._qualified(name), format="parquet", mode="overwrite", path=str(self.path(name)), compression="snappy"
-        )
-        if table.sparkSession is not self.spark:
-            self._register(name)
+        """Create or replace a table as Snappy Parquet, and return the stored copy.
+
+        The earlier table stays readable until the new one is whole, and remains if the write fails.
+        """
+        with replacing(self.path(name)) as draft:
+            table.write.parquet(str(draft), compression="snappy")
+        self._unregister(name)
+        self._register(name, table.schema.toNullable())
         return self.spark.table(self._qualified(name))
 
     def refresh_layer(self, tables: Tables) -> dict[str, DataFrame]:
@@ -130,13 +131,13 @@ class Lake:
     def _qualified(self, name: str) -> str:
         return f"{quoted(self.database)}.{quoted(name)}"
 
-    def _register(self, name: str) -> None:
-        """Enter a stored table in the catalog with the columns of all its files, or drop what is cached about it."""
+    def _register(self, name: str, schema: StructType | None = None) -> None:
+        """Enter a stored table in the catalog, by default with the columns of all its files, or refresh its entry."""
         if self.spark.catalog.tableExists(self._qualified(name)):
             self.spark.catalog.refreshTable(self._qualified(name))
         else:
             options = {"recursiveFileLookup": "true", "mergeSchema": "true"}
-            self.spark.catalog.createTable(self._qualified(name), str(self.path(name)), "parquet", **options)
+            self.spark.catalog.createTable(self._qualified(name), str(self.path(name)), "parquet", schema, **options)
 
     def _define_view(self, name: str, table: KeyedTable) -> None:
         if self._kind(name) == "TABLE":

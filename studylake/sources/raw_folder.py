@@ -2,7 +2,8 @@
 
 Spark's own listing skips names that start with `_` or `.`, so the folder is listed through Hadoop's
 file API. A sender makes a file appear whole by writing it under another ending first. The working
-folders of a Spark job that is still writing hold no deliveries yet.
+folders of a Spark job that is still writing hold no deliveries, nor do the folders in which this
+library keeps its own drafts and the batches that it has replaced.
 """
 
 import re
@@ -19,11 +20,12 @@ from studylake.session import session_with
 from studylake.sources.csv_splits import CsvFiles
 from studylake.sources.files import Location
 from studylake.sources.line_archive import later_parts
+from studylake.sources.replacing import OWN_FOLDER_PATTERN
 from studylake.sources.tables import file_stream
 
 _SCHEME_AND_HOST = re.compile("^[^/]*:(//[^/]*)?")
 _HIDDEN = re.compile("/[_.]")
-_UNCOMMITTED = re.compile(r"/(_temporary/\d+|\.spark-staging-[0-9a-f-]{36})/")
+_UNDELIVERED = re.compile(rf"/(_temporary/\d+|\.spark-staging-[0-9a-f-]{{36}}|{OWN_FOLDER_PATTERN})/")
 _LISTING = pa.schema([("source_file", pa.string()), ("bytes", pa.int64())])
 _LEAST_SPLIT_BYTES = 4 << 20
 
@@ -98,7 +100,7 @@ class RawFolder:
 
     def _csv_files(self, folder: Location) -> Iterator[Location]:
         named_csv = (file for file in folder.walk() if file.name.endswith(".csv"))
-        return (file for file in named_csv if not _UNCOMMITTED.search(str(file), self._prefix_length))
+        return (file for file in named_csv if not _UNDELIVERED.search(str(file), self._prefix_length))
 
     def _parts(self, file: Location) -> list[Location]:
         return [file, *later_parts(file)] if self._restored else [file]
