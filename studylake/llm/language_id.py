@@ -6,6 +6,7 @@ some language knows. What a language lacks scores a fixed floor there.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,9 @@ _LETTERS_AND_MARKS = "LM"
 _WHOLE_WORD = 0
 _COUNTS = pa.schema([("lang", pa.string()), ("word", pa.string()), ("count", pa.int64())])
 _NGRAM_COUNTS = pa.schema({"lang": pa.string(), "length": pa.int64(), "feature": pa.binary(), "count": pa.int64()})
+_STORED = pa.schema(
+    {"rank": pa.int32(), "lang": pa.string(), "length": pa.int64(), "feature": pa.binary(), "gain": pa.float64()}
+)
 _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
 
@@ -113,6 +117,22 @@ def learn_languages(
     return _profiles(kept.drop("count").toArrow(), floor=math.log10(min_frequency) - 1)
 
 
+def save_profiles(spark: SparkSession, profiles: LanguageProfiles, path: str) -> None:
+    """Store the profiles as a new Parquet table with one row per language and feature."""
+    names, batches = pa.array(profiles.languages, pa.string()), [pa.RecordBatch.from_pylist([], _STORED)]
+    for length, each in profiles.frequencies.items():
+        features = each.features.take(owners(each.bounds))
+        columns = [each.language, names.take(each.language), pa.repeat(length, len(features)), features, each.gain]
+        batches.append(pa.record_batch(columns, schema=_STORED))
+    spark.createDataFrame(pa.Table.from_batches(batches)).write.parquet(path)
+
+
+def load_profiles(spark: SparkSession, path: str) -> LanguageProfiles:
+    """Profiles that predict exactly what those given to `save_profiles` did."""
+    entries = spark.read.parquet(path).toArrow()
+    return _indexed(entries, entries.group_by(["rank", "lang"]).aggregate([]).sort_by("rank")["lang"].to_pylist())
+
+
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles, text_col: str = "text") -> DataFrame:
     """Add `lang_pred` and `score`, from the whole text alone and without a shuffle.
 
@@ -170,13 +190,17 @@ def _profiles(entries: pa.Table, floor: float) -> LanguageProfiles:
     sizes = entries.filter(pc.field("length") == _WHOLE_WORD).group_by("lang").aggregate([("total", "max")])
     words = dict(zip(sizes["lang"].to_pylist(), sizes["total_max"].to_pylist()))
     languages = sorted(entries["lang"].unique().to_pylist(), key=lambda lang: (-words.get(lang, 0), lang))
+    gain = pa.array(np.log10(entries["frequency"].to_numpy()) - floor)
+    return _indexed(entries.append_column("gain", gain), languages)
+
+
+def _indexed(entries: pa.Table, languages: Sequence[str]) -> LanguageProfiles:
     frequencies = {}
     for length in entries["length"].unique().to_pylist():
         rows = entries.filter(pc.field("length") == length).sort_by("feature")
         features, counts = pc.value_counts(rows["feature"].cast(pa.large_binary())).flatten()
         language = index_in(rows["lang"].combine_chunks(), pa.array(languages))
-        gain = np.log10(rows["frequency"].to_numpy()) - floor
-        frequencies[length] = Frequencies(features, bounds_of(counts.to_numpy()), language, gain)
+        frequencies[length] = Frequencies(features, bounds_of(counts.to_numpy()), language, rows["gain"].to_numpy())
     return LanguageProfiles(tuple(languages), frequencies)
 
 

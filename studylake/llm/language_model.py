@@ -13,14 +13,15 @@ broadcast, and all others are joined.
 """
 
 import copy
+import json
 import math
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylake.llm.arrays import flat_bytes, index_in, split_words, text_chunks
@@ -28,6 +29,7 @@ from studylake.llm.log_bilinear import BOUNDARY, LogBilinear
 from studylake.llm.tables import stage, text_or_empty
 from studylake.llm.tasks import map_texts
 from studylake.operators.joins import lookup
+from studylake.sources.files import Location
 from studylake.workers import Batches, map_batches
 
 _ENDING_BYTES = 3
@@ -93,27 +95,36 @@ class LanguageModel:
     texts: int
     tokens: int
     distinct_tokens: int
+    shape: ModelShape
 
 
 def train_language_model(docs: DataFrame, shape: ModelShape = ModelShape(), text_col: str = "text") -> LanguageModel:
     """Count and train on every token of every row. Repeated rows count each time; no rows give a uniform model."""
     texts = docs.select(F.make_valid_utf8(text_or_empty(text_col)).alias("text"))
-    counts, n_texts = stage(_count_words(texts, shape.ending_classes), "word-counts"), texts.count()
-    lexicon = _most_frequent(counts, shape)
-
-    per_ending = np.zeros((shape.ending_classes, 2), np.int64)
-    for ending, occurrences, distinct in counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():
-        per_ending[ending] = occurrences, distinct
-    own, shared = lexicon.counts[: lexicon.word_classes] + 1, per_ending.sum(axis=1) + 1
-    np.subtract.at(shared, _endings(lexicon.words[: lexicon.word_classes], shape.ending_classes), own)
-    totals = np.concatenate([[n_texts + 1], own, shared])
-
-    network = LogBilinear(totals / totals.sum(), shape.context, shape.dimensions, shape.seed)
+    model = _untrained(stage(_count_words(texts, shape.ending_classes), "word-counts"), texts.count(), shape)
+    classing = model.lexicon.head(model.lexicon.word_classes)
     for step in range(shape.steps):
         share = texts.where(F.pmod(F.xxhash64("text"), F.lit(shape.steps)) == step)
-        network.state = _train_step(share, lexicon.head(lexicon.word_classes), network, (shape.seed, step))
-    words, distinct = per_ending.sum(axis=0).tolist()
-    return LanguageModel(counts, lexicon, totals, network, n_texts, words + n_texts, distinct + (n_texts > 0))
+        model.network.state = _train_step(share, classing, model.network, (shape.seed, step))
+    return model
+
+
+def save_language_model(model: LanguageModel, path: str) -> None:
+    """Store a model in a new folder. Until then, its counts last only as long as the shared folder keeps them."""
+    folder = Location(model.counts.sparkSession, path)
+    model.counts.write.parquet(str(folder / "counts"))
+    described = {"shape": asdict(model.shape), "texts": model.texts, "state": model.network.state.tolist()}
+    (folder / "model.json").write_text(json.dumps(described))
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """A model that scores as the one given to `save_language_model` did."""
+    folder = Location(spark, path)
+    described = json.loads((folder / "model.json").read_text())
+    counts = spark.read.parquet((folder / "counts").literal)
+    model = _untrained(counts, described["texts"], ModelShape(**described["shape"]))
+    model.network.state = np.array(described["state"], np.float32)
+    return model
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -146,6 +157,21 @@ def score_texts(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", t
     )
 
 
+def _untrained(counts: DataFrame, n_texts: int, shape: ModelShape) -> LanguageModel:
+    """All of a model that follows from its word counts."""
+    lexicon = _most_frequent(counts, shape)
+    per_ending = np.zeros((shape.ending_classes, 2), np.int64)
+    for ending, occurrences, distinct in counts.groupBy("ending").agg(F.sum("count"), F.count("*")).collect():
+        per_ending[ending] = occurrences, distinct
+    own, shared = lexicon.counts[: lexicon.word_classes] + 1, per_ending.sum(axis=1) + 1
+    np.subtract.at(shared, _endings(lexicon.words[: lexicon.word_classes], shape.ending_classes), own)
+    totals = np.concatenate([[n_texts + 1], own, shared])
+
+    network = LogBilinear(totals / totals.sum(), shape.context, shape.dimensions, shape.seed)
+    words, distinct = per_ending.sum(axis=0).tolist()
+    return LanguageModel(counts, lexicon, totals, network, n_texts, words + n_texts, distinct + (n_texts > 0), shape)
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split_words(pc.ascii_lower(texts))
 

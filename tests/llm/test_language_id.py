@@ -5,7 +5,7 @@ from collections import Counter
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from studylake.llm.language_id import identify_languages, keep_identified, learn_languages
+from studylake.llm.language_id import identify_languages, keep_identified, learn_languages, load_profiles, save_profiles
 from studylake.llm.queries import predicted_languages
 from tests.llm.corpus import ODD_ROWS, documents, stored_rows, table, with_clashing_columns
 from tests.support import bag, values
@@ -34,6 +34,14 @@ def test_known_words_come_first_and_unseen_ones_back_off(spark):
     assert values(keep_identified(docs, profiles, min_score=0.6), "doc_id") == [0, 1, 2, 3]
 
 
+def test_stored_profiles_predict_the_same(spark, tmp_path):
+    texts = pa.array(["moon", "kik zmoo", "ж", "", "12"])
+    for rows in ([("z", "moon " + "kiki " * 99), ("b", "moonz zmoon " * 20)], []):
+        profiles, path = learn_languages(labelled(spark, *rows)), str(tmp_path / str(len(rows)))
+        save_profiles(spark, profiles, path)
+        assert load_profiles(spark, path).predict(texts) == profiles.predict(texts)
+
+
 def test_the_profiles_stay_within_their_bound(spark, small_data):
     docs = spark.read.parquet(f"{small_data}/documents.parquet")
     profiles = learn_languages(docs, min_frequency=1e-3, max_entries=999)

@@ -8,10 +8,17 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from studylake.llm.language_model import ModelShape, score_texts, train_language_model
+from studylake.llm.language_model import (
+    ModelShape,
+    load_language_model,
+    save_language_model,
+    score_texts,
+    train_language_model,
+)
 from studylake.llm.log_bilinear import LogBilinear
 from studylake.llm.queries import language_model_scores
 from tests.llm.corpus import ODD_ROWS, documents, stored_rows, with_clashing_columns
+from tests.support import bag
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -24,6 +31,13 @@ def plain_scores(text: str | None, counts: Counter) -> tuple[int, int, float]:
     return len(own), sum(map(bool, own)), sum(math.log10((count + 1) / total) for count in own)
 
 
+def test_a_stored_model_scores_the_same(spark, tmp_path):
+    docs = documents(spark, ODD_ROWS)
+    model = train_language_model(docs.where("doc_id < 7"), ModelShape(word_classes=9, broadcast_words=20, steps=1))
+    save_language_model(model, str(tmp_path / "model"))
+    assert bag(score_texts(docs, load_language_model(spark, str(tmp_path / "model")))) == bag(score_texts(docs, model))
+
+
 def test_the_gradient_is_that_of_the_noise_contrastive_objective():
     random, prior = np.random.default_rng(0), np.arange(1, 6) / 15
     model = LogBilinear(prior, context=2, dimensions=3)
