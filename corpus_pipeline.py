@@ -6,9 +6,12 @@ return rows of their input unchanged, whatever other columns those have. Every s
 texts, takes null and repeated ids, and turns an empty table into an empty one.
 
 Run as a script, it writes the finished sequences: `corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER`.
+With `--work FOLDER`, the same command goes on after the last stage that an earlier attempt finished.
 """
 
 import argparse
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,8 +19,10 @@ from studylake.llm.decontamination import drop_contaminated
 from studylake.llm.exact_dedup import drop_exact_duplicates
 from studylake.llm.language_id import keep_identified, learn_languages
 from studylake.llm.packing import assemble_sequences, pack_documents
+from studylake.llm.resuming import WorkFolder
 from studylake.llm.simhash import drop_near_duplicates
 from studylake.session import build_session
+from studylake.sources.files import Location
 from studylake.sources.scratch import new_folder, workspace
 from studylake.sources.tables import scan_parquet, sink_parquet
 
@@ -69,13 +74,30 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return sink_parquet(last(spark, docs, sf_dir), new_folder(spark, last_name))
 
 
-def main() -> None:
+def resume(spark: SparkSession, sf_dir: str, work: str) -> dict[str, DataFrame]:
+    """Like `run`, but every stage's result stays in the folder `work`, and those already there are not computed again.
+
+    Returns the results by stage, in order. A folder that was begun with other input files is refused.
+    """
+    folder = WorkFolder(spark, work, [f"{sf_dir}/documents.parquet", f"{sf_dir}/benchmark.parquet"])
+    docs, results = scan_parquet(spark, sf_dir, "documents"), {}
+    for name, function in STAGES:
+        docs = results[name] = folder.table(name, partial(function, spark, docs, sf_dir))
+    return results
+
+
+def main(argv: Sequence[str] | None = None) -> None:
     """Write the padded sequences of a data folder's documents as Parquet."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the sequences")
-    args = parser.parse_args()
-    sink_parquet(assemble_sequences(run(build_session(), args.data)), args.output)
+    parser.add_argument("--work", help="keep each stage's result in this folder, and go on from what it holds")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    if Location(spark, args.output).exists():
+        parser.error(f"{args.output} exists already")
+    pieces = resume(spark, args.data, args.work)["packing"] if args.work else run(spark, args.data)
+    sink_parquet(assemble_sequences(pieces), args.output)
 
 
 if __name__ == "__main__":

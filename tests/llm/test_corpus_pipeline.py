@@ -39,6 +39,32 @@ def test_each_stage_drops_its_own_kind_of_document(spark, data_dir):
     }
 
 
+def test_a_stopped_job_goes_on_after_its_last_finished_stage(spark, data_dir, monkeypatch):
+    documents(spark, [(1, "one"), (2, "two")]).write.parquet(f"{data_dir}/documents.parquet")
+    begun = []
+
+    def first(spark, docs, sf_dir):
+        begun.append("first")
+        return docs.where("doc_id = 2")
+
+    def fails_once(spark, docs, sf_dir):
+        begun.append("second")
+        return docs.where(F.assert_true(F.lit(begun.count("second") > 1), "stopped").isNull())
+
+    stages = [("first", first), ("second", fails_once), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    arguments = [data_dir, f"{data_dir}/sequences", "--work", f"{data_dir}/work"]
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(arguments)
+    corpus_pipeline.main(arguments)
+    assert begun == ["first", "second", "second"]
+    assert values(spark.read.parquet(f"{data_dir}/sequences"), "n_tokens") == [2]
+
+    documents(spark, [(3, "three")]).write.parquet(f"{data_dir}/documents.parquet", mode="append")
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.resume(spark, data_dir, f"{data_dir}/work")
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, data_dir):
     corpus(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []
