@@ -5,6 +5,7 @@ task that is lost or repeated leaves no partial archive behind.
 """
 
 import gzip
+import re
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -20,12 +21,14 @@ from studylake.llm.tables import stage, text_or_empty
 from studylake.llm.warc_salvage import Gap, Record, labelled_digest, salvage
 from studylake.operators.joins import lookup, screen
 from studylake.sources.files import Location
+from studylake.sources.tables import sink_parquet
 from studylake.workers import Batches, map_batches
 
 PAGE_ID_FIELD = "WARC-Page-ID"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 4 << 20
+_HIDDEN_ARCHIVE = re.compile(r"/(?=[_.]).*\.(gz|warc)$")
 _ENCODED = pa.schema([("record", pa.binary())])
 _SCANNED = pa.schema(
     [
@@ -80,11 +83,25 @@ def scan_archives(spark: SparkSession, path: str | Location, max_member_bytes: i
     """Every sound record and every damaged gap of the files below `path`, for `records` and `gaps`.
 
     Damage never fails the job, and empty files give no rows. Files named `*.gz` and `*.warc` stream
-    through their task, so memory depends on the largest record and not on the size of an archive.
+    through their task, so memory depends on the largest record and not on the size of an archive. Spark
+    passes over names that start with `_` or `.`; `salvage_archives` logs the archives that this hides.
     """
     return map_files(spark, path, lambda file, chunks: _batched(file, salvage(chunks, max_member_bytes)), _SCANNED)
 
 
+def salvage_archives(spark: SparkSession, path: str | Location, output: str | Location) -> DataFrame:
+    """Read the archives once into the new table `<output>/scan`, for `records`, and return the log `<output>/gaps`.
+
+    An archive that Spark does not list is in the log as one gap, with the reason `hidden name`.
+    """
+    source, output = Location(spark, path).absolute(), Location(spark, output)
+    logged = gaps(sink_parquet(scan_archives(spark, source), output / "scan"))
+    if hidden := [file for file in source.walk() if _HIDDEN_ARCHIVE.search(str(file), len(str(source)))]:
+        unread = [(file.uri, *Gap(0, file.size(), "hidden name")) for file in hidden]
+        logged = logged.union(spark.createDataFrame(unread, logged.schema))
+    return sink_parquet(logged, output / "gaps")
+
+
 def records(scanned: DataFrame) -> DataFrame:
     """The sound records of a scan, with their place, main fields, all `headers`, `http_headers` and `payload`."""
     fields = {
