@@ -33,10 +33,12 @@ class MatchRules:
     """What counts as a leak.
 
     A match has at most `edit_rate` edits per word of the item. Embeddings are repeated until the share
-    `recall` of copies with that many random edits is found; closer copies are found more often, and
-    unchanged ones always. Items of under `min_words` words cannot be told from ordinary text and
-    match nothing. An item of over `passage_words` words is cut into equal passages, any of which
-    gives it away. An index holds `block_bytes` of items, and one more item at most.
+    `recall` of copies with that many edits is found, whether those are scattered or adjacent; closer
+    copies are found more often, and unchanged ones always. An item of over `passage_words` words is cut
+    into equal passages, any of which gives it away. An index holds `block_bytes` of items, and one more
+    item at most.
+
+    Items of under `min_words` words cannot be told from ordinary text and match nothing.
     """
 
     edit_rate: float = 0.2
@@ -73,7 +75,8 @@ class BenchmarkIndex:
     def search(self, texts: pa.Array) -> pa.Array:
         """Per text, the closest and then earliest match of each item that it holds."""
         words, bounds = plain_words(texts, _LETTERS_MARKS_AND_DIGITS)
-        stream = Stream(index_in(words, self._vocabulary), bounds)
+        lead = max((int(band.allowed.max()) for _, band in self._bands), default=0)
+        stream = Stream.padded(index_in(words, self._vocabulary), bounds, lead)
         known = {}
         for gram, grams in self._grams.items():
             hashes = gram_hashes(stream.symbols, gram)
@@ -84,7 +87,8 @@ class BenchmarkIndex:
             for matches in band.search(stream, band.possible_starts(*known[band.gram])):
                 passage, edits, start, end = matches.T
                 text = stream.text_at(start)
-                found.append(np.column_stack([text, items[passage], edits, start - bounds[text], end - start]))
+                first_word = start - stream.bounds[text] - lead
+                found.append(np.column_stack([text, items[passage], edits, first_word, end - start]))
         ranked = np.unique(np.concatenate(found), axis=0)
         text, item, *numbers = ranked[np.unique(ranked[:, :2], axis=0, return_index=True)[1]].T
         best = pa.StructArray.from_arrays([self._item_ids.take(item), *numbers], self.result_type.value_type.names)

@@ -8,7 +8,7 @@ in Hamming distance. A few sampled output positions then make a locality-sensiti
 Symbols are integers from 0. `FOREIGN` stands for anything that no passage holds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -19,7 +19,7 @@ from studylake.llm.arrays import bounds_of, runs_within, spread
 FOREIGN = -1
 
 _KEYS_PER_WALK = 6
-_POSITIONS_PER_KEY = 4
+_POSITIONS_PER_KEY = 3
 _WALKS_AT_ONCE = 4
 _CALIBRATION_TRIALS = 2000
 _WINDOWS_AT_ONCE = 1024
@@ -27,6 +27,9 @@ _CANDIDATES_AT_ONCE = 8192
 _SYMBOL_CELLS = 512
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
+# Each kind of edit, as the shift of the symbols that follow it.
+_INSERTION, _SUBSTITUTION, _DELETION = _EDIT_KINDS = (-1, 0, 1)
+
 
 class HashFilter:
     """A set of 64-bit hashes that errs only by holding a few too many."""
@@ -46,10 +49,21 @@ class HashFilter:
 
 @dataclass(frozen=True)
 class Stream:
-    """The symbols of several texts in a row, and each text's bounds in them."""
+    """The symbols of several texts in a row, and each text's bounds in them.
+
+    Each text begins with `lead` foreign symbols, so that a window can line up with the end of a shortened
+    passage even where that opens the text.
+    """
 
     symbols: np.ndarray
     bounds: np.ndarray
+    lead: int = 0
+
+    @classmethod
+    def padded(cls, symbols: np.ndarray, bounds: np.ndarray, lead: int) -> "Stream":
+        """The stream of these texts with a lead put before each."""
+        symbols = np.insert(symbols, np.repeat(bounds[:-1], lead), FOREIGN)
+        return cls(symbols, bounds + lead * np.arange(len(bounds)), lead)
 
     def text_at(self, places: np.ndarray) -> np.ndarray:
         """The text that each place lies in."""
@@ -108,7 +122,7 @@ class Band:
 
     def _verify(self, stream: Stream, starts: np.ndarray, passages: np.ndarray) -> np.ndarray:
         slack, text = int(self.allowed.max()), stream.text_at(starts)
-        starts = np.maximum(starts - slack, stream.bounds[text])
+        starts = np.maximum(starts - slack, stream.bounds[text] + stream.lead)
         regions = stream.windows(starts, self._passages.shape[1] + 3 * slack)
         # Each symbol of the passage that its region lacks costs an edit, which rules most candidates out cheaply.
         row, held = np.arange(len(starts))[:, None], np.zeros((len(starts), _SYMBOL_CELLS), bool)
@@ -153,23 +167,30 @@ def sampled_keys(windows: np.ndarray, walks: range) -> np.ndarray:
 
 @cache
 def walks_needed(width: int, length: int, edits: int, recall: float) -> int:
-    """How many walks it takes until the share `recall` of passages with so many random edits keeps a key."""
+    """How many walks it takes until the share `recall` of passages with so many edits keeps a key.
+
+    The share has to be reached for each pattern of edits on its own. Of all the windows over a copy, only
+    the two that line up with the passage's start and with its end are counted on.
+    """
     if not edits:
         return 1
-    random = np.random.default_rng([width, length, edits])
-    original = random.integers(1 << 20, size=(_CALIBRATION_TRIALS, length + edits))
-    edited, columns = original, np.arange(length + edits)
-    for _ in range(edits):
-        # From the place of an edit on, a deletion shifts the rest by 1, a substitution by 0, an insertion by -1.
-        place, shift = random.integers([[[0]], [[-1]]], [[[length]], [[2]]], (2, _CALIBRATION_TRIALS, 1))
-        moved = np.take_along_axis(edited, np.clip(columns + shift * (columns >= place), 0, columns[-1]), axis=1)
-        edited = np.where((columns == place) & (shift < 1), FOREIGN, moved)
-    walks, missed = 0, np.arange(_CALIBRATION_TRIALS)
-    while len(missed) > (1 - recall) * _CALIBRATION_TRIALS:
-        more = range(walks, walks + _WALKS_AT_ONCE)
-        shared = sampled_keys(original[missed, :width], more) == sampled_keys(edited[missed, :width], more)
-        walks, missed = more.stop, missed[~shared.any(axis=1)]
-    return walks
+    random, needed = np.random.default_rng([width, length, edits]), 0
+    # A passage lies between `edits` symbols of other text on either side.
+    original = random.integers(1 << 20, size=(_CALIBRATION_TRIALS, length + 2 * edits))
+    columns, window = np.arange(original.shape[1]), edits + np.arange(width)
+    for places, shifts in _edit_patterns(random, length, edits):
+        edited = original
+        for place, shift in zip(edits + places, shifts):
+            moved = np.take_along_axis(edited, np.clip(columns + shift * (columns >= place), 0, columns[-1]), axis=1)
+            edited = np.where((columns == place) & (shift != _DELETION), FOREIGN, moved)
+        windows = original[:, window], edited[:, window], np.take_along_axis(edited, window - shifts.sum(axis=0), 1)
+        walks, missed = 0, np.arange(_CALIBRATION_TRIALS)
+        while len(missed) > (1 - recall) * _CALIBRATION_TRIALS:
+            more = range(walks, walks + _WALKS_AT_ONCE)
+            keys, at_start, at_end = (sampled_keys(each[missed], more) for each in windows)
+            walks, missed = more.stop, missed[~((keys == at_start) | (keys == at_end)).any(axis=1)]
+        needed = max(needed, walks)
+    return needed
 
 
 def best_alignments(patterns: np.ndarray, lengths: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -197,16 +218,27 @@ def gram_hashes(symbols: np.ndarray, gram: int) -> np.ndarray:
     return hashes
 
 
+def _edit_patterns(random: np.random.Generator, length: int, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places and kinds by edit and trial: mixed edits, then each kind scattered, in one run and in the middle."""
+    shape, done = (edits, _CALIBRATION_TRIALS, 1), np.arange(edits)[:, None, None]
+    yield random.integers(length, size=shape), random.choice(_EDIT_KINDS, shape)
+    for kind in _EDIT_KINDS:
+        kinds, last = np.full(shape, kind), length if kind == _INSERTION else length - edits
+        yield random.integers(length - kind * done, size=shape), kinds
+        for first in (random.integers(last + 1, size=shape[1:]), np.full(shape[1:], last // 2)):
+            yield first + done * (kind == _SUBSTITUTION), kinds
+
+
 @cache
 def _random_choices(width: int, walks: range) -> tuple[np.ndarray, np.ndarray]:
     """The coins by step and walk, and each key's positions. A walk takes two steps a symbol on average.
 
-    A key takes one position from each stretch of the walk, since neighbouring ones repeat a symbol.
+    Positions are drawn freely, so that some keys lie wholly on one side of a gap: walks seldom fall back
+    into step after a long one.
     """
     steps, coins, positions = max(2 * width, _POSITIONS_PER_KEY), [], []
-    stretches = np.linspace(0, steps, _POSITIONS_PER_KEY + 1).astype(int)
     for walk in walks:
         random = np.random.default_rng([width, walk])
         coins.append(random.integers(1 << 32, size=steps, dtype=np.uint32))
-        positions.extend(random.integers(stretches[:-1], stretches[1:]) for _ in range(_KEYS_PER_WALK))
+        positions.extend(random.permutation(steps)[:_POSITIONS_PER_KEY] for _ in range(_KEYS_PER_WALK))
     return np.column_stack(coins), np.array(positions)

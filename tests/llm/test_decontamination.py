@@ -68,6 +68,24 @@ def test_recall_and_precision_against_brute_force(edit_rate, least_recall):
     assert len(found) >= least_recall * len(close)
 
 
+@pytest.mark.parametrize("words_around", [0, 15])
+@pytest.mark.parametrize("share_before", [0, 0.2, 0.5, 0.8])
+@pytest.mark.parametrize("left_out", [True, False])
+def test_a_clause_left_out_or_put_in_against_brute_force(left_out, share_before, words_around):
+    # The items and their altered quotations are made up for the test.
+    items, texts = [prose(n, 15 + n % 50).split() for n in range(200)], []
+    for n, item in enumerate(items):
+        size = len(item) // 5
+        place = int(share_before * (len(item) - size))
+        rest = item[place + size :] if left_out else prose(3000 + n, size).split() + item[place:]
+        texts.append(" ".join([prose(1000 + n, words_around), *item[:place], *rest, prose(2000 + n, words_around)]))
+    index = BenchmarkIndex(pa.array(range(200)), pa.array(map(" ".join, items)), MatchRules())
+    searched = index.search(pa.array(texts)).to_pylist()
+    found = {(n, leak["item_id"], leak["edits"]) for n, leaks in enumerate(searched) for leak in leaks}
+    assert found <= {(n, n, least_edits(item, texts[n].split())) for n, item in enumerate(items)}
+    assert len(found) >= 0.99 * len(items)
+
+
 def test_exactly_the_stored_documents_that_quote_an_item_are_flagged(spark, medium_data):
     items = [text for (text,) in stored_rows(medium_data, "benchmark", "text")]
     texts = dict(stored_rows(medium_data, "documents", "doc_id", "text"))
