@@ -1,20 +1,23 @@
 """Finding benchmark items in documents, even when some of their words were changed.
 
 Texts are compared as lower-cased runs of letters and digits, and an edit inserts, deletes or
-replaces one such word. An item-sized window starts at every word of every document. Windows that
-provably hold too little of the benchmark to match are skipped; the others are embedded and looked
-up as `edit_search` describes, and every candidate is verified by its exact edit distance.
+replaces one such word. In scripts written without spaces, each character counts as a word. An
+item-sized window starts at every word of every document. Windows that provably hold too little of
+the benchmark to match are skipped; the others are embedded and looked up as `edit_search`
+describes, and every candidate is verified by its exact edit distance.
 
 The benchmark is indexed in blocks of bounded size, each broadcast for one pass over the documents,
 which are never shuffled.
 """
 
 import math
+import unicodedata
 from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +29,11 @@ from studylake.operators.ordered import accumulate, running_sum
 
 _LETTERS_MARKS_AND_DIGITS = "LMN"
 _BAND_RATIO = 1.25
+# The last four are the length and voicing marks of kana, which Unicode assigns to no script.
+_UNSPACED = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tai_Le}\p{New_Tai_Lue}"
+    r"\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}\x{30FC}\x{FF70}\x{FF9E}\x{FF9F}]"
+)
 
 
 @dataclass(frozen=True)
@@ -38,7 +46,9 @@ class MatchRules:
     into equal passages, any of which gives it away. An index holds `block_bytes` of items, and one more
     item at most.
 
-    Items of under `min_words` words cannot be told from ordinary text and match nothing.
+    An item of under `min_words` words matches only unchanged. One that has neither `min_words` runs of
+    letters and digits nor `min_characters` of them in all cannot be told from ordinary text, and matches
+    nothing. Wide East Asian characters stand for whole syllables, and count twice.
     """
 
     edit_rate: float = 0.2
@@ -46,6 +56,7 @@ class MatchRules:
     min_words: int = 4
     passage_words: int = 64
     block_bytes: int = 4 << 20
+    min_characters: int = 12
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_rate <= 0.3 and 0 < self.recall < 1 and 1 <= self.min_words <= self.passage_words):
@@ -56,25 +67,26 @@ class BenchmarkIndex:
     """One block of items, ready to be searched for."""
 
     def __init__(self, item_ids: pa.Array, texts: pa.Array, rules: MatchRules):
-        words, bounds = plain_words(texts, _LETTERS_MARKS_AND_DIGITS)
+        words, bounds = _words(texts)
         self._item_ids, self._vocabulary = item_ids, words.unique()
         symbols = index_in(words, self._vocabulary)
         by_length = defaultdict(list)
-        for item in np.flatnonzero(np.diff(bounds) >= rules.min_words):
+        for item in np.flatnonzero(_distinctive(texts, rules)):
             whole = symbols[bounds[item] : bounds[item + 1]]
+            edit_rate = rules.edit_rate if len(whole) >= rules.min_words else 0
             for passage in np.array_split(whole, math.ceil(len(whole) / rules.passage_words)):
-                by_length[int(math.log(len(passage), _BAND_RATIO))].append((item, passage))
-        self._bands = [
-            (np.array(items), Band(passages, rules.edit_rate, rules.recall))
-            for items, passages in (zip(*members) for members in by_length.values())
-        ]
+                by_length[int(math.log(len(passage), _BAND_RATIO)), edit_rate].append((item, passage))
+        self._bands = []
+        for (_, edit_rate), members in by_length.items():
+            items, passages = zip(*members)
+            self._bands.append((np.array(items), Band(passages, edit_rate, rules.recall)))
         self._grams = {gram: HashFilter(gram_hashes(symbols, gram)) for gram in {band.gram for _, band in self._bands}}
         numbers = [(name, pa.int64()) for name in ("edits", "first_word", "n_words")]
         self.result_type = pa.list_(pa.struct([("item_id", item_ids.type), *numbers]))
 
     def search(self, texts: pa.Array) -> pa.Array:
         """Per text, the closest and then earliest match of each item that it holds."""
-        words, bounds = plain_words(texts, _LETTERS_MARKS_AND_DIGITS)
+        words, bounds = _words(texts)
         lead = max((int(band.allowed.max()) for _, band in self._bands), default=0)
         stream = Stream.padded(index_in(words, self._vocabulary), bounds, lead)
         known = {}
@@ -119,6 +131,21 @@ def drop_contaminated(
     return _searched(docs, benchmark, rules, text_col).where(F.size("leaks") == 0).select("row.*")
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    return plain_words(pc.replace_substring_regex(texts, _UNSPACED, r" \0 "), _LETTERS_MARKS_AND_DIGITS)
+
+
+def _distinctive(items: pa.Array, rules: MatchRules) -> np.ndarray:
+    """Whether each item is long enough to be told from ordinary text."""
+    runs, bounds = plain_words(items, _LETTERS_MARKS_AND_DIGITS)
+    enough = np.diff(bounds) >= rules.min_words
+    for item in np.flatnonzero(~enough & (np.diff(bounds) > 0)):
+        characters = "".join(runs[bounds[item] : bounds[item + 1]].to_pylist())
+        wide = sum(unicodedata.east_asian_width(each) == "W" for each in characters)
+        enough[item] = len(characters) + wide >= rules.min_characters
+    return enough
+
+
 def _searched(docs: DataFrame, benchmark: DataFrame, rules: MatchRules, text_col: str) -> DataFrame:
     """Each input `row` beside its `leaks`."""
     items = benchmark.select("item_id", F.make_valid_utf8(text_or_empty("text")).alias("text")).distinct()

@@ -111,6 +111,31 @@ def test_odd_rows_and_items_in_one_block_or_several(spark, block_bytes):
     assert (kept.columns, kept.count()) == (docs.columns, len(ODD_ROWS) - 4)
 
 
+def leaks_of(item: str, texts: list[str], rules: MatchRules = MatchRules()) -> list[list[tuple]]:
+    searched = BenchmarkIndex(pa.array([1]), pa.array([item]), rules).search(pa.array(texts)).to_pylist()
+    return [[(leak["edits"], leak["first_word"], leak["n_words"]) for leak in leaks] for leaks in searched]
+
+
+# The questions and their altered quotations are made up for the test.
+@pytest.mark.parametrize(
+    "item", ["哪一条河流经过这座古老的城市", "このコーヒーはどこの国で作られましたか", "แม่น้ำสายใดไหลผ่านเมืองนี้"]
+)
+def test_items_without_spaces_are_found_inside_a_clause(item):
+    texts = [item, f"前文{item}後文", f"前文{item[:6]}某{item[7:]}後文", item[: len(item) // 2]]
+    assert leaks_of(item, texts) == [[(0, 0, len(item))], [(0, 2, len(item))], [(1, 2, len(item))], []]
+
+
+def test_short_items_match_unchanged_if_they_are_distinctive():
+    # The items and texts are made up for the test.
+    texts = ["Now: DEFINE osmotic pressure!", "define blood pressure", "define osmotic pressures"]
+    assert leaks_of("Define osmotic pressure.", texts) == [[(0, 1, 3)], [], []]
+    assert leaks_of("Kalomituresanovi", ["a kalomituresanovi b", "kalomitu"]) == [[(0, 1, 1)], []]
+    texts = ["name the five longest rivers", "name the six longest rivers"]
+    assert leaks_of(texts[0], texts, MatchRules(min_words=6)) == [[(0, 0, 5)], []]
+    for ordinary in ("Yes, it is.", "42", "谢谢大家", "สวัสดี"):
+        assert leaks_of(ordinary, [ordinary]) == [[]]
+
+
 def test_an_item_across_two_documents_is_no_leak():
     words = prose(1, 30).split()
     index = BenchmarkIndex(pa.array([1]), pa.array([" ".join(words)]), MatchRules())
