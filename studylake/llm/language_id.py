@@ -2,12 +2,15 @@
 
 Words are the lower-cased runs of letters and marks. A word that some language knows scores its log
 frequency in each language. Any other word scores the mean log frequency of its longest n-grams that
-some language knows. What a language lacks scores a fixed floor there.
+some language knows. What a language lacks scores a floor there, below every counted frequency.
+
+The frequencies are a table that grows with the corpus. A bounded number of the most frequent features
+are broadcast, and all others are joined.
 """
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +21,22 @@ from pyspark.sql import functions as F
 from studylake.llm.arrays import binaries, bounds_of, code_points, index_in, owners, plain_words, spread, text_chunks
 from studylake.llm.tables import stage, text_or_empty
 from studylake.llm.tasks import map_texts
-from studylake.operators.joins import lookup
+from studylake.operators.joins import lookup, screen
 from studylake.workers import Batches, map_batches
 
 UNDETERMINED = "und"
 
 _LETTERS_AND_MARKS = "LM"
 _WHOLE_WORD = 0
+# Keeps what a language lacks clearly apart from what it knows, however small the corpus.
+_HIGHEST_FLOOR = 5e-7
 _COUNTS = pa.schema([("lang", pa.string()), ("word", pa.string()), ("count", pa.int64())])
 _NGRAM_COUNTS = pa.schema({"lang": pa.string(), "length": pa.int64(), "feature": pa.binary(), "count": pa.int64()})
-_STORED = pa.schema(
-    {"rank": pa.int32(), "lang": pa.string(), "length": pa.int64(), "feature": pa.binary(), "gain": pa.float64()}
+_ENTRIES = pa.schema({"length": pa.int64(), "feature": pa.binary(), "rank": pa.int32(), "gain": pa.float64()})
+_GAINS = pa.list_(pa.float64())
+_PARTIAL = pa.struct({"n_words": pa.int64(), "lettered": pa.bool_(), "sums": _GAINS, "rest": pa.list_(pa.string())})
+_BACK_OFF = pa.schema(
+    {"word": pa.string(), "length": pa.int64(), "known": pa.int64(), "sums": _GAINS, "rest": pa.list_(pa.binary())}
 )
 _PREDICTION = pa.struct([("lang_pred", pa.string()), ("score", pa.float64())])
 
@@ -42,45 +50,48 @@ class Frequencies:
     language: np.ndarray
     gain: np.ndarray
 
-    def mean_gains(self, features: pa.Array, word: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-        """Per word and language, the mean over the word's known features. A word without any has zeros."""
+    def summed_gains(self, features: pa.Array, word: np.ndarray, shape: tuple[int, int]) -> tuple[np.ndarray, ...]:
+        """Per word and language, the sum over the word's features that are held here; and which features are."""
         rows = index_in(features, self.features)
-        rows, word = rows[rows >= 0], word[rows >= 0]
+        held = rows >= 0
+        rows, word = rows[held], word[held]
         hit, entry = spread(self.bounds[rows], self.bounds[rows + 1] - self.bounds[rows])
         sums = np.bincount(word[hit] * shape[1] + self.language[entry], self.gain[entry], shape[0] * shape[1])
-        return sums.reshape(shape) / np.maximum(np.bincount(word, minlength=shape[0]), 1)[:, None]
+        return sums.reshape(shape), held
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """The learned languages, the one with most words first, and their frequencies by n-gram length."""
+    """The learned languages, the one with most words first, and their frequencies by n-gram length.
+
+    A feature is either in `frequencies`, for all languages that know it, or a row of `rare`, which has
+    `length`, `feature` and a map of `gains` by the rank of the language. `rare` is None if there are none.
+    """
 
     languages: tuple[str, ...]
     frequencies: dict[int, Frequencies]
+    rare: DataFrame | None = None
 
     def predict(self, texts: pa.Array) -> pa.Array:
-        """The language and score of each text."""
+        """The language and score of each text. With rare features, this runs on Spark."""
+        if self.rare is not None:
+            docs = self.rare.sparkSession.createDataFrame(pa.table({"place": np.arange(len(texts)), "text": texts}))
+            predicted = identify_languages(docs, self).drop("text").toArrow().sort_by("place")
+            return pa.array(predicted.select(_PREDICTION.names).to_pylist(), _PREDICTION)
         words, bounds = plain_words(texts, _LETTERS_AND_MARKS)
-        best, score = np.zeros(len(texts), int), np.zeros(len(texts))
-        if self.languages:
-            encoded, text = words.dictionary_encode(), owners(bounds)
-            gains, places = self._word_gains(encoded.dictionary), encoded.indices.to_numpy().astype(np.intp)
-            totals = np.column_stack([np.bincount(text, column[places], len(texts)) for column in gains.T])
-            means = totals / np.maximum(np.diff(bounds), 1)[:, None]
-            lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
-            best = np.where(lettered, means.argmax(axis=1) + 1, 0)
-            share = 1 / np.sum(10 ** (means - means.max(axis=1, keepdims=True)), axis=1)
-            score = np.where(lettered & means.any(axis=1), share, 0.0)
-        names = pa.array([UNDETERMINED, *self.languages]).take(best)
-        return pa.StructArray.from_arrays([names, score], _PREDICTION.names)
+        encoded = words.dictionary_encode()
+        sums = _sums_by_text(self._word_gains(encoded.dictionary), encoded.indices.to_numpy(), bounds)
+        return _verdicts(self.languages, sums, np.diff(bounds), _lettered(texts))
 
     def _word_gains(self, words: pa.Array) -> np.ndarray:
         gains = np.zeros((len(words), len(self.languages)))
         unseen = np.arange(len(words))
         for length in sorted(self.frequencies, key=lambda length: (length != _WHOLE_WORD, -length)):
             features, word = _features(words.take(unseen), length)
-            gains[unseen] = self.frequencies[length].mean_gains(features, word, (len(unseen), gains.shape[1]))
-            unseen = unseen[~gains[unseen].any(axis=1)]
+            sums, held = self.frequencies[length].summed_gains(features, word, (len(unseen), gains.shape[1]))
+            known = np.bincount(word[held], minlength=len(unseen))
+            gains[unseen] = sums / np.maximum(known, 1)[:, None]
+            unseen = unseen[known == 0]
         return gains
 
 
@@ -94,9 +105,10 @@ def learn_languages(
 ) -> LanguageProfiles:
     """Count the words and n-grams of all rows that have a language; repeated rows count each time.
 
-    A language keeps the features that make up at least `min_frequency` of their kind, so at most its
-    inverse per kind. Rarer words are left to the back-off. The profiles are broadcast, so their size
-    is checked first: beyond `max_entries`, `min_frequency` is doubled until they fit.
+    Every feature is kept. Those that make up at least `min_frequency` of their kind in some language are
+    broadcast, and beyond `max_entries` that threshold is doubled until they fit. Both trade memory for
+    shuffle, and change no score. The floor of each kind is a tenth of the frequency of a single occurrence
+    in the largest language, or lower in a small corpus.
     """
     labelled = docs.where(F.col(lang_col).isNotNull()).select(
         F.col(lang_col).cast("string").alias("lang"), F.make_valid_utf8(text_or_empty(text_col)).alias("text")
@@ -108,33 +120,59 @@ def learn_languages(
     ngrams = stage(ngrams.groupBy("lang", "length", "feature").agg(F.sum("count").alias("count")), "language-ngrams")
     whole = words.select("lang", F.lit(_WHOLE_WORD), F.col("word").cast("binary"), "count")
     features = ngrams.where(F.col("feature") != F.lit(code_points(" ").tobytes())).union(whole)
-    totals = features.groupBy("lang", "length").agg(F.sum("count").alias("total"))
-    rated = lookup(features, stage(totals, "language-totals"), ["lang", "length"], "inner")
-    rated = rated.withColumn("frequency", F.col("count") / F.col("total"))
-
-    while (kept := rated.where(F.col("frequency") >= min_frequency)).count() > max_entries:
+    totals = features.groupBy("lang", "length").agg(F.sum("count").alias("total")).collect()
+    if not totals:
+        return LanguageProfiles((), {})
+    sizes = {lang: total for lang, length, total in totals if length == _WHOLE_WORD}
+    languages = sorted(sizes, key=lambda lang: (-sizes[lang], lang))
+    floors = {}
+    for _, length, total in totals:
+        floors[length] = min(floors.get(length, _HIGHEST_FLOOR), 0.1 / total)
+    kinds = [dict(row.asDict(), rank=languages.index(row.lang), floor=math.log10(floors[row.length])) for row in totals]
+    kinds = F.broadcast(docs.sparkSession.createDataFrame(pa.Table.from_pylist(kinds)))
+
+    frequency = F.col("count") / F.col("total")
+    gains = F.map_from_entries(F.collect_list(F.struct(F.col("rank").cast("int"), F.log10(frequency) - F.col("floor"))))
+    rated = features.join(kinds, ["lang", "length"]).groupBy("length", "feature")
+    rated = stage(rated.agg(gains.alias("gains"), F.max(frequency).alias("frequency")), "language-gains")
+
+    while (frequent := _entries(rated.where(F.col("frequency") >= min_frequency))).count() > max_entries:
         min_frequency *= 2
-    return _profiles(kept.drop("count").toArrow(), floor=math.log10(min_frequency) - 1)
+    rare = rated.where(F.col("frequency") < min_frequency).drop("frequency")
+    return _indexed(frequent.toArrow(), languages, list(floors), None if rare.isEmpty() else rare)
 
 
 def save_profiles(spark: SparkSession, profiles: LanguageProfiles, path: str) -> None:
-    """Store the profiles as a new Parquet table with one row per language and feature."""
-    names, batches = pa.array(profiles.languages, pa.string()), [pa.RecordBatch.from_pylist([], _STORED)]
+    """Store the profiles as a new Parquet table with one row per language and feature.
+
+    Until then, their rare features last only as long as the shared folder keeps them.
+    """
+    batches = [pa.RecordBatch.from_pylist([], _ENTRIES)]
     for length, each in profiles.frequencies.items():
         features = each.features.take(owners(each.bounds))
-        columns = [each.language, names.take(each.language), pa.repeat(length, len(features)), features, each.gain]
-        batches.append(pa.record_batch(columns, schema=_STORED))
-    spark.createDataFrame(pa.Table.from_batches(batches)).write.parquet(path)
+        columns = [pa.repeat(length, len(features)), features, each.language, each.gain]
+        batches.append(pa.record_batch(columns, schema=_ENTRIES))
+    # Spark loses the rows that follow an empty batch.
+    entries = spark.createDataFrame(pa.Table.from_batches(batches).combine_chunks()).withColumn("rare", F.lit(False))
+    if profiles.rare is not None:
+        entries = entries.unionByName(_entries(profiles.rare).withColumn("rare", F.lit(True)))
+    names = F.array(*map(F.lit, profiles.languages)).cast("array<string>")
+    entries.withColumn("lang", names[F.col("rank")]).write.parquet(path)
 
 
 def load_profiles(spark: SparkSession, path: str) -> LanguageProfiles:
     """Profiles that predict exactly what those given to `save_profiles` did."""
-    entries = spark.read.parquet(path).toArrow()
-    return _indexed(entries, entries.group_by(["rank", "lang"]).aggregate([]).sort_by("rank")["lang"].to_pylist())
+    entries = spark.read.parquet(path)
+    is_rare = F.col("rare") if "rare" in entries.columns else F.lit(False)
+    kinds = entries.select("rank", "lang", "length", is_rare.alias("rare")).distinct().collect()
+    languages = [lang for _, lang in sorted({(row.rank, row.lang) for row in kinds})]
+    gains = F.map_from_entries(F.collect_list(F.struct("rank", "gain"))).alias("gains")
+    rare = entries.where(is_rare).groupBy("length", "feature").agg(gains) if any(row.rare for row in kinds) else None
+    return _indexed(entries.where(~is_rare).toArrow(), languages, sorted({row.length for row in kinds}), rare)
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles, text_col: str = "text") -> DataFrame:
-    """Add `lang_pred` and `score`, from the whole text alone and without a shuffle.
+    """Add `lang_pred` and `score`, from the whole text alone.
 
     The language with the best mean word score wins; a tie goes to the one with more training words,
     then by name. `score` is its share of the likelihood of an average word, so it is near 1 for a clear
@@ -142,9 +180,15 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles, text_col: st
 
     A null text or one without a letter is `und` with score 0, as is every text when nothing was
     learned. Repeated rows get equal results and an empty table stays empty. Other columns pass through
-    unless a result column replaces them.
+    unless a result column replaces them. With rare features, the predictions are joined to the rows.
     """
-    predicted = docs.withColumn("lang_pred", _prediction(docs.sparkSession, profiles, text_col))
+    if profiles.rare is None:
+        predicted = docs.withColumn("lang_pred", _prediction(docs.sparkSession, profiles, text_col))
+    else:
+        rows = docs.withColumn("lang_pred", _digest(text_col)).select(F.struct("*").alias("row"))
+        rows = rows.withColumn("digest", F.col("row.lang_pred"))
+        joined = lookup(rows, _joined_predictions(docs, profiles, text_col), "digest")
+        predicted = joined.select(F.col("row").withField("lang_pred", F.col("prediction")).alias("row")).select("row.*")
     return predicted.withColumns({name: F.col("lang_pred")[name] for name in _PREDICTION.names})
 
 
@@ -158,8 +202,16 @@ def keep_identified(
     """
     if not profiles.languages:
         return docs.where(text_or_empty(text_col).rlike(r"\p{L}"))
-    prediction = _prediction(docs.sparkSession, profiles, text_col)
-    return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))
+
+    def identified(prediction: Column) -> Column:
+        return (prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score)
+
+    if profiles.rare is None:
+        return docs.where(identified(_prediction(docs.sparkSession, profiles, text_col)))
+    rejected = _joined_predictions(docs, profiles, text_col).where(~identified(F.col("prediction"))).select("digest")
+    rows = docs.select(F.struct("*").alias("row"), _digest(text_col).alias("digest"))
+    suspects, clear = screen(rows, rejected, ["digest"])
+    return clear.unionByName(lookup(suspects, rejected, "digest", "left_anti")).select("row.*")
 
 
 def _prediction(spark: SparkSession, profiles: LanguageProfiles, text_col: str) -> Column:
@@ -167,6 +219,115 @@ def _prediction(spark: SparkSession, profiles: LanguageProfiles, text_col: str)
     return map_texts(spark, lambda texts: shared.value.predict(texts), _PREDICTION, text_col)
 
 
+def _joined_predictions(docs: DataFrame, profiles: LanguageProfiles, text_col: str) -> DataFrame:
+    """The `digest` and `prediction` of each distinct text, from the broadcast features and the rare ones."""
+    spark, languages, width = docs.sparkSession, profiles.languages, len(profiles.languages)
+    shared = spark.sparkContext.broadcast(replace(profiles, rare=None))
+    partial = map_texts(spark, lambda texts: _partial_sums(texts, shared.value), _PARTIAL, text_col)
+    rows = docs.select(_digest(text_col).alias("digest"), partial.alias("partial"))
+    rows = stage(rows.select("digest", "partial.*", F.monotonically_increasing_id().alias("row")), "language-sums")
+    uses = rows.select("row", F.explode("rest").alias("word"))
+
+    dense = F.array(*(F.coalesce(F.col("gains")[rank], F.lit(0.0)) for rank in range(width)))
+    rare, is_word = profiles.rare.withColumn("gains", dense), F.col("length") == _WHOLE_WORD
+    known = rare.where(is_word).select(F.col("feature").cast("string").alias("word"), "gains")
+    unseen = lookup(uses.select("word").distinct(), known.select("word"), "word", "left_anti")
+    begun = map_batches(unseen, lambda batches: _begin_back_off(batches, shared.value), _BACK_OFF)
+    backed_off = _finish_back_off(stage(begun, "language-back-off"), rare.where(~is_word), width)
+    gains = known.unionByName(stage(backed_off, "language-unseen"))
+    rest = lookup(uses, gains, "word", "inner").groupBy("row").agg(_summed(width).alias("gains"))
+
+    sums = F.coalesce(F.zip_with("sums", "gains", lambda left, right: left + right), "sums")
+    whole = rows.join(rest, "row", "left").select("digest", "n_words", "lettered", sums.alias("sums"))
+    schema = pa.schema({"digest": pa.binary(), "lang_pred": pa.string(), "score": pa.float64()})
+
+    def judge(batches: Batches) -> Batches:
+        for batch in batches:
+            totals = batch["sums"].flatten().to_numpy().reshape(-1, width)
+            lettered = batch["lettered"].to_numpy(zero_copy_only=False)
+            verdicts = _verdicts(languages, totals, batch["n_words"].to_numpy(), lettered)
+            yield pa.record_batch([batch["digest"], *verdicts.flatten()], schema=schema)
+
+    judged = map_batches(whole, judge, schema).groupBy("digest")
+    return stage(judged.agg(F.max(F.struct(*_PREDICTION.names)).alias("prediction")), "language-predictions")
+
+
+def _partial_sums(texts: pa.Array, profiles: LanguageProfiles) -> pa.Array:
+    """Per text, the summed gains of its broadcast words, and the rest of its words."""
+    words, bounds = plain_words(texts, _LETTERS_AND_MARKS)
+    encoded = words.dictionary_encode()
+    shape, places = (len(encoded.dictionary), len(profiles.languages)), encoded.indices.to_numpy()
+    gains, held = profiles.frequencies[_WHOLE_WORD].summed_gains(*_features(encoded.dictionary, _WHOLE_WORD), shape)
+    others = np.flatnonzero(~held[places])
+    rest = pa.ListArray.from_arrays(np.searchsorted(others, bounds), words.take(others))
+    sums = _lists(_sums_by_text(gains, places, bounds))
+    return pa.StructArray.from_arrays([np.diff(bounds), _lettered(texts), sums, rest], _PARTIAL.names)
+
+
+def _begin_back_off(batches: Batches, profiles: LanguageProfiles) -> Batches:
+    """Per word and length, down to the first with a broadcast n-gram: the sums of those, and the other n-grams."""
+    for words in (batch["word"][chunk] for batch in batches for chunk in text_chunks(batch["word"])):
+        for length in sorted(profiles.frequencies.keys() - {_WHOLE_WORD}, reverse=True):
+            ngrams, word = _features(words, length)
+            sums, held = profiles.frequencies[length].summed_gains(ngrams, word, (len(words), len(profiles.languages)))
+            known = np.bincount(word[held], minlength=len(words))
+            bounds = np.searchsorted(word[~held], np.arange(len(words) + 1))
+            rest = pa.ListArray.from_arrays(bounds, ngrams.filter(~held).cast(pa.binary()))
+            yield pa.record_batch([words, pa.repeat(length, len(words)), known, _lists(sums), rest], schema=_BACK_OFF)
+            if known.all():
+                break
+            words = words.filter(known == 0)
+
+
+def _finish_back_off(begun: DataFrame, rare: DataFrame, width: int) -> DataFrame:
+    """Each `word` with the mean `gains` of its longest known n-grams, if it has any."""
+    # A word can be as long as its text, so its n-grams carry a digest instead.
+    begun = begun.withColumn("digest", _digest("word"))
+    asked = begun.select("digest", "length", F.explode("rest").alias("feature"))
+    joined = lookup(asked, rare, ["length", "feature"], "inner").select("digest", "length", F.lit(1), "gains")
+    parts = begun.where(F.col("known") > 0).select("digest", "length", "known", F.col("sums").alias("gains"))
+    parts = parts.union(joined).groupBy("digest", "length")
+    summed = parts.agg(F.sum("known").alias("known"), _summed(width).alias("gains"))
+    mean = F.transform("gains", lambda gain: gain / F.col("known"))
+    longest = summed.groupBy("digest").agg(F.max_by(mean, "length").alias("gains"))
+    return lookup(begun.select("digest", "word").distinct(), longest, "digest", "inner").drop("digest")
+
+
+def _summed(width: int) -> Column:
+    return F.array(*(F.sum(F.col("gains")[rank]) for rank in range(width)))
+
+
+def _digest(text_col: str) -> Column:
+    return F.unhex(F.sha2(text_or_empty(text_col), 256))
+
+
+def _lists(rows: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(rows.shape[1] * np.arange(len(rows) + 1), rows.ravel().astype(np.float64))
+
+
+def _lettered(texts: pa.Array) -> np.ndarray:
+    return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
+
+
+def _sums_by_text(gains: np.ndarray, places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per text and language, the sum of the rows of `gains` that the text's `places` name."""
+    text, places, sums = owners(bounds), places.astype(np.intp), np.zeros((len(bounds) - 1, gains.shape[1]))
+    for rank, column in enumerate(gains.T):
+        sums[:, rank] = np.bincount(text, column[places], len(sums))
+    return sums
+
+
+def _verdicts(languages: Sequence[str], sums: np.ndarray, n_words: np.ndarray, lettered: np.ndarray) -> pa.Array:
+    best, score = np.zeros(len(sums), int), np.zeros(len(sums))
+    if languages:
+        means = sums / np.maximum(n_words, 1)[:, None]
+        best = np.where(lettered, means.argmax(axis=1) + 1, 0)
+        share = 1 / np.sum(10 ** (means - means.max(axis=1, keepdims=True)), axis=1)
+        score = np.where(lettered & means.any(axis=1), share, 0.0)
+    names = pa.array([UNDETERMINED, *languages]).take(best)
+    return pa.StructArray.from_arrays([names, score], _PREDICTION.names)
+
+
 def _count_words(batches: Batches) -> Batches:
     for batch in batches:
         for lang in batch["lang"].unique():
@@ -186,22 +347,20 @@ def _count_ngrams(batches: Batches, longest: int) -> Batches:
             yield from pa.table(columns, schema=_NGRAM_COUNTS).to_batches()
 
 
-def _profiles(entries: pa.Table, floor: float) -> LanguageProfiles:
-    sizes = entries.filter(pc.field("length") == _WHOLE_WORD).group_by("lang").aggregate([("total", "max")])
-    words = dict(zip(sizes["lang"].to_pylist(), sizes["total_max"].to_pylist()))
-    languages = sorted(entries["lang"].unique().to_pylist(), key=lambda lang: (-words.get(lang, 0), lang))
-    gain = pa.array(np.log10(entries["frequency"].to_numpy()) - floor)
-    return _indexed(entries.append_column("gain", gain), languages)
+def _entries(features: DataFrame) -> DataFrame:
+    return features.select("length", "feature", F.explode("gains").alias("rank", "gain"))
 
 
-def _indexed(entries: pa.Table, languages: Sequence[str]) -> LanguageProfiles:
+def _indexed(
+    entries: pa.Table, languages: Sequence[str], lengths: Sequence[int], rare: DataFrame | None
+) -> LanguageProfiles:
     frequencies = {}
-    for length in entries["length"].unique().to_pylist():
+    for length in lengths:
         rows = entries.filter(pc.field("length") == length).sort_by("feature")
         features, counts = pc.value_counts(rows["feature"].cast(pa.large_binary())).flatten()
-        language = index_in(rows["lang"].combine_chunks(), pa.array(languages))
+        language = rows["rank"].to_numpy()
         frequencies[length] = Frequencies(features, bounds_of(counts.to_numpy()), language, rows["gain"].to_numpy())
-    return LanguageProfiles(tuple(languages), frequencies)
+    return LanguageProfiles(tuple(languages), frequencies, rare)
 
 
 def _features(words: pa.Array, length: int) -> tuple[pa.Array, np.ndarray]:

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from studylake.llm.language_id import identify_languages, keep_identified, learn_languages, load_profiles, save_profiles
@@ -48,6 +49,26 @@ def test_the_profiles_stay_within_their_bound(spark, small_data):
     assert 0 < sum(len(each.gain) for each in profiles.frequencies.values()) <= 999
 
 
+def test_a_word_seen_once_in_a_large_language_is_known(spark):
+    profiles = learn_languages(labelled(spark, ("a", "moon " + "ki " * 3_000_000), ("b", "moonz zmoon " * 20)))
+    assert profiles.predict(pa.array(["moon", "moonmoon"])).field("lang_pred").to_pylist() == ["a", "b"]
+
+
+@pytest.mark.parametrize("max_entries", [0, 30])
+def test_the_broadcast_bound_changes_no_result(spark, tmp_path, max_entries):
+    training = labelled(spark, ("a", "moon lo " + "kiki " * 99), ("b", "kiki sol " + "moonz zmoon " * 20))
+    texts = ["moon", "moon", "sol sol kiki", "kikimoon solo", "qoq", "moonz kiki", "ж", "12", "", None]
+    docs = with_clashing_columns(documents(spark, enumerate(texts)))
+    expected = learn_languages(training).predict(pa.array(texts).fill_null("")).to_pylist()
+    save_profiles(spark, learn_languages(training, max_entries=max_entries), str(tmp_path / "bounded"))
+    bounded = load_profiles(spark, str(tmp_path / "bounded"))
+    rows = sorted(identify_languages(docs, bounded).collect())
+    assert [row.lang_pred for row in rows] == [each["lang_pred"] for each in expected]
+    assert [row.score for row in rows] == pytest.approx([each["score"] for each in expected], abs=1e-12)
+    clear = [n for n, each in enumerate(expected) if each["score"] >= 0.5]
+    assert bag(keep_identified(docs, bounded)) == bag(docs.where(F.col("doc_id").isin(clear)))
+
+
 def test_odd_rows_are_identified_or_dropped(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS)).withColumn("lang", F.when(F.col("doc_id") < 6, "xx"))
     profiles = learn_languages(docs)
