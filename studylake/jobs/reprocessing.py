@@ -17,7 +17,7 @@ def reprocess(bronze: Tables, lake: Lake, keep: Keep, settings: Settings = DEFAU
     Bronze stays as delivered, so a rerun gives the same tables, and a plain validation undoes the repairs.
     """
     with changing_silver(lake, settings):
-        log = lake.sink_table(REPAIR_LOG, repair_log(bronze))
+        log = lake.sink_table(REPAIR_LOG, repair_log(bronze, keep))
         silver = Silver(repaired(bronze, log), settings, keep)
         store_validated(silver, lake, REFERENCES)
     return silver

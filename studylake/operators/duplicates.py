@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studylake.functions.aggregates import count_rows
-from studylake.operators.joins import lookup
+from studylake.operators.joins import lookup, screen
 
 
 def dedupe_keep_first(table: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -24,9 +24,17 @@ def dedupe_keep_first(table: DataFrame, keys: Sequence[str], order: Sequence[Col
     return table.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def repeated_keys(table: DataFrame, key: str) -> DataFrame:
-    """The values of `key` that occur in more than one row."""
-    return table.groupBy(key).agg(count_rows("_copies")).where(F.col("_copies") > 1).select(key)
+def repeated_keys(table: DataFrame, *keys: str) -> DataFrame:
+    """The values of `keys` that occur in more than one row."""
+    return table.groupBy(*keys).agg(count_rows("_copies")).where(F.col("_copies") > 1).select(*keys)
+
+
+def split_repeats(table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split `table` into all rows of the keys that may be repeated, and rows that are certainly alone.
+
+    Only the keys are shuffled, so a policy that is applied to the first part moves few whole rows.
+    """
+    return screen(table, repeated_keys(table, *keys), keys)
 
 
 def flag_repeats(table: DataFrame, key: str, flag: str, among: DataFrame | None = None) -> DataFrame:

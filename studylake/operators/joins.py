@@ -11,7 +11,7 @@ nothing else has. As the leading sort key, the hash also speeds up sorting ids w
 """
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 _FILTER_WORDS = 1 << 20
 _BITS_PER_KEY = 3
 
+# With this many keys in its filter, `screen` passes on about one in a hundred of the other rows.
+SCREEN_CAPACITY = 4 * _FILTER_WORDS
+
 
 def lookup(
     records: DataFrame,
@@ -48,6 +51,30 @@ def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[Dat
     Only a Bloom filter is broadcast: at most 2^20 words of 64 bits, however large `wanted` is. Past
     some ten million keys it fills up and passes ever more rows on to the exact join that must follow.
     """
+    words, matches = _bloom_filter(wanted, keys)
+    return rows.join(words, matches, "left_semi"), rows.join(words, matches, "left_anti")
+
+
+def screen_any(rows: DataFrame, wanted: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """`screen` on several columns, each with its `wanted` values. One likely value puts a row in the first part."""
+    marked = rows.withColumn("_likely", F.lit(False))
+    for key, values in wanted.items():
+        marked = marked.join(*_bloom_filter(values, [key]), "left")
+        marked = marked.withColumn("_likely", F.greatest("_likely", F.col("_word").isNotNull())).drop("_word", "_bits")
+    return marked.where("_likely").drop("_likely"), marked.where("NOT _likely").drop("_likely")
+
+
+def lookup_few(
+    records: DataFrame, parents: DataFrame, keys: Sequence[str], how: str = "left", match_nulls: bool = False
+) -> DataFrame:
+    """`lookup` for when few records have a match: the others are not shuffled. Both sides are read twice."""
+    likely, unmatched = screen(records, parents, keys)
+    joined = lookup(likely, parents, keys, how, match_nulls)
+    return joined if how in ("inner", "left_semi") else joined.unionByName(unmatched, allowMissingColumns=True)
+
+
+def _bloom_filter(wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The filter's words, and the join condition under which a row's key may be in it."""
     hashed = F.xxhash64(*keys)
     word = F.pmod(hashed, F.lit(_FILTER_WORDS))
     places = [F.shiftrightunsigned(hashed, 58 - 6 * bit).bitwiseAND(63).cast("int") for bit in range(_BITS_PER_KEY)]
@@ -55,7 +82,7 @@ def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[Dat
     bits = reduce(lambda left, right: left.bitwiseOR(right), ones)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     matches = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), matches, "left_semi"), rows.join(F.broadcast(words), matches, "left_anti")
+    return F.broadcast(words), matches
 
 
 def distinct_keys(table: DataFrame, key: str) -> DataFrame:

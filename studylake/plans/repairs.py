@@ -4,16 +4,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.datasets import ARRIVAL, DATASETS, REFERENCES, Tables
-from studylake.operators.joins import lookup
+from studylake.operators.joins import lookup, lookup_few
 from studylake.operators.reshape import union_batches, union_labelled
 from studylake.operators.rules import breaks_any
-from studylake.plans.silver import Silver
+from studylake.plans.silver import Silver, resolve_late_visits
+from studylake.sources.scratch import Keep, stay_lazy
 
 
-def repair_log(bronze: Tables) -> DataFrame:
+def repair_log(bronze: Tables, keep: Keep = stay_lazy) -> DataFrame:
     """One row per reference that can be repaired, with its record, `field`, `old_value` and `new_value`.
 
-    That is a reference which its parent table lacks, while exactly one id there is alike.
+    That is a reference which its parent table lacks, while exactly one id there is alike. Each
+    distinct value is judged once, and only the records that hold a misspelt one are shuffled.
     """
 
     def sole_spellings(field: str, parent: str) -> DataFrame:
@@ -27,8 +29,10 @@ def repair_log(bronze: Tables) -> DataFrame:
 
     named = union_labelled({name: references(name) for name in REFERENCES}, "dataset")
     spellings = sole_spellings("site_id", "sites").union(sole_spellings("subject_id", "subjects"))
-    alike = lookup(named.select("*", _likeness("old_value")), spellings, ["field", "likeness"], "inner")
-    return alike.where("old_value != new_value").drop("likeness")
+    values = named.select("field", "old_value").distinct()
+    alike = lookup(values.select("*", _likeness("old_value")), spellings, ["field", "likeness"], "inner")
+    misspelt = keep(alike.where("old_value != new_value").drop("likeness"))
+    return lookup_few(named, misspelt, ["field", "old_value"], "inner")
 
 
 def repaired(bronze: Tables, log: DataFrame) -> Tables:
@@ -37,7 +41,7 @@ def repaired(bronze: Tables, log: DataFrame) -> Tables:
     def repair(name: str) -> DataFrame:
         own = _per_record(log.where(F.col("dataset") == name), "_new_").drop("dataset", "record_id")
         mended = {field: F.coalesce(f"_new_{field}", field) for field in REFERENCES[name]}
-        return lookup(bronze[name], own, ARRIVAL).withColumns(mended).drop("_new_site_id", "_new_subject_id")
+        return lookup_few(bronze[name], own, ARRIVAL).withColumns(mended).drop("_new_site_id", "_new_subject_id")
 
     return {"sites": bronze["sites"], **{name: repair(name) for name in REFERENCES}}
 
@@ -69,7 +73,10 @@ def _not_kept(silver: Silver, state: str) -> DataFrame:
         checked = silver.checked[name]
         rejected = breaks_any(checked.rules)
         if name == "visits":
-            records = lookup(checked.records, silver[name].select(*ARRIVAL), ARRIVAL, "left_anti")
+            contested, *unrivalled = silver.visit_versions()
+            winners = resolve_late_visits(contested.valid, silver.settings)
+            beaten = lookup(contested.records, winners.select(*ARRIVAL), ARRIVAL, "left_anti")
+            records = union_batches([beaten, *(part.records.where(rejected) for part in unrivalled)])
         else:
             records = checked.records.where(rejected)
         fate = F.when(rejected, "rejected").otherwise("superseded")

@@ -16,6 +16,7 @@ from studylake.datasets import (
     LAB_RESULTS,
     LINEAGE,
     PROTOCOL_DEVIATIONS,
+    REFERENCES,
     SUBJECTS,
     VISITS,
     Dataset,
@@ -25,8 +26,8 @@ from studylake.datasets import (
 from studylake.functions.columns import column, quoted
 from studylake.functions.parsing import normalize_status, parse_date, parse_late_flag
 from studylake.lazy import OnDemand
-from studylake.operators.duplicates import dedupe_keep_first, flag_repeats
-from studylake.operators.joins import distinct_keys, flag_known
+from studylake.operators.duplicates import dedupe_keep_first, flag_repeats, repeated_keys, split_repeats
+from studylake.operators.joins import distinct_keys, flag_known, screen, screen_any
 from studylake.operators.reshape import union_batches
 from studylake.operators.rules import (
     Rule,
@@ -174,6 +175,37 @@ def check_protocol_deviations(deviations: DataFrame, sites: DataFrame, settings:
     return Checked(PROTOCOL_DEVIATIONS, records, [Rule(UNKNOWN_SITE, ~F.col(_SITE_KNOWN))])
 
 
+def check(name: str, records: DataFrame, parents: Tables, settings: Settings = DEFAULTS) -> Checked:
+    """Check the named dataset. `parents` holds the `sites` and the valid `subjects`, as far as it refers to them."""
+    if name == "visits":
+        return check_visits(records, parents["subjects"], parents["sites"], settings)
+    if name == "lab_results":
+        return check_lab_results(records, parents["subjects"], settings)
+    return (check_subjects if name == "subjects" else check_protocol_deviations)(records, parents["sites"], settings)
+
+
+def check_screened(name: str, records: DataFrame, parents: Tables, settings: Settings = DEFAULTS) -> Checked:
+    """The result of `check`, shuffling only the records that may have an unknown parent or a repeated subject id.
+
+    Those ids are found first, from the id columns alone. That reads the inputs several times, which pays
+    where whole records are needed and the inputs are stored.
+    """
+    records = DATASETS[name].complete(records)
+    lookups = {"sites": (_flag_site, _SITE_KNOWN), "subjects": (_flag_subject, _SUBJECT_KNOWN)}
+    faulty_ids, sound_evidence = {}, {}
+    for field, parent in REFERENCES[name].items():
+        flag, known = lookups[parent]
+        faulty_ids[field] = flag(records.select(field).distinct(), parents[parent]).where(~F.col(known))
+        sound_evidence[known] = F.lit(True)
+    if name == "subjects":
+        faulty_ids["subject_id"], sound_evidence[_ID_REPEATED] = repeated_keys(records, "subject_id"), F.lit(False)
+
+    doubtful, sound = screen_any(records, faulty_ids)
+    checked = check(name, doubtful, parents, settings)
+    cleared = clean(sound, checked.dataset, settings).withColumns(sound_evidence)
+    return replace(checked, records=checked.records.unionByName(cleared))
+
+
 def first_delivered(records: DataFrame, dataset: Dataset, settings: Settings = DEFAULTS) -> DataFrame:
     """The first delivered record of each id, cleaned. Later ones are dropped, not quarantined."""
     return clean(dedupe_keep_first(records, [dataset.key], ARRIVAL), dataset, settings)
@@ -193,6 +225,18 @@ def resolve_late_visits(valid_versions: DataFrame, settings: Settings = DEFAULTS
     return dedupe_keep_first(valid_versions, ["visit_id"], visit_preference(settings))
 
 
+def resolve_stored_visits(valid_versions: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """`resolve_late_visits` for versions that are cheap to read again. A visit's only version is not shuffled."""
+    contested, sole = split_repeats(valid_versions, ["visit_id"])
+    return resolve_late_visits(contested, settings).unionByName(sole)
+
+
+def split_versions(visits: Checked, keep: Keep) -> list[Checked]:
+    """All versions of the visits that may have several valid ones, and then the versions that have no rival."""
+    repeated = keep(repeated_keys(visits.valid, "visit_id"))
+    return [replace(visits, records=part) for part in screen(visits.records, repeated, ["visit_id"])]
+
+
 def displacing_versions(stored: DataFrame, arrivals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The valid `arrivals` that are the best version of their visit once `stored` winners compete.
 
@@ -235,8 +279,8 @@ class Silver(OnDemand[DataFrame]):
     """The validated records of each dataset, planned over six Bronze tables when first asked for.
 
     By default everything stays lazy, and a report reads only the columns it uses. A caller that
-    will run several actions passes `keep`, so that each dataset is cleaned and joined once. Where
-    the result is `stored` already, it is read from there.
+    will run several actions passes `keep`, so that each dataset is cleaned and joined once, and only
+    doubtful records are shuffled. Where the result is `stored` already, it is read from there.
 
     Attributes:
         checked: for the four datasets that have rules, all records with their evidence.
@@ -250,26 +294,27 @@ class Silver(OnDemand[DataFrame]):
         self.settings = settings
         self.checked = OnDemand((each.name for each in CHECKED_DATASETS if each.name in bronze), self._check)
         self._keep = keep
+        self._parents = OnDemand(("sites", "subjects"), lambda name: (bronze if name == "sites" else self)[name])
+        self._versions = OnDemand(["visits"], lambda name: split_versions(self.checked[name], keep))
+
+    def visit_versions(self) -> list[Checked]:
+        """The checked visits in parts. Only versions in the first part can compete with each other."""
+        return [self.checked["visits"]] if self._keep is stay_lazy else self._versions["visits"]
 
     def quarantine(self) -> DataFrame:
         """One row per record and broken rule, over all ten rules."""
-        checks = {**self.checked, "visits": with_superseded_rule(self.checked["visits"])}
-        return as_quarantine(*(checked.violations for checked in checks.values()))
+        contested, *unrivalled = self.visit_versions()
+        checks = {**self.checked, "visits": with_superseded_rule(contested)}
+        return as_quarantine(*(checked.violations for checked in (*checks.values(), *unrivalled)))
 
     def _validated(self, name: str) -> DataFrame:
         if name not in self.checked:
             return first_delivered(self.bronze[name], DATASETS[name], self.settings)
-        valid = self.checked[name].valid
-        return resolve_late_visits(valid, self.settings) if name == "visits" else valid
+        if name != "visits":
+            return self.checked[name].valid
+        contested, *unrivalled = (part.valid for part in self.visit_versions())
+        return union_batches([resolve_late_visits(contested, self.settings), *unrivalled])
 
     def _check(self, name: str) -> Checked:
-        records = self.bronze[name]
-        if name == "subjects":
-            checked = check_subjects(records, self.bronze["sites"], self.settings)
-        elif name == "visits":
-            checked = check_visits(records, self["subjects"], self.bronze["sites"], self.settings)
-        elif name == "lab_results":
-            checked = check_lab_results(records, self["subjects"], self.settings)
-        else:
-            checked = check_protocol_deviations(records, self.bronze["sites"], self.settings)
-        return checked.kept(self._keep)
+        checking = check if self._keep is stay_lazy else check_screened
+        return checking(name, self.bronze[name], self._parents, self.settings).kept(self._keep)

@@ -75,8 +75,26 @@ def executed_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the jobs and streams of `action` write to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    earlier = so_far()
+    action()
+    return so_far() - earlier
+
+
 def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the jobs of `action` read from files."""
+    return sum(stage.inputRecords() for stage in stages_run(spark, action))
+
+
+def stages_run(spark: SparkSession, action: Callable[[], object]) -> list:
+    """The metrics of each stage of the jobs of `action`."""
     context = spark.sparkContext._jsc.sc()
     tracker = spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty()
@@ -84,7 +102,7 @@ def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
     action()
     context.listenerBus().waitUntilEmpty()
     stages = {stage for job in set(tracker.getJobIdsForGroup()) - earlier for stage in tracker.getJobInfo(job).stageIds}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 @contextmanager
