@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from studylake.datasets import ARRIVAL, Tables
 from studylake.jobs.refresh import changing_silver
 from studylake.operators.deltas import SIGN, apply_change, net_change, signed
-from studylake.operators.joins import lookup
+from studylake.operators.joins import lookup, lookup_few
 from studylake.operators.reshape import union_batches
 from studylake.plans import gold
 from studylake.plans.history import History
@@ -83,6 +83,6 @@ def store_audit_history(lake: Lake, bronze: Tables, settings: Settings = DEFAULT
 
 def _differences(before: DataFrame, after: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """The upsert that turns `before` into `after`. A landed record never changes, so its place identifies it."""
-    entered = lookup(after, before, list(dict.fromkeys(keys + ARRIVAL)), "left_anti", match_nulls=True)
+    entered = lookup_few(after, before, list(dict.fromkeys(keys + ARRIVAL)), "left_anti", match_nulls=True)
     left = lookup(before, after, keys, "left_anti", match_nulls=True)
     return union_batches([entered.withColumn(DELETED, F.lit(False)), left.withColumn(DELETED, F.lit(True))])

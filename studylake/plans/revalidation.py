@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from studylake.datasets import ARRIVAL, DATASETS, REFERENCES, Tables
 from studylake.lazy import OnDemand
-from studylake.operators.joins import flag_known, lookup
+from studylake.operators.duplicates import split_repeats
+from studylake.operators.joins import flag_known, lookup, lookup_few, screen_any
 from studylake.operators.reshape import union_batches
 from studylake.plans import silver
 from studylake.settings import Settings
@@ -69,12 +70,15 @@ class Revalidation(OnDemand[Reassessed]):
 
         before, logged = self._affected(name, arrivals)
         earlier = [silver.as_delivered(before), silver.from_quarantine(logged, before.columns)]
-        records = self._keep(union_batches([*earlier, arrivals]).dropDuplicates(list(ARRIVAL)))
+        repeated, single = split_repeats(union_batches([*earlier, arrivals]), ARRIVAL)
+        records = self._keep(repeated.dropDuplicates(list(ARRIVAL)).unionByName(single))
         checked = self._check(name, records).kept(self._keep)
         if name != "visits":
             return Reassessed(before, checked.valid, logged, checked.violations)
-        winners = self._keep(silver.resolve_late_visits(checked.valid, self._settings))
-        return Reassessed(before, winners, logged, silver.with_superseded_rule(checked).violations)
+        contested, unrivalled = silver.split_versions(checked, self._keep)
+        winners = self._keep(silver.resolve_late_visits(contested.valid, self._settings).unionByName(unrivalled.valid))
+        violations = silver.with_superseded_rule(contested).violations.unionByName(unrivalled.violations)
+        return Reassessed(before, winners, logged, violations)
 
     def _affected(self, name: str, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of Silver and of the quarantine whose outcome may change."""
@@ -89,8 +93,9 @@ class Revalidation(OnDemand[Reassessed]):
 
         stored = self._stored[name].read(self._label)
         if SILVER_KEYS[name] == ARRIVAL:
-            orphaned = stored.limit(0) if retracted is None else lookup(stored, retracted, "subject_id", "left_semi")
-            return self._keep(orphaned), self._keep(reopened)
+            if retracted is None:
+                return self._keep(stored.limit(0)), self._keep(reopened)
+            return self._keep(lookup_few(stored, retracted, ["subject_id"], "left_semi")), self._keep(reopened)
 
         # Copies of a subject and versions of a visit are judged together.
         ids = self._keep(arrivals.select(key).union(reopened.select(key)).distinct().withColumn("_named", F.lit(True)))
@@ -98,18 +103,15 @@ class Revalidation(OnDemand[Reassessed]):
             before = self._keep(self._matching(name, ids))
         else:
             # Visits are not stored by subject, so finding these takes a scan, which serves the ids as well.
-            marked = flag_known(lookup(stored, ids, key, match_nulls=True), retracted, "subject_id", "_orphaned")
+            likely, _ = screen_any(stored, {key: ids, "subject_id": retracted})
+            marked = flag_known(lookup(likely, ids, key, match_nulls=True), retracted, "subject_id", "_orphaned")
             before = self._keep(marked.where("_named OR _orphaned").drop("_named", "_orphaned"))
-        return before, self._keep(lookup(logged, ids.select(key).union(before.select(key)), key, "left_semi", True))
+        judged = ids.select(key).union(before.select(key))
+        return before, self._keep(lookup_few(logged, judged, [key], "left_semi", True))
 
     def _check(self, name: str, records: DataFrame) -> silver.Checked:
-        if name == "lab_results":
-            return silver.check_lab_results(records, self._parents("subjects", records), self._settings)
-        sites = self._parents("sites", records)
-        if name == "visits":
-            return silver.check_visits(records, self._parents("subjects", records), sites, self._settings)
-        check = silver.check_subjects if name == "subjects" else silver.check_protocol_deviations
-        return check(records, sites, self._settings)
+        parents = {parent: self._keep(self._parents(parent, records)) for parent in REFERENCES[name].values()}
+        return silver.check_screened(name, records, parents, self._settings)
 
     def _parents(self, name: str, children: DataFrame) -> DataFrame:
         """The ids in Silver after the run, of those that `children` name at least."""

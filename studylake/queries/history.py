@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from studylake.datasets import DATASETS, Tables
 from studylake.jobs import incremental, refresh
+from studylake.operators.joins import screen
 from studylake.operators.reshape import union_labelled
 from studylake.plans import audits, gold, history
 from studylake.plans.history import History, landed_by, last_two_runs
@@ -43,13 +44,20 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     refresh.validate(earlier, lake, settings)
     tables = incremental.apply_run(lake, arrivals, label, settings)
 
-    def stored_rows(before: str | None) -> DataFrame:
-        silver = {name: tables[f"silver_{name}"].read(before) for name in DATASETS}
-        return audits.record_outcomes(silver, tables[QUARANTINE].read(before))
+    # Only rows whose key the run may have changed need to be compared.
+    before, after, untouched = {}, {}, {}
+    for name, table in tables.items():
+        changed = table.changed_keys(label)
+        before[name], untouched[name] = screen(table.read(label), changed, changed.columns)
+        after[name], _ = screen(table.read(), changed, changed.columns)
 
-    states = union_labelled({"deleted": stored_rows(label), "inserted": stored_rows(None)}, "if_alone")
+    def outcomes(stored: Tables) -> DataFrame:
+        return audits.record_outcomes({name: stored[f"silver_{name}"] for name in DATASETS}, stored[QUARANTINE])
+
+    states = union_labelled({"deleted": outcomes(before), "inserted": outcomes(after)}, "if_alone")
     action = F.when(F.count("*") == 2, "unchanged").when(F.bool_or(F.col("if_alone") == "deleted"), "deleted")
-    return states.groupBy(*states.columns[1:]).agg(action.otherwise("inserted").alias("merge_action"))
+    compared = states.groupBy(*states.columns[1:]).agg(action.otherwise("inserted").alias("merge_action"))
+    return compared.unionByName(outcomes(untouched).withColumn("merge_action", F.lit("unchanged")))
 
 
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from studylake.functions.columns import column, quoted
-from studylake.operators.duplicates import dedupe_keep_first
-from studylake.operators.joins import lookup, screen
+from studylake.operators.duplicates import dedupe_keep_first, split_repeats
+from studylake.operators.joins import SCREEN_CAPACITY, lookup, lookup_few, screen
 from studylake.operators.reshape import union_batches
 from studylake.sources.files import Location, file_safe
 
@@ -109,19 +109,23 @@ class KeyedTable:
         """The rows, as the upsert labelled `before` finds them, whose key occurs in `arrivals`.
 
         A few keys are looked up in their buckets alone. Many touch most buckets, and then the stored rows
-        are screened as they are read, so that only likely matches are shuffled.
+        are screened as they are read, so that only likely matches are shuffled. More keys than a screen
+        holds are first narrowed to those that are stored.
         """
         state = self._state(before)
         if state is None:
             return arrivals.limit(0)
-        buckets = arrivals.agg(F.collect_set(self._bucket())).first()[0]
+        buckets, arriving = arrivals.agg(F.collect_set(self._bucket()), F.count("*")).first()
         keys = arrivals.select(*self._keys).distinct()
 
         def wanted(rows: DataFrame) -> DataFrame:
             if len(buckets) < _BUCKETS / 2:
                 likely = rows.where(f"{_BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
-            else:
+            elif arriving <= SCREEN_CAPACITY:
                 likely, _ = screen(rows, arrivals, self._keys)
+            else:
+                shared = lookup(rows.select(*self._keys), keys, self._keys, "left_semi", match_nulls=True)
+                likely, _ = screen(rows, shared, self._keys)
             return lookup(likely, keys, self._keys, "left_semi", match_nulls=True)
 
         return self._rows(state, wanted)
@@ -175,6 +179,10 @@ class KeyedTable:
         """The rows that the labelled upsert inserted or replaced."""
         return self._changes_of(label).where(~F.col(DELETED)).drop(DELETED)
 
+    def changed_keys(self, label: str) -> DataFrame:
+        """The keys that the labelled upsert inserted, replaced or deleted."""
+        return self._changes_of(label).select(*self._keys)
+
     def merge_report(self, label: str) -> DataFrame:
         """The table as the labelled upsert left it, plus the keys it deleted, with null values.
 
@@ -182,7 +190,8 @@ class KeyedTable:
         """
         changes = self._changes_of(label)
         earlier = self.read(before=label, like=changes.drop(DELETED))
-        stored_keys = earlier.select(*self._keys, F.lit("updated").alias("merge_action"))
+        likely, _ = screen(earlier, changes, self._keys)
+        stored_keys = likely.select(*self._keys, F.lit("updated").alias("merge_action"))
         action = F.when(F.col(DELETED), "deleted").otherwise(F.coalesce("merge_action", F.lit("inserted")))
         touched = lookup(changes, stored_keys, self._keys, match_nulls=True).withColumn("merge_action", action)
         untouched = self._without(earlier, changes).withColumn("merge_action", F.lit("unchanged"))
@@ -211,14 +220,22 @@ class KeyedTable:
             return _Manifest(0, None, self._keys, schema.jsonValue(), "", [], "", {"": len(schema)})
         return None
 
-    def _rows(self, state: _Manifest, wanted: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        snapshot = self._scan(state, [state.snapshot])
-        snapshot = wanted(snapshot if state.snapshot else snapshot.withColumn(_BUCKET, self._bucket()))
-        if state.changes:
-            changes = wanted(self._scan(state, state.changes))
-            latest = self._latest(changes) if len(state.changes) > 1 else changes
-            snapshot = self._without(snapshot, changes).unionByName(latest.where(~F.col(DELETED)))
-        return snapshot.drop(DELETED, _VERSION, _BUCKET)
+    def _rows(self, state: _Manifest, wanted: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        rows = self._scan(state, [state.snapshot])
+        rows = rows if state.snapshot else rows.withColumn(_BUCKET, self._bucket())
+        changes = self._scan(state, state.changes) if state.changes else None
+        if changes is None:
+            rows = wanted(rows) if wanted else rows
+        elif wanted:
+            # The snapshot's rows have no version, so any change outranks them.
+            rows = self._latest(wanted(rows.unionByName(changes))).where(~F.col(DELETED).eqNullSafe(True))
+        else:
+            latest = changes
+            if len(state.changes) > 1:
+                rewritten, written_once = split_repeats(changes, self._keys)
+                latest = self._latest(rewritten).unionByName(written_once)
+            rows = self._without(rows, changes).unionByName(latest.where(~F.col(DELETED)))
+        return rows.drop(DELETED, _VERSION, _BUCKET)
 
     def _compacted(self, state: _Manifest) -> _Manifest:
         changed = sum((self._folder / folder).size() for folder in state.changes)
@@ -246,7 +263,7 @@ class KeyedTable:
         return self._scan(state, [state.written]).drop(_VERSION, _BUCKET)
 
     def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return lookup(rows, changes.select(*self._keys), self._keys, "left_anti", match_nulls=True)
+        return lookup_few(rows, changes.select(*self._keys), self._keys, "left_anti", match_nulls=True)
 
     def _write(self, rows: DataFrame, schema: dict) -> str:
         folder, present = f"{_LOG}/{uuid.uuid4().hex}", rows.columns

@@ -16,6 +16,7 @@ BYTES_PER_VISIT = 2000
 # How many times over a query may shuffle the visits. Putting them in the buckets of a keyed table takes one.
 ALLOWED_SHUFFLES = {
     "quarantine_reprocessing": 0.8,
+    "silver_incremental_refresh": 0.8,
 }
 
 

@@ -181,3 +181,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(session)
+
+
+def test_more_keys_than_a_screen_holds_find_their_current_rows(spark, lake, monkeypatch):
+    monkeypatch.setattr("studylake.sources.keyed_table.SCREEN_CAPACITY", 100)
+    table, schema = lake.keyed("numbers", ["id"]), "id long, value string, _deleted boolean"
+    table.replace("first", spark.createDataFrame([(key, "old") for key in (-1, 1, 2, 3, None)], ["id", "value"]))
+    table.upsert("second", spark.createDataFrame([(2, "new", False), (3, None, True), (4, "new", False)], schema))
+    arrivals = spark.range(30_000).union(spark.createDataFrame([(None,)], "id long"))
+    assert bag(table.read_matching(arrivals, "third")) == bag([(1, "old"), (2, "new"), (4, "new"), (None, "old")])
