@@ -6,9 +6,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from studylake.functions.aggregates import sums
 from studylake.jobs.incremental import ARRIVAL_QUARANTINE, quarantine_arrivals
+from studylake.operators.duplicates import split_repeats
 from studylake.operators.joins import lookup
 from studylake.operators.reshape import union_batches
-from studylake.plans.silver import check_lab_results, check_visits, resolve_late_visits
+from studylake.plans.silver import check_screened, resolve_late_visits
 from studylake.session import together
 from studylake.settings import DEFAULTS, Settings
 from studylake.sources.lake import Lake
@@ -25,7 +26,7 @@ def validate_lab_results(
     """Append the results that pass to `LIVE_LAB_RESULTS`, and their violations to the quarantine."""
 
     def route(batch: DataFrame, label: str, keep: Keep) -> None:
-        checked = check_lab_results(batch, valid_subjects, settings).kept(keep)
+        checked = check_screened("lab_results", batch, {"subjects": valid_subjects}, settings).kept(keep)
         together(
             lake.spark,
             lambda: lake.append_batch(LIVE_LAB_RESULTS, label, checked.valid),
@@ -47,12 +48,13 @@ def track_current_visits(
     current = lake.keyed(LIVE_VISITS, ["visit_id"])
 
     def merge(batch: DataFrame, label: str, keep: Keep) -> None:
-        checked = check_visits(batch, valid_subjects, sites, settings).kept(keep)
+        checked = check_screened("visits", batch, {"subjects": valid_subjects, "sites": sites}, settings).kept(keep)
         arrivals = checked.valid.withColumn("valid_versions", F.lit(1).cast("long"))
-        contenders = union_batches([arrivals, current.read_matching(arrivals, label)])
+        earlier = keep(current.read_matching(arrivals, label))
+        contenders, unrivalled = split_repeats(union_batches([arrivals, earlier]), ["visit_id"])
         winners = resolve_late_visits(contenders.drop("valid_versions"), settings)
         versions = contenders.groupBy("visit_id").agg(*sums("valid_versions"))
-        counted = lookup(winners, versions, "visit_id", match_nulls=True)
+        counted = lookup(winners, versions, "visit_id", match_nulls=True).unionByName(unrivalled)
         together(lake.spark, lambda: quarantine_arrivals(lake, checked, label), lambda: current.upsert(label, counted))
 
     if not current.has(INITIAL):
