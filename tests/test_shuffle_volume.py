@@ -18,6 +18,7 @@ ALLOWED_SHUFFLES = {
     "quarantine_reprocessing": 0.8,
     "silver_incremental_refresh": 0.8,
     "stream_visit_corrections": 1.8,
+    "gold_compliance_incremental": 0.8,
 }
 
 
