@@ -19,6 +19,7 @@ ALLOWED_SHUFFLES = {
     "silver_incremental_refresh": 0.8,
     "stream_visit_corrections": 1.8,
     "gold_compliance_incremental": 0.8,
+    "dashboard_from_stored_reports": 0.8,
 }
 
 
