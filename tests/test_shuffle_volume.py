@@ -20,6 +20,7 @@ ALLOWED_SHUFFLES = {
     "stream_visit_corrections": 1.8,
     "gold_compliance_incremental": 0.8,
     "dashboard_from_stored_reports": 0.8,
+    "query_layers": 0.8,
 }
 
 
