@@ -21,6 +21,7 @@ ALLOWED_SHUFFLES = {
     "gold_compliance_incremental": 0.8,
     "dashboard_from_stored_reports": 0.8,
     "query_layers": 0.8,
+    "silver_validation": 0.8,
 }
 
 
