@@ -22,6 +22,7 @@ ALLOWED_SHUFFLES = {
     "dashboard_from_stored_reports": 0.8,
     "query_layers": 0.8,
     "silver_validation": 0.8,
+    "gold_reporting": 0.8,
 }
 
 
