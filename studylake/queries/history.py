@@ -9,7 +9,7 @@ from studylake.operators.joins import screen
 from studylake.operators.reshape import union_labelled
 from studylake.plans import audits, gold, history
 from studylake.plans.history import History, landed_by, last_two_runs
-from studylake.plans.silver import QUARANTINE, check_visits, resolve_late_visits
+from studylake.plans.silver import QUARANTINE, check_screened, resolve_stored_visits
 from studylake.queries.inputs import bronze_of, settings_of, silver_of, staging
 from studylake.sources.lake import Lake
 
@@ -17,13 +17,14 @@ from studylake.sources.lake import Lake
 def silver_visits_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the Silver visits of the earlier runs, merge the newest run in, and say what it did to each."""
     silver, lake = silver_of(spark, data_dir), Lake.scratch(spark)
-    visits, sites = silver.bronze["visits"], silver.bronze["sites"]
-    subjects = staging(spark)(silver["subjects"].select("subject_id"))
+    visits, keep = silver.bronze["visits"], staging(spark)
+    parents = {"sites": silver.bronze["sites"], "subjects": keep(silver["subjects"].select("subject_id"))}
     previous, newest = last_two_runs(visits)
     earlier, label = landed_by(previous), f"run-{newest}"
-    old, new = (check_visits(visits.where(rows), subjects, sites, silver.settings) for rows in (earlier, ~earlier))
+    old, new = (check_screened("visits", visits.where(rows), parents, silver.settings) for rows in (earlier, ~earlier))
 
-    lake.keyed("silver_visits", ["visit_id"]).replace("earlier", resolve_late_visits(old.valid, silver.settings))
+    winners = resolve_stored_visits(keep(old.valid), silver.settings)
+    lake.keyed("silver_visits", ["visit_id"]).replace("earlier", winners)
     return incremental.upsert_visits(lake, new, label, silver.settings).merge_report(label)
 
 

@@ -23,6 +23,7 @@ ALLOWED_SHUFFLES = {
     "query_layers": 0.8,
     "silver_validation": 0.8,
     "gold_reporting": 0.8,
+    "silver_visits_upsert": 1.8,
 }
 
 
