@@ -11,7 +11,13 @@ from studylake.operators.joins import distinct_keys, lookup
 from studylake.operators.reshape import union_batches, union_labelled
 from studylake.operators.rules import breaks_any
 from studylake.plans import gold
-from studylake.plans.silver import check_protocol_deviations, check_subjects, check_visits, clean, resolve_late_visits
+from studylake.plans.silver import (
+    check_protocol_deviations,
+    check_screened,
+    check_subjects,
+    clean,
+    resolve_stored_visits,
+)
 from studylake.plans.sites import weekly_deviations
 from studylake.session import together
 from studylake.settings import DEFAULTS, Settings
@@ -79,10 +85,11 @@ def track_site_risk(
     report.upsert(INITIAL, scored(enrolled.withColumns(dict.fromkeys(_STREAMED_SITE_COUNTS, F.lit(0).cast("long")))))
 
     def update(batch: DataFrame, label: str, keep: Keep) -> None:
-        arrivals = check_visits(batch.where(F.col("feed") == VISITS.name), valid_subjects, sites, settings).valid
+        parents = {"subjects": valid_subjects, "sites": sites}
+        arrivals = check_screened(VISITS.name, batch.where(F.col("feed") == VISITS.name), parents, settings).valid
         arrivals = keep(arrivals.select("visit_id", *gold.SITE_KEY, "completion_status", "is_late_arriving", *LINEAGE))
-        earlier = counted.read_matching(arrivals, label)
-        counted.upsert(label, resolve_late_visits(arrivals.unionByName(earlier), settings))
+        earlier = keep(counted.read_matching(arrivals, label))
+        counted.upsert(label, resolve_stored_visits(arrivals.unionByName(earlier), settings))
 
         reported = check_protocol_deviations(batch.where(F.col("feed") == PROTOCOL_DEVIATIONS.name), sites, settings)
         versions = signed(counted.written(label), 1).unionByName(signed(earlier, -1))

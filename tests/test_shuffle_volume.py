@@ -24,6 +24,7 @@ ALLOWED_SHUFFLES = {
     "silver_validation": 0.8,
     "gold_reporting": 0.8,
     "silver_visits_upsert": 1.8,
+    "stream_site_risk": 1.8,
 }
 
 
