@@ -13,6 +13,7 @@ from studylake.operators.reshape import union_labelled
 from studylake.plans import deliveries
 from studylake.plans.bronze import text_length
 from studylake.queries.inputs import bronze_of
+from studylake.session import with_small_tasks
 from studylake.sources import csv_exports
 from studylake.sources.scratch import new_folder
 
@@ -54,6 +55,7 @@ def derive_correction_batch(spark: SparkSession, data_dir: str, day: date = date
 
 def sink_dated_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export visits to dated CSV folders, redeliver the newest without repeats, and total each folder."""
+    spark = with_small_tasks(spark, lambda session: bronze_of(session, data_dir)["visits"])
     visits, folder = bronze_of(spark, data_dir)["visits"], new_folder(spark, "visits")
     csv_exports.sink_dated_batch(VISITS.complete(visits).select(*VISITS.columns, "ingestion_date"), folder)
     batch_dates = visits.select("ingestion_date").distinct()

@@ -1,11 +1,12 @@
 """Creating a Spark session, and running independent Spark actions side by side."""
 
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -33,6 +34,16 @@ DISK_STATE_CONF = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+# Spark sizes tasks by compressed bytes, and repetitive records take some twenty times as much in memory.
+SMALL_TASKS_CONF = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+_SHUFFLE_PARTITIONS_PER_SPLIT = 4
+
+# A partitioned write keeps one file open per folder, and sorts a task's rows only if it meets more folders.
+UNSORTED_WRITE_CONF = {"spark.sql.maxConcurrentOutputFileWriters": "100"}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The tuning applies where neither `conf` nor the cluster has a value."""
@@ -55,6 +66,26 @@ def session_with(spark: SparkSession, conf: Mapping[str, str]) -> SparkSession:
     return session
 
 
+def run_with(table: DataFrame, conf: Mapping[str, str]) -> DataFrame:
+    """The same table in a `session_with` these settings. Its files stay split as when they were opened."""
+    spark, name = table.sparkSession, f"studylake_{uuid.uuid4().hex}"
+    table.createGlobalTempView(name)
+    try:
+        return session_with(spark, conf).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
+def with_small_tasks(spark: SparkSession, open_input: Callable[[SparkSession], DataFrame]) -> SparkSession:
+    """A session that runs more tasks rather than larger ones as the table that `open_input` opens grows."""
+    session = session_with(spark, SMALL_TASKS_CONF)
+    splits = open_input(session).rdd.getNumPartitions()
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    least = int(session.conf.get(initial, None) or session.conf.get("spark.sql.shuffle.partitions"))
+    session.conf.set(initial, max(least, splits * _SHUFFLE_PARTITIONS_PER_SPLIT))
+    return session
+
+
 def side_by_side(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from studylake.functions.parsing import parse_date
+from studylake.session import UNSORTED_WRITE_CONF, run_with
 from studylake.sources.files import Location
 from studylake.sources.replacing import replacing, replacing_partitions
 
@@ -60,7 +61,7 @@ def sink_dated_batch(records: DataFrame, root: str | Location, day: date | None
     stated = F.col("ingestion_date")
     dated = records.withColumn("ingestion_date", F.when(parse_date(stated).isNotNull(), stated).otherwise(UNDATED))
     with replacing_partitions(root) as draft:
-        _writer(dated).partitionBy("ingestion_date").csv(str(draft))
+        _writer(run_with(dated, UNSORTED_WRITE_CONF)).partitionBy("ingestion_date").csv(str(draft))
 
 
 def scan_dated_batches(spark: SparkSession, root: str | Location, columns: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from studylake.datasets import ARRIVAL
-from studylake.session import side_by_side
+from studylake.session import UNSORTED_WRITE_CONF, run_with, side_by_side
 from studylake.sources.files import Location
 from studylake.sources.lake import Lake
 from studylake.sources.scratch import Keep, staged_in, workspace
@@ -57,7 +57,7 @@ def replay(tables: Sequence[DataFrame], job: Callable[..., DataStreamWriter], wa
 
         def deal(feed: str) -> None:
             dealt = feeds[feed].withColumn("wave", F.pmod(F.xxhash64(*ARRIVAL), waves))
-            dealt.write.partitionBy("wave").parquet(str(folder / "held" / feed))
+            run_with(dealt, UNSORTED_WRITE_CONF).write.partitionBy("wave").parquet(str(folder / "held" / feed))
 
         side_by_side(spark, deal, feeds)
         writer = job(*(watch_parquet(spark, (folder / feed).make_folder(), feeds[feed].schema) for feed in feeds))
