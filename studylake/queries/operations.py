@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studylake.datasets import SUBJECT_EXITS
 from studylake.plans import enrolment, retention, sites, visits
-from studylake.queries.inputs import REPORTING_DAY, silver_of
+from studylake.queries.inputs import REPORTING_DAY, bronze_of, silver_of
+from studylake.session import with_small_tasks
 from studylake.sources.lake import Lake
 from studylake.sources.tables import scan_parquet
 
@@ -35,7 +36,7 @@ def expand_visit_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_schedule_gaps(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DAY) -> DataFrame:
     """Expected visits that were never entered, entered twice or moved, and visits nobody planned."""
-    silver = silver_of(spark, data_dir)
+    silver = silver_of(with_small_tasks(spark, lambda session: bronze_of(session, data_dir)["visits"]), data_dir)
     return visits.visit_schedule_gaps(visits.expand_visit_schedule(silver["subjects"]), silver["visits"], as_of)
 
 

@@ -1,7 +1,12 @@
 """What one task holds in memory does not grow with the input."""
 
+import re
+
+import pyarrow.parquet as pq
+
+from studylake.queries import operations
 from studylake.sources.csv_exports import scan_dated_batches, sink_dated_batch
-from tests.support import bag, landed, stages_run
+from tests.support import bag, bronze_with, executed_plan, landed, stages_run
 
 
 def test_dated_batches_are_written_without_holding_rows(spark, tmp_path):
@@ -11,3 +16,24 @@ def test_dated_batches_are_written_without_holding_rows(spark, tmp_path):
     assert max(stage.peakExecutionMemory() for stage in stages) == 0
     assert bag(scan_dated_batches(spark, str(tmp_path), ["visit_id"])) == bag(visits)
     assert spark.conf.getAll == settings
+
+
+def test_schedule_gaps_of_more_visits_are_spread_over_more_tasks(spark, tmp_path):
+    bronze = bronze_with(
+        spark,
+        sites=[{"site_id": "S"}],
+        subjects=[{"subject_id": "P", "site_id": "S"}],
+        visits=[{"visit_id": f"V{n}", "subject_id": "P", "site_id": "S"} for n in range(256)],
+    )
+
+    def partitions(files: int) -> int:
+        for name in ("sites", "subjects", "visits"):
+            folder, rows = tmp_path / str(files) / f"{name}.parquet", bronze[name].toArrow()
+            folder.mkdir(parents=True)
+            for number in range(min(files, len(rows))):
+                pq.write_table(rows.slice(number, 1), folder / f"{number}.parquet")
+        gaps = operations.visit_schedule_gaps(spark, str(tmp_path / str(files)))
+        assert bag(gaps) == bag([("P", None, None, None, files, "unplanned")])
+        return min(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\), ENSURE", executed_plan(gaps))))
+
+    assert partitions(256) >= 8 * partitions(4)
