@@ -28,7 +28,8 @@ class Encoder:
 
     A plain byte-level tokenizer never merges across the white space before a word, nor across the
     comma or full stop after one. Texts are cut there, and the ids of a bounded number of those words
-    are remembered. Any other kind of tokenizer gets whole texts.
+    are remembered. White space before an added token merges as at the end of a text, so it is not cut.
+    Any other kind of tokenizer gets whole texts.
     """
 
     def __init__(self, definition: str):
@@ -36,6 +37,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_between_words(json.loads(definition))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._starts_word = ~(_MAYBE_SPACE | _byte_set(b"".join(token.content.encode()[:1] for token in added)))
         self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,7 +47,7 @@ class Encoder:
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[text_bounds] = True
         if self._by_word:
-            is_cut[_word_cuts(content, is_cut)] = True
+            is_cut[_word_cuts(content, is_cut, self._starts_word)] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries(content, cuts).dictionary_encode()
         encoded = pa.array(self._encode_words(words.dictionary.to_pylist()), pa.large_binary())
@@ -74,10 +77,10 @@ def vocabulary_size(definition: str) -> int:
     return max(Tokenizer.from_str(definition).get_vocab().values()) + 1
 
 
-def _word_cuts(content: np.ndarray, starts_text: np.ndarray) -> np.ndarray:
+def _word_cuts(content: np.ndarray, starts_text: np.ndarray, starts_word: np.ndarray) -> np.ndarray:
     spaces = np.flatnonzero(((content == ord(" ")) | (content == ord("\n"))) & ~starts_text[1:])
     stops = np.flatnonzero((content[1:] == ord(",")) | (content[1:] == ord("."))) + 1
-    return np.concatenate([spaces[~_MAYBE_SPACE[content[spaces + 1]]], stops[_ALPHANUMERIC[content[stops - 1]]]])
+    return np.concatenate([spaces[starts_word[content[spaces + 1]]], stops[_ALPHANUMERIC[content[stops - 1]]]])
 
 
 def _splits_between_words(definition: dict) -> bool:

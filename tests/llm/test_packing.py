@@ -10,7 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -37,6 +37,7 @@ def token_ids(text: str | None) -> list[int]:
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
 @settings(max_examples=400, deadline=None, database=None)
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=5))
+@example(texts=["\n\n<|endoftext|>", "a  <|endoftext|> b"])
 def test_encoding_by_word_gives_the_ids_of_whole_texts(name, texts):
     tokenizer, encoder = tokenizers(name)
     ids, bounds = encoder.encode(pa.array(texts))
