@@ -102,9 +102,11 @@ class Revalidation(OnDemand[Reassessed]):
         if retracted is None:
             before = self._keep(self._matching(name, ids))
         else:
+            # Most arriving ids are new, and those of a large run would fill the screen.
+            resent = self._keep(lookup_few(stored.select(key), ids, [key], "inner", match_nulls=True))
             # Visits are not stored by subject, so finding these takes a scan, which serves the ids as well.
-            likely, _ = screen_any(stored, {key: ids, "subject_id": retracted})
-            marked = flag_known(lookup(likely, ids, key, match_nulls=True), retracted, "subject_id", "_orphaned")
+            likely, _ = screen_any(stored, {key: resent, "subject_id": retracted})
+            marked = flag_known(lookup(likely, resent, key, match_nulls=True), retracted, "subject_id", "_orphaned")
             before = self._keep(marked.where("_named OR _orphaned").drop("_named", "_orphaned"))
         judged = ids.select(key).union(before.select(key))
         return before, self._keep(lookup_few(logged, judged, [key], "left_semi", True))

@@ -7,8 +7,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from studylake.datasets import DATASETS, LINEAGE
+from studylake.jobs import incremental, refresh
+from studylake.plans.silver import Silver
 from studylake.queries import all_queries
-from tests.support import assert_same, bytes_shuffled, stated
+from studylake.sources.tables import bronze_folder
+from tests.support import assert_same, bag, bronze_with, bytes_shuffled, stated
 
 VISITS = 2000
 BYTES_PER_VISIT = 2000
@@ -60,3 +63,21 @@ def test_sound_visits_are_not_shuffled_for_lookups(spark, heavy_visits, set_conf
     expected = stated(name, heavy_visits)
     shuffled = bytes_shuffled(spark, lambda: assert_same(all_queries()[name](spark, heavy_visits), expected))
     assert 0 < shuffled / (VISITS * BYTES_PER_VISIT) < ALLOWED_SHUFFLES[name]
+
+
+def test_a_run_with_more_ids_than_a_screen_holds_moves_few_stored_visits(
+    spark, lake, heavy_visits, set_conf, monkeypatch
+):
+    earlier = {name: bronze_folder(spark, heavy_visits)[name] for name in ("sites", "subjects", "visits")}
+    refresh.validate(earlier, lake)
+    run = {"site_id": "S", "ingested_at_utc": "2025-03-01T00:00:00+00:00"}
+    ids = ["V50", None, *(f"W{n}" for n in range(VISITS))]
+    visits = [{**run, "visit_id": each, "subject_id": "P5"} for each in ids]
+    delivered = bronze_with(spark, subjects=[{**run, "subject_id": "P40"}], visits=visits)
+    arrivals = {name: delivered[name] for name in earlier}
+
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("studylake.operators.joins._FILTER_WORDS", 16)
+    assert bytes_shuffled(spark, lambda: incremental.apply_run(lake, arrivals, "large")) < VISITS * BYTES_PER_VISIT / 2
+    rebuilt = Silver({name: earlier[name].unionByName(arrivals[name]) for name in earlier})["visits"]
+    assert bag(lake.scan_table("silver_visits").select(*rebuilt.columns)) == bag(rebuilt)
