@@ -72,7 +72,7 @@ class Revalidation(OnDemand[Reassessed]):
         earlier = [silver.as_delivered(before), silver.from_quarantine(logged, before.columns)]
         repeated, single = split_repeats(union_batches([*earlier, arrivals]), ARRIVAL)
         records = self._keep(repeated.dropDuplicates(list(ARRIVAL)).unionByName(single))
-        checked = self._check(name, records).kept(self._keep)
+        checked = self._check(name, records)
         if name != "visits":
             return Reassessed(before, checked.valid, logged, checked.violations)
         contested, unrivalled = silver.split_versions(checked, self._keep)
@@ -113,7 +113,7 @@ class Revalidation(OnDemand[Reassessed]):
 
     def _check(self, name: str, records: DataFrame) -> silver.Checked:
         parents = {parent: self._keep(self._parents(parent, records)) for parent in REFERENCES[name].values()}
-        return silver.check_screened(name, records, parents, self._settings)
+        return silver.check_screened(name, records, parents, self._settings, self._keep)
 
     def _parents(self, name: str, children: DataFrame) -> DataFrame:
         """The ids in Silver after the run, of those that `children` name at least."""

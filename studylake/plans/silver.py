@@ -37,6 +37,7 @@ from studylake.operators.rules import (
     tag_quarantine,
     union_quarantine,
 )
+from studylake.session import side_by_side
 from studylake.settings import DEFAULTS, Settings
 from studylake.sources.scratch import Keep, stay_lazy
 
@@ -184,11 +185,14 @@ def check(name: str, records: DataFrame, parents: Tables, settings: Settings = D
     return (check_subjects if name == "subjects" else check_protocol_deviations)(records, parents["sites"], settings)
 
 
-def check_screened(name: str, records: DataFrame, parents: Tables, settings: Settings = DEFAULTS) -> Checked:
+def check_screened(
+    name: str, records: DataFrame, parents: Tables, settings: Settings = DEFAULTS, keep: Keep = stay_lazy
+) -> Checked:
     """The result of `check`, shuffling only the records that may have an unknown parent or a repeated subject id.
 
     Those ids are found first, from the id columns alone. That reads the inputs several times, which pays
-    where whole records are needed and the inputs are stored.
+    where whole records are needed and the inputs are stored. Only ids and doubtful records go through `keep`.
+    The sound records need no join, so each reader of the result takes them from `records` again.
     """
     records = DATASETS[name].complete(records)
     lookups = {"sites": (_flag_site, _SITE_KNOWN), "subjects": (_flag_subject, _SUBJECT_KNOWN)}
@@ -200,12 +204,17 @@ def check_screened(name: str, records: DataFrame, parents: Tables, settings: Set
     if name == "subjects":
         faulty_ids["subject_id"], sound_evidence[_ID_REPEATED] = repeated_keys(records, "subject_id"), F.lit(False)
 
-    doubtful, sound = screen_any(records, faulty_ids)
-    checked = check(name, doubtful, parents, settings)
+    doubtful, sound = screen_any(records, _keep_each(faulty_ids, keep))
+    checked = check(name, doubtful, parents, settings).kept(keep)
     cleared = clean(sound, checked.dataset, settings).withColumns(sound_evidence)
     return replace(checked, records=checked.records.unionByName(cleared))
 
 
+def _keep_each(tables: Tables, keep: Keep) -> Tables:
+    spark = next(iter(tables.values())).sparkSession
+    return side_by_side(spark, lambda name: keep(tables[name]), tables)
+
+
 def first_delivered(records: DataFrame, dataset: Dataset, settings: Settings = DEFAULTS) -> DataFrame:
     """The first delivered record of each id, cleaned. Later ones are dropped, not quarantined."""
     return clean(dedupe_keep_first(records, [dataset.key], ARRIVAL), dataset, settings)
@@ -233,8 +242,9 @@ def resolve_stored_visits(valid_versions: DataFrame, settings: Settings = DEFAUL
 
 def split_versions(visits: Checked, keep: Keep) -> list[Checked]:
     """All versions of the visits that may have several valid ones, and then the versions that have no rival."""
-    repeated = keep(repeated_keys(visits.valid, "visit_id"))
-    return [replace(visits, records=part) for part in screen(visits.records, repeated, ["visit_id"])]
+    repeated = keep(repeated_keys(visits.records, "visit_id"))
+    contested, unrivalled = screen(visits.records, repeated, ["visit_id"])
+    return [replace(visits, records=part) for part in (keep(contested), unrivalled)]
 
 
 def displacing_versions(stored: DataFrame, arrivals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -279,8 +289,8 @@ class Silver(OnDemand[DataFrame]):
     """The validated records of each dataset, planned over six Bronze tables when first asked for.
 
     By default everything stays lazy, and a report reads only the columns it uses. A caller that
-    will run several actions passes `keep`, so that each dataset is cleaned and joined once, and only
-    doubtful records are shuffled. Where the result is `stored` already, it is read from there.
+    will run several actions passes `keep`, so that each dataset is joined to its parents once, and only
+    doubtful records are shuffled and kept. Where the result is `stored` already, it is read from there.
 
     Attributes:
         checked: for the four datasets that have rules, all records with their evidence.
@@ -316,5 +326,6 @@ class Silver(OnDemand[DataFrame]):
         return union_batches([resolve_late_visits(contested, self.settings), *unrivalled])
 
     def _check(self, name: str) -> Checked:
-        checking = check if self._keep is stay_lazy else check_screened
-        return checking(name, self.bronze[name], self._parents, self.settings).kept(self._keep)
+        if self._keep is stay_lazy:
+            return check(name, self.bronze[name], self._parents, self.settings)
+        return check_screened(name, self.bronze[name], self._parents, self.settings, self._keep)

@@ -21,9 +21,6 @@ from studylake.sources.tables import bronze_folder, scan_parquet
 # The day on which worklists decide what is due, unless the caller names another.
 REPORTING_DAY = date(2025, 5, 5)
 
-# Columns that no rule and no report reads.
-_UNREPORTED = ("age_band", "sex", "consent_date", "source_system", "category", "deviation_id", "ingestion_date")
-
 
 def bronze_of(spark: SparkSession, data_dir: str, undeclared: bool = False) -> Tables:
     """The six landed tables of a lake, or of a folder that holds each as `<dataset>.parquet`.
@@ -68,13 +65,7 @@ def stored_reports_of(spark: SparkSession, data_dir: str) -> Tables:
     """`reports_of` for a reader of several reports. If they have to be built, each dataset is validated once."""
     if current_lake(spark, data_dir, "report"):
         return reports_of(spark, data_dir)
-    stage = staging(spark)
-
-    def keep(checked: DataFrame) -> DataFrame:
-        is_read_once = "lab_status" in checked.columns
-        return checked if is_read_once else stage(checked.drop(*_UNREPORTED))
-
-    silver = Silver(bronze_of(spark, data_dir), settings_of(spark, data_dir), keep)
+    silver = Silver(bronze_of(spark, data_dir), settings_of(spark, data_dir), staging(spark))
     store = Lake.scratch(spark).sink_table
     reports = gold.all_reports(silver, lambda: predicted_outcomes(silver), silver.settings, store)
     return side_by_side(spark, reports.__getitem__, reports)

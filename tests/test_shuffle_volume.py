@@ -11,7 +11,7 @@ from studylake.jobs import incremental, refresh
 from studylake.plans.silver import Silver
 from studylake.queries import all_queries
 from studylake.sources.tables import bronze_folder
-from tests.support import assert_same, bag, bronze_with, bytes_shuffled, stated
+from tests.support import assert_same, bag, bronze_with, bytes_shuffled, stages_run, stated
 
 VISITS = 2000
 BYTES_PER_VISIT = 2000
@@ -81,3 +81,9 @@ def test_a_run_with_more_ids_than_a_screen_holds_moves_few_stored_visits(
     assert bytes_shuffled(spark, lambda: incremental.apply_run(lake, arrivals, "large")) < VISITS * BYTES_PER_VISIT / 2
     rebuilt = Silver({name: earlier[name].unionByName(arrivals[name]) for name in earlier})["visits"]
     assert bag(lake.scan_table("silver_visits").select(*rebuilt.columns)) == bag(rebuilt)
+
+
+def test_validation_writes_a_sound_visit_once(spark, lake, heavy_visits):
+    stages = stages_run(spark, lambda: refresh.validate(bronze_folder(spark, heavy_visits), lake))
+    assert 0.9 < sum(stage.outputBytes() for stage in stages) / (VISITS * BYTES_PER_VISIT) < 1.4
+    assert_same(lake.scan_table("silver_visits"), stated("silver_visits", heavy_visits))
