@@ -90,6 +90,16 @@ def distinct_keys(table: DataFrame, key: str) -> DataFrame:
     return table.select(key).where(F.col(key).isNotNull()).distinct()
 
 
+def missing_keys(records: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """The distinct values of `key` in `records` that match no row of `parents`. Null matches nothing.
+
+    The keys of both sides are reduced inside each input partition and then meet in a single shuffle.
+    """
+    known = parents.where(F.col(key).isNotNull()).select(key, F.lit(True).alias("_known"))
+    both = known.union(records.select(key, F.lit(False)))
+    return both.groupBy(key).agg(F.bool_or("_known").alias("_known")).where("NOT _known").select(key)
+
+
 def flag_known(records: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean `flag`: whether `parents`, with one row per key, has the record's key.
 

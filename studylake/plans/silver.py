@@ -27,7 +27,7 @@ from studylake.functions.columns import column, quoted
 from studylake.functions.parsing import normalize_status, parse_date, parse_late_flag
 from studylake.lazy import OnDemand
 from studylake.operators.duplicates import dedupe_keep_first, flag_repeats, repeated_keys, split_repeats
-from studylake.operators.joins import distinct_keys, flag_known, screen, screen_any
+from studylake.operators.joins import distinct_keys, flag_known, missing_keys, screen, screen_any
 from studylake.operators.reshape import union_batches
 from studylake.operators.rules import (
     Rule,
@@ -195,12 +195,10 @@ def check_screened(
     The sound records need no join, so each reader of the result takes them from `records` again.
     """
     records = DATASETS[name].complete(records)
-    lookups = {"sites": (_flag_site, _SITE_KNOWN), "subjects": (_flag_subject, _SUBJECT_KNOWN)}
+    known = {"sites": _SITE_KNOWN, "subjects": _SUBJECT_KNOWN}
     faulty_ids, sound_evidence = {}, {}
     for field, parent in REFERENCES[name].items():
-        flag, known = lookups[parent]
-        faulty_ids[field] = flag(records.select(field).distinct(), parents[parent]).where(~F.col(known))
-        sound_evidence[known] = F.lit(True)
+        faulty_ids[field], sound_evidence[known[parent]] = missing_keys(records, parents[parent], field), F.lit(True)
     if name == "subjects":
         faulty_ids["subject_id"], sound_evidence[_ID_REPEATED] = repeated_keys(records, "subject_id"), F.lit(False)
 

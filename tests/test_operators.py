@@ -143,3 +143,15 @@ def test_changes_that_cancel_leave_a_key_alone(spark):
     change = deltas.net_change(spark.createDataFrame(moves, ["key", "total", deltas.SIGN]), ["key"], ["total"])
     assert values(deltas.apply_change(stored, change, ["key"], True), "key", "total") == [("b", 4), ("c", 4), (None, 6)]
     assert values(deltas.apply_change(stored, change, ["key"], False), "key", "total") == [("b", 4)]
+
+
+def test_missing_keys_are_found_in_one_shuffle(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    records, parents = (
+        spark.range(1).select(F.explode(F.lit(keys)).alias("key"))
+        for keys in (["a", "a", "b", "b", "A", "", None], ["a", "a", "c", None])
+    )
+    missing = joins.missing_keys(records, parents, "key")
+    assert values(missing, "key") == ["", "A", "b", None]
+    assert executed_plan(missing).count("Exchange") == 1
+    assert values(joins.missing_keys(records.dropna(), parents, "key"), "key") == ["", "A", "b"]
