@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studylake.functions.aggregates import count_rows
-from studylake.operators.joins import lookup, screen
+from studylake.operators.joins import lookup, lookup_few, screen
 
 
 def dedupe_keep_first(table: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -37,9 +37,20 @@ def split_repeats(table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Dat
     return screen(table, repeated_keys(table, *keys), keys)
 
 
-def flag_repeats(table: DataFrame, key: str, flag: str, among: DataFrame | None = None) -> DataFrame:
-    """Add the boolean `flag`, true on every row whose key is repeated in the table, or in `among`."""
-    repeated = repeated_keys(table if among is None else among, key).withColumn(flag, F.lit(True))
+def flag_repeats(
+    table: DataFrame, key: str, flag: str, among: DataFrame | None = None, mostly_repeated: bool = False
+) -> DataFrame:
+    """Add the boolean `flag`, true on every row whose key is repeated in the table, or in `among`.
+
+    For a stored table whose keys are `mostly_repeated`, the other keys are looked up instead, and only
+    the rows that may have one of them are shuffled.
+    """
+    among = table if among is None else among
+    if mostly_repeated:
+        copies = among.select(key, F.lit(1).alias("_copies")).union(table.select(key, F.lit(0)))
+        others = copies.groupBy(key).agg((F.sum("_copies") > 1).alias(flag)).where(~F.col(flag))
+        return lookup_few(table, others, [key], match_nulls=True).withColumn(flag, F.col(flag).isNull())
+    repeated = repeated_keys(among, key).withColumn(flag, F.lit(True))
     return lookup(table, repeated, key, match_nulls=True).withColumn(flag, F.col(flag).isNotNull())
 
 

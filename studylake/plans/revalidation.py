@@ -77,8 +77,8 @@ class Revalidation(OnDemand[Reassessed]):
             return Reassessed(before, checked.valid, logged, checked.violations)
         contested, unrivalled = silver.split_versions(checked, self._keep)
         winners = self._keep(silver.resolve_late_visits(contested.valid, self._settings).unionByName(unrivalled.valid))
-        violations = silver.with_superseded_rule(contested).violations.unionByName(unrivalled.violations)
-        return Reassessed(before, winners, logged, violations)
+        violations = silver.with_superseded_rule(contested, mostly_repeated=True).violations
+        return Reassessed(before, winners, logged, violations.unionByName(unrivalled.violations))
 
     def _affected(self, name: str, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of Silver and of the quarantine whose outcome may change."""

@@ -255,12 +255,13 @@ def displacing_versions(stored: DataFrame, arrivals: DataFrame, settings: Settin
     return winners.where("_new").drop("_new")
 
 
-def with_superseded_rule(visits: Checked) -> Checked:
+def with_superseded_rule(visits: Checked, mostly_repeated: bool = False) -> Checked:
     """Add the rule that only logs: it marks every valid version of a visit that has several.
 
-    The winner is marked too, so that an auditor finds all competing versions side by side.
+    The winner is marked too, so that an auditor finds all competing versions side by side. Saying that
+    the ids are `mostly_repeated`, as in the first part of `split_versions`, spares shuffling those versions.
     """
-    records = flag_repeats(visits.records, "visit_id", _ID_REPEATED, among=visits.valid)
+    records = flag_repeats(visits.records, "visit_id", _ID_REPEATED, visits.valid, mostly_repeated)
     superseded = Rule(SUPERSEDED_VISIT, F.col(_ID_REPEATED) & ~breaks_any(visits.rules))
     return Checked(VISITS, records, [*visits.rules, superseded])
 
@@ -312,7 +313,7 @@ class Silver(OnDemand[DataFrame]):
     def quarantine(self) -> DataFrame:
         """One row per record and broken rule, over all ten rules."""
         contested, *unrivalled = self.visit_versions()
-        checks = {**self.checked, "visits": with_superseded_rule(contested)}
+        checks = {**self.checked, "visits": with_superseded_rule(contested, mostly_repeated=bool(unrivalled))}
         return as_quarantine(*(checked.violations for checked in (*checks.values(), *unrivalled)))
 
     def _validated(self, name: str) -> DataFrame:

@@ -5,11 +5,13 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from studylake.datasets import DATASETS, LINEAGE
 from studylake.jobs import incremental, refresh
 from studylake.plans.silver import Silver
 from studylake.queries import all_queries
+from studylake.queries.inputs import staging
 from studylake.sources.tables import bronze_folder
 from tests.support import assert_same, bag, bronze_with, bytes_shuffled, stages_run, stated
 
@@ -87,3 +89,13 @@ def test_validation_writes_a_sound_visit_once(spark, lake, heavy_visits):
     stages = stages_run(spark, lambda: refresh.validate(bronze_folder(spark, heavy_visits), lake))
     assert 0.9 < sum(stage.outputBytes() for stage in stages) / (VISITS * BYTES_PER_VISIT) < 1.4
     assert_same(lake.scan_table("silver_visits"), stated("silver_visits", heavy_visits))
+
+
+def test_competing_versions_are_logged_without_shuffling_them(spark, heavy_visits, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    bronze = {name: bronze_folder(spark, heavy_visits)[name] for name in ("sites", "subjects", "visits")}
+    resent = bronze["visits"].where("source_row > 50").withColumn("source_row", F.col("source_row") + 2 * VISITS)
+    bronze["visits"] = bronze["visits"].union(resent)
+    quarantine = Silver(bronze, keep=staging(spark)).quarantine()
+    assert bytes_shuffled(spark, quarantine.collect) < VISITS * BYTES_PER_VISIT / 2
+    assert bag(quarantine) == bag(Silver(bronze).quarantine())
