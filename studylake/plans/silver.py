@@ -191,8 +191,9 @@ def check_screened(
     """The result of `check`, shuffling only the records that may have an unknown parent or a repeated subject id.
 
     Those ids are found first, from the id columns alone. That reads the inputs several times, which pays
-    where whole records are needed and the inputs are stored. Only ids and doubtful records go through `keep`.
-    The sound records need no join, so each reader of the result takes them from `records` again.
+    where whole records are needed and the inputs are stored. The doubtful records are joined to just the
+    parents that they may name. Only they and the ids go through `keep`; the sound records need no join, so
+    each reader of the result takes them from `records` again.
     """
     records = DATASETS[name].complete(records)
     known = {"sites": _SITE_KNOWN, "subjects": _SUBJECT_KNOWN}
@@ -203,7 +204,11 @@ def check_screened(
         faulty_ids["subject_id"], sound_evidence[_ID_REPEATED] = repeated_keys(records, "subject_id"), F.lit(False)
 
     doubtful, sound = screen_any(records, _keep_each(faulty_ids, keep))
-    checked = check(name, doubtful, parents, settings).kept(keep)
+    named_parents = {
+        parent: screen(parents[parent].select(field), doubtful, [field])[0]
+        for field, parent in REFERENCES[name].items()
+    }
+    checked = check(name, doubtful, _keep_each(named_parents, keep), settings).kept(keep)
     cleared = clean(sound, checked.dataset, settings).withColumns(sound_evidence)
     return replace(checked, records=checked.records.unionByName(cleared))
 

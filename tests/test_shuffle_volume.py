@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from studylake.datasets import DATASETS, LINEAGE
 from studylake.jobs import incremental, refresh
-from studylake.plans.silver import Silver
+from studylake.plans.silver import Silver, check, check_screened
 from studylake.queries import all_queries
 from studylake.queries.inputs import staging
 from studylake.sources.tables import bronze_folder
-from tests.support import assert_same, bag, bronze_with, bytes_shuffled, stages_run, stated
+from tests.support import assert_same, bag, bronze_with, bytes_shuffled, landed, stages_run, stated
 
 VISITS = 2000
 BYTES_PER_VISIT = 2000
@@ -99,3 +99,17 @@ def test_competing_versions_are_logged_without_shuffling_them(spark, heavy_visit
     quarantine = Silver(bronze, keep=staging(spark)).quarantine()
     assert bytes_shuffled(spark, quarantine.collect) < VISITS * BYTES_PER_VISIT / 2
     assert bag(quarantine) == bag(Silver(bronze).quarantine())
+
+
+def test_the_ids_of_parents_are_shuffled_once(spark, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    subjects = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("subject_id"))
+    named = [subjects.first().subject_id, "unknown", None]
+    results = landed(spark, "lab_results", *({"subject_id": each, "lab_status": "complete"} for each in named))
+    parents = {"subjects": subjects}
+    expected = bag(check("lab_results", results, parents).records)
+
+    def screened():
+        assert bag(check_screened("lab_results", results, parents, keep=staging(spark)).records) == expected
+
+    assert bytes_shuffled(spark, screened) < 1.5 * bytes_shuffled(spark, subjects.distinct().count)
