query_layers: validate in fewer passes over Bronze

Symptom: Storing the layers read 14 rows for every landed record, most of them during validation.
Evidence: At 0.09 GB validation scanned the visits 9 times and the subjects 11 times. Each dataset looked for its own unknown ids, scanned again for the parents it names, and once more for the quarantine.
Fix: Find unknown ids once for all datasets, set aside in one pass every record that may be quarantined, look doubtful records up among the unknown ids, and build the quarantine from the staged records alone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2078 -> 1692 s, shuffle 2.16 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 9.22 -> 6.13 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 354 -> 369 MB; at 6 GB of input CPU 8325 -> 7080 s, shuffle 18.02 -> 16.64 GB, spill 3.11 -> 2.71 GB, read 59.31 -> 40.29 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 872 -> 839 MB; with hot keys, at 1 GB of input CPU 1836 -> 1626 s, shuffle 2.27 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 9.15 -> 6.09 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 353 -> 336 MB.

@@ -60,7 +60,7 @@ def store_bronze(bronze: Tables, lake: Lake) -> None:
 def validate(bronze: Tables, lake: Lake, settings: Settings = DEFAULTS) -> None:
     """Replace the six `silver_<dataset>` tables and the quarantine.
 
-    Doubtful records are joined to their parents once and staged for both outputs. The others go straight from Bronze.
+    Records that may be quarantined are staged once for both outputs. The others go straight from Bronze to Silver.
     """
     with changing_silver(lake, settings), workspace(lake.spark, "validation") as staging:
         store_validated(Silver(bronze, settings, staged_in(staging)), lake, bronze)

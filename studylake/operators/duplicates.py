@@ -45,12 +45,14 @@ def flag_repeats(
     For a stored table whose keys are `mostly_repeated`, the other keys are looked up instead, and only
     the rows that may have one of them are shuffled.
     """
-    among = table if among is None else among
+    counted = table if among is None else among
     if mostly_repeated:
-        copies = among.select(key, F.lit(1).alias("_copies")).union(table.select(key, F.lit(0)))
+        copies = counted.select(key, F.lit(1).alias("_copies"))
+        if among is not None:
+            copies = copies.union(table.select(key, F.lit(0)))
         others = copies.groupBy(key).agg((F.sum("_copies") > 1).alias(flag)).where(~F.col(flag))
         return lookup_few(table, others, [key], match_nulls=True).withColumn(flag, F.col(flag).isNull())
-    repeated = repeated_keys(among, key).withColumn(flag, F.lit(True))
+    repeated = repeated_keys(counted, key).withColumn(flag, F.lit(True))
     return lookup(table, repeated, key, match_nulls=True).withColumn(flag, F.col(flag).isNotNull())
 
 

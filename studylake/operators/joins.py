@@ -55,12 +55,23 @@ def screen(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[Dat
     return rows.join(words, matches, "left_semi"), rows.join(words, matches, "left_anti")
 
 
-def screen_any(rows: DataFrame, wanted: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """`screen` on several columns, each with its `wanted` values. One likely value puts a row in the first part."""
-    marked = rows.withColumn("_likely", F.lit(False))
+def flag_likely(rows: DataFrame, wanted: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add the boolean `flag`: whether `screen` would put the row in its first part."""
+    marked = rows.join(*_bloom_filter(wanted, [key]), "left")
+    return marked.withColumn(flag, F.col("_word").isNotNull()).drop("_word", "_bits")
+
+
+def screen_any(
+    rows: DataFrame, wanted: Mapping[str, DataFrame], also: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """`screen` on several columns, each with its `wanted` values.
+
+    One likely value puts a row in the first part, and so does the condition `also`, which must never be null.
+    """
+    marked = rows.withColumn("_likely", F.lit(False) if also is None else also)
     for key, values in wanted.items():
-        marked = marked.join(*_bloom_filter(values, [key]), "left")
-        marked = marked.withColumn("_likely", F.greatest("_likely", F.col("_word").isNotNull())).drop("_word", "_bits")
+        marked = flag_likely(marked, values, key, "_hit")
+        marked = marked.withColumn("_likely", F.greatest("_likely", "_hit")).drop("_hit")
     return marked.where("_likely").drop("_likely"), marked.where("NOT _likely").drop("_likely")
 
 
@@ -76,7 +87,8 @@ def lookup_few(
 def _bloom_filter(wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
     """The filter's words, and the join condition under which a row's key may be in it."""
     hashed = F.xxhash64(*keys)
-    word = F.pmod(hashed, F.lit(_FILTER_WORDS))
+    # Spark takes a remainder to be nullable, and its null check would keep it from sharing the shuffles of `wanted`.
+    word = hashed.bitwiseAND(_FILTER_WORDS - 1)
     places = [F.shiftrightunsigned(hashed, 58 - 6 * bit).bitwiseAND(63).cast("int") for bit in range(_BITS_PER_KEY)]
     ones = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
     bits = reduce(lambda left, right: left.bitwiseOR(right), ones)
@@ -90,14 +102,14 @@ def distinct_keys(table: DataFrame, key: str) -> DataFrame:
     return table.select(key).where(F.col(key).isNotNull()).distinct()
 
 
-def missing_keys(records: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The distinct values of `key` in `records` that match no row of `parents`. Null matches nothing.
+def missing_keys(records: DataFrame, parents: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
+    """Per `within` group, the distinct values of `key` in `records` that `parents` lacks. Null matches nothing.
 
     The keys of both sides are reduced inside each input partition and then meet in a single shuffle.
     """
-    known = parents.where(F.col(key).isNotNull()).select(key, F.lit(True).alias("_known"))
-    both = known.union(records.select(key, F.lit(False)))
-    return both.groupBy(key).agg(F.bool_or("_known").alias("_known")).where("NOT _known").select(key)
+    known = parents.where(F.col(key).isNotNull()).select(*within, key, F.lit(True).alias("_known"))
+    both = known.union(records.select(*within, key, F.lit(False)))
+    return both.groupBy(*within, key).agg(F.bool_or("_known").alias("_known")).where("NOT _known").drop("_known")
 
 
 def flag_known(records: DataFrame, parents: DataFrame, key: str, flag: str) -> DataFrame:

@@ -27,7 +27,7 @@ from studylake.functions.columns import column, quoted
 from studylake.functions.parsing import normalize_status, parse_date, parse_late_flag
 from studylake.lazy import OnDemand
 from studylake.operators.duplicates import dedupe_keep_first, flag_repeats, repeated_keys, split_repeats
-from studylake.operators.joins import distinct_keys, flag_known, missing_keys, screen, screen_any
+from studylake.operators.joins import distinct_keys, flag_known, flag_likely, missing_keys, screen_any
 from studylake.operators.reshape import union_batches
 from studylake.operators.rules import (
     Rule,
@@ -58,6 +58,7 @@ _SITE_KNOWN = "_site_known"
 _SUBJECT_KNOWN = "_subject_known"
 _ID_REPEATED = "_id_repeated"
 _EVIDENCE = (_SITE_KNOWN, _SUBJECT_KNOWN, _ID_REPEATED)
+_KNOWN = {"site_id": _SITE_KNOWN, "subject_id": _SUBJECT_KNOWN}
 
 # Delivered columns that share a name with the quarantine's own are kept there under these names.
 _DISPLACED = {"dataset": "delivered_dataset", "failure_rule": "delivered_failure_rule"}
@@ -76,12 +77,21 @@ class Checked:
         """The records that break no rule."""
         return keep_valid_rows(self.records, self.rules).drop(*_EVIDENCE)
 
+    @property
+    def suspects(self) -> DataFrame:
+        """The records that may break a rule."""
+        return self.records
+
     @property
     def violations(self) -> DataFrame:
         """One row per record and broken rule."""
-        records = self.records.withColumnsRenamed(_DISPLACED)
+        records = self.suspects.withColumnsRenamed(_DISPLACED)
         return tag_quarantine(records, self.dataset.name, self.rules).drop(*_EVIDENCE)
 
+    def parts(self) -> list["Checked"]:
+        """The records in parts. Only those in the first can break a rule or be rival versions of a visit."""
+        return [self]
+
     def only(self, *rule_names: str) -> "Checked":
         """The same records under just some of the rules."""
         return replace(self, rules=[rule for rule in self.rules if rule.name in rule_names])
@@ -91,6 +101,38 @@ class Checked:
         return replace(self, records=keep(self.records))
 
 
+@dataclass(frozen=True, eq=False)
+class Screened(Checked):
+    """Checked records in three parts, of which only the last is read from the landed table again.
+
+    Attributes:
+        doubtful: the records that had to be looked up, as they might lack a parent or repeat a subject id.
+        flagged: the others that break a rule, or may be one of several versions of a visit.
+        sound: the rest, which are valid.
+    """
+
+    doubtful: DataFrame
+    flagged: DataFrame
+    sound: DataFrame
+
+    @classmethod
+    def of(cls, doubtful: Checked, flagged: DataFrame, sound: DataFrame) -> "Screened":
+        """The three parts under the rules of the first."""
+        parts = [doubtful.records, flagged, sound]
+        return cls(doubtful.dataset, union_batches(parts), doubtful.rules, *parts)
+
+    @property
+    def valid(self) -> DataFrame:
+        return keep_valid_rows(self.suspects, self.rules).unionByName(self.sound).drop(*_EVIDENCE)
+
+    @property
+    def suspects(self) -> DataFrame:
+        return self.doubtful.unionByName(self.flagged)
+
+    def parts(self) -> list[Checked]:
+        return [Checked(self.dataset, self.suspects, self.rules), Checked(self.dataset, self.sound, [])]
+
+
 def parse_dates(records: DataFrame, columns: Iterable[str], extra_formats: Sequence[str] = ()) -> DataFrame:
     """Turn text columns into dates. An unreadable date becomes null and rejects nothing."""
     return records.withColumns({name: parse_date(F.col(name), extra_formats) for name in columns})
@@ -142,6 +184,18 @@ def lab_rules(settings: Settings = DEFAULTS) -> list[Rule]:
     return [Rule(UNKNOWN_SUBJECT, ~F.col(_SUBJECT_KNOWN)), rule_lab_status(settings.lab_statuses)]
 
 
+def deviation_rules() -> list[Rule]:
+    """A protocol deviation needs a known site."""
+    return [Rule(UNKNOWN_SITE, ~F.col(_SITE_KNOWN))]
+
+
+def rules_of(name: str, settings: Settings = DEFAULTS) -> list[Rule]:
+    """The rules that `check` applies to the named dataset."""
+    if name in ("visits", "lab_results"):
+        return (visit_rules if name == "visits" else lab_rules)(settings)
+    return subject_rules() if name == "subjects" else deviation_rules()
+
+
 def _flag_site(records: DataFrame, sites: DataFrame) -> DataFrame:
     return flag_known(records, distinct_keys(sites, "site_id"), "site_id", _SITE_KNOWN)
 
@@ -173,7 +227,7 @@ def check_lab_results(lab_results: DataFrame, valid_subjects: DataFrame, setting
 def check_protocol_deviations(deviations: DataFrame, sites: DataFrame, settings: Settings = DEFAULTS) -> Checked:
     """Check landed protocol deviations, which only need a known site."""
     records = _flag_site(clean(deviations, PROTOCOL_DEVIATIONS, settings), sites)
-    return Checked(PROTOCOL_DEVIATIONS, records, [Rule(UNKNOWN_SITE, ~F.col(_SITE_KNOWN))])
+    return Checked(PROTOCOL_DEVIATIONS, records, deviation_rules())
 
 
 def check(name: str, records: DataFrame, parents: Tables, settings: Settings = DEFAULTS) -> Checked:
@@ -185,32 +239,80 @@ def check(name: str, records: DataFrame, parents: Tables, settings: Settings = D
     return (check_subjects if name == "subjects" else check_protocol_deviations)(records, parents["sites"], settings)
 
 
+def undelivered_ids(bronze: Tables) -> DataFrame:
+    """Each `field` and `id` that a record refers to and no landed parent has, from one pass over every table."""
+
+    def ids(name: str, *fields: str) -> DataFrame:
+        return DATASETS[name].complete(bronze[name]).unpivot([], list(fields), "field", "id")
+
+    children = {name: fields for name, fields in REFERENCES.items() if name in bronze}
+    parents = {parent: field for fields in children.values() for field, parent in fields.items()}
+    named = union_batches(ids(name, *fields) for name, fields in children.items())
+    return missing_keys(named, union_batches(ids(*parent) for parent in parents.items()), "id", ["field"])
+
+
 def check_screened(
-    name: str, records: DataFrame, parents: Tables, settings: Settings = DEFAULTS, keep: Keep = stay_lazy
+    name: str,
+    records: DataFrame,
+    parents: Tables,
+    settings: Settings = DEFAULTS,
+    keep: Keep = stay_lazy,
+    unknown: Tables | None = None,
 ) -> Checked:
     """The result of `check`, shuffling only the records that may have an unknown parent or a repeated subject id.
 
-    Those ids are found first, from the id columns alone. That reads the inputs several times, which pays
-    where whole records are needed and the inputs are stored. The doubtful records are joined to just the
-    parents that they may name. Only they and the ids go through `keep`; the sound records need no join, so
-    each reader of the result takes them from `records` again.
+    Those ids are found first, from the id columns alone. A caller that already has the ids that each parent
+    lacks passes them as `unknown`. With `keep`, one pass then sets aside all records that may end up in the
+    quarantine, and the result is `Screened`.
     """
-    records = DATASETS[name].complete(records)
-    known = {"sites": _SITE_KNOWN, "subjects": _SUBJECT_KNOWN}
-    faulty_ids, sound_evidence = {}, {}
-    for field, parent in REFERENCES[name].items():
-        faulty_ids[field], sound_evidence[known[parent]] = missing_keys(records, parents[parent], field), F.lit(True)
-    if name == "subjects":
-        faulty_ids["subject_id"], sound_evidence[_ID_REPEATED] = repeated_keys(records, "subject_id"), F.lit(False)
-
-    doubtful, sound = screen_any(records, _keep_each(faulty_ids, keep))
-    named_parents = {
-        parent: screen(parents[parent].select(field), doubtful, [field])[0]
-        for field, parent in REFERENCES[name].items()
+    dataset, references = DATASETS[name], REFERENCES[name].items()
+    records = dataset.complete(records)
+    ids = {
+        parent: missing_keys(records.where(F.col(field).isNotNull()), parents[parent], field)
+        for field, parent in references
+        if unknown is None
     }
-    checked = check(name, doubtful, _keep_each(named_parents, keep), settings).kept(keep)
-    cleared = clean(sound, checked.dataset, settings).withColumns(sound_evidence)
-    return replace(checked, records=checked.records.unionByName(cleared))
+    if dataset is SUBJECTS:
+        ids["repeated"] = repeated_keys(records, "subject_id")
+    ids = _keep_each(ids, keep) if ids else ids
+    unknown = unknown or ids
+
+    # A screen can only err against a record, so evidence in its favour is final.
+    marked = clean(records, dataset, settings)
+    for field, parent in references:
+        marked = _as_known(flag_likely(marked, unknown[parent], field, _KNOWN[field]), field)
+    doubts = [~F.col(_KNOWN[field]) for field, _ in references]
+    if dataset is SUBJECTS:
+        marked = flag_likely(marked, ids["repeated"], "subject_id", _ID_REPEATED)
+        doubts.append(F.col(_ID_REPEATED))
+    screened, in_doubt = Checked(dataset, marked, rules_of(name, settings)), F.greatest(*doubts, F.lit(False))
+
+    if keep is stay_lazy:
+        doubtful = check_doubtful(name, marked.where(in_doubt), unknown, settings)
+        return replace(screened, records=doubtful.records.unionByName(marked.where(~in_doubt)))
+    suspects, sound = (split_versions if dataset is VISITS else set_aside)(screened, keep)
+    doubtful = check_doubtful(name, suspects.records.where(in_doubt), unknown, settings).kept(keep)
+    return Screened.of(doubtful, suspects.records.where(~in_doubt), sound.records)
+
+
+def check_doubtful(name: str, cleaned: DataFrame, unknown: Tables, settings: Settings = DEFAULTS) -> Checked:
+    """`check` for cleaned records, which are looked up among the few `unknown` ids instead of all parents."""
+    typed = (*DATASETS[name].dates, *DATASETS[name].flags)
+    text = stringify_record(cleaned.drop(*_EVIDENCE), keep=[each for each in cleaned.columns if each not in typed])
+    # All dates are ISO text by now, also those in a year that only an extra format accepts.
+    checked = check(name, text, unknown, replace(settings, extra_date_formats=("yyyy-MM-dd",)))
+    return replace(checked, records=_as_known(checked.records, *REFERENCES[name]))
+
+
+def _as_known(records: DataFrame, *fields: str) -> DataFrame:
+    """Turn flags that say an id is among the unknown ones into evidence that it is known, which null never is."""
+    return records.withColumns({_KNOWN[field]: F.col(field).isNotNull() & ~F.col(_KNOWN[field]) for field in fields})
+
+
+def set_aside(checked: Checked, keep: Keep, **wanted: DataFrame) -> list[Checked]:
+    """The records that break a rule or may hold a `wanted` value, passed through `keep`, and then all others."""
+    suspects, sound = screen_any(checked.records, wanted, breaks_any(checked.rules))
+    return [replace(checked, records=part) for part in (keep(suspects), sound)]
 
 
 def _keep_each(tables: Tables, keep: Keep) -> Tables:
@@ -244,10 +346,8 @@ def resolve_stored_visits(valid_versions: DataFrame, settings: Settings = DEFAUL
 
 
 def split_versions(visits: Checked, keep: Keep) -> list[Checked]:
-    """All versions of the visits that may have several valid ones, and then the versions that have no rival."""
-    repeated = keep(repeated_keys(visits.records, "visit_id"))
-    contested, unrivalled = screen(visits.records, repeated, ["visit_id"])
-    return [replace(visits, records=part) for part in (keep(contested), unrivalled)]
+    """The versions that break a rule or may have a rival, and then the valid versions that have none."""
+    return set_aside(visits, keep, visit_id=keep(repeated_keys(visits.records, "visit_id")))
 
 
 def displacing_versions(stored: DataFrame, arrivals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -264,10 +364,15 @@ def with_superseded_rule(visits: Checked, mostly_repeated: bool = False) -> Chec
     """Add the rule that only logs: it marks every valid version of a visit that has several.
 
     The winner is marked too, so that an auditor finds all competing versions side by side. Saying that
-    the ids are `mostly_repeated`, as in the first part of `split_versions`, spares shuffling those versions.
+    the valid ones are `mostly_repeated`, as in the first part of `split_versions`, spares shuffling them.
     """
-    records = flag_repeats(visits.records, "visit_id", _ID_REPEATED, visits.valid, mostly_repeated)
-    superseded = Rule(SUPERSEDED_VISIT, F.col(_ID_REPEATED) & ~breaks_any(visits.rules))
+    rejected = breaks_any(visits.rules)
+    if mostly_repeated:
+        valid = flag_repeats(visits.records.where(~rejected), "visit_id", _ID_REPEATED, mostly_repeated=True)
+        records = valid.unionByName(visits.records.where(rejected).withColumn(_ID_REPEATED, F.lit(False)))
+    else:
+        records = flag_repeats(visits.records, "visit_id", _ID_REPEATED, visits.valid)
+    superseded = Rule(SUPERSEDED_VISIT, F.col(_ID_REPEATED) & ~rejected)
     return Checked(VISITS, records, [*visits.rules, superseded])
 
 
@@ -293,8 +398,8 @@ class Silver(OnDemand[DataFrame]):
     """The validated records of each dataset, planned over six Bronze tables when first asked for.
 
     By default everything stays lazy, and a report reads only the columns it uses. A caller that
-    will run several actions passes `keep`, so that each dataset is joined to its parents once, and only
-    doubtful records are shuffled and kept. Where the result is `stored` already, it is read from there.
+    will run several actions passes `keep`, so that unknown ids are found once for all datasets, and only
+    suspect records are kept. Where the result is `stored` already, it is read from there.
 
     Attributes:
         checked: for the four datasets that have rules, all records with their evidence.
@@ -309,17 +414,18 @@ class Silver(OnDemand[DataFrame]):
         self.checked = OnDemand((each.name for each in CHECKED_DATASETS if each.name in bronze), self._check)
         self._keep = keep
         self._parents = OnDemand(("sites", "subjects"), lambda name: (bronze if name == "sites" else self)[name])
-        self._versions = OnDemand(["visits"], lambda name: split_versions(self.checked[name], keep))
+        self._undelivered = OnDemand(["ids"], lambda _: keep(undelivered_ids(bronze)))
+        self._unknown = OnDemand(self._parents, self._unknown_ids)
 
     def visit_versions(self) -> list[Checked]:
         """The checked visits in parts. Only versions in the first part can compete with each other."""
-        return [self.checked["visits"]] if self._keep is stay_lazy else self._versions["visits"]
+        return self.checked["visits"].parts()
 
     def quarantine(self) -> DataFrame:
         """One row per record and broken rule, over all ten rules."""
         contested, *unrivalled = self.visit_versions()
         checks = {**self.checked, "visits": with_superseded_rule(contested, mostly_repeated=bool(unrivalled))}
-        return as_quarantine(*(checked.violations for checked in (*checks.values(), *unrivalled)))
+        return as_quarantine(*(checked.violations for checked in checks.values()))
 
     def _validated(self, name: str) -> DataFrame:
         if name not in self.checked:
@@ -332,4 +438,13 @@ class Silver(OnDemand[DataFrame]):
     def _check(self, name: str) -> Checked:
         if self._keep is stay_lazy:
             return check(name, self.bronze[name], self._parents, self.settings)
-        return check_screened(name, self.bronze[name], self._parents, self.settings, self._keep)
+        return check_screened(name, self.bronze[name], self._parents, self.settings, self._keep, self._unknown)
+
+    def _unknown_ids(self, parent: str) -> DataFrame:
+        """The ids that no child may refer to: those never delivered, and those of rejected subjects."""
+        key = DATASETS[parent].key
+        ids = self._undelivered["ids"].where(F.col("field") == key).select(F.col("id").alias(key))
+        if parent == "sites":
+            return ids
+        checked = self.checked[parent]
+        return self._keep(distinct_keys(ids.union(checked.suspects.where(breaks_any(checked.rules)).select(key)), key))
