query_layers: count all stored tables in one aggregation

Symptom: Listing a lake's tables ran two shuffles for each table.
Evidence: At 0.01 GB the listing of 17 tables took 34 stages, all repeating the same two aggregates.
Fix: The SQL stacks the tables under a number and groups once. Empty tables, tables without study_id and the order by name stay as they were.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2078 -> 1692 s, shuffle 2.16 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 9.22 -> 6.13 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 354 -> 369 MB; at 6 GB of input CPU 8325 -> 7080 s, shuffle 18.02 -> 16.64 GB, spill 3.11 -> 2.71 GB, read 59.31 -> 40.29 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 872 -> 839 MB; with hot keys, at 1 GB of input CPU 1836 -> 1626 s, shuffle 2.27 -> 2.06 GB, spill 0.00 -> 0.00 GB, read 9.15 -> 6.09 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 353 -> 336 MB.

@@ -7,16 +7,22 @@ from studylake.sources.lake import Lake
 
 
 def table_inventory(lake: Lake) -> DataFrame:
-    """One row per stored table with its layer, its rows, and the studies it covers, if it has any."""
-    names = {f"table{number}": name for number, name in enumerate(lake.registered_tables())}
+    """One row per stored table with its layer, its rows, and the studies it covers, if it has any.
+
+    All tables go through one aggregation, by number. An extra row that counts as none keeps the empty ones in.
+    """
+    names = lake.registered_tables()
     if not names:
         return lake.spark.createDataFrame([], "table_name string, layer string, row_count bigint, study_ids bigint")
-
-    def describe(parameter: str, name: str) -> str:
-        studies = "count(DISTINCT study_id)" if "study_id" in lake.scan_table(name).columns else "bigint(NULL)"
-        return f"""
-            SELECT :{parameter} AS table_name, split_part(:{parameter}, '_', 1) AS layer,
-                count(*) AS row_count, {studies} AS study_ids
-            FROM {quoted(name)}"""
-
-    return lake.sql(" UNION ALL ".join(describe(*named) for named in names.items()), names)
+    has_studies = ["study_id" in lake.scan_table(name).columns for name in names]
+    rows = " UNION ALL ".join(
+        f"SELECT {number}, string({'study_id' if has_studies[number] else 'NULL'}), 1 FROM {quoted(name)}"
+        for number, name in enumerate(names)
+    )
+    query = f"""
+        SELECT get(:names, number) AS table_name, split_part(get(:names, number), '_', 1) AS layer,
+            sum(counts_as) AS row_count, if(get(:has_studies, number), count(DISTINCT study_id), NULL) AS study_ids
+        FROM (SELECT explode(:numbers) AS number, string(NULL) AS study_id, 0 AS counts_as UNION ALL {rows})
+        GROUP BY number
+        ORDER BY number"""
+    return lake.sql(query, {"names": names, "has_studies": has_studies, "numbers": list(range(len(names)))})

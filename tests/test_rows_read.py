@@ -5,13 +5,13 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from studylake.jobs import refresh
+from studylake.jobs import inventory, refresh
 from studylake.plans.silver import Silver
 from studylake.queries.inputs import staging
 from studylake.settings import Settings
 from studylake.sources.tables import bronze_folder
 from tests.dirty_trial import RUNS, write_table
-from tests.support import assert_same, bag, bronze_with, rows_read, stated, values
+from tests.support import assert_same, bag, bronze_with, rows_read, stages_run, stated, values
 
 SUBJECTS, VISITS, LAB_RESULTS = 1000, 6000, 3000
 RECORDS = SUBJECTS + VISITS + LAB_RESULTS
@@ -71,3 +71,22 @@ def test_a_doubtful_record_keeps_its_dates_and_undeclared_columns(spark):
     silver = Silver(bronze, Settings(extra_date_formats=("dd/MM/yyyy",)), staging(spark))
     assert values(silver["subjects"], "consent_date", "`weight.kg`") == [(date(2025, 1, 2), 70)]
     assert values(silver.quarantine(), "subject_id", "consent_date") == [("Q", "0000-01-02"), ("R", None)]
+
+
+def test_the_inventory_takes_no_stages_per_table(spark, lake):
+    studies = {f"gold_{n}": ["T", "T", "t", "", None] for n in range(4)} | {"bronze_empty": [], "silver_null": [None]}
+    for name, ids in studies.items():
+        lake.sink_table(name, spark.createDataFrame([(each,) for each in ids], "study_id string"))
+    lake.sink_table("audit", spark.range(3))
+    lake.sink_table("numbered", spark.range(2).toDF("study_id"))
+
+    listed, rows = inventory.table_inventory(lake), []
+    stages = stages_run(spark, lambda: rows.extend(map(tuple, listed.collect())))
+    assert sum(stage.numCompleteTasks() > 0 for stage in stages) <= 5
+    assert rows == [
+        ("audit", "audit", 3, None),
+        ("bronze_empty", "bronze", 0, 0),
+        *((f"gold_{n}", "gold", 5, 3) for n in range(4)),
+        ("numbered", "numbered", 2, 2),
+        ("silver_null", "silver", 1, 0),
+    ]
