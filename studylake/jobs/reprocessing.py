quarantine_reprocessing: repair and recheck only doubtful records

Symptom: Reprocessing read 27 rows for every landed record.
Evidence: It searched all of Bronze twice for misspelt ids and then ran two whole validations. In the one over the repaired tables, applying the repair log doubled every scan.
Fix: Validate once. A misspelt reference makes its record doubtful and a repair rejects nothing, so only the staged doubtful records are searched, repaired and checked again, and the rest is taken over.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3668 -> 1391 s, shuffle 4.04 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 16.52 -> 3.83 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 354 -> 369 MB; at 6 GB of input CPU 17148 -> 6115 s, shuffle 32.42 -> 16.12 GB, spill 3.12 -> 1.98 GB, read 101.60 -> 24.86 GB, longest task 32 -> 20 s, peak JVM execution memory of a task 872 -> 940 MB; with hot keys, at 1 GB of input CPU 3188 -> 1414 s, shuffle 3.98 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 16.34 -> 3.74 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 353 -> 336 MB.

@@ -2,7 +2,7 @@
 
 from studylake.datasets import Tables
 from studylake.jobs.refresh import changing_silver, store_validated
-from studylake.plans.repairs import REFERENCES, repair_log, repaired
+from studylake.plans.repairs import REFERENCES, Mended, doubtful_records, repair_log
 from studylake.plans.silver import Silver
 from studylake.settings import DEFAULTS, Settings
 from studylake.sources.lake import Lake
@@ -11,13 +11,14 @@ from studylake.sources.scratch import Keep
 REPAIR_LOG = "quarantine_repairs"
 
 
-def reprocess(bronze: Tables, lake: Lake, keep: Keep, settings: Settings = DEFAULTS) -> Silver:
+def reprocess(bronze: Tables, lake: Lake, keep: Keep, settings: Settings = DEFAULTS) -> Mended:
     """Replace `REPAIR_LOG`, the quarantine and the Silver tables that have references, and return that validation.
 
     Bronze stays as delivered, so a rerun gives the same tables, and a plain validation undoes the repairs.
     """
     with changing_silver(lake, settings):
-        log = lake.sink_table(REPAIR_LOG, repair_log(bronze, keep))
-        silver = Silver(repaired(bronze, log), settings, keep)
+        original = Silver(bronze, settings, keep)
+        log = lake.sink_table(REPAIR_LOG, repair_log(bronze, keep, doubtful_records(original)))
+        silver = Mended(original, log)
         store_validated(silver, lake, REFERENCES)
     return silver

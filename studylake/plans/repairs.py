@@ -1,36 +1,55 @@
-"""Repairing references that differ from a delivered id only in case or outer spaces."""
+"""Repairing references that differ from a delivered id only in case or outer spaces.
+
+A misspelt reference makes its record doubtful in validation, and a repair rejects nothing. So only
+doubtful records need to be searched, repaired and checked again.
+"""
+
+from collections import ChainMap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.datasets import ARRIVAL, DATASETS, REFERENCES, Tables
-from studylake.operators.joins import lookup, lookup_few
+from studylake.operators.joins import lookup, lookup_few, screen
 from studylake.operators.reshape import union_batches, union_labelled
 from studylake.operators.rules import breaks_any
-from studylake.plans.silver import Silver, resolve_late_visits
+from studylake.plans.silver import Checked, Screened, Silver, check_doubtful, resolve_late_visits
+from studylake.session import side_by_side
 from studylake.sources.scratch import Keep, stay_lazy
 
 
-def repair_log(bronze: Tables, keep: Keep = stay_lazy) -> DataFrame:
+def doubtful_records(silver: Silver) -> Tables:
+    """The landed tables of a validation. Of those that it has screened, only the doubtful records, cleaned."""
+    checked = side_by_side(silver.bronze["sites"].sparkSession, silver.checked.__getitem__, silver.checked)
+    doubtful = {name: each.doubtful for name, each in checked.items() if isinstance(each, Screened)}
+    return ChainMap(doubtful, silver.bronze)
+
+
+def repair_log(bronze: Tables, keep: Keep = stay_lazy, among: Tables | None = None) -> DataFrame:
     """One row per reference that can be repaired, with its record, `field`, `old_value` and `new_value`.
 
     That is a reference which its parent table lacks, while exactly one id there is alike. Each
-    distinct value is judged once, and only the records that hold a misspelt one are shuffled.
+    distinct value is judged once, against just the ids that may be alike, and only the records that hold a
+    misspelt one are shuffled. They are looked for `among` the given records, by default all.
     """
 
-    def sole_spellings(field: str, parent: str) -> DataFrame:
-        alike_ids = bronze[parent].groupBy(_likeness(field))
-        spellings = alike_ids.agg(F.min(field).alias("new_value"), F.max(field).alias("last"))
-        return spellings.where("new_value = last").select(F.lit(field).alias("field"), "likeness", "new_value")
+    def ids(field: str, parent: str) -> DataFrame:
+        return bronze[parent].select(F.lit(field).alias("field"), _likeness(field), F.col(field).alias("id"))
+
+    def sole_spellings(candidates: DataFrame) -> DataFrame:
+        alike_ids = candidates.groupBy("field", "likeness")
+        spellings = alike_ids.agg(F.min("id").alias("new_value"), F.max("id").alias("last"))
+        return spellings.where("new_value = last").drop("last")
 
     def references(name: str) -> DataFrame:
-        records = bronze[name].select(F.col(DATASETS[name].key).alias("record_id"), *ARRIVAL, *REFERENCES[name])
+        record_id = F.col(DATASETS[name].key).alias("record_id")
+        records = (among or bronze)[name].select(record_id, *ARRIVAL, *REFERENCES[name])
         return records.unpivot(["record_id", *ARRIVAL], list(REFERENCES[name]), "field", "old_value")
 
     named = union_labelled({name: references(name) for name in REFERENCES}, "dataset")
-    spellings = sole_spellings("site_id", "sites").union(sole_spellings("subject_id", "subjects"))
-    values = named.select("field", "old_value").distinct()
-    alike = lookup(values.select("*", _likeness("old_value")), spellings, ["field", "likeness"], "inner")
+    values = keep(named.select("field", "old_value").distinct().select("*", _likeness("old_value")))
+    candidates, _ = screen(ids("site_id", "sites").union(ids("subject_id", "subjects")), values, ["field", "likeness"])
+    alike = lookup(values, sole_spellings(candidates), ["field", "likeness"], "inner")
     misspelt = keep(alike.where("old_value != new_value").drop("likeness"))
     return lookup_few(named, misspelt, ["field", "old_value"], "inner")
 
@@ -46,10 +65,29 @@ def repaired(bronze: Tables, log: DataFrame) -> Tables:
     return {"sites": bronze["sites"], **{name: repair(name) for name in REFERENCES}}
 
 
+class Mended(Silver):
+    """The validation of the `repaired` tables. It takes over all that the `original` one settled beyond doubt."""
+
+    def __init__(self, original: Silver, log: DataFrame):
+        super().__init__(repaired(original.bronze, log), original.settings, original._keep)
+        self.original = original
+        self._undelivered = original._undelivered
+        self._doubtful = repaired(doubtful_records(original), log)
+
+    def _check(self, name: str) -> Checked:
+        earlier = self.original.checked[name]
+        if not isinstance(earlier, Screened):
+            return super()._check(name)
+        doubtful = check_doubtful(name, self._doubtful[name], self._unknown, self.settings)
+        return Screened.of(doubtful.kept(self._keep), earlier.flagged, earlier.sound)
+
+
 def reprocessing_outcomes(original: Silver, mended: Silver, log: DataFrame) -> DataFrame:
     """One row per record that was repaired or changed state: `kept`, `superseded` or `rejected`."""
     record = ["dataset", "record_id", *ARRIVAL]
-    facts = [_not_kept(original, "state_before"), _not_kept(mended, "state_after"), _per_record(log, "repaired_")]
+    reopened = doubtful_records(original)["visits"]
+    before, after = _not_kept(original, "state_before", reopened), _not_kept(mended, "state_after", reopened)
+    facts = [before, after, _per_record(log, "repaired_")]
     states = [F.coalesce(F.max(name), F.lit("kept")).alias(name) for name in ("state_before", "state_after")]
     repairs = [F.max(name).alias(name) for name in ("repaired_site_id", "repaired_subject_id")]
     outcomes = union_batches(facts).groupBy(*record).agg(*repairs, *states)
@@ -66,19 +104,22 @@ def _per_record(log: DataFrame, prefix: str) -> DataFrame:
     return log.groupBy("dataset", "record_id", *ARRIVAL).agg(*values)
 
 
-def _not_kept(silver: Silver, state: str) -> DataFrame:
-    """The `state` of the records that are not in Silver. They are few, so only they are compared."""
+def _not_kept(silver: Silver, state: str, reopened: DataFrame) -> DataFrame:
+    """The `state` of the records that are not in Silver. They are few, so only they are compared.
+
+    A visit without a version in `reopened` cannot change, and may be left out.
+    """
 
     def of(name: str) -> DataFrame:
         checked = silver.checked[name]
         rejected = breaks_any(checked.rules)
         if name == "visits":
-            contested, *unrivalled = silver.visit_versions()
-            winners = resolve_late_visits(contested.valid, silver.settings)
-            beaten = lookup(contested.records, winners.select(*ARRIVAL), ARRIVAL, "left_anti")
-            records = union_batches([beaten, *(part.records.where(rejected) for part in unrivalled)])
+            contested, *_ = silver.visit_versions()
+            versions, _ = screen(contested.records, reopened, ["visit_id"])
+            winners = resolve_late_visits(versions.where(~rejected), silver.settings)
+            records = lookup(versions, winners.select(*ARRIVAL), ARRIVAL, "left_anti")
         else:
-            records = checked.records.where(rejected)
+            records = checked.suspects.where(rejected)
         fate = F.when(rejected, "rejected").otherwise("superseded")
         return records.select(F.col(DATASETS[name].key).alias("record_id"), *ARRIVAL, fate.alias(state))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from studylake.jobs import refresh, reprocessing
 from studylake.plans import audits, outcomes, repairs
-from studylake.plans.silver import QUARANTINE, QUARANTINE_COLUMNS, Silver
+from studylake.plans.silver import QUARANTINE, QUARANTINE_COLUMNS
 from studylake.queries.inputs import bronze_of, current_lake, settings_of, silver_of, staging
 from studylake.settings import packaged_profiles, parse_profiles
 from studylake.sources.files import Location
@@ -62,7 +62,7 @@ def quarantine_reprocessing(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, keep = Lake.scratch(spark), staging(spark)
     mended = reprocessing.reprocess(bronze, lake, keep, settings)
     log = lake.scan_table(reprocessing.REPAIR_LOG)
-    return repairs.reprocessing_outcomes(Silver(bronze, settings, keep), mended, log)
+    return repairs.reprocessing_outcomes(mended.original, mended, log)
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:

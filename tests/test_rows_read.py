@@ -5,8 +5,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from studylake.jobs import inventory, refresh
+from studylake.jobs import inventory, refresh, reprocessing
+from studylake.plans import repairs
 from studylake.plans.silver import Silver
+from studylake.queries import all_queries
 from studylake.queries.inputs import staging
 from studylake.settings import Settings
 from studylake.sources.tables import bronze_folder
@@ -90,3 +92,21 @@ def test_the_inventory_takes_no_stages_per_table(spark, lake):
         ("numbered", "numbered", 2, 2),
         ("silver_null", "silver", 1, 0),
     ]
+
+
+def passes_over_input(spark, name: str, folder: str) -> float:
+    """The rows that a query reads per landed record. It must give the result of its plain SQL."""
+    return rows_read(spark, lambda: assert_same(all_queries()[name](spark, folder), stated(name, folder))) / RECORDS
+
+
+def test_reprocessing_reads_little_more_than_one_validation(spark, mostly_sound):
+    assert passes_over_input(spark, "quarantine_reprocessing", mostly_sound) < 4.5
+
+
+def test_repairing_doubtful_records_equals_repairing_all_on_nulls_and_copied_rows(spark, lake, dirty_bronze):
+    keep = staging(spark)
+    bronze = {name: keep(table.union(table.where("source_row % 3 = 0"))) for name, table in dirty_bronze.items()}
+    mended = reprocessing.reprocess(bronze, lake, keep)
+    log = keep(repairs.repair_log(bronze))
+    assert not log.isEmpty() and bag(lake.scan_table(reprocessing.REPAIR_LOG)) == bag(log)
+    assert_same_validation(mended, Silver({name: keep(table) for name, table in repairs.repaired(bronze, log).items()}))
