@@ -68,17 +68,21 @@ class Revalidation(OnDemand[Reassessed]):
             contenders = silver.as_delivered(union_batches([before, cleaned]))
             return Reassessed(before, self._keep(silver.first_delivered(contenders, DATASETS[name])))
 
+        # The arrivals are read several times, and are often a filter over all of Bronze.
+        arrivals = self._keep(arrivals)
         before, logged = self._affected(name, arrivals)
         earlier = [silver.as_delivered(before), silver.from_quarantine(logged, before.columns)]
         repeated, single = split_repeats(union_batches([*earlier, arrivals]), ARRIVAL)
         records = self._keep(repeated.dropDuplicates(list(ARRIVAL)).unionByName(single))
         checked = self._check(name, records)
         if name != "visits":
-            return Reassessed(before, checked.valid, logged, checked.violations)
-        contested, unrivalled = silver.split_versions(checked, self._keep)
-        winners = self._keep(silver.resolve_late_visits(contested.valid, self._settings).unionByName(unrivalled.valid))
+            # The subjects are also read for each of their children.
+            after = self._keep(checked.valid) if name == "subjects" else checked.valid
+            return Reassessed(before, after, logged, checked.violations)
+        contested, *unrivalled = checked.parts()
+        winners = [silver.resolve_late_visits(contested.valid, self._settings), *(part.valid for part in unrivalled)]
         violations = silver.with_superseded_rule(contested, mostly_repeated=True).violations
-        return Reassessed(before, winners, logged, violations.unionByName(unrivalled.violations))
+        return Reassessed(before, self._keep(union_batches(winners)), logged, violations)
 
     def _affected(self, name: str, arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of Silver and of the quarantine whose outcome may change."""

@@ -50,7 +50,7 @@ def silver_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, table in tables.items():
         changed = table.changed_keys(label)
         before[name], untouched[name] = screen(table.read(label), changed, changed.columns)
-        after[name], _ = screen(table.read(), changed, changed.columns)
+        after[name] = table.read(among=changed)
 
     def outcomes(stored: Tables) -> DataFrame:
         return audits.record_outcomes({name: stored[f"silver_{name}"] for name in DATASETS}, stored[QUARANTINE])

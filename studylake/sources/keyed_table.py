@@ -92,15 +92,18 @@ class KeyedTable:
         """Whether the upsert with this label has taken effect."""
         return self._manifest(label=label) is not None
 
-    def read(self, before: str | None = None, like: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, before: str | None = None, like: DataFrame | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
         """The current rows, or the rows as the upsert labelled `before` found them.
 
         A job that reads `before` its own label sees the same state on every retry. A table that
-        was never written is empty and has the columns of `like`.
+        was never written is empty and has the columns of `like`. With `among`, only rows whose key
+        may be in that table are returned, as by `screen`, which spares a second scan of the snapshot.
         """
         state = self._state(before)
         if state:
-            return self._rows(state)
+            return self._rows(state, among=among)
         if like is None:
             raise FileNotFoundError(f"No table has been written to {self._folder}")
         return like.limit(0)
@@ -220,10 +223,12 @@ class KeyedTable:
             return _Manifest(0, None, self._keys, schema.jsonValue(), "", [], "", {"": len(schema)})
         return None
 
-    def _rows(self, state: _Manifest, wanted: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        rows = self._scan(state, [state.snapshot])
+    def _rows(
+        self, state: _Manifest, wanted: Callable[[DataFrame], DataFrame] | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        rows = self._scan(state, [state.snapshot], among)
         rows = rows if state.snapshot else rows.withColumn(_BUCKET, self._bucket())
-        changes = self._scan(state, state.changes) if state.changes else None
+        changes = self._scan(state, state.changes, among) if state.changes else None
         if changes is None:
             rows = wanted(rows) if wanted else rows
         elif wanted:
@@ -234,7 +239,7 @@ class KeyedTable:
             if len(state.changes) > 1:
                 rewritten, written_once = split_repeats(changes, self._keys)
                 latest = self._latest(rewritten).unionByName(written_once)
-            rows = self._without(rows, changes).unionByName(latest.where(~F.col(DELETED)))
+            rows = self._without(rows, changes, few=among is None).unionByName(latest.where(~F.col(DELETED)))
         return rows.drop(DELETED, _VERSION, _BUCKET)
 
     def _compacted(self, state: _Manifest) -> _Manifest:
@@ -252,9 +257,10 @@ class KeyedTable:
     def _files(self, folder: str) -> str:
         return (self._folder / folder).literal if folder else f"{self._folder.literal}/*.parquet"
 
-    def _scan(self, state: _Manifest, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, state: _Manifest, folders: Sequence[str], among: DataFrame | None = None) -> DataFrame:
         schema = StructType.fromJson(state.schema).add(DELETED, "boolean").add(_VERSION, "integer")
-        return self._spark.read.schema(schema.add(_BUCKET, "integer")).parquet(*map(self._files, folders))
+        rows = self._spark.read.schema(schema.add(_BUCKET, "integer")).parquet(*map(self._files, folders))
+        return rows if among is None else screen(rows, among, self._keys)[0]
 
     def _changes_of(self, label: str) -> DataFrame:
         state = self._manifest(label=label)
@@ -262,8 +268,9 @@ class KeyedTable:
             raise KeyError(f"No upsert labelled {label!r} in {self._folder}")
         return self._scan(state, [state.written]).drop(_VERSION, _BUCKET)
 
-    def _without(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        return lookup_few(rows, changes.select(*self._keys), self._keys, "left_anti", match_nulls=True)
+    def _without(self, rows: DataFrame, changes: DataFrame, few: bool = True) -> DataFrame:
+        join = lookup_few if few else lookup
+        return join(rows, changes.select(*self._keys), self._keys, "left_anti", match_nulls=True)
 
     def _write(self, rows: DataFrame, schema: dict) -> str:
         folder, present = f"{_LOG}/{uuid.uuid4().hex}", rows.columns

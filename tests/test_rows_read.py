@@ -11,6 +11,7 @@ from studylake.plans.silver import Silver
 from studylake.queries import all_queries
 from studylake.queries.inputs import staging
 from studylake.settings import Settings
+from studylake.sources.keyed_table import DELETED
 from studylake.sources.tables import bronze_folder
 from tests.dirty_trial import RUNS, write_table
 from tests.support import assert_same, bag, bronze_with, rows_read, stages_run, stated, values
@@ -110,3 +111,23 @@ def test_repairing_doubtful_records_equals_repairing_all_on_nulls_and_copied_row
     log = keep(repairs.repair_log(bronze))
     assert not log.isEmpty() and bag(lake.scan_table(reprocessing.REPAIR_LOG)) == bag(log)
     assert_same_validation(mended, Silver({name: keep(table) for name, table in repairs.repaired(bronze, log).items()}))
+
+
+def test_an_incremental_refresh_does_not_search_bronze_for_the_run_again_and_again(spark, mostly_sound):
+    assert passes_over_input(spark, "silver_incremental_refresh", mostly_sound) < 11.5
+
+
+def test_the_current_rows_of_some_keys_take_one_scan_of_the_snapshot(spark, lake):
+    def rows(*each):
+        return spark.createDataFrame(each, f"id long, note string, {DELETED} boolean")
+
+    stored = spark.range(RECORDS).select(F.nullif("id", F.lit(0)).alias("id"), F.lit("old").alias("note"))
+    lake.sink_table("notes", stored)
+    table = lake.keyed("notes", ["id"])
+    table.upsert("run", rows((None, "new", False), (1, None, True), (-1, "new", False), (3, "new", False)))
+    keys, found = rows(*((key, None, None) for key in (None, 1, -1, 2, 2, -2))), []
+
+    assert rows_read(spark, lambda: found.extend(table.read(among=keys).collect())) < 1.1 * RECORDS
+    assert bag(found) == bag([(None, "new"), (-1, "new"), (2, "old")])
+    assert bag(table.read("run", among=keys)) == bag([(None, "old"), (1, "old"), (2, "old")])
+    assert table.read(among=keys.limit(0)).isEmpty()
